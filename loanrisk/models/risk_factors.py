@@ -1,0 +1,27 @@
+"""Loan and macro features for the models that predict beyond their training months.
+
+Those models learn from few months, in which a macro level barely moves, so a weight on the level
+itself would be noise. The economy enters relative to the loan instead, which varies across loans.
+Every factor is centred on a typical loan, which also stands in for null and implausible values.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def risk_factors() -> dict[str, Column]:
+    """The factors by name, each in whole steps away from the typical loan."""
+    return {
+        "score_steps": _steps(F.col("borrower_credit_score"), 740, step=20, within=(300, 900)),
+        "ltv_steps": _steps(F.col("original_ltv"), 75, step=10, within=(0, 200)),
+        "dti_steps": _steps(F.col("dti"), 35, step=10, within=(0, 100)),
+        "seasoning_steps": _steps(F.col("loan_age"), 18, step=6, within=(-1, 18)),
+        "rate_spread_steps": _steps(
+            F.col("current_interest_rate") - F.col("mortgage_rate_30yr"), 0, step=2, within=(-10, 10)
+        ),
+        "borrower_steps": _steps(F.col("number_of_borrowers"), 2, step=1, within=(1, 2)),
+    }
+
+
+def _steps(value: Column, typical: float, step: float, within: tuple[float, float]) -> Column:
+    return F.when(value.between(*within), F.rint((value - typical) / step)).otherwise(0.0)

@@ -1,0 +1,83 @@
+"""Where the portfolio's exposure sits and how it changes from month to month."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from loanrisk.functions import months
+from loanrisk.functions.columns import sum_where
+from loanrisk.functions.loss import exposure_at_default
+from loanrisk.operators.panel import loan_timeline
+
+HOLDER_DIMENSIONS = ("servicer_name", "seller_name", "property_state")
+
+
+def concentration(standing: DataFrame, dimensions: Sequence[str] = HOLDER_DIMENSIONS) -> DataFrame:
+    """Per month and dimension: the share of the largest holders and the Herfindahl index."""
+    keys = ["month", "dimension"]
+    holders = (
+        standing.withColumn("ead", exposure_at_default())
+        .where("ead > 0")
+        .unpivot(["month", "ead"], list(dimensions), "dimension", "holder")
+        .groupBy(*keys, "holder")
+        .agg(F.sum("ead").alias("ead"))
+    )
+    everyone = holders.groupBy(*keys).agg(
+        F.count("*").alias("holder_count"),
+        F.sum("ead").alias("total_ead"),
+        F.max("ead").alias("largest"),
+        F.sum(F.pow("ead", 2)).alias("squares"),
+    )
+    top_five = (
+        holders.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("ead"))))
+        .where("rank <= 5")
+        .groupBy(*keys)
+        .agg(F.sum("ead").alias("five_largest"))
+    )
+    total = F.col("total_ead")
+    return everyone.join(top_five, keys).select(
+        months.reporting_month(),
+        "dimension",
+        "holder_count",
+        total,
+        (F.col("largest") / total).alias("top_share"),
+        (F.col("five_largest") / total).alias("top_five_share"),
+        (F.col("squares") / total**2).alias("herfindahl_index"),
+    )
+
+
+def rollforward(standing: DataFrame) -> DataFrame:
+    """Each month's change in exposure, split into loans that entered, left and stayed."""
+    month, ead, timeline = F.col("month"), F.col("ead"), loan_timeline()
+    records = standing.select("loan_id", month, exposure_at_default().alias("ead")).withColumns(
+        {
+            "entered": ~F.lag(month).over(timeline).eqNullSafe(month - 1),
+            "leaves": ~F.lead(month).over(timeline).eqNullSafe(month + 1),
+            "change": ead - F.lag(ead).over(timeline),
+        }
+    )
+    entered, leaves = F.col("entered"), F.col("leaves")
+    monthly = records.groupBy(month).agg(
+        F.sum(ead).alias("closing_ead"),
+        F.count_if(entered).alias("entered_loans"),
+        sum_where(entered, ead).alias("entered_ead"),
+        sum_where(~entered, "change").alias("continuing_change"),
+        F.count_if(leaves).alias("leaving_loans"),
+        sum_where(leaves, ead).alias("leaving_ead"),
+    )
+    month_before = Window.orderBy(month).rangeBetween(-1, -1)
+
+    def carried_over(name: str):
+        return F.zeroifnull(F.sum(name).over(month_before))
+
+    return monthly.select(
+        months.reporting_month(),
+        carried_over("closing_ead").alias("opening_ead"),
+        "entered_loans",
+        "entered_ead",
+        carried_over("leaving_loans").alias("exited_loans"),
+        carried_over("leaving_ead").alias("exited_ead"),
+        "continuing_change",
+        "closing_ead",
+    )

@@ -1,0 +1,74 @@
+"""Reverse stress test: the shock at which expected loss reaches a given level.
+
+A root search would pass over the loans for every trial shock. One pass is enough: loans are put in
+narrow bins of log odds, and a few sums per bin give the bin's loss under any shock. If a loan's
+odds are ``1 + u`` times those of its bin's centre, and the shocked PD of the centre is ``p``, then
+
+    shocked PD of the loan = p (1 + u) / (1 + p u) = p * sum over k of (-p)**k (1 + u) u**k
+
+Only ``p`` depends on the shock. With ``|u| < 0.032``, eleven terms reach double precision.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from loanrisk.functions import markov
+from loanrisk.functions.columns import logistic
+
+LOSS_PERCENTS = (125, 150, 200, 300, 500)
+
+_BINS_PER_UNIT = 16
+_SERIES_TERMS = 11
+_HALVINGS = 52
+# Beyond these log odds a PD is exactly 0 or 1 as a double, which bounds the number of bins.
+_SATURATED_LOG_ODDS = 750.0
+
+
+def breaking_shocks(
+    loans: DataFrame,
+    log_odds_per_unit: float,
+    loss_percents: Sequence[int] = LOSS_PERCENTS,
+    max_shock: float = 20.0,
+) -> DataFrame:
+    """Per percentage of today's expected loss, the least ``shock`` that reaches it, or null.
+
+    One unit of shock adds ``log_odds_per_unit`` to the log odds of every loan with exposure.
+    """
+
+    def loss_at(shock: Column) -> Column:
+        def bin_loss(cell: Column) -> Column:
+            pd = logistic(cell["centre"] + shock * log_odds_per_unit)
+            return pd * F.aggregate(cell["moments"], F.lit(0.0), lambda rest, term: term - pd * rest)
+
+        return markov.total(F.transform("bins", bin_loss))
+
+    target = F.col("target_loss")
+
+    def lower_if_enough(shock: Column, halving: Column) -> Column:
+        trial = shock - max_shock / F.pow(2.0, halving)
+        return F.when(loss_at(trial) >= target, trial).otherwise(shock)
+
+    least, greatest = F.lit(0.0), F.lit(float(max_shock))
+    shock = F.when(loss_at(least) >= target, least).when(
+        loss_at(greatest) >= target, F.aggregate(markov.steps(_HALVINGS), greatest, lower_if_enough)
+    )
+    return (
+        _binned(loans, _SATURATED_LOG_ODDS + abs(log_odds_per_unit) * max_shock)
+        .withColumn("loss_percent", F.explode(F.lit(list(loss_percents))))
+        .withColumn("target_loss", loss_at(least) * F.col("loss_percent") / 100)
+        .select("loss_percent", target, shock.alias("shock"))
+    )
+
+
+def _binned(loans: DataFrame, limit: float) -> DataFrame:
+    """One row with all ``bins``, each with its centre and its moments from the highest down."""
+    log_odds = F.greatest(F.least("log_odds", F.lit(limit)), F.lit(-limit))
+    centre = F.rint(log_odds * _BINS_PER_UNIT) / _BINS_PER_UNIT
+    placed = loans.where("ead > 0").select(
+        centre.alias("centre"), F.expm1(log_odds - centre).alias("u"), "lgd", "ead"
+    )
+    moments = (f"sum(lgd * ead * (1 + u) * pow(u, {k}))" for k in reversed(range(_SERIES_TERMS)))
+    bins = placed.groupBy("centre").agg(F.array(*map(F.expr, moments)).alias("moments"))
+    return bins.agg(F.sort_array(F.collect_list(F.struct("centre", "moments"))).alias("bins"))

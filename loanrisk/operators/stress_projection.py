@@ -1,0 +1,163 @@
+"""Quarter-by-quarter projection of a growing portfolio under macro scenarios.
+
+Each scenario and credit score band runs its own monthly chain:
+
+* Migration starts from the band's observed matrix. The odds of moving to a worse state are
+  multiplied by the factor by which the default model raises the band's odds in the scenario.
+* The scenario, with its rise in loss given default, phases in evenly over ``ramp_months``.
+* '90+ DPD' is default and is never left. The loss is booked in the month a balance gets there.
+* All other loans and balances run off at the rates observed from one month to the next.
+* New loans keep joining as 'Current' at the feed's average monthly volume.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from loanrisk.functions import markov
+from loanrisk.functions.bands import CURRENT, DEFAULTED, MISSING, RISK_STATES, risk_state
+from loanrisk.functions.columns import constant, sum_where
+from loanrisk.functions.loss import exposure_at_default
+from loanrisk.operators.migration import STATE_PAIR, link_to_next
+from loanrisk.operators.panel import loan_timeline, with_bands
+
+SEGMENT = "credit_score_band"
+
+# What is projected, each as a vector by state: loans, exposure, and exposure times plain and
+# stressed loss given default.
+_MEASURES = {"loans": "1D", "ead": "ead", "plain_loss": "ead * base_lgd", "stressed_loss": "ead * lgd"}
+_LOANS, _EAD, _PLAIN_LOSS, _STRESSED_LOSS = range(len(_MEASURES))
+_DEFAULTED = RISK_STATES.index(DEFAULTED)
+
+
+def segment_dynamics(standing: DataFrame) -> DataFrame:
+    """Per band: the one-month matrix of open loans, and the shares of them that do not run off."""
+    records = with_bands(standing, SEGMENT).withColumn("ead", exposure_at_default())
+    moves = (
+        link_to_next(records)
+        .withColumn("next_ead", F.lead("ead").over(loan_timeline()))
+        .where(f"to_month = month + 1 AND ead > 0 AND from_state != '{DEFAULTED}'")
+    )
+    cells = moves.groupBy(SEGMENT, *STATE_PAIR).agg(
+        F.count("*").alias("loans"),
+        F.count_if(F.col("next_ead") > 0).alias("next_loans"),
+        F.sum("ead").alias("ead"),
+        F.sum("next_ead").alias("next_ead"),
+    )
+    gathered = cells.groupBy(SEGMENT).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.array(*STATE_PAIR), "loans"))).alias("counts"),
+        F.expr("sum(next_loans) / sum(loans)").alias("loans_kept"),
+        F.expr("greatest(least(sum(next_ead) / sum(ead), 1), 0)").alias("ead_kept"),
+    )
+    counts = markov.per_state(
+        lambda start: markov.per_state(lambda end: F.zeroifnull(F.col("counts")[F.array(start, end)]))
+    )
+    return gathered.select(SEGMENT, markov.stochastic(counts).alias("matrix"), "loans_kept", "ead_kept")
+
+
+def project_under_stress(
+    stressed_book: DataFrame, dynamics: DataFrame, quarters: int = 12, ramp_months: int = 12
+) -> DataFrame:
+    """Holdings, originations and losses per scenario, quarter ahead and risk state.
+
+    ``stressed_book`` is a grown book under all scenarios. Originations show in the 'Current' row
+    and losses in the '90+ DPD' row, so every column can be summed over the states.
+    """
+    segments = (
+        _opening_positions(stressed_book)
+        .join(dynamics, SEGMENT, "left")
+        .withColumn("matrix", F.coalesce("matrix", markov.identity()))
+        .fillna(1.0, ["loans_kept", "ead_kept"])
+    )
+    start = F.struct(F.col("opening").alias("holdings"), F.lit(0.0).alias("loss"))
+    path = markov.trajectory(
+        start, markov.steps(3 * quarters), lambda now, month: _next_month(now, month / ramp_months)
+    )
+    quarter_ends = F.posexplode(F.filter(path, lambda _, month: month % 3 == 0))
+    states = F.posexplode(markov.state_names()).alias("place", "risk_state")
+    state, place, holdings = F.col("risk_state"), F.col("place"), F.col("position.holdings")
+    originating = (state == CURRENT) & (F.col("quarter_ahead") > 0)
+    totals = (
+        segments.select("scenario", "inflow", quarter_ends.alias("quarter_ahead", "position"))
+        .select("*", states)
+        .groupBy("scenario", "quarter_ahead", state)
+        .agg(
+            F.sum(holdings[_LOANS][place]).alias("expected_loans"),
+            F.sum(holdings[_EAD][place]).alias("expected_ead"),
+            sum_where(originating, F.col("inflow")[_LOANS] * 3).alias("originated_loans"),
+            sum_where(originating, F.col("inflow")[_EAD] * 3).alias("originated_ead"),
+            sum_where(state == DEFAULTED, "position.loss").alias("cumulative_loss"),
+        )
+    )
+    loss_before = F.lag("cumulative_loss", default=0.0).over(
+        Window.partitionBy("scenario", state).orderBy("quarter_ahead")
+    )
+    return totals.withColumn("quarter_loss", F.col("cumulative_loss") - loss_before)
+
+
+def _opening_positions(stressed_book: DataFrame) -> DataFrame:
+    """Per scenario and band: ``opening`` holdings, monthly ``inflow`` and ``log_odds_shift``."""
+    is_new = F.col("is_new")
+    cells = (
+        stressed_book.where("ead > 0")
+        .groupBy(
+            "scenario",
+            SEGMENT,
+            F.when(~is_new, risk_state()).alias("state"),
+            F.when(is_new, F.col("month")).alias("entry_month"),
+        )
+        .agg(
+            *(F.expr(f"sum({amount})").alias(name) for name, amount in _MEASURES.items()),
+            F.expr("sum(log_odds - base_log_odds)").alias("shift"),
+        )
+    )
+    scenario = Window.partitionBy("scenario")
+    feed_months = F.max("entry_month").over(scenario) - F.min("entry_month").over(scenario) + 1
+    held = (
+        F.array(*(sum_where(F.col("state") == state, name) for state in RISK_STATES))
+        for name in _MEASURES
+    )
+    joining = (sum_where(F.isnull("state"), F.col(name) / F.col("feed_months")) for name in _MEASURES)
+    return (
+        cells.withColumn("feed_months", feed_months)
+        .groupBy("scenario", SEGMENT)
+        .agg(
+            F.array(*held).alias("opening"),
+            F.array(*joining).alias("inflow"),
+            F.expr("sum(shift) / sum(loans)").alias("log_odds_shift"),
+        )
+    )
+
+
+def _next_month(now: Column, ramp_done: Column) -> Column:
+    """The holdings and the cumulative loss one month on."""
+    severity = F.least(ramp_done, F.lit(1.0))
+    before = now["holdings"]
+    migrated = markov.multiply(before, _stressed_matrix(F.exp(severity * F.col("log_odds_shift"))))
+
+    def run_off_and_grow(amounts: Column, measure: Column) -> Column:
+        kept = F.when(measure == _LOANS, F.col("loans_kept")).otherwise(F.col("ead_kept"))
+        staying = markov.per_state(lambda state: F.when(state == DEFAULTED, 1.0).otherwise(kept))
+        return markov.add(markov.weigh(amounts, staying), markov.only_in(CURRENT, F.col("inflow")[measure]))
+
+    def with_loss(after: Column) -> Column:
+        plain, stressed = (
+            after[measure][_DEFAULTED] - before[measure][_DEFAULTED]
+            for measure in (_PLAIN_LOSS, _STRESSED_LOSS)
+        )
+        loss = now["loss"] + plain + severity * (stressed - plain)
+        return F.struct(after.alias("holdings"), loss.alias("loss"))
+
+    # Passing through a one-element array evaluates the new holdings once.
+    return F.transform(F.array(F.transform(migrated, run_off_and_grow)), with_loss)[0]
+
+
+def _stressed_matrix(odds_factor: Column) -> Column:
+    """The segment's matrix with the odds of every worsening move multiplied by the factor."""
+    depth = {state: 0 if state == MISSING else place for place, state in enumerate(RISK_STATES)}
+    worsens = [[depth[end] > depth[start] for end in RISK_STATES] for start in RISK_STATES]
+
+    def tilt(chances: Column, is_worse: Column) -> Column:
+        factors = F.transform(is_worse, lambda worse: F.when(worse, odds_factor).otherwise(1.0))
+        return markov.weigh(chances, factors)
+
+    return markov.stochastic(F.zip_with("matrix", constant(worsens, "array<array<boolean>>"), tilt))
