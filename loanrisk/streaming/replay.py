@@ -1,0 +1,39 @@
+"""Backfills: feeding a stored table to a streaming job in the order in which it arrived."""
+
+import math
+import time
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loanrisk.sources.filesystem import is_complete, join, list_names, set_modified_time
+from loanrisk.sources.sinks import write_table
+
+
+def replay(table: DataFrame, order_by: Sequence[str], batches: int, folder: str) -> DataFrame:
+    """A stream of the table's rows in about ``batches`` micro-batches that follow ``order_by``.
+
+    The table is cut into ordered files in ``folder`` once, so a backfill that stopped resumes on
+    the same files. Each batch has as many files as a scan of the table has tasks.
+    """
+    spark = table.sparkSession
+    if not is_complete(spark, folder):
+        file_count = batches * max(table.rdd.getNumPartitions(), 1)
+        # The row number lets the cuts fall between copies of one row too.
+        numbered = table.withColumn("row_number", F.monotonically_increasing_id())
+        in_order = numbered.repartitionByRange(file_count, *order_by, "row_number")
+        write_table(in_order.drop("row_number"), folder)
+
+    # The file source takes the oldest files first. Where times cannot be set, as on object
+    # stores, a single batch is the only cut that is sure to keep the order.
+    files = [name for name in list_names(spark, folder) if name.startswith("part-")]
+    first_second = int(time.time()) - len(files)
+    ordered = all(
+        set_modified_time(spark, join(folder, name), 1000 * (first_second + place))
+        for place, name in enumerate(files)
+    )
+    reader = spark.readStream.schema(table.schema)
+    if files and ordered:
+        reader = reader.option("maxFilesPerTrigger", math.ceil(len(files) / batches))
+    return reader.parquet(folder)
