@@ -23,7 +23,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     plan = catalog()[options.job]
     settings = {parameter.name: getattr(options, parameter.name) for parameter in _settings_of(plan)}
-    result = plan(spark, Inputs(spark, options.input, options.model, options.year), **settings)
+    inputs = Inputs(spark, options.input, options.model, options.panel, options.year)
+    result = plan(spark, inputs, **settings)
     if options.output_dir and "output_dir" not in settings:
         result = write_table(result, join(options.output_dir, f"{options.job}.parquet"))
     result.show(truncate=40)
@@ -40,6 +41,7 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--input", required=True, help="folder with the input tables or files")
         job.add_argument("--output", dest="output_dir", help="folder for what is written")
         job.add_argument("--model", help="folder of a trained model to score with")
+        job.add_argument("--panel", help="output of the monthly load, to read its merged panel")
         job.add_argument("--year", type=int, default=MODELING_YEAR, help="the modelling year")
         for setting in _settings_of(plan):
             _add_setting(job, setting)

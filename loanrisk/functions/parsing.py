@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from loanrisk.functions.columns import ColumnOrName, as_column
 
-_BLANK = r"^ *+\z"
 _INTEGER = r"^ *+[+-]?[0-9]++ *+\z"
 _DECIMAL = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -18,7 +17,7 @@ _TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether the text is empty or all spaces."""
-    return as_column(text).rlike(_BLANK)
+    return F.ltrim(text) == ""
 
 
 def finite(number: Column) -> Column:

@@ -12,14 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.functions.bands import normalized_code
+from loanrisk.models.categories import CategoryLookup
 from loanrisk.operators.macro import with_indicators
-from loanrisk.operators.ordering import running_totals, slice_by_range
+from loanrisk.operators.ordering import running_totals
 from loanrisk.operators.panel import with_bands, with_label
-from loanrisk.operators.small_tables import CategoryLookup
-from loanrisk.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from loanrisk.operators.small_tables import collect_if_small, local_table
+from loanrisk.schemas import BAND_FEATURES, CATEGORICAL_FEATURES, CODE_FEATURES, NUMERIC_FEATURES
 from loanrisk.sources.scratch import materialize
 from loanrisk.sources.sinks import run_together
 
+_CATEGORY = ("feature", "category")
+
 
 def model_inputs(records: DataFrame, macro_months: DataFrame) -> DataFrame:
     """Give records that have a ``month`` the label and the features that they lack."""
@@ -53,30 +56,32 @@ def numeric_means(records: DataFrame, features: Sequence[str] = NUMERIC_FEATURES
     return records.agg(*summaries).unpivot([], None, "feature", "summary").select("feature", "summary.*")
 
 
-def category_indexes(records: DataFrame, features: Sequence[str] = CATEGORICAL_FEATURES) -> DataFrame:
+def category_indexes(records: DataFrame) -> DataFrame:
     """Each feature's categories numbered from 0 by falling frequency, then by their text.
 
     A last row with a null category is the bucket for null and unseen values.
     """
-    observed = (
-        normalize_categories(records, features)
-        .unpivot([], list(features), "feature", "category")
-        .withColumn("row_count", F.lit(1))
+    # Counting combinations first means unpivoting thousands of groups and not every record.
+    code_counts, band_counts = (
+        records.groupBy(*features).count().unpivot("count", list(features), *_CATEGORY)
+        for features in (CODE_FEATURES, BAND_FEATURES)
     )
-    last_buckets = records.sparkSession.tvf.explode(F.lit(list(features))).selectExpr(
-        "col AS feature", "CAST(NULL AS string) AS category", "0 AS row_count"
+    last_buckets = local_table(
+        records.sparkSession,
+        [(0, name, None) for name in CATEGORICAL_FEATURES],
+        "count bigint, feature string, category string",
     )
     counts = (
-        observed.unionByName(last_buckets)
-        .groupBy("feature", "category")
-        .agg(F.sum("row_count").alias("row_count"), F.lit(1).alias("categories"))
+        code_counts.union(band_counts)
+        .union(last_buckets)
+        .withColumn("category", normalized_code("category"))
+        .groupBy(*_CATEGORY)
+        .agg(F.sum("count").alias("row_count"), F.lit(1).alias("categories"))
     )
     order = [F.isnull("category"), F.desc("row_count"), "category"]
-    ranked = running_totals(
-        slice_by_range(counts, ["feature", *order]), order, ["feature"], sums=["categories"]
-    )
+    ranked = running_totals(counts, order, ["feature"], sums=["categories"])
     index = F.col("categories_before").cast("int").alias("category_index")
-    return ranked.select("feature", "category", index, "row_count")
+    return ranked.select(*_CATEGORY, index, "row_count")
 
 
 @dataclass(frozen=True)
@@ -90,21 +95,26 @@ class FeatureEncoder:
 
     @classmethod
     def fit(cls, records: DataFrame) -> "FeatureEncoder":
-        """Learn from records that have all 28 features. The two scans read different columns."""
+        """Learn from records that have all 28 features. Its scans read different columns."""
         means, indexes = run_together(
             records.sparkSession,
             lambda: numeric_means(records).select("feature", "fill_value").collect(),
             lambda: materialize(category_indexes(records), "category-indexes"),
         )
-        is_last = F.isnull("category")
-        last_buckets = indexes.where(is_last).select("feature", "category_index").collect()
-        lookup = CategoryLookup.of(indexes.where(~is_last).drop("row_count"))
-        return cls(dict(means), indexes, dict(last_buckets), lookup)
+        last_buckets = indexes.where(F.isnull("category")).select("feature", "category_index")
+        numbers = indexes.drop("row_count")
+        lookup = CategoryLookup(numbers, collect_if_small(numbers))
+        return cls(dict(means), indexes, dict(last_buckets.collect()), lookup)
 
     def with_indexes(self, records: DataFrame) -> DataFrame:
         """Add ``<feature>_index`` for every categorical feature."""
-        indexed = self.lookup.attach(normalize_categories(records), CATEGORICAL_FEATURES, "_index")
-        return indexed.fillna({f"{name}_index": last for name, last in self.last_buckets.items()})
+        indexed = self.lookup.attach(records, CATEGORICAL_FEATURES, "_index")
+        return indexed.withColumns(
+            {
+                f"{name}_index": F.expr(f"coalesce({name}_index, {last})")
+                for name, last in self.last_buckets.items()
+            }
+        )
 
     def numbers(self) -> list[Column]:
         """The numeric features with their nulls filled."""

@@ -30,7 +30,7 @@ def next_state_chances(standing: DataFrame, observations: DataFrame, train_throu
     # One imagined transition of a typical loan per pair of states keeps every chance above zero.
     prior = local_table(
         standing.sparkSession,
-        [dict(zip(STATE_PAIR, (start, end))) for start in RISK_STATES for end in RISK_STATES],
+        [(start, end) for start in RISK_STATES for end in RISK_STATES],
         "from_state string, to_state string",
     ).withColumns(dict.fromkeys(factors, F.lit(0.0)))
     cells = moves.where(in_training).select(prior.columns).union(prior).groupBy(prior.columns).count()

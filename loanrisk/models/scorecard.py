@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.functions.bands import PD_BANDS
-from loanrisk.functions.columns import add_up, logistic
-from loanrisk.models.features import normalize_categories, require_columns
-from loanrisk.operators.small_tables import CategoryLookup, collect_if_small
-from loanrisk.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from loanrisk.functions.columns import logistic
+from loanrisk.models.categories import CategoryLookup
+from loanrisk.models.features import require_columns
+from loanrisk.operators.small_tables import collect_if_small
+from loanrisk.schemas import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 
 INTERCEPT = "intercept"
 DECISION_THRESHOLD = 0.5
@@ -42,15 +43,11 @@ class Scorecard:
         """
         feature = F.col("feature")
         effects = terms.select(feature, "category", "weight", F.expr("weight * fill_value AS filled"))
-        by_category = effects.where(feature.isin(*CATEGORICAL_FEATURES)).drop("filled")
         rows = collect_if_small(effects)
+        categories = CategoryLookup(effects.drop("filled"), rows)
         if rows is None:
-            categories = CategoryLookup(by_category, inline=None)
             summed = effects.where(feature.isin(INTERCEPT, *NUMERIC_FEATURES)).groupBy(feature)
             rows = summed.sum("weight", "filled").toDF("feature", "weight", "filled").collect()
-        else:
-            listed = [row[:3] for row in rows if row.feature in CATEGORICAL_FEATURES]
-            categories = CategoryLookup.of(by_category, listed)
 
         def term(name: str) -> NumericTerm:
             own = [row for row in rows if row.feature == name]
@@ -60,21 +57,27 @@ class Scorecard:
 
     def effect(self, feature: str) -> Column:
         """What a numeric feature adds to the log odds."""
-        weight, effect_if_null = self.numeric[feature]
-        return F.coalesce(F.col(feature) * weight, F.lit(effect_if_null))
+        return F.expr(self._effect_sql(feature))
 
     def with_log_odds(self, records: DataFrame, name: str = "log_odds") -> DataFrame:
-        """Add the log odds to records that have all 28 features. Their codes come back normalized."""
-        require_columns(records, NUMERIC_FEATURES)
-        looked_up = self.categories.attach(normalize_categories(records), CATEGORICAL_FEATURES, "_effect")
-        category_effects = [f"{feature}_effect" for feature in CATEGORICAL_FEATURES]
-        effects = [*map(self.effect, NUMERIC_FEATURES), *map(F.zeroifnull, category_effects)]
-        return looked_up.withColumn(name, add_up(effects) + self.intercept).drop(*category_effects)
+        """Add the log odds to records that have all 28 features."""
+        require_columns(records, FEATURES)
+        weights = [f"{feature}_weight" for feature in CATEGORICAL_FEATURES]
+        effects = [
+            *map(self._effect_sql, NUMERIC_FEATURES),
+            *(f"zeroifnull({weight})" for weight in weights),
+        ]
+        weighted = self.categories.attach(records, CATEGORICAL_FEATURES, "_weight")
+        return weighted.withColumn(name, F.expr(" + ".join(effects)) + self.intercept).drop(*weights)
 
     def score(self, records: DataFrame) -> DataFrame:
         """Add ``log_odds``, ``pd``, ``prediction`` and ``pd_band``."""
         return with_pd(self.with_log_odds(records))
 
+    def _effect_sql(self, feature: str) -> str:
+        weight, effect_if_null = self.numeric[feature]
+        return f"coalesce({feature} * {weight!r}D, {effect_if_null!r}D)"
+
 
 def with_pd(records: DataFrame) -> DataFrame:
     """Set ``pd``, ``prediction`` and ``pd_band`` from ``log_odds``."""

@@ -7,7 +7,7 @@ from loanrisk.functions import months
 from loanrisk.functions.columns import sum_where
 from loanrisk.functions.loss import exposure_at_default
 from loanrisk.functions.parsing import finite, is_blank, parse_utc_time, utc_date
-from loanrisk.operators.ordering import first_per_key, running_totals, slice_by_range
+from loanrisk.operators.ordering import first_per_key, running_totals
 from loanrisk.operators.panel import keyed_records, with_bands
 from loanrisk.schemas import EVENT_FIELDS, EVENT_SCHEMA
 
@@ -108,9 +108,7 @@ def lateness_audit(
         .select(*ARRIVAL_ORDER, "event_timestamp", exposure_at_default().alias("ead"))
         .distinct()
     )
-    ordered = running_totals(
-        slice_by_range(messages, ARRIVAL_ORDER), ARRIVAL_ORDER, maxima=["event_timestamp"]
-    )
+    ordered = running_totals(messages, ARRIVAL_ORDER, maxima=["event_timestamp"])
     own_time, newest_seen = F.unix_seconds("event_timestamp"), F.unix_seconds("event_timestamp_before")
     is_late = newest_seen >= window_deadline(window_seconds, wait_seconds)
     return ordered.groupBy(F.to_date("received_at").alias("received_date")).agg(

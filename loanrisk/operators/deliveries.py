@@ -19,12 +19,7 @@ _LINK = ("to_month", *STATE_PAIR)
 def delivered_records(lines: DataFrame) -> DataFrame:
     """A delivery's winning record per loan and month, with its line_id as ``record_id``."""
     records = accepted_records(lines).withColumnRenamed("line_id", "record_id")
-    return standing(with_month(records))
-
-
-def merged_panel(spark: SparkSession, folder: Folder) -> KeyedTable:
-    """The stored panel that deliveries are merged into: one record per loan and month."""
-    return KeyedTable(spark, join(folder, "merged_panel"), LOAN_MONTH)
+    return standing(with_month(records)).withColumn("delivered_on", F.current_date())
 
 
 def merge_report(panel: KeyedTable, version: int) -> DataFrame:

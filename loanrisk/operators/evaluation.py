@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from loanrisk.functions import markov, months
 from loanrisk.functions.bands import PD_BANDS
 from loanrisk.functions.columns import sum_where
-from loanrisk.operators.ordering import running_totals, slice_by_range
+from loanrisk.operators.ordering import running_totals
 from loanrisk.schemas import LABEL
 from loanrisk.sources.scratch import materialize
 
-# Records are ranked by their PD in billionths. Cutting that range every 2**16 values gives at most
-# 15,259 stretches with at most 65,536 distinct scores each, however many records there are.
+# Records are ranked by their PD in billionths.
 _SCORE_UNITS = 10**9
+# Cutting that range every 2**16 values gives at most 15,259 stretches, whatever the data.
 _STRETCH_BITS = 16
-
+# Shares are raised to this before their logarithm is taken.
 _LEAST_SHARE = 0.0001
 
 
@@ -63,9 +63,7 @@ def discrimination(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ties = scored.groupBy(*by, _score()).agg(
         F.sum(label).alias("positives"), F.sum(1 - label).alias("negatives")
     )
-    ranked = running_totals(
-        ties.withColumn("slice", _stretch()), ["score"], by, sums=["positives", "negatives"]
-    )
+    ranked = running_totals(ties, ["score"], by, sums=["positives", "negatives"])
     pairs_won = F.expr("positives * (negatives_before + negatives / 2)")
     gap = F.expr(
         "try_divide(positives_before + positives, positives_total)"
@@ -98,7 +96,9 @@ def gains_table(scored: DataFrame, groups: int = 10) -> DataFrame:
     The records are never sorted as a whole. A histogram of the scores places every stretch that
     lies within one group. Only the records of the few stretches that a limit cuts are ranked.
     """
-    records = scored.select(_score(), "record_id", "pd", LABEL).withColumn("stretch", _stretch())
+    records = scored.select(_score(), "record_id", "pd", LABEL).withColumn(
+        "stretch", F.shiftright("score", _STRETCH_BITS)
+    )
     summary = [
         F.count("*").alias("rows"),
         F.sum(LABEL).alias("serious"),
@@ -120,8 +120,7 @@ def gains_table(scored: DataFrame, groups: int = 10) -> DataFrame:
     copies = (
         records.join(F.broadcast(cut), "stretch").groupBy(*cut.columns, "score", "record_id").agg(*summary)
     )
-    order = [F.desc("score"), "record_id"]
-    ranked = running_totals(slice_by_range(copies, order), order, ["stretch"], sums=["rows"])
+    ranked = running_totals(copies, [F.desc("score"), "record_id"], ["stretch"], sums=["rows"])
     pieces = stretches.where(first_group == last_group).unionByName(
         ranked.withColumn("start", F.expr("start + rows_before")).select(stretches.columns)
     )
@@ -172,7 +171,3 @@ def population_drift(panel: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 def _score() -> Column:
     return F.floor(F.col("pd") * _SCORE_UNITS + 0.5).alias("score")
-
-
-def _stretch() -> Column:
-    return F.shiftright("score", _STRETCH_BITS)

@@ -10,7 +10,7 @@ from loanrisk.functions.loss import (
     loss_given_default,
     loss_totals,
 )
-from loanrisk.operators.ordering import running_totals, slice_by_range
+from loanrisk.operators.ordering import running_totals
 from loanrisk.schemas import LABEL
 
 EXTRACT_ROWS = 10_000
@@ -49,10 +49,7 @@ def watchlist(losses: DataFrame, by: str = "servicer_name", share: float = 0.5)
     at_risk = _with_rounded_loss(losses.where("expected_loss > 0")).select(
         "loan_id", by, "record_id", "expected_loss", "rounded_loss", F.lit(1).alias("loans")
     )
-    order = _riskiest_first()
-    ranked = running_totals(
-        slice_by_range(at_risk, [by, *order]), order, [by], sums=["loans", "expected_loss"]
-    )
+    ranked = running_totals(at_risk, _riskiest_first(), [by], sums=["loans", "expected_loss"])
     before, total = F.col("expected_loss_before"), F.col("expected_loss_total")
     return ranked.where(before < total * share).select(
         "loan_id",

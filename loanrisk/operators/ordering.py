@@ -21,32 +21,25 @@ def first_per_key(
     return rows.withColumn("place_in_key", place).where("place_in_key = 1").drop("place_in_key")
 
 
-def slice_by_range(rows: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
-    """Cut rows with distinct sort keys into even slices, numbered in order in ``slice``.
-
-    The cuts come from a sample, so the result is stored: all its readers must see the same ones.
-    """
-    sliced = rows.repartitionByRange(*order_by).withColumn("slice", F.spark_partition_id())
-    return materialize(sliced, "slices")
-
-
 def running_totals(
-    sliced: DataFrame,
+    rows: DataFrame,
     order_by: Sequence[ColumnOrName],
     group_by: Sequence[str] = (),
     sums: Sequence[str] = (),
     maxima: Sequence[str] = (),
 ) -> DataFrame:
-    """Running sums and maxima over groups that are too large for one task.
-
-    The rows need a ``slice`` column that never falls along ``order_by`` within a group. Each
-    slice is accumulated on its own and offset by the totals of the slices before it.
+    """Running sums and maxima over groups that may be too large for one task.
 
     Every column in ``sums`` and ``maxima`` gets ``<name>_before``, taken over the group's earlier
     rows. Those in ``sums`` also get ``<name>_total``, taken over the whole group.
+
+    The rows, whose sort keys must be distinct, are cut into even slices in order. Each slice is
+    accumulated on its own and offset by the totals of the slices before it.
     """
+    # The cuts come from a sample, so the slices are stored: both uses below must see the same.
+    sliced = rows.repartitionByRange(*group_by, *order_by).withColumn("slice", F.spark_partition_id())
     # A struct key matches null groups too, and lets the window and the join share one shuffle.
-    rows = sliced.withColumn("slice_key", F.struct(*group_by, "slice"))
+    rows = materialize(sliced, "slices").withColumn("slice_key", F.struct(*group_by, "slice"))
     group = Window.partitionBy(*(f"slice_key.{name}" for name in group_by))
     earlier_slices = group.orderBy("slice_key.slice").rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = (

@@ -4,12 +4,11 @@ Such tables are usually tiny, but users supply them. Their size is checked befor
 plan as constants, and beyond the limit the same result comes from an ordinary join.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from loanrisk.functions.columns import constant
 
@@ -18,64 +17,25 @@ MAX_INLINE_ROWS = 2_000
 
 def collect_if_small(table: DataFrame) -> list[Row] | None:
     """All rows of the table, or None if it has more than ``MAX_INLINE_ROWS``."""
-    rows = table.take(MAX_INLINE_ROWS + 1)
+    rows = table.limit(MAX_INLINE_ROWS + 1).collect()
     return rows if len(rows) <= MAX_INLINE_ROWS else None
 
 
-def local_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few rows as a DataFrame that needs no Python workers."""
-    return spark.tvf.inline(constant(rows, f"array<struct<{schema}>>"))
+    return spark.tvf.inline(_as_array(rows, StructType.fromDDL(schema)))
 
 
 def fan_out(rows: DataFrame, variants: DataFrame) -> DataFrame:
     """Each row once per variant, such as a stress scenario, with the variant's columns added."""
     inline = collect_if_small(variants)
     if inline is not None:
-        values = constant([variant.asDict() for variant in inline], ArrayType(variants.schema))
-        return rows.select("*", F.inline(values))
+        return rows.select("*", F.inline(_as_array(inline, variants.schema)))
     slots = variants.count()
     slotted = variants.withColumn("slot", F.pmod(F.xxhash64(*variants.columns), F.lit(slots)))
     every_slot = F.explode(F.sequence(F.lit(0), F.lit(slots - 1)))
     return rows.withColumn("slot", every_slot).join(slotted, "slot").drop("slot")
 
 
-@dataclass(frozen=True)
-class CategoryLookup:
-    """A number for each category of several text features.
-
-    ``table`` has the columns feature, category and value. ``inline`` holds the same content
-    if it is small.
-    """
-
-    table: DataFrame
-    inline: dict[str, dict[str, float]] | None
-
-    @classmethod
-    def of(cls, table: DataFrame, rows: Sequence[tuple] | None = None) -> "CategoryLookup":
-        """Wrap the table. Pass its ``rows`` if they are at hand already."""
-        table = table.toDF("feature", "category", "value")
-        rows = collect_if_small(table) if rows is None else rows
-        if rows is None:
-            return cls(table, None)
-        inline: dict[str, dict[str, float]] = {}
-        for feature, category, value in rows:
-            inline.setdefault(feature, {})[category] = value
-        return cls(table, inline)
-
-    def attach(self, records: DataFrame, features: Sequence[str], suffix: str) -> DataFrame:
-        """Add ``<feature><suffix>`` for each feature: null where the category is not listed."""
-        if self.inline is not None:
-            values = {
-                feature + suffix: F.try_element_at(
-                    constant(self.inline.get(feature, {}), "map<string, double>"), feature
-                )
-                for feature in features
-            }
-            return records.withColumns(values)
-        for feature in features:
-            listed = self.table.where(F.col("feature") == feature).select(
-                F.col("category").alias(feature),
-                F.col("value").cast("double").alias(feature + suffix),
-            )
-            records = records.join(listed, feature, "left")
-        return records
+def _as_array(rows: Iterable[tuple], schema: StructType) -> Column:
+    return constant([dict(zip(schema.names, row)) for row in rows], ArrayType(schema))

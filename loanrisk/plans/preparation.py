@@ -10,7 +10,7 @@ from loanrisk.operators import deliveries, ingest, macro, panel
 from loanrisk.plans.shared import macro_months
 from loanrisk.schemas import LOAN_FIELDS, LOAN_FILE_WIDTH
 from loanrisk.sources.filesystem import Folder, join
-from loanrisk.sources.inputs import Source, open_inputs
+from loanrisk.sources.inputs import Source, merged_panel, open_inputs
 from loanrisk.sources.scratch import output_folder
 from loanrisk.sources.sinks import run_together, write_csv_report, write_figures, write_table
 
@@ -114,8 +114,8 @@ def upsert_loan_deliveries(
     load that broke off can be rerun.
     """
     inputs, folder = open_inputs(spark, source), output_folder(spark, output_dir, "load")
-    stored, lines = deliveries.merged_panel(spark, folder), inputs.loan_lines()
-    columns = ("record_id", "month", *LOAN_FIELDS)
+    stored, lines = merged_panel(spark, folder), inputs.loan_lines()
+    columns = ("record_id", "delivered_on", "month", *LOAN_FIELDS)
     if stored.latest_version() is None:
         stored.replace(panel.standing_records(inputs.panel()).select(*columns), version=0)
 

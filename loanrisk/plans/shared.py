@@ -2,12 +2,15 @@
 
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from loanrisk.models.features import model_inputs
+from loanrisk.models.mllib_import import terms_of_mllib_model
 from loanrisk.models.scorecard import Scorecard
 from loanrisk.operators import macro, panel
 from loanrisk.operators.losses import with_expected_loss
+from loanrisk.sources.filesystem import exists, join
 from loanrisk.sources.inputs import Inputs, Source, open_inputs
 
 
@@ -41,9 +44,13 @@ class Scorer:
 
     @classmethod
     def load(cls, spark: SparkSession, source: Source) -> "Scorer":
-        """The scorer for an input folder."""
+        """The scorer for an input folder. The model is a table of terms, or saved by MLlib."""
         inputs = open_inputs(spark, source)
-        return cls(inputs, Scorecard.from_terms(inputs.model_terms()), macro_months(inputs))
+        if inputs.model_dir and exists(spark, join(inputs.model_dir, "stages")):
+            terms = terms_of_mllib_model(spark, PipelineModel.load(join(inputs.model_dir)))
+        else:
+            terms = inputs.model_terms()
+        return cls(inputs, Scorecard.from_terms(terms), macro_months(inputs))
 
     def records(self, records: DataFrame) -> DataFrame:
         """Score panel records that have a ``month``."""

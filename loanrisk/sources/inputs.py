@@ -5,14 +5,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanrisk.schemas import MODELING_YEAR, TABLE_SCHEMAS
+from loanrisk.schemas import MODELING_YEAR, PERIOD, TABLE_SCHEMAS
 from loanrisk.sources import raw_files
 from loanrisk.sources.filesystem import Folder, exists, join
+from loanrisk.sources.keyed_table import KeyedTable
 
 LOAN_FILES = "loan_files"
 MACRO_FILES = "macro_series"
 EVENT_FILES = "incoming"
 
+_PLACE_IN_FILE = ("_metadata.file_name", "_metadata.row_index")
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -21,23 +24,27 @@ class Inputs:
     Delivered files can stand in for their landing tables: ``loan_files/`` for loan_file_lines,
     ``macro_series/`` for macro_observations and ``incoming/`` for arrival_json_lines.
 
-    ``model_dir`` names a trained model to score with in place of the folder's own, and ``year``
-    is the year whose macro months are attached to loans.
+    ``model_dir`` names a trained model to score with in place of the folder's own. ``panel_dir``
+    names the output of the monthly load, whose merged panel then stands in for loan_months.
+    ``year`` is the year whose macro months are attached to loans.
     """
 
     spark: SparkSession
     folder: Folder
     model_dir: Folder | None = None
+    panel_dir: Folder | None = None
     year: int = MODELING_YEAR
 
     def panel(self) -> DataFrame:
         """The monthly performance records."""
+        if self.panel_dir:
+            return merged_panel(self.spark, self.panel_dir).read().drop("month")
         return self.table("loan_months")
 
     def panel_with_row_keys(self) -> DataFrame:
         """The panel with a ``row_key`` that tells copies apart however the files are split."""
-        row_key = F.xxhash64("record_id", "_metadata.file_name", "_metadata.row_index")
-        return self.panel().withColumn("row_key", row_key)
+        place = ("loan_id", PERIOD) if self.panel_dir else _PLACE_IN_FILE
+        return self.panel().withColumn("row_key", F.xxhash64("record_id", *place))
 
     def arrivals(self) -> DataFrame:
         """The events that announce new loans."""
@@ -91,3 +98,8 @@ Source = Folder | Inputs
 def open_inputs(spark: SparkSession, source: Source) -> Inputs:
     """Accept the path of an input folder, or ``Inputs`` with settings of the caller's own."""
     return source if isinstance(source, Inputs) else Inputs(spark, source)
+
+
+def merged_panel(spark: SparkSession, folder: Folder) -> KeyedTable:
+    """The stored panel that deliveries are merged into: one record per loan and month."""
+    return KeyedTable(spark, join(folder, "merged_panel"), ("loan_id", "month"))

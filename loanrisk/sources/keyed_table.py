@@ -53,6 +53,8 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, version: int, label: str | None = None) -> DataFrame:
         """Store the changed rows as ``version`` and return them as stored."""
+        if version < (self.latest_version() or 0):
+            raise ValueError(f"the table at {self.path} is already past version {version}")
         earlier = self._live_parts(version - 1)
         if len(earlier) > self.compact_after:
             self.replace(self.read(earlier[0].version), earlier[0].version)

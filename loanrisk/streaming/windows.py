@@ -45,17 +45,21 @@ def publish_snapshots(
 ) -> DataFrame:
     """Write all totals so far to ``batch_<n>`` as one CSV after each batch; return the latest."""
     spark, totals = scored.sparkSession, window_totals(scored, window_seconds)
+    batch_ids = sorted(
+        int(name.removeprefix(_BATCH_PREFIX))
+        for name in list_names(spark, output_dir)
+        if name.startswith(_BATCH_PREFIX)
+    )
 
     def write_snapshot(snapshot: DataFrame, batch_id: int) -> None:
         write_csv_report(snapshot, join(output_dir, f"{_BATCH_PREFIX}{batch_id}"), WINDOW_KEY)
+        batch_ids.append(batch_id)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(write_snapshot)
     run_available(spark, writer, checkpoint_dir)
-    names = [name for name in list_names(spark, output_dir) if name.startswith(_BATCH_PREFIX)]
-    if not names:
+    if not batch_ids:
         return spark.createDataFrame([], totals.schema)
-    latest = max(names, key=lambda name: int(name.removeprefix(_BATCH_PREFIX)))
-    return read_csv(spark, join(output_dir, latest), totals.schema)
+    return read_csv(spark, join(output_dir, f"{_BATCH_PREFIX}{batch_ids[-1]}"), totals.schema)
 
 
 def publish_closed_windows(
