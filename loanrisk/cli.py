@@ -5,25 +5,29 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
-
 from loanrisk.plans import catalog
 from loanrisk.schemas import MODELING_YEAR
+from loanrisk.session import get_session
 from loanrisk.sources.filesystem import join
 from loanrisk.sources.inputs import Inputs
 from loanrisk.sources.sinks import write_table
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job or report and show the first rows of its result."""
+    """Run one job or report and show the first rows of its result.
+
+    A job writes its own files to ``--output``; a report is stored there as ``<name>.parquet``.
+    """
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("loanrisk").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"loanrisk {options.job}").getOrCreate()
+    spark = get_session(f"loanrisk {options.job}", dict(options.conf))
 
     plan = catalog()[options.job]
-    settings = {parameter.name: getattr(options, parameter.name) for parameter in _settings_of(plan)}
-    inputs = Inputs(spark, options.input, options.model, options.panel, options.year)
+    settings = {setting.name: getattr(options, setting.name) for setting in _settings_of(plan)}
+    inputs = Inputs(
+        spark, options.input, options.model, options.panel, options.year, options.files_per_batch
+    )
     result = plan(spark, inputs, **settings)
     if options.output_dir and "output_dir" not in settings:
         result = write_table(result, join(options.output_dir, f"{options.job}.parquet"))
@@ -34,20 +38,40 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="loanrisk", description="Credit risk jobs and reports for mortgage portfolios."
     )
+    parser.set_defaults(files_per_batch=None)
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, plan in catalog().items():
         description = inspect.getdoc(plan)
         job = jobs.add_parser(name, help=description.splitlines()[0], description=description)
-        job.add_argument("--input", required=True, help="folder with the input tables or files")
-        job.add_argument("--output", dest="output_dir", help="folder for what is written")
-        job.add_argument("--model", help="folder of a trained model to score with")
-        job.add_argument("--panel", help="output of the monthly load, to read its merged panel")
-        job.add_argument("--year", type=int, default=MODELING_YEAR, help="the modelling year")
+        _add_common_options(job)
         for setting in _settings_of(plan):
             _add_setting(job, setting)
     return parser
 
 
+def _add_common_options(job: argparse.ArgumentParser) -> None:
+    job.add_argument("--input", required=True, help="folder with the input tables or files")
+    job.add_argument("--output", dest="output_dir", help="folder for what is written")
+    job.add_argument("--model", help="folder of a trained model to score with")
+    job.add_argument("--panel", help="output of the monthly load, to read its merged panel")
+    job.add_argument("--year", type=int, default=MODELING_YEAR, help="the modelling year")
+    job.add_argument(
+        "--conf",
+        type=_spark_setting,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="a Spark setting; may be given several times",
+    )
+
+
+def _spark_setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
+    return key, value
+
+
 def _settings_of(plan: Callable) -> list[inspect.Parameter]:
     """The parameters that a plan takes after the session and the source."""
     return list(inspect.signature(plan).parameters.values())[2:]
@@ -57,7 +81,11 @@ def _add_setting(job: argparse.ArgumentParser, setting: inspect.Parameter) -> No
     flag, default = "--" + setting.name.replace("_", "-"), setting.default
     if setting.name == "checkpoint_dir":
         job.add_argument("--checkpoint", dest=setting.name, help="folder for the stream's progress")
+        job.add_argument("--files-per-batch", type=int, help="default: all that have landed")
     elif isinstance(default, tuple):
-        job.add_argument(flag, nargs="+", default=default, help=f"default: {' '.join(default)}")
+        shown = " ".join(map(str, default))
+        job.add_argument(
+            flag, nargs="+", type=type(default[0]), default=default, help=f"default: {shown}"
+        )
     elif setting.name != "output_dir":
         job.add_argument(flag, type=type(default), default=default, help=f"default: {default}")

@@ -2,7 +2,7 @@
 
 import json
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -19,7 +19,14 @@ def as_column(value: ColumnOrName) -> Column:
 
 def constant(value: list | dict, dtype: DataType | str) -> Column:
     """A nested literal, sent to the JVM in one call however many elements it has."""
-    return F.from_json(F.lit(json.dumps(value)), dtype)
+    return F.from_json(F.lit(json.dumps(value)), dtype, {"mode": "FAILFAST"})
+
+
+def look_up(key: ColumnOrName, numbers: Mapping[str, float | None]) -> Column:
+    """The number that a small dictionary has for a text, or null."""
+    entries = [{"key": text, "value": number} for text, number in numbers.items()]
+    table = F.map_from_entries(constant(entries, "array<struct<key: string, value: double>>"))
+    return F.try_element_at(table, key)
 
 
 def add_up(terms: Iterable[Column]) -> Column:
@@ -29,7 +36,7 @@ def add_up(terms: Iterable[Column]) -> Column:
 
 def sum_where(condition: Column, amount: ColumnOrName) -> Column:
     """Aggregate: the sum of ``amount`` over the rows that meet the condition, 0 if none does."""
-    return F.sum(F.when(condition, as_column(amount)).otherwise(0))
+    return F.zeroifnull(F.sum(F.when(condition, as_column(amount))))
 
 
 def logistic(log_odds: ColumnOrName) -> Column:

@@ -79,6 +79,19 @@ def stochastic(weights: Column) -> Column:
     )
 
 
+def amount_between(cells: Column, measure: str, start: Column, end: Column | None) -> Column:
+    """A measure of one pair of states, out of structs with ``from_state`` and ``to_state``."""
+    pair = F.filter(cells, lambda cell: (cell.from_state == start) & cell.to_state.eqNullSafe(end))
+    return total(pair[measure])
+
+
+def observed_matrix(cells: Column) -> Column:
+    """The transition probabilities of cells that count ``loans`` by pair of states."""
+    return stochastic(
+        per_state(lambda start: per_state(lambda end: amount_between(cells, "loans", start, end)))
+    )
+
+
 def absorbing(matrix: Column, trap: str) -> Column:
     """The chain in which ``trap`` is never left."""
     return map_rows(matrix, lambda state, row: F.when(state == trap, only_in(trap)).otherwise(row))
@@ -94,7 +107,9 @@ def steps(count: int) -> Column:
     return constant(list(range(1, count + 1)), "array<int>")
 
 
-def trajectory(start: Column, inputs: Column, advance: Callable[[Column, Column], Column]) -> Column:
+def trajectory(
+    start: Column, inputs: Column, advance: Callable[[Column, Column], Column]
+) -> Column:
     """``start`` followed by the result of ``advance(previous, input)`` for each of ``inputs``."""
     return F.aggregate(
         inputs,

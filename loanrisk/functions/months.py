@@ -8,7 +8,7 @@ a table with one row per month never has more than 120,000 rows.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanrisk.functions.columns import ColumnOrName, as_column
+from loanrisk.functions.columns import ColumnOrName, as_column, constant
 
 _PERIOD = r"^(?:0[1-9]|1[0-2])(?!0000)[0-9]{4}\z"
 
@@ -64,13 +64,12 @@ def first_day(month: ColumnOrName) -> Column:
 
 def month_label(month: ColumnOrName = "month") -> Column:
     """A month as yyyy-MM."""
-    return F.concat(_padded(year_of(month), 4), F.lit("-"), _padded(as_column(month) % 12 + 1, 2))
+    return _label(as_column(month), [f"-{number:02d}" for number in range(1, 13)])
 
 
 def quarter_label(quarter: ColumnOrName = "quarter") -> Column:
     """A quarter as yyyy-Qn."""
-    quarter = as_column(quarter)
-    return F.concat(_padded(year_of(quarter * 3), 4), F.lit("-Q"), _padded(quarter % 4 + 1, 1))
+    return _label(as_column(quarter), ["-Q1", "-Q2", "-Q3", "-Q4"])
 
 
 def reporting_month() -> Column:
@@ -78,5 +77,8 @@ def reporting_month() -> Column:
     return month_label().alias("reporting_month")
 
 
-def _padded(number: Column, width: int) -> Column:
-    return F.lpad(number.cast("string"), width, "0")
+def _label(period: Column, endings: list[str]) -> Column:
+    """The period's year followed by the ending for its place in that year."""
+    year = (period / len(endings)).try_cast("int").cast("string")
+    ending = F.get(constant(endings, "array<string>"), period % len(endings))
+    return F.concat(F.lpad(year, 4, "0"), ending)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.functions.bands import MISSING, PLACEHOLDER_CODES, normalized_code
-from loanrisk.functions.columns import constant
+from loanrisk.functions.columns import look_up
 
 
 @dataclass(frozen=True)
@@ -38,4 +38,4 @@ class CategoryLookup:
         numbers = {row[1]: row[2] for row in self.rows if row[0] == feature and row[1] is not None}
         # Listing the placeholders here spares normalizing every record's code.
         numbers.update(dict.fromkeys(PLACEHOLDER_CODES, numbers.get(MISSING)))
-        return F.try_element_at(constant(numbers, "map<string, double>"), feature)
+        return look_up(feature, numbers)

@@ -7,6 +7,7 @@ feature's categories to fit in memory.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,13 @@ from loanrisk.operators.macro import with_indicators
 from loanrisk.operators.ordering import running_totals
 from loanrisk.operators.panel import with_bands, with_label
 from loanrisk.operators.small_tables import collect_if_small, local_table
-from loanrisk.schemas import BAND_FEATURES, CATEGORICAL_FEATURES, CODE_FEATURES, NUMERIC_FEATURES
+from loanrisk.schemas import (
+    BAND_FEATURES,
+    CATEGORICAL_FEATURES,
+    CODE_FEATURES,
+    FEATURES,
+    NUMERIC_FEATURES,
+)
 from loanrisk.sources.scratch import materialize
 from loanrisk.sources.sinks import run_together
 
@@ -37,7 +44,9 @@ def require_columns(records: DataFrame, names: Sequence[str]) -> None:
 
 
 def normalize_categories(
-    records: DataFrame, features: Sequence[str] = CATEGORICAL_FEATURES, null_as_missing: bool = False
+    records: DataFrame,
+    features: Sequence[str] = CATEGORICAL_FEATURES,
+    null_as_missing: bool = False,
 ) -> DataFrame:
     """Replace the placeholder codes in the given features by 'Missing'."""
     require_columns(records, features)
@@ -53,7 +62,8 @@ def numeric_means(records: DataFrame, features: Sequence[str] = NUMERIC_FEATURES
         )
         for name in features
     )
-    return records.agg(*summaries).unpivot([], None, "feature", "summary").select("feature", "summary.*")
+    by_feature = records.agg(*summaries).unpivot([], None, "feature", "summary")
+    return by_feature.select("feature", "summary.*")
 
 
 def category_indexes(records: DataFrame) -> DataFrame:
@@ -94,8 +104,9 @@ class FeatureEncoder:
     lookup: CategoryLookup
 
     @classmethod
-    def fit(cls, records: DataFrame) -> "FeatureEncoder":
+    def fit(cls, records: DataFrame) -> Self:
         """Learn from records that have all 28 features. Its scans read different columns."""
+        require_columns(records, FEATURES)
         means, indexes = run_together(
             records.sparkSession,
             lambda: numeric_means(records).select("feature", "fill_value").collect(),
@@ -118,7 +129,7 @@ class FeatureEncoder:
 
     def numbers(self) -> list[Column]:
         """The numeric features with their nulls filled."""
-        return [F.coalesce(name, F.lit(self.means[name])) for name in NUMERIC_FEATURES]
+        return [F.coalesce(name, F.lit(self.means[name])).alias(name) for name in NUMERIC_FEATURES]
 
     def encode(self, records: DataFrame) -> DataFrame:
         """Add ``features``: the 17 numbers, then the 11 category indexes."""

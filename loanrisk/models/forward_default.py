@@ -28,46 +28,58 @@ def forward_default_scores(
 ) -> DataFrame:
     """Score every performing record with a model that is fitted on the earliest months.
 
-    ``side`` is 'train', 'test' or 'score' by the record's month. ``outcome`` tells whether the loan
-    became seriously delinquent within the horizon, and is null on the 'score' side.
+    ``side`` is 'train', 'test' or 'score' by the record's month. ``outcome`` tells whether the
+    loan became seriously delinquent within the horizon, and is null on the 'score' side.
     """
-    rows, features = _feature_table(standing, observations, train_through, test_through, horizon_months)
-    training = rows.where(F.col("side") == TRAIN)
-    count, defaults = training.agg(F.count("*"), F.zeroifnull(F.sum("outcome"))).first()
-    if 0 < defaults < count:
-        vectors = training.withColumn("features", array_to_vector(F.array(*features)))
-        intercept, weights = fit_logistic(vectors, "outcome", _PENALTY)
-        pd = logistic(add_up(F.col(name) * weight for name, weight in zip(features, weights)) + intercept)
-    else:
-        # With one outcome only, a smoothed rate is all that the training rows can tell.
-        pd = F.lit((defaults + 1) / (count + 2))
-    return rows.select("loan_id", months.reporting_month(), "side", "outcome", pd.alias("pd"))
-
-
-def _feature_table(
-    standing: DataFrame, observations: DataFrame, train_through: str, test_through: str, horizon: int
-) -> tuple[DataFrame, list[str]]:
-    month, behind = F.col("month"), F.col(DELINQUENCY)
+    month = F.col("month")
     side = (
         F.when(month <= months.month_number(train_through), TRAIN)
         .when(month <= months.month_number(test_through), TEST)
         .otherwise(SCORE)
     )
-    defaults_ahead = F.zeroifnull(F.max(serious_flag()).over(loan_timeline().rangeBetween(1, horizon)))
+    ahead = loan_timeline().rangeBetween(1, horizon_months)
+    outcome = F.when(side != SCORE, F.zeroifnull(F.max(serious_flag()).over(ahead)))
+    features = _status_features() | risk_factors()
+    performing = (
+        with_last_known_indicators(standing, observations)
+        .withColumns({"side": side, "outcome": outcome, **features})
+        .where(F.col(DELINQUENCY).between(0, SERIOUS_PAYMENTS_BEHIND - 1))
+        .select("loan_id", month, "side", "outcome", *features)
+    )
+    rows = materialize(performing, "forward-features")
+    pd = _fitted_pd(rows.where(F.col("side") == TRAIN), list(features))
+    return rows.select("loan_id", months.reporting_month(), "side", "outcome", pd.alias("pd"))
+
+
+def _status_features() -> dict[str, Column]:
+    """What a record and the two months before it say about the loan's payments."""
+    behind = F.col(DELINQUENCY)
     recently_behind = F.max(behind).over(loan_timeline().rangeBetween(-2, -1)) > 0
-    features = {
+    return {
         "one_behind": _indicator(behind == 1),
         "two_behind": _indicator(behind == 2),
         "recently_cured": _indicator((behind == 0) & recently_behind),
-        **risk_factors(),
     }
-    rows = (
-        with_last_known_indicators(standing, observations)
-        .withColumns({"side": side, "outcome": F.when(side != SCORE, defaults_ahead), **features})
-        .where(behind.between(0, SERIOUS_PAYMENTS_BEHIND - 1))
-        .select("loan_id", month, "side", "outcome", *features)
+
+
+def _fitted_pd(training: DataFrame, features: list[str]) -> Column:
+    """Fit a logistic regression of ``outcome`` and return it as an expression.
+
+    The features are whole steps, so the optimiser iterates over weighted cells and not over rows.
+    """
+    count, defaults = training.agg(F.count("*"), F.zeroifnull(F.sum("outcome"))).first()
+    if defaults in (0, count):
+        # With one outcome only, a smoothed rate is all that the training rows can tell.
+        return F.lit((defaults + 1) / (count + 2))
+    cells = training.groupBy("outcome", *features).count()
+    intercept, weights = fit_logistic(
+        cells.withColumn("features", array_to_vector(F.array(*features))),
+        labelCol="outcome",
+        weightCol="count",
+        regParam=_PENALTY,
     )
-    return materialize(rows, "forward-features"), list(features)
+    effects = (F.col(name) * weight for name, weight in zip(features, weights))
+    return logistic(add_up(effects) + intercept)
 
 
 def _indicator(condition: Column) -> Column:

@@ -1,6 +1,6 @@
 """Scoring with a model that was trained elsewhere as an MLlib pipeline."""
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import ImputerModel, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ def terms_of_mllib_model(spark: SparkSession, model: PipelineModel) -> DataFrame
     assembler, then a binomial logistic regression.
     """
     *preparation, assembler, regression = model.stages
-    if not (isinstance(assembler, VectorAssembler) and isinstance(regression, LogisticRegressionModel)):
+    if (type(assembler), type(regression)) != (VectorAssembler, LogisticRegressionModel):
         raise ValueError("the model must end in a vector assembler and a logistic regression")
     slopes = dict(zip(assembler.getInputCols(), regression.coefficients.toArray().tolist()))
     intercept, terms = regression.intercept, []
@@ -42,7 +42,7 @@ def terms_of_mllib_model(spark: SparkSession, model: PipelineModel) -> DataFrame
     return local_table(spark, [(INTERCEPT, "", intercept, 0.0), *terms], TERMS_SCHEMA)
 
 
-def _columns_of(stage) -> list[tuple[str, str]]:
+def _columns_of(stage: Transformer) -> list[tuple[str, str]]:
     """A stage's pairs of input and output column."""
     if stage.hasParam("inputCols") and stage.isSet("inputCols"):
         return list(zip(stage.getInputCols(), stage.getOutputCols()))

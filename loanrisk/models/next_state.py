@@ -1,11 +1,13 @@
 """Loan-level migration chances from the present state, the loan and the economy."""
 
-from pyspark.ml.classification import LogisticRegression
+from itertools import product
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanrisk.functions import months
+from loanrisk.functions import markov, months
 from loanrisk.functions.bands import CURRENT, MISSING, RISK_STATES, STATE_SLUGS
 from loanrisk.models.risk_factors import risk_factors
 from loanrisk.operators.macro import with_last_known_indicators
@@ -16,37 +18,41 @@ from loanrisk.sources.scratch import materialize
 _PENALTY = 1e-5
 
 
-def next_state_chances(standing: DataFrame, observations: DataFrame, train_through: str) -> DataFrame:
-    """Fit a multinomial regression on one-month transitions and score those that end later.
-
-    The factors are whole steps, so training rows collapse into weighted cells whose number does
-    not grow with the portfolio, and the optimiser iterates over those.
-    """
+def next_state_chances(
+    standing: DataFrame, observations: DataFrame, train_through: str
+) -> DataFrame:
+    """Fit a multinomial regression on one-month transitions and score those that end later."""
     factors = risk_factors()
-    moves = transitions(with_last_known_indicators(standing, observations).withColumns(factors), max_months=1)
-    moves = materialize(moves.select("loan_id", "month", *STATE_PAIR, *factors), "transitions")
-    in_training = F.col("month") < months.month_number(train_through)
+    records = with_last_known_indicators(standing, observations).withColumns(factors)
+    moves = transitions(records, max_months=1).select("loan_id", "month", *STATE_PAIR, *factors)
+    moves = materialize(moves, "transitions")
+    in_training = F.col("month") + 1 <= months.month_number(train_through)
+
+    model = _fit(moves.where(in_training), list(factors))
+    later = moves.where(~in_training).select("*", _feature_vector(list(factors)))
+    chances = F.col("chances")
+    return (
+        model.transform(later)
+        .withColumn("chances", vector_to_array(F.col("probability")))
+        .select(
+            "loan_id",
+            months.month_label().alias("from_month"),
+            *STATE_PAIR,
+            *(chances[place].alias(f"p_{slug}") for place, slug in enumerate(STATE_SLUGS.values())),
+        )
+    )
 
+
+def _fit(moves: DataFrame, factors: list[str]) -> LogisticRegressionModel:
+    """The factors are whole steps, so the optimiser iterates over weighted cells, not over rows."""
     # One imagined transition of a typical loan per pair of states keeps every chance above zero.
     prior = local_table(
-        standing.sparkSession,
-        [(start, end) for start in RISK_STATES for end in RISK_STATES],
-        "from_state string, to_state string",
+        moves.sparkSession, product(RISK_STATES, repeat=2), "from_state string, to_state string"
     ).withColumns(dict.fromkeys(factors, F.lit(0.0)))
-    cells = moves.where(in_training).select(prior.columns).union(prior).groupBy(prior.columns).count()
-    label = F.array_position(F.lit(list(RISK_STATES)), F.col("to_state")) - 1
-    features = _feature_vector(list(factors))
-    model = LogisticRegression(family="multinomial", weightCol="count", regParam=_PENALTY).fit(
-        cells.select(label.alias("label"), "count", features)
-    )
-
-    chances = vector_to_array(F.col("probability"))
-    return model.transform(moves.where(~in_training).select("*", features)).select(
-        "loan_id",
-        months.month_label().alias("from_month"),
-        *STATE_PAIR,
-        *(chances[place].alias(f"p_{slug}") for place, slug in enumerate(STATE_SLUGS.values())),
-    )
+    cells = moves.select(prior.columns).union(prior).groupBy(prior.columns).count()
+    label = F.array_position(markov.state_names(), F.col("to_state")) - 1
+    regression = LogisticRegression(family="multinomial", weightCol="count", regParam=_PENALTY)
+    return regression.fit(cells.select(label.alias("label"), "count", _feature_vector(factors)))
 
 
 def _feature_vector(factors: list[str]) -> Column:

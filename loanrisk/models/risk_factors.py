@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 def risk_factors() -> dict[str, Column]:
     """The factors by name, each in whole steps away from the typical loan."""
+    rate_spread = F.col("current_interest_rate") - F.col("mortgage_rate_30yr")
     return {
         "score_steps": _steps(F.col("borrower_credit_score"), 740, step=20, within=(300, 900)),
         "ltv_steps": _steps(F.col("original_ltv"), 75, step=10, within=(0, 200)),
         "dti_steps": _steps(F.col("dti"), 35, step=10, within=(0, 100)),
         "seasoning_steps": _steps(F.col("loan_age"), 18, step=6, within=(-1, 18)),
-        "rate_spread_steps": _steps(
-            F.col("current_interest_rate") - F.col("mortgage_rate_30yr"), 0, step=2, within=(-10, 10)
-        ),
+        "rate_spread_steps": _steps(rate_spread, 0, step=2, within=(-10, 10)),
         "borrower_steps": _steps(F.col("number_of_borrowers"), 2, step=1, within=(1, 2)),
     }
 

@@ -26,7 +26,9 @@ def sample_rows(
     return rows.where(_draw(key, seed, "sample") < fraction)
 
 
-def split_side(key: ColumnOrName, train_fraction: float = TRAIN_FRACTION, seed: int = SEED) -> Column:
+def split_side(
+    key: ColumnOrName, train_fraction: float = TRAIN_FRACTION, seed: int = SEED
+) -> Column:
     """'train' or 'test', by the key and the seed alone and independent of ``sample_rows``."""
     return F.when(_draw(key, seed, "split") < train_fraction, TRAIN).otherwise(TEST)
 

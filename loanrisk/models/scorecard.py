@@ -1,12 +1,12 @@
 """A logistic model of default, stored as a table of terms and applied as column expressions.
 
-Every model that this package fits is exported in this form, so batch jobs, streams and stress
-tests all score through the same code.
+Training exports the default model in this form, so batch jobs, streams and stress tests all score
+through the same code.
 """
 
 import math
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ DECISION_THRESHOLD = 0.5
 
 
 class NumericTerm(NamedTuple):
+    """What one unit of a feature adds to the log odds, and what a null value adds."""
+
     weight: float
     effect_if_null: float
 
@@ -36,13 +38,13 @@ class Scorecard:
     categories: CategoryLookup
 
     @classmethod
-    def from_terms(cls, terms: DataFrame) -> "Scorecard":
+    def from_terms(cls, terms: DataFrame) -> Self:
         """Load a table with the columns feature, category, weight and fill_value.
 
         Terms of one numeric feature add up, and terms of unknown features are ignored.
         """
         feature = F.col("feature")
-        effects = terms.select(feature, "category", "weight", F.expr("weight * fill_value AS filled"))
+        effects = terms.selectExpr("feature", "category", "weight", "weight * fill_value AS filled")
         rows = collect_if_small(effects)
         categories = CategoryLookup(effects.drop("filled"), rows)
         if rows is None:
@@ -51,9 +53,12 @@ class Scorecard:
 
         def term(name: str) -> NumericTerm:
             own = [row for row in rows if row.feature == name]
-            return NumericTerm(math.fsum(r.weight for r in own), math.fsum(r.filled for r in own))
+            return NumericTerm(
+                math.fsum(row.weight for row in own), math.fsum(row.filled for row in own)
+            )
 
-        return cls(term(INTERCEPT).weight, {name: term(name) for name in NUMERIC_FEATURES}, categories)
+        numeric = {name: term(name) for name in NUMERIC_FEATURES}
+        return cls(term(INTERCEPT).weight, numeric, categories)
 
     def effect(self, feature: str) -> Column:
         """What a numeric feature adds to the log odds."""
@@ -68,7 +73,8 @@ class Scorecard:
             *(f"zeroifnull({weight})" for weight in weights),
         ]
         weighted = self.categories.attach(records, CATEGORICAL_FEATURES, "_weight")
-        return weighted.withColumn(name, F.expr(" + ".join(effects)) + self.intercept).drop(*weights)
+        log_odds = F.expr(" + ".join(effects)) + self.intercept
+        return weighted.withColumn(name, log_odds).drop(*weights)
 
     def score(self, records: DataFrame) -> DataFrame:
         """Add ``log_odds``, ``pd``, ``prediction`` and ``pd_band``."""

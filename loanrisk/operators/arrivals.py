@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanrisk.functions import months
+from loanrisk.functions.bands import band_columns
 from loanrisk.functions.columns import sum_where
 from loanrisk.functions.loss import exposure_at_default
 from loanrisk.functions.parsing import finite, is_blank, parse_utc_time, utc_date
@@ -26,7 +27,7 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     """
     # Spark moves no filter below a generator, so each line is parsed once however it is filtered.
     event = F.inline(F.array(F.from_json("line_text", EVENT_SCHEMA, _STRICT_JSON)))
-    doubles = {name: finite(F.col(name)) for name, dtype in EVENT_FIELDS.items() if dtype == "double"}
+    doubles = {name: finite(F.col(name)) for name in EVENT_FIELDS if EVENT_FIELDS[name] == "double"}
     events = with_event_time(lines.select("*", event).withColumns(doubles))
     # from_json ignores whatever follows the first object; as an array element nothing may follow.
     as_array = F.concat(F.lit("["), "line_text", F.lit(",0]"))
@@ -50,7 +51,7 @@ def timed_events(events: DataFrame) -> DataFrame:
     return with_event_time(events).where(F.col("event_timestamp").isNotNull())
 
 
-def window_deadline(window_seconds: int = WINDOW_SECONDS, wait_seconds: int = WAIT_SECONDS) -> Column:
+def window_deadline(window_seconds: int, wait_seconds: int) -> Column:
     """The epoch second from which the window of an event no longer waits for it."""
     second = F.unix_seconds("event_timestamp")
     return second - F.pmod(second, window_seconds) + (window_seconds + wait_seconds)
@@ -64,8 +65,9 @@ def grown_book(records: DataFrame, arrivals: DataFrame) -> DataFrame:
     """
     announced = timed_events(arrivals).dropna(subset="loan_id")
     candidates = with_bands(keyed_records(records)).unionByName(announced, allowMissingColumns=True)
-    order = [F.asc_nulls_first("event_timestamp"), "arrival_id", F.desc("month"), F.desc("record_id")]
-    book = first_per_key(candidates, ["loan_id"], order)
+    panel_then_first_event = [F.asc_nulls_first("event_timestamp"), "arrival_id"]
+    latest_record = [F.desc("month"), F.desc("record_id")]
+    book = first_per_key(candidates, ["loan_id"], panel_then_first_event + latest_record)
     return book.withColumn("is_new", F.col("event_timestamp").isNotNull())
 
 
@@ -95,6 +97,21 @@ def growth_by_month(book: DataFrame) -> DataFrame:
     )
 
 
+def band_mismatches(events: DataFrame) -> DataFrame:
+    """Events and exposure for each band that was sent in place of the one that the numbers give."""
+    pairs = (
+        F.struct(F.col(name).alias("sent_band"), band.alias("derived_band")).alias(name)
+        for name, band in band_columns().items()
+    )
+    return (
+        events.select(exposure_at_default().alias("ead"), *pairs)
+        .unpivot("ead", None, "feature", "pair")
+        .where("pair.sent_band IS DISTINCT FROM pair.derived_band")
+        .groupBy("feature", "pair.sent_band", "pair.derived_band")
+        .agg(F.count("*").alias("event_count"), F.sum("ead").alias("total_ead"))
+    )
+
+
 def lateness_audit(
     arrivals: DataFrame, window_seconds: int = WINDOW_SECONDS, wait_seconds: int = WAIT_SECONDS
 ) -> DataFrame:
@@ -109,7 +126,8 @@ def lateness_audit(
         .distinct()
     )
     ordered = running_totals(messages, ARRIVAL_ORDER, maxima=["event_timestamp"])
-    own_time, newest_seen = F.unix_seconds("event_timestamp"), F.unix_seconds("event_timestamp_before")
+    own_time = F.unix_seconds("event_timestamp")
+    newest_seen = F.unix_seconds("event_timestamp_before")
     is_late = newest_seen >= window_deadline(window_seconds, wait_seconds)
     return ordered.groupBy(F.to_date("received_at").alias("received_date")).agg(
         F.count("*").alias("event_count"),

@@ -1,25 +1,26 @@
-"""Stored tables that follow deliveries: the merged panel and the ledger of transitions."""
+"""Merging delivered loan files into the stored panel."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.functions import months
-from loanrisk.functions.bands import risk_state
+from loanrisk.operators.fingerprint import fingerprint
 from loanrisk.operators.ingest import accepted_records
-from loanrisk.operators.migration import STATE_PAIR, link_to_next
-from loanrisk.operators.panel import LOAN_MONTH, STATUS_FIELDS, standing, with_month
-from loanrisk.sources.filesystem import Folder, join
+from loanrisk.operators.panel import LOAN_MONTH, STATUS_FIELDS, standing
+from loanrisk.schemas import PERIOD
 from loanrisk.sources.keyed_table import KeyedTable
 
-_LINK = ("to_month", *STATE_PAIR)
+
+def delivery_name(lines: DataFrame) -> str:
+    """A name for the content of a delivery that does not depend on how its lines are read."""
+    return fingerprint(lines.select("file_name", "line_text"))
 
 
 def delivered_records(lines: DataFrame) -> DataFrame:
     """A delivery's winning record per loan and month, with its line_id as ``record_id``."""
     records = accepted_records(lines).withColumnRenamed("line_id", "record_id")
-    return standing(with_month(records)).withColumn("delivered_on", F.current_date())
+    keyed = records.withColumn("month", months.month_of_valid_period(PERIOD))
+    return standing(keyed).withColumn("delivered_on", F.current_date())
 
 
 def merge_report(panel: KeyedTable, version: int) -> DataFrame:
@@ -45,110 +46,3 @@ def merge_report(panel: KeyedTable, version: int) -> DataFrame:
         F.col("winner.record_id").alias("source_id"),
         *(f"winner.{name}" for name in STATUS_FIELDS),
     )
-
-
-@dataclass(frozen=True)
-class MigrationLedger:
-    """Transitions and their monthly counts, kept up to date as records are added or corrected.
-
-    ``links`` holds every standing record's state with the month and state of the loan's next
-    record. An update relinks only the loans that it touches, stores only the links that change,
-    and moves ``counts`` by the difference. An update is done once its counts are written.
-    """
-
-    links: KeyedTable
-    counts: KeyedTable
-
-    @classmethod
-    def at(cls, spark: SparkSession, folder: Folder) -> "MigrationLedger":
-        """The ledger that is, or is to be, stored in a folder."""
-        return cls(
-            KeyedTable(spark, join(folder, "transition_links"), LOAN_MONTH),
-            KeyedTable(spark, join(folder, "transition_counts"), _LINK),
-        )
-
-    def apply(
-        self, records: DataFrame, precedence: Column, version: int, label: str | None = None
-    ) -> None:
-        """Take in standing records. Each replaces a stored one of lower ``precedence``.
-
-        The update builds on the versions below ``version`` alone, so it can be repeated.
-        """
-        previous = self.counts.latest_version(before=version)
-        incoming = records.select(
-            *LOAN_MONTH, precedence.cast("bigint").alias("precedence"), risk_state().alias("from_state")
-        )
-        if previous is None:
-            no_link = F.lit(None).cast("struct<to_month: int, from_state: string, to_state: string>")
-            changes = link_to_next(incoming, F.col("from_state")).withColumn("replaced", no_link)
-        else:
-            changes = _relink(self.links.read_versions(previous), incoming)
-        movements = _count_movements(self.links.upsert(changes, version))
-        if previous is not None:
-            before = self.counts.read(previous).where("count_after > 0")
-            carried = before.select(*_LINK, F.col("count_after").alias("count_before"))
-            movements = movements.unionByName(carried, allowMissingColumns=True)
-        amounts = ("count_before", "retracted_count", "added_count")
-        counts = (
-            movements.groupBy(*_LINK)
-            .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in amounts))
-            .withColumn("count_after", F.expr("count_before - retracted_count + added_count"))
-        )
-        self.counts.replace(counts, version, label)
-
-    def transitions(self) -> DataFrame:
-        """All transitions as of the last finished update."""
-        links = self.links.read(self.counts.latest_version())
-        return links.where(F.col("to_month").isNotNull()).select(*LOAN_MONTH, *_LINK)
-
-    def monthly_counts(self) -> DataFrame:
-        """The number of transitions per later month and pair of states."""
-        return self.counts.read().where("count_after > 0").select(
-            months.month_label("to_month").alias("to_month"),
-            *STATE_PAIR,
-            F.col("count_after").alias("transition_count"),
-        )
-
-    def change_report(self, version: int) -> DataFrame:
-        """What one update did to the counts, and the matrix after it."""
-        amounts = ("count_before", "retracted_count", "added_count", "count_after")
-        pairs = self.counts.read(version).groupBy(*STATE_PAIR).sum(*amounts).toDF(*STATE_PAIR, *amounts)
-        from_state_total = F.sum("count_after").over(Window.partitionBy("from_state"))
-        return pairs.withColumn("transition_probability", F.try_divide("count_after", from_state_total))
-
-
-def _relink(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The links that the incoming records add or change, each with the one it ``replaced``."""
-    touched = stored.drop("replaced").join(incoming, "loan_id", "left_semi")
-    # Both sides hold a few rows per loan and month at most, so one shuffle by loan is safe.
-    histories = (
-        touched.unionByName(incoming, allowMissingColumns=True)
-        .repartition("loan_id")
-        .groupBy(*LOAN_MONTH)
-        .agg(
-            F.max("precedence").alias("precedence"),
-            F.max_by("from_state", "precedence").alias("from_state"),
-            F.max_by("precedence", "version").alias("stored_precedence"),
-            F.max_by(F.struct(*_LINK), "version").alias("replaced"),
-        )
-    )
-    same_link = F.struct(*_LINK).eqNullSafe(F.col("replaced"))
-    same_record = F.col("precedence").eqNullSafe(F.col("stored_precedence"))
-    relinked = link_to_next(histories, F.col("from_state")).where(~(same_link & same_record))
-    return relinked.drop("stored_precedence")
-
-
-def _count_movements(changes: DataFrame) -> DataFrame:
-    """One row for each transition that changed links add or retract."""
-    sides = F.inline(
-        F.array(
-            F.struct(F.struct(*_LINK).alias("link"), F.lit(1).alias("added_count")),
-            F.struct(F.col("replaced").alias("link"), F.lit(0).alias("added_count")),
-        )
-    )
-    return (
-        changes.where(~F.struct(*_LINK).eqNullSafe(F.col("replaced")))
-        .select(sides)
-        .where(F.col("link.to_month").isNotNull())
-        .selectExpr("link.*", "0 AS count_before", "1 - added_count AS retracted_count", "added_count")
-    )

@@ -1,21 +1,16 @@
 """Model validation as exact aggregates over records that have a label and a ``pd``."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanrisk.functions import markov, months
+from loanrisk.functions import months
 from loanrisk.functions.bands import PD_BANDS
 from loanrisk.functions.columns import sum_where
-from loanrisk.operators.ordering import running_totals
 from loanrisk.schemas import LABEL
-from loanrisk.sources.scratch import materialize
 
-# Records are ranked by their PD in billionths.
-_SCORE_UNITS = 10**9
-# Cutting that range every 2**16 values gives at most 15,259 stretches, whatever the data.
-_STRETCH_BITS = 16
+# The cells of the confusion matrix, as pairs of label and prediction.
+OUTCOMES = {"tp": (1, 1), "fp": (0, 1), "tn": (0, 0), "fn": (1, 0)}
+
 # Shares are raised to this before their logarithm is taken.
 _LEAST_SHARE = 0.0001
 
@@ -30,13 +25,11 @@ def classification_summary(confusion: DataFrame) -> DataFrame:
 
     Precision is 0 for a class that is never predicted, and recall for one that never occurs.
     """
-    outcomes = {"tp": (1, 1), "fp": (0, 1), "tn": (0, 0), "fn": (1, 0)}
+    label, prediction = F.col(LABEL), F.col("prediction")
     counts = confusion.agg(
         *(
-            F.zeroifnull(
-                sum_where((F.col(LABEL) == label) & (F.col("prediction") == guess), "row_count")
-            ).alias(name)
-            for name, (label, guess) in outcomes.items()
+            sum_where((label == actual) & (prediction == predicted), "row_count").alias(name)
+            for name, (actual, predicted) in OUTCOMES.items()
         )
     )
     return counts.selectExpr(
@@ -53,121 +46,39 @@ def classification_summary(confusion: DataFrame) -> DataFrame:
     )
 
 
-def discrimination(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The exact area under the ROC curve and Kolmogorov-Smirnov statistic, overall or per group.
-
-    A positive record outranks all negative ones with a lower score and half of those with the
-    same, so running totals over the distinct scores replace a comparison of all pairs.
-    """
-    label = F.col(LABEL)
-    ties = scored.groupBy(*by, _score()).agg(
-        F.sum(label).alias("positives"), F.sum(1 - label).alias("negatives")
-    )
-    ranked = running_totals(ties, ["score"], by, sums=["positives", "negatives"])
-    pairs_won = F.expr("positives * (negatives_before + negatives / 2)")
-    gap = F.expr(
-        "try_divide(positives_before + positives, positives_total)"
-        " - try_divide(negatives_before + negatives, negatives_total)"
-    )
-    pairs = F.sum("positives").cast("double") * F.sum("negatives")
-    return ranked.groupBy(*by).agg(
-        F.zeroifnull(F.sum("positives")).alias("positive_rows"),
-        F.zeroifnull(F.sum("negatives")).alias("negative_rows"),
-        F.try_divide(F.sum(pairs_won), pairs).alias("area_under_curve"),
-        F.max(F.abs(gap)).alias("ks_statistic"),
-    )
-
-
 def calibration(scored: DataFrame) -> DataFrame:
     """Predicted against observed serious delinquency per month and PD band."""
+    error = F.col("pd") - F.col(LABEL)
     cells = scored.groupBy("month", "pd_band").agg(
         F.count("*").alias("loan_records"),
         F.sum(LABEL).alias("serious_records"),
         F.avg("pd").alias("avg_pd"),
         F.avg(LABEL).alias("observed_rate"),
-        F.avg((F.col("pd") - F.col(LABEL)) ** 2).alias("brier_score"),
+        F.avg(error * error).alias("brier_score"),
     )
     return cells.select(months.reporting_month(), "*").drop("month")
 
 
-def gains_table(scored: DataFrame, groups: int = 10) -> DataFrame:
-    """Serious delinquency in equal groups of records, ranked by falling PD and rising record_id.
-
-    The records are never sorted as a whole. A histogram of the scores places every stretch that
-    lies within one group. Only the records of the few stretches that a limit cuts are ranked.
-    """
-    records = scored.select(_score(), "record_id", "pd", LABEL).withColumn(
-        "stretch", F.shiftright("score", _STRETCH_BITS)
-    )
-    summary = [
-        F.count("*").alias("rows"),
-        F.sum(LABEL).alias("serious"),
-        F.min("pd").alias("min_pd"),
-        F.max("pd").alias("max_pd"),
-    ]
-    first_group = F.expr(f"{groups} * start div all_rows")
-    last_group = F.expr(f"{groups} * (start + rows - 1) div all_rows")
-
-    stretches = records.groupBy("stretch").agg(*summary).withColumns(
-        {
-            "start": F.sum("rows").over(Window.orderBy(F.desc("stretch"))) - F.col("rows"),
-            "all_rows": F.sum("rows").over(Window.partitionBy()),
-        }
-    )
-    stretches = materialize(stretches, "score-histogram")
-    # There are fewer cut stretches than groups.
-    cut = stretches.where(first_group != last_group).select("stretch", "start", "all_rows")
-    copies = (
-        records.join(F.broadcast(cut), "stretch").groupBy(*cut.columns, "score", "record_id").agg(*summary)
-    )
-    ranked = running_totals(copies, [F.desc("score"), "record_id"], ["stretch"], sums=["rows"])
-    pieces = stretches.where(first_group == last_group).unionByName(
-        ranked.withColumn("start", F.expr("start + rows_before")).select(stretches.columns)
-    )
-
-    def start_of(group: str) -> Column:
-        return F.expr(f"(({group}) * all_rows + {groups - 1}) div {groups}")
-
-    # A piece that still spans groups consists of copies of one record, all serious or none.
-    inside = F.least(F.expr("start + rows"), start_of("place + 1")) - F.greatest("start", start_of("place"))
-    table = (
-        pieces.withColumn("place", F.explode(F.sequence(first_group, last_group)))
-        .where(inside > 0)
-        .groupBy((F.col("place") + 1).cast("int").alias("decile"))
-        .agg(
-            F.sum(inside).alias("loan_records"),
-            F.min("min_pd").alias("min_pd"),
-            F.max("max_pd").alias("max_pd"),
-            F.sum(F.least("serious", inside)).alias("serious_records"),
-        )
-    )
-    serious = F.sum("serious_records")
-    capture = F.try_divide(serious.over(Window.orderBy("decile")), serious.over(Window.partitionBy()))
-    return table.withColumn("cumulative_capture", capture)
-
-
 def population_drift(panel: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The population stability index of each month's scored arrivals against the scored panel."""
-    bands = PD_BANDS.all_labels
-    counts = F.array(*(F.count_if(F.col("pd_band") == band) for band in bands))
-    monthly = arrivals.groupBy("month").agg(counts.alias("arrival_count")).withColumns(
-        {
-            "pd_band": F.lit(list(bands)),
-            "arrival_share": markov.shares(F.col("arrival_count")),
-            "panel_share": panel.agg(counts.alias("counts")).select(markov.shares(F.col("counts"))).scalar(),
-        }
-    )
-
-    def divergence(actual: Column, usual: Column) -> Column:
-        actual, usual = (F.greatest(share, F.lit(_LEAST_SHARE)) for share in (actual, usual))
-        return (actual - usual) * F.log(actual / usual)
-
-    return monthly.select(
+    # The panel's side has one row per band.
+    usual = _band_shares(panel).select("pd_band", F.col("share").alias("panel_share"))
+    compared = _band_shares(arrivals, "month").join(F.broadcast(usual), "pd_band")
+    now, before = (F.greatest(name, F.lit(_LEAST_SHARE)) for name in ("share", "panel_share"))
+    divergence = (now - before) * F.log(now / before)
+    return compared.select(
         months.reporting_month(),
-        F.inline(F.arrays_zip("pd_band", "arrival_count", "arrival_share", "panel_share")),
-        markov.total(F.zip_with("arrival_share", "panel_share", divergence)).alias("stability_index"),
+        "pd_band",
+        F.col("rows").alias("arrival_count"),
+        F.col("share").alias("arrival_share"),
+        "panel_share",
+        F.sum(divergence).over(Window.partitionBy("month")).alias("stability_index"),
     )
 
 
-def _score() -> Column:
-    return F.floor(F.col("pd") * _SCORE_UNITS + 0.5).alias("score")
+def _band_shares(scored: DataFrame, *by: str) -> DataFrame:
+    """The ``rows`` and ``share`` of every PD band, empty ones too."""
+    counts = (F.count_if(F.col("pd_band") == band).alias(band) for band in PD_BANDS.all_labels)
+    totals = scored.groupBy(*by).agg(F.count("*").alias("all_rows"), *counts)
+    bands = totals.unpivot([*by, "all_rows"], None, "pd_band", "rows")
+    return bands.withColumn("share", F.try_divide("rows", "all_rows"))

@@ -107,7 +107,8 @@ def survival_curves(standing: DataFrame) -> DataFrame:
     rising_age = Window.partitionBy("credit_score_band").orderBy("loan_age")
     at_risk = F.sum("joined").over(rising_age.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        by_age.select("credit_score_band", "loan_age", at_risk.alias("loans_at_risk"), "default_count")
+        by_age.withColumn("loans_at_risk", at_risk)
+        .select("credit_score_band", "loan_age", "loans_at_risk", "default_count")
         .where("default_count > 0")
         .withColumn("hazard", F.expr("default_count / loans_at_risk"))
         .withColumn("survival", F.product(1 - F.col("hazard")).over(rising_age))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from loanrisk.functions.columns import sum_where
 from loanrisk.functions.months import is_period
 from loanrisk.functions.parsing import is_blank, parse_double, parse_int
-from loanrisk.operators.fingerprint import fingerprint
 from loanrisk.schemas import LOAN_FIELDS, LOAN_FILE_LAYOUT, NUMERIC_LOAN_FIELDS, PERIOD
 
 _POSITIONS = {field.name: field.position for field in LOAN_FILE_LAYOUT}
@@ -19,8 +18,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     An empty, absent or unreadable field is null. Text fields stay exactly as they are.
     """
-    typed = {name: _PARSERS[LOAN_FIELDS[name]](name) for name in NUMERIC_LOAN_FIELDS}
-    return _text_fields(lines).withColumns(typed)
+    numbers = _typed_numbers()
+    texts = {name: F.expr(f"nullif({name}, '')") for name in LOAN_FIELDS if name not in numbers}
+    return _text_fields(lines).withColumns(numbers | texts)
 
 
 def field_count() -> Column:
@@ -58,12 +58,15 @@ def refused_lines(lines: DataFrame) -> DataFrame:
 
 def reject_report(lines: DataFrame) -> DataFrame:
     """Per file and typed field: readable, empty and rejected values, and the commonest reject."""
-    readable = {name: _PARSERS[LOAN_FIELDS[name]](name).isNotNull() for name in NUMERIC_LOAN_FIELDS}
+    readable = {name: value.isNotNull() for name, value in _typed_numbers().items()}
     readable[PERIOD] = is_period(PERIOD)
-    # Empty fields are null by now, which frees '' to stand for any readable value.
+    # Readable values all become null, so only the rejected ones make groups of their own.
     findings = _text_fields(lines).select(
         "file_name",
-        *(F.when(ok, "").otherwise(F.col(name)).alias(name) for name, ok in readable.items()),
+        *(
+            F.when(is_readable, None).otherwise(F.coalesce(name, F.lit(""))).alias(name)
+            for name, is_readable in readable.items()
+        ),
     )
     tally = (
         findings.unpivot("file_name", list(readable), "field_name", "text")
@@ -73,27 +76,24 @@ def reject_report(lines: DataFrame) -> DataFrame:
     text = F.col("text")
     commonest_reject = F.min(F.when(text != "", F.struct(-F.col("lines"), text)))["text"]
     return tally.groupBy("file_name", "field_name").agg(
-        sum_where(text == "", "lines").alias("valid_count"),
-        sum_where(text.isNull(), "lines").alias("empty_count"),
+        sum_where(text.isNull(), "lines").alias("valid_count"),
+        sum_where(text == "", "lines").alias("empty_count"),
         sum_where(text != "", "lines").alias("rejected_count"),
         commonest_reject.alias("top_rejected_value"),
     )
 
 
-def delivery_fingerprint(lines: DataFrame) -> str:
-    """A name for the content of a delivery that does not depend on how its lines are read."""
-    return fingerprint(lines.select("file_name", "line_text"))
-
-
 def _split(wanted_fields: int) -> Column:
     """The line's first fields, followed by the unsplit rest."""
     return F.split("line_text", r"\|", wanted_fields + 1)
 
 
 def _text_fields(lines: DataFrame) -> DataFrame:
-    others = [name for name in lines.columns if name != "line_text"]
+    """Replace ``line_text`` by the text of each loan field, null where the line is too short."""
     split = lines.where(~is_blank("line_text")).withColumn("fields", _split(FIELDS_NEEDED))
-    return split.selectExpr(
-        *others,
-        *(f"nullif(get(fields, {position}), '') AS {name}" for name, position in _POSITIONS.items()),
-    )
+    fields = (f"get(fields, {position}) AS {name}" for name, position in _POSITIONS.items())
+    return split.selectExpr("* EXCEPT (line_text, fields)", *fields)
+
+
+def _typed_numbers() -> dict[str, Column]:
+    return {name: _PARSERS[LOAN_FIELDS[name]](name) for name in NUMERIC_LOAN_FIELDS}

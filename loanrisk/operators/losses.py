@@ -46,12 +46,14 @@ def greatest_losses(losses: DataFrame, rows: int = EXTRACT_ROWS) -> DataFrame:
 
 def watchlist(losses: DataFrame, by: str = "servicer_name", share: float = 0.5) -> DataFrame:
     """Per group, the riskiest loans that together make up ``share`` of its expected loss."""
-    at_risk = _with_rounded_loss(losses.where("expected_loss > 0")).select(
-        "loan_id", by, "record_id", "expected_loss", "rounded_loss", F.lit(1).alias("loans")
-    )
+    # A filter on the loss itself would be pushed down, and would score every loan a second time.
+    exposed, has_loss = _with_rounded_loss(losses.where("ead > 0")), F.col("expected_loss") > 0
+    at_risk = exposed.select(
+        "loan_id", by, "record_id", "expected_loss", "rounded_loss"
+    ).withColumn("loans", has_loss.cast("int"))
     ranked = running_totals(at_risk, _riskiest_first(), [by], sums=["loans", "expected_loss"])
     before, total = F.col("expected_loss_before"), F.col("expected_loss_total")
-    return ranked.where(before < total * share).select(
+    return ranked.where(has_loss & (before < total * share)).select(
         "loan_id",
         by,
         (F.col("loans_before") + 1).alias("loss_rank"),

@@ -68,8 +68,8 @@ def quarterly_growth(observations: DataFrame) -> DataFrame:
 
 def with_indicators(records: DataFrame, macro_months: DataFrame, on: str = "month") -> DataFrame:
     """Add the indicators of each record's month. No record is added or lost."""
-    added = [name for name in macro_months.columns if name != on]
-    return records.join(F.broadcast(macro_months), on, "left").select(*records.columns, *added)
+    indicators = F.broadcast(macro_months.withColumnRenamed(on, "macro_key"))
+    return records.join(indicators, F.col(on) == F.col("macro_key"), "left").drop("macro_key")
 
 
 def with_quarterly_indicators(records: DataFrame, observations: DataFrame) -> DataFrame:
@@ -138,5 +138,6 @@ def _typed(observations: DataFrame) -> DataFrame:
 
 
 def _means(value: str, series: Mapping[str, str]) -> list[Column]:
-    series_id, value = F.col("series_id"), F.col(value)
-    return [F.avg(F.when(series_id == source, value)).alias(name) for name, source in series.items()]
+    """Aggregates: for each name in ``series``, the mean of ``value`` in the rows of its series."""
+    series_id, number = F.col("series_id"), F.col(value)
+    return [F.avg(F.when(series_id == own, number)).alias(name) for name, own in series.items()]

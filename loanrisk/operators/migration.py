@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanrisk.functions import markov, months
+from loanrisk.functions import months
 from loanrisk.functions.bands import RISK_STATES, STATE_SLUGS, risk_state
 from loanrisk.functions.columns import sum_where
 from loanrisk.functions.loss import exposure_at_default
@@ -22,9 +22,11 @@ def link_to_next(standing: DataFrame, state: Column | None = None) -> DataFrame:
     The last two are null on a loan's latest record. ``state`` is the risk state by default.
     """
     stated = standing.withColumn("from_state", risk_state() if state is None else state)
-    timeline = loan_timeline()
     return stated.withColumns(
-        {"to_month": F.lead("month").over(timeline), "to_state": F.lead("from_state").over(timeline)}
+        {
+            "to_month": F.lead("month").over(loan_timeline()),
+            "to_state": F.lead("from_state").over(loan_timeline()),
+        }
     )
 
 
@@ -85,7 +87,7 @@ def roll_rates(standing: DataFrame, by: str = "servicer_name") -> DataFrame:
     """Per group and month, the exposure-weighted shares of loans that worsen and that cure."""
     known = standing.where(F.col(DELINQUENCY) >= 0).withColumn("ead", exposure_at_default())
     before, after = F.col("from_state"), F.col("to_state")
-    behind = before > 0
+    behind, cured = sum_where(before > 0, "ead"), sum_where((before > 0) & (after == 0), "ead")
     rates = (
         transitions(known, state=F.col(DELINQUENCY), max_months=1)
         .groupBy(by, "month")
@@ -93,9 +95,7 @@ def roll_rates(standing: DataFrame, by: str = "servicer_name") -> DataFrame:
             F.count("*").alias("loan_count"),
             F.sum("ead").alias("total_ead"),
             F.try_divide(sum_where(after > before, "ead"), F.sum("ead")).alias("roll_rate"),
-            F.try_divide(sum_where(behind & (after == 0), "ead"), sum_where(behind, "ead")).alias(
-                "cure_rate"
-            ),
+            F.try_divide(cured, behind).alias("cure_rate"),
         )
     )
     return rates.withColumn("month", months.month_label()).withColumnRenamed("month", "from_month")
@@ -119,28 +119,25 @@ def rating_migration(scored_standing: DataFrame) -> DataFrame:
 
 def backtest(standing: DataFrame, fit_through: str) -> DataFrame:
     """Actual state counts after ``fit_through`` next to those that the earlier matrix predicts."""
-    counts = transitions(standing, max_months=1).groupBy("to_month", *STATE_PAIR).count()
-    by_target = F.map_from_entries(F.collect_list(F.struct("to_state", "count")))
-    outcomes = (
-        counts.groupBy("to_month", "from_state")
-        .agg(by_target.alias("by_target"))
-        .withColumn("actual", markov.per_state(lambda to: F.zeroifnull(F.col("by_target")[to])))
-        .select("to_month", "from_state", "actual")
-    )
-    cells = outcomes.select(
-        "to_month",
-        "from_state",
-        markov.total(F.col("actual")).alias("starters"),
-        F.explode(F.map_from_arrays(markov.state_names(), "actual")).alias("to_state", "loans"),
+    origin = ["to_month", "from_state"]
+    # Pivoting there and back gives every origin a row for each target state.
+    cells = (
+        transitions(standing, max_months=1)
+        .groupBy(*origin)
+        .pivot("to_state", list(RISK_STATES))
+        .count()
+        .fillna(0)
+        .unpivot(origin, list(RISK_STATES), "to_state", "loans")
     )
     in_fit = F.col("to_month") <= months.month_number(fit_through)
+    fitted = F.sum(F.when(in_fit, F.col("loans")))
     fitted_share = F.try_divide(
-        sum_where(in_fit, "loans").over(Window.partitionBy(*STATE_PAIR)),
-        sum_where(in_fit, "starters").over(Window.partitionBy(*STATE_PAIR)),
+        fitted.over(Window.partitionBy(*STATE_PAIR)), fitted.over(Window.partitionBy("from_state"))
     )
     stays = (F.col("from_state") == F.col("to_state")).cast("double")
+    starters = F.sum("loans").over(Window.partitionBy(*origin))
     return (
-        cells.withColumn("predicted", F.col("starters") * F.coalesce(fitted_share, stays))
+        cells.withColumn("predicted", starters * F.coalesce(fitted_share, stays))
         .where(~in_fit)
         .groupBy(months.month_label("to_month").alias("to_month"), "to_state")
         .agg(F.sum("loans").alias("actual_loans"), F.sum("predicted").alias("predicted_loans"))

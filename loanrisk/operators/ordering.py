@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanrisk.functions.columns import ColumnOrName
@@ -27,34 +27,29 @@ def running_totals(
     group_by: Sequence[str] = (),
     sums: Sequence[str] = (),
     maxima: Sequence[str] = (),
+    slice_by: Column | None = None,
 ) -> DataFrame:
     """Running sums and maxima over groups that may be too large for one task.
 
     Every column in ``sums`` and ``maxima`` gets ``<name>_before``, taken over the group's earlier
     rows. Those in ``sums`` also get ``<name>_total``, taken over the whole group.
 
-    The rows, whose sort keys must be distinct, are cut into even slices in order. Each slice is
-    accumulated on its own and offset by the totals of the slices before it.
+    The rows, whose sort keys must be distinct, are cut into slices in order. Each slice is
+    accumulated on its own and offset by the totals of the slices before it. ``slice_by`` numbers
+    the slices where the caller knows a cut that keeps them small; otherwise even ones are found.
     """
-    # The cuts come from a sample, so the slices are stored: both uses below must see the same.
-    sliced = rows.repartitionByRange(*group_by, *order_by).withColumn("slice", F.spark_partition_id())
-    # A struct key matches null groups too, and lets the window and the join share one shuffle.
-    rows = materialize(sliced, "slices").withColumn("slice_key", F.struct(*group_by, "slice"))
+    rows = _with_slice_keys(rows, order_by, group_by, slice_by)
     group = Window.partitionBy(*(f"slice_key.{name}" for name in group_by))
-    earlier_slices = group.orderBy("slice_key.slice").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = (
-        Window.partitionBy("slice_key").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier_slices = _earlier(group.orderBy("slice_key.slice"))
+    earlier_rows = _earlier(Window.partitionBy("slice_key").orderBy(*order_by))
 
     folds = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
-    offsets = (
-        rows.groupBy("slice_key")
-        .agg(*(fold(name).alias(name) for name, fold in folds.items()))
-        .select(
-            "slice_key",
-            *(fold(name).over(earlier_slices).alias(f"{name}_before") for name, fold in folds.items()),
-            *(F.sum(name).over(group).alias(f"{name}_total") for name in sums),
-        )
+    slice_totals = [fold(name).alias(name) for name, fold in folds.items()]
+    slices = rows.groupBy("slice_key").agg(*slice_totals)
+    offsets = slices.select(
+        "slice_key",
+        *(fold(name).over(earlier_slices).alias(f"{name}_before") for name, fold in folds.items()),
+        *(F.sum(name).over(group).alias(f"{name}_total") for name in sums),
     )
     before = {}
     for name in sums:
@@ -62,4 +57,24 @@ def running_totals(
         before[f"{name}_before"] = F.zeroifnull(f"{name}_before") + in_slice
     for name in maxima:
         before[f"{name}_before"] = F.greatest(f"{name}_before", F.max(name).over(earlier_rows))
-    return rows.join(offsets, "slice_key").withColumns(before).drop("slice_key", "slice")
+    return rows.join(offsets, "slice_key").withColumns(before).drop("slice_key")
+
+
+def _with_slice_keys(
+    rows: DataFrame,
+    order_by: Sequence[ColumnOrName],
+    group_by: Sequence[str],
+    slice_by: Column | None,
+) -> DataFrame:
+    # A struct key matches null groups too, and lets the window and the join share one shuffle.
+    if slice_by is not None:
+        key = F.struct(*group_by, slice_by.alias("slice"))
+        return rows.withColumn("slice_key", key).repartition("slice_key")
+    # Even cuts come from a sample, so the slices are stored: all their uses must see the same.
+    in_order = rows.repartitionByRange(*group_by, *order_by)
+    stored = materialize(in_order.withColumn("slice", F.spark_partition_id()), "slices")
+    return stored.withColumn("slice_key", F.struct(*group_by, "slice")).drop("slice")
+
+
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -110,7 +110,7 @@ def latest_with_history_length(records: DataFrame) -> DataFrame:
 
 
 def integrity_audit(records: DataFrame) -> DataFrame:
-    """Per servicer: repeated rows, and unkeyed, superseded, standing, after-gap and late records."""
+    """Per servicer: repeated rows; unkeyed, superseded, standing, after-gap and late records."""
     is_keyed = F.col("loan_id").isNotNull() & months.is_period(PERIOD).eqNullSafe(True)
     delivered = (
         records.groupBy("record_id", "servicer_name", is_keyed.alias("keyed"))

@@ -1,31 +1,23 @@
 """Descriptive profiles of the panel. Every row counts here, repeats too."""
 
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.functions import months
 from loanrisk.functions.bands import RISK_STATES, risk_state, serious_flag
 from loanrisk.functions.columns import constant
-from loanrisk.functions.loss import exposure_at_default
-from loanrisk.operators.panel import keyed_records, with_bands, with_month
-from loanrisk.operators.small_tables import collect_if_small
-from loanrisk.schemas import DELINQUENCY, LABEL, NUMERIC_LOAN_FIELDS, PERIOD
+from loanrisk.operators.panel import with_bands, with_month
+from loanrisk.schemas import DELINQUENCY, LABEL, PERIOD
 
-QUANTILE_FEATURES = ("current_actual_upb", "borrower_credit_score", "original_ltv", "dti")
-PERCENTILES = (5, 25, 50, 75, 95)
 RISK_LAYERS = ("credit_score_band", "ltv_band", "dti_band")
 
-# Sketches keep the 2**14 smallest hashes: exact up to that many loans, about 0.8% off beyond.
-_SKETCH_SIZE_LOG2 = 14
-_QUANTILE_ACCURACY = 1_000
-
 
 class Profile(NamedTuple):
+    """The columns that a profile groups by and those that it reports."""
+
     groups: tuple[str, ...]
     measures: tuple[str, ...]
 
@@ -56,6 +48,7 @@ def profile_cells(cleaned: DataFrame, names: Sequence[str] = tuple(PROFILES)) ->
     dimensions = list(dict.fromkeys(column for groups in sets for column in groups))
 
     def grouping_id(groups: Sequence[str]) -> int:
+        """One bit per dimension, set where the profile does not group by it."""
         return int("".join("0" if column in groups else "1" for column in dimensions), 2)
 
     name_by_id = {grouping_id(groups): name for name, groups in zip(names, sets)}
@@ -117,129 +110,3 @@ def risk_layers(records: DataFrame, layers: Sequence[str] = RISK_LAYERS) -> Data
         (F.sum("serious") / F.sum("records")).alias("serious_delinquency_rate"),
     )
     return cube.fillna("All", list(layers))
-
-
-def custom_band_totals(records: DataFrame, rules: DataFrame) -> DataFrame:
-    """Records, exposure and delinquency for each of the user's band rules, which may overlap.
-
-    Records are first totalled by field and value, so the range join never sees single records.
-    """
-    fields = {name: F.col(name).cast("double") for name in NUMERIC_LOAN_FIELDS}
-    values = records.select(
-        exposure_at_default().alias("ead"),
-        serious_flag().alias("serious"),
-        *(value.alias(name) for name, value in fields.items()),
-    )
-    inline_rules = collect_if_small(rules)
-    if inline_rules:
-        totals = _totals_by_interval(values, inline_rules)
-    else:
-        totals = _totals_by_value(values, list(fields))
-
-    value, lower, upper = F.col("value"), F.col("lower_bound"), F.col("upper_bound")
-    closed_left = F.col("closed_side") == "left"
-    matches = (
-        (F.col("field") == F.col("field_name"))
-        & (lower.isNull() | (value > lower) | (closed_left & (value == lower)))
-        & (upper.isNull() | (value < upper) | (~closed_left & (value == upper)))
-    )
-    return (
-        rules.join(totals, matches, "left")
-        .groupBy("rule_id", "band_set", "band_label")
-        .agg(
-            F.zeroifnull(F.sum("records")).alias("loan_records"),
-            F.zeroifnull(F.sum("ead")).alias("total_ead"),
-            (F.sum("serious") / F.sum("records")).alias("serious_delinquency_rate"),
-        )
-    )
-
-
-def distinct_loan_estimates(records: DataFrame) -> DataFrame:
-    """Approximate distinct loans per servicer and month, with totals that count no loan twice.
-
-    The totals are unions of the finest sketches. Theta sketches give the same estimate in
-    whatever order and however often the rows come.
-    """
-    sketches = (
-        keyed_records(records)
-        .groupBy("servicer_name", "month")
-        .agg(
-            F.count("*").alias("records"),
-            F.theta_sketch_agg(F.xxhash64("loan_id"), _SKETCH_SIZE_LOG2).alias("loans"),
-        )
-    )
-    grains = constant(["servicer_month", "servicer", "month", "total"], "array<string>")
-    cube = sketches.cube("servicer_name", "month").agg(
-        F.get(grains, F.grouping_id().cast("int")).alias("grain"),
-        F.sum("records").alias("loan_records"),
-        F.theta_sketch_estimate(F.theta_union_agg("loans", _SKETCH_SIZE_LOG2)).alias("approx_loans"),
-    )
-    return cube.select(
-        "grain", "servicer_name", months.reporting_month(), "loan_records", "approx_loans"
-    )
-
-
-def feature_quantiles(
-    records: DataFrame,
-    by: str = "servicer_name",
-    features: Sequence[str] = QUANTILE_FEATURES,
-    percentiles: Sequence[int] = PERCENTILES,
-) -> DataFrame:
-    """Approximate percentiles of numeric fields per group, from summaries that tasks merge."""
-    fractions = [percentile / 100 for percentile in percentiles]
-    summaries = records.groupBy(by).agg(
-        *(
-            F.struct(
-                F.count(name).alias("value_count"),
-                F.percentile_approx(F.col(name).cast("double"), fractions, _QUANTILE_ACCURACY).alias(
-                    "quantiles"
-                ),
-            ).alias(name)
-            for name in features
-        )
-    )
-    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "summary.quantiles")
-    return (
-        summaries.unpivot(by, list(features), "feature", "summary")
-        .select("*", F.explode(by_percentile).alias("percentile", "approx_value"))
-        .select(by, "feature", "percentile", "summary.value_count", "approx_value")
-    )
-
-
-def _totals_by_value(values: DataFrame, fields: list[str]) -> DataFrame:
-    return (
-        values.unpivot(["ead", "serious"], fields, "field", "value")
-        .where(F.col("value").isNotNull())
-        .groupBy("field", "value")
-        .agg(
-            F.count("*").alias("records"),
-            F.sum("ead").alias("ead"),
-            F.sum("serious").alias("serious"),
-        )
-    )
-
-
-def _totals_by_interval(values: DataFrame, rules: list[Row]) -> DataFrame:
-    """Like ``_totals_by_value``, with values that no rule tells apart merged into the lowest.
-
-    Every bound is an interval of its own, and so is each stretch between two bounds.
-    """
-    cuts: dict[str, set[float]] = {}
-    for rule in rules:
-        if rule.field_name in NUMERIC_LOAN_FIELDS:
-            bounds = {rule.lower_bound, rule.upper_bound} - {None}
-            just_above = {math.nextafter(bound, math.inf) for bound in bounds}
-            cuts.setdefault(rule.field_name, {-math.inf, 0.0, math.inf}).update(bounds, just_above)
-    if not cuts:
-        return _totals_by_value(values.limit(0), list(NUMERIC_LOAN_FIELDS))
-    splits = {field: sorted(points) for field, points in cuts.items()}
-    raw_names = {field: f"raw_{field}" for field in splits}
-    numbered = Bucketizer(
-        splitsArray=list(splits.values()),
-        inputCols=list(raw_names.values()),
-        outputCols=list(splits),
-        handleInvalid="keep",
-    ).transform(values.withColumnsRenamed(raw_names))
-    starts = constant(splits, "map<string, array<double>>")[F.col("field")]
-    lowest = F.get(starts, F.col("value").cast("int"))
-    return _totals_by_value(numbered, list(splits)).withColumn("value", lowest)

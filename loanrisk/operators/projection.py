@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loanrisk.functions import markov, months
 from loanrisk.functions.bands import CURRENT, DEFAULTED, RISK_STATES, risk_state
+from loanrisk.functions.columns import sum_where
 from loanrisk.functions.loss import expected_loss, exposure_at_default, loss_given_default
 from loanrisk.operators.migration import STATE_PAIR, link_to_next
 
@@ -23,39 +24,38 @@ def fit_chains(standing: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``loans`` and ``ead`` are vectors by state. They come from the records that start no
     transition, which are the loans' latest, so one pass gives both the chain and its start.
     """
-    cells = (
+    pairs = (
         link_to_next(standing.withColumn("ead", exposure_at_default()))
         .groupBy(*by, *STATE_PAIR)
         .agg(F.count("*").alias("loans"), F.sum("ead").alias("ead"))
     )
-    pair = F.concat_ws(">", *STATE_PAIR)
-    gathered = cells.groupBy(*by).agg(
-        F.sum(F.when(F.col("to_state").isNotNull(), F.col("loans"))).alias("transition_count"),
-        F.map_from_entries(F.collect_list(F.struct(pair, "loans"))).alias("loans"),
-        F.map_from_entries(F.collect_list(F.struct(pair, "ead"))).alias("ead"),
-    )
+    cells = F.col("cells")
 
-    def amount(measure: str, *states: Column) -> Column:
-        return F.coalesce(F.col(measure)[F.concat_ws(">", *states)], F.lit(0.0))
+    def present(measure: str) -> Column:
+        return markov.per_state(lambda state: markov.amount_between(cells, measure, state, None))
 
-    counts = markov.per_state(lambda start: markov.per_state(lambda end: amount("loans", start, end)))
-    return gathered.select(
+    segments = pairs.groupBy(*by).agg(
+        sum_where(F.col("to_state").isNotNull(), "loans").alias("transition_count"),
+        F.collect_list(F.struct(*STATE_PAIR, "loans", "ead")).alias("cells"),
+    )
+    return segments.select(
         *by,
-        F.zeroifnull("transition_count").alias("transition_count"),
-        markov.stochastic(counts).alias("matrix"),
-        markov.per_state(lambda state: amount("loans", state)).alias("loans"),
-        markov.per_state(lambda state: amount("ead", state)).alias("ead"),
+        "transition_count",
+        markov.observed_matrix(cells).alias("matrix"),
+        present("loans").alias("loans"),
+        present("ead").alias("ead"),
     )
 
 
-def project_holdings(chain: DataFrame, horizon_months: int = 24) -> DataFrame:
+def project_holdings(chain: DataFrame, horizon_months: int) -> DataFrame:
     """Expected loans and exposure of the present portfolio per state and month ahead."""
     path = markov.trajectory(
         F.array("loans", "ead"),
         markov.steps(horizon_months),
         lambda holdings, _: markov.multiply(holdings, F.col("matrix")),
     )
-    return _by_state(chain.select(F.posexplode(path).alias("months_ahead", "holdings")), "months_ahead")
+    steps = chain.select(F.posexplode(path).alias("months_ahead", "holdings"))
+    return _by_state(steps, "months_ahead")
 
 
 def project_entrants(chain: DataFrame, entrants: DataFrame, run_off_months: int = 12) -> DataFrame:
@@ -65,12 +65,10 @@ def project_entrants(chain: DataFrame, entrants: DataFrame, run_off_months: int
     after the last.
     """
     entries = F.collect_list(F.struct("entry_month", F.array("new_loans", "new_ead")))
+    calendar = F.sequence(F.min("entry_month"), F.max("entry_month") + run_off_months)
     schedule = (
         entrants.dropna(subset="entry_month")
-        .agg(
-            F.map_from_entries(entries).alias("entries"),
-            F.sequence(F.min("entry_month"), F.max("entry_month") + run_off_months).alias("calendar"),
-        )
+        .agg(F.map_from_entries(entries).alias("entries"), calendar.alias("calendar"))
         .withColumn("matrix", chain.select("matrix").scalar())
     )
 
@@ -98,7 +96,8 @@ def default_curves(chains: DataFrame, horizon_months: int, by: Sequence[str] = (
         markov.steps(horizon_months),
         lambda power, _: markov.multiply(power, F.col("matrix")),
     )
-    reached = F.transform("power", lambda row: F.least(row[RISK_STATES.index(DEFAULTED)], F.lit(1.0)))
+    default = RISK_STATES.index(DEFAULTED)
+    reached = F.transform("power", lambda row: F.least(row[default], F.lit(1.0)))
     by_start = F.explode(F.map_from_arrays(markov.state_names(), reached))
     return trapped.select(*by, F.posexplode(powers).alias("months_ahead", "power")).select(
         *by, "months_ahead", by_start.alias("start_state", "cumulative_pd")
@@ -107,9 +106,9 @@ def default_curves(chains: DataFrame, horizon_months: int, by: Sequence[str] = (
 
 def long_run_mix(chain: DataFrame) -> DataFrame:
     """Each state's share of the loans now, and its mean share over an endless future."""
-    now = markov.shares(F.col("loans"))
     settled = chain.select(
-        now.alias("now"), F.explode(F.array(markov.long_run_average(F.col("matrix")))).alias("limit")
+        markov.shares(F.col("loans")).alias("now"),
+        markov.long_run_average(F.col("matrix")).alias("limit"),
     )
     mixes = F.arrays_zip(
         markov.state_names(), "now", markov.multiply(F.array("now"), F.col("limit"))[0]
@@ -120,10 +119,11 @@ def long_run_mix(chain: DataFrame) -> DataFrame:
     ).withColumn("long_run_share", F.when(share < _NEGLIGIBLE_SHARE, 0.0).otherwise(share))
 
 
-def horizon_losses(loans: DataFrame, chain: DataFrame, horizon_months: int = 36) -> DataFrame:
+def horizon_losses(loans: DataFrame, chain: DataFrame, horizon_months: int) -> DataFrame:
     """Each loan's expected loss over the horizon or its remaining life, with PD from the chain."""
     # The curves have one row per state and month of the horizon.
-    curves = default_curves(chain, horizon_months).toDF("horizon_months", "risk_state", "horizon_pd")
+    curve_point = ["horizon_months", "risk_state"]
+    curves = default_curves(chain, horizon_months).toDF(*curve_point, "horizon_pd")
     # least() skips nulls, so an unknown remaining life gets the whole horizon.
     life = F.greatest(F.least("remaining_months_to_maturity", F.lit(horizon_months)), F.lit(0))
     exposures = loans.select(
@@ -133,7 +133,7 @@ def horizon_losses(loans: DataFrame, chain: DataFrame, horizon_months: int = 36)
         loss_given_default().alias("lgd"),
         exposure_at_default().alias("ead"),
     )
-    return exposures.join(F.broadcast(curves), ["risk_state", "horizon_months"]).select(
+    return exposures.join(F.broadcast(curves), curve_point).select(
         "loan_id",
         "risk_state",
         "horizon_months",

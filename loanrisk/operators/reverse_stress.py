@@ -40,7 +40,8 @@ def breaking_shocks(
     def loss_at(shock: Column) -> Column:
         def bin_loss(cell: Column) -> Column:
             pd = logistic(cell["centre"] + shock * log_odds_per_unit)
-            return pd * F.aggregate(cell["moments"], F.lit(0.0), lambda rest, term: term - pd * rest)
+            series = F.aggregate(cell["moments"], F.lit(0.0), lambda rest, term: term - pd * rest)
+            return pd * series
 
         return markov.total(F.transform("bins", bin_loss))
 

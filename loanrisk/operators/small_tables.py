@@ -31,6 +31,7 @@ def fan_out(rows: DataFrame, variants: DataFrame) -> DataFrame:
     inline = collect_if_small(variants)
     if inline is not None:
         return rows.select("*", F.inline(_as_array(inline, variants.schema)))
+    # Many variants are spread over numbered slots, and every row joins each slot.
     slots = variants.count()
     slotted = variants.withColumn("slot", F.pmod(F.xxhash64(*variants.columns), F.lit(slots)))
     every_slot = F.explode(F.sequence(F.lit(0), F.lit(slots - 1)))

@@ -5,7 +5,8 @@ Each scenario and credit score band runs its own monthly chain:
 * Migration starts from the band's observed matrix. The odds of moving to a worse state are
   multiplied by the factor by which the default model raises the band's odds in the scenario.
 * The scenario, with its rise in loss given default, phases in evenly over ``ramp_months``.
-* '90+ DPD' is default and is never left. The loss is booked in the month a balance gets there.
+* '90+ DPD' is default and is never left. The loss is booked in the month a balance gets there,
+  so loans that are already in default add none.
 * All other loans and balances run off at the rates observed from one month to the next.
 * New loans keep joining as 'Current' at the feed's average monthly volume.
 """
@@ -24,7 +25,12 @@ SEGMENT = "credit_score_band"
 
 # What is projected, each as a vector by state: loans, exposure, and exposure times plain and
 # stressed loss given default.
-_MEASURES = {"loans": "1D", "ead": "ead", "plain_loss": "ead * base_lgd", "stressed_loss": "ead * lgd"}
+_MEASURES = {
+    "loans": "1D",
+    "ead": "ead",
+    "plain_loss": "ead * base_lgd",
+    "stressed_loss": "ead * lgd",
+}
 _LOANS, _EAD, _PLAIN_LOSS, _STRESSED_LOSS = range(len(_MEASURES))
 _DEFAULTED = RISK_STATES.index(DEFAULTED)
 
@@ -43,25 +49,24 @@ def segment_dynamics(standing: DataFrame) -> DataFrame:
         F.sum("ead").alias("ead"),
         F.sum("next_ead").alias("next_ead"),
     )
-    gathered = cells.groupBy(SEGMENT).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.array(*STATE_PAIR), "loans"))).alias("counts"),
+    segments = cells.groupBy(SEGMENT).agg(
+        F.collect_list(F.struct(*STATE_PAIR, "loans")).alias("cells"),
         F.expr("sum(next_loans) / sum(loans)").alias("loans_kept"),
         F.expr("greatest(least(sum(next_ead) / sum(ead), 1), 0)").alias("ead_kept"),
     )
-    counts = markov.per_state(
-        lambda start: markov.per_state(lambda end: F.zeroifnull(F.col("counts")[F.array(start, end)]))
-    )
-    return gathered.select(SEGMENT, markov.stochastic(counts).alias("matrix"), "loans_kept", "ead_kept")
+    return segments.withColumn("matrix", markov.observed_matrix(F.col("cells"))).drop("cells")
 
 
 def project_under_stress(
-    stressed_book: DataFrame, dynamics: DataFrame, quarters: int = 12, ramp_months: int = 12
+    stressed_book: DataFrame, dynamics: DataFrame, quarters: int, ramp_months: int
 ) -> DataFrame:
     """Holdings, originations and losses per scenario, quarter ahead and risk state.
 
     ``stressed_book`` is a grown book under all scenarios. Originations show in the 'Current' row
     and losses in the '90+ DPD' row, so every column can be summed over the states.
     """
+    if ramp_months < 1:
+        raise ValueError("a scenario needs at least one month to phase in")
     segments = (
         _opening_positions(stressed_book)
         .join(dynamics, SEGMENT, "left")
@@ -116,7 +121,7 @@ def _opening_positions(stressed_book: DataFrame) -> DataFrame:
         F.array(*(sum_where(F.col("state") == state, name) for state in RISK_STATES))
         for name in _MEASURES
     )
-    joining = (sum_where(F.isnull("state"), F.col(name) / F.col("feed_months")) for name in _MEASURES)
+    joining = (sum_where(F.isnull("state"), F.expr(f"{name} / feed_months")) for name in _MEASURES)
     return (
         cells.withColumn("feed_months", feed_months)
         .groupBy("scenario", SEGMENT)
@@ -137,7 +142,8 @@ def _next_month(now: Column, ramp_done: Column) -> Column:
     def run_off_and_grow(amounts: Column, measure: Column) -> Column:
         kept = F.when(measure == _LOANS, F.col("loans_kept")).otherwise(F.col("ead_kept"))
         staying = markov.per_state(lambda state: F.when(state == DEFAULTED, 1.0).otherwise(kept))
-        return markov.add(markov.weigh(amounts, staying), markov.only_in(CURRENT, F.col("inflow")[measure]))
+        joining = markov.only_in(CURRENT, F.col("inflow")[measure])
+        return markov.add(markov.weigh(amounts, staying), joining)
 
     def with_loss(after: Column) -> Column:
         plain, stressed = (

@@ -10,17 +10,29 @@ from loanrisk.sources.inputs import Source, open_inputs
 
 
 def macro_aligned_by_date(spark: SparkSession, source: Source) -> DataFrame:
-    """The five indicators side by side on every date on which any series was published."""
+    """The five indicators side by side on every date on which any series was published.
+
+    Shows which series of different frequency have a value on which day. Several values of a series
+    on one date give their mean; nothing is carried forward.
+    """
     return macro.aligned_by_date(open_inputs(spark, source).macro_observations())
 
 
 def macro_monthly(spark: SparkSession, source: Source) -> DataFrame:
-    """The five indicators averaged to the months of the modelling year."""
+    """The five indicators averaged to the months of the modelling year.
+
+    These are the macro features of the default model. Unreadable dates and values are skipped, and
+    an indicator without values in a month is null.
+    """
     return macro.labelled(macro_months(open_inputs(spark, source)))
 
 
 def macro_growth(spark: SparkSession, source: Source) -> DataFrame:
-    """Every series' quarterly mean with its growth over a quarter and over a year."""
+    """Every series' quarterly mean with its growth over a quarter and over a year.
+
+    Gives GDP growth, inflation and house price change over all years. Growth is null where the
+    earlier quarter has no value.
+    """
     return macro.quarterly_growth(open_inputs(spark, source).macro_observations()).select(
         "series_id",
         months.quarter_label().alias("reporting_quarter"),
@@ -31,14 +43,21 @@ def macro_growth(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def modeling_base_monthly(spark: SparkSession, source: Source) -> DataFrame:
-    """The modelling base of the stored panel: every record cleaned, with its month's indicators."""
+    """Every record of the stored panel cleaned, with its month's indicators.
+
+    The same base that ``prepare_modeling_base`` builds from delivered files, for records that are
+    already loaded.
+    """
     inputs = open_inputs(spark, source)
     cleaned = panel.clean_panel(inputs.panel().drop("delivered_on"))
-    return macro.with_indicators(cleaned, macro.labelled(macro_months(inputs)), on="reporting_month")
+    return macro.with_indicators(cleaned, macro_monthly(spark, inputs), on="reporting_month")
 
 
 def modeling_base_quarterly(spark: SparkSession, source: Source) -> DataFrame:
-    """Every record with its quarter's mean indicators and GDP growth."""
+    """Every record with its quarter's mean indicators and GDP growth.
+
+    For models that need GDP, which is only published by quarter. No record is added or lost.
+    """
     inputs = open_inputs(spark, source)
     records = panel.with_month(inputs.panel())
     quarter = months.quarter_label().alias("reporting_quarter")
@@ -48,9 +67,15 @@ def modeling_base_quarterly(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def modeling_base_asof(spark: SparkSession, source: Source) -> DataFrame:
-    """Every record with the last known value of each indicator, so gaps leave no holes."""
+    """Every record with the last known value of each indicator, so gaps leave no holes.
+
+    A month never uses a later value. ``carried_count`` tells how many of the five come from an
+    earlier month.
+    """
     inputs = open_inputs(spark, source)
     records = macro.with_last_known_indicators(
         panel.with_month(inputs.panel()), inputs.macro_observations()
     )
-    return records.select("record_id", "loan_id", months.reporting_month(), *INDICATORS, "carried_count")
+    return records.select(
+        "record_id", "loan_id", months.reporting_month(), *INDICATORS, "carried_count"
+    )

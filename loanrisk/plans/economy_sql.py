@@ -23,7 +23,8 @@ growth AS (
 
 _AS_OF_JOINS = " ".join(
     f"""ASOF LEFT JOIN (
-        SELECT reporting_month AS {name}_month, {name} FROM all_macro_months WHERE {name} IS NOT NULL
+        SELECT reporting_month AS {name}_month, {name}
+        FROM all_macro_months WHERE {name} IS NOT NULL
     ) ON reporting_month >= {name}_month"""
     for name in schemas.INDICATORS
 )
@@ -47,7 +48,8 @@ FROM records LEFT JOIN macro_months USING (reporting_month)
 
 MODELING_BASE_QUARTERLY = f"""{WITH}, {_GROWTH},
 conditions AS (
-    SELECT quarter, {INDICATOR_MEANS}, max(quarterly_growth) FILTER (series_id = 'GDP') AS gdp_growth
+    SELECT quarter, {INDICATOR_MEANS},
+        max(quarterly_growth) FILTER (series_id = 'GDP') AS gdp_growth
     FROM growth GROUP BY quarter
 )
 SELECT record_id, loan_id, {_QUARTER_LABEL}, {INDICATORS}, gdp_growth

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from loanrisk.models.default_model import DefaultModel
+from loanrisk.models.training_run import MODEL_FOLDER, train_and_publish
 from loanrisk.operators import macro
-from loanrisk.plans import preparation, training, transitions
+from loanrisk.plans import preparation, transitions
 from loanrisk.plans.shared import Scorer
 from loanrisk.sources.filesystem import Folder, join
 from loanrisk.sources.inputs import Inputs, Source, open_inputs
@@ -28,12 +29,12 @@ def _migrate(inputs: Inputs, folder: str) -> DataFrame:
 
 def _train(inputs: Inputs, folder: str) -> DataFrame:
     base = inputs.spark.read.parquet(join(folder, preparation.MODELING_BASE))
-    return training.train_and_publish(macro.unlabelled(base), "record_id", folder, may_enlarge=True)
+    return train_and_publish(macro.unlabelled(base), "record_id", folder, may_enlarge=True)
 
 
 def _stream(inputs: Inputs, folder: str) -> DataFrame:
     spark = inputs.spark
-    model = DefaultModel.load(spark, join(folder, training.MODEL_FOLDER))
+    model = DefaultModel.load(spark, join(folder, MODEL_FOLDER))
     macro_months = macro.unlabelled(spark.read.parquet(join(folder, preparation.MACRO_MONTHS)))
     scored = Scorer(inputs, model.scorecard(), macro_months).events(
         intake.accepted_events(inputs.event_line_stream())

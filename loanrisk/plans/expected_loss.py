@@ -3,22 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanrisk.functions import loss, months
-from loanrisk.operators import losses
-from loanrisk.plans.shared import Scorer, raw_panel
-from loanrisk.sources.filesystem import Folder, join
+from loanrisk.operators import losses, movements
+from loanrisk.plans.shared import Scorer, publish_report, raw_panel
+from loanrisk.sources.filesystem import Folder
 from loanrisk.sources.inputs import Source
-from loanrisk.sources.scratch import materialize, output_folder
-from loanrisk.sources.sinks import write_csv_report
 
 
 def score_loan_records(spark: SparkSession, source: Source) -> DataFrame:
-    """Every record's probability of default, prediction and PD band."""
+    """Every record's probability of default, prediction and PD band.
+
+    Uses the input folder's model unless another is named. A null number takes the model's fill
+    value and an unlisted code adds nothing, so every record gets a PD.
+    """
     scored = Scorer.load(spark, source).whole_panel()
     return scored.select("record_id", "loan_id", "pd", "prediction", "pd_band")
 
 
 def exposure_and_lgd(spark: SparkSession, source: Source) -> DataFrame:
-    """Every record's exposure at default and its plain and stressed loss given default."""
+    """Every record's exposure at default and its plain and stressed loss given default.
+
+    These are the two factors of expected loss that need no model. Neither is ever null.
+    """
     records = raw_panel(spark, source).withColumn("lgd", loss.loss_given_default())
     return records.select(
         "record_id",
@@ -30,28 +35,52 @@ def exposure_and_lgd(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def record_expected_loss(spark: SparkSession, source: Source) -> DataFrame:
-    """Every record's expected loss with its three factors."""
-    return Scorer.load(spark, source).whole_panel().select(
-        "record_id", "loan_id", months.reporting_month(), "pd", "pd_band", "lgd", "ead", "expected_loss"
-    )
+    """Every record's expected loss with its three factors.
+
+    The loan-level detail behind the loss reports: PD times loss given default times exposure, with
+    repeated rows kept.
+    """
+    scored = Scorer.load(spark, source).whole_panel()
+    results = ("pd", "pd_band", "lgd", "ead", "expected_loss")
+    return scored.select("record_id", "loan_id", months.reporting_month(), *results)
 
 
 def expected_loss_by_band(spark: SparkSession, source: Source) -> DataFrame:
-    """Monthly exposure and expected loss by PD band, with each loan counted once per month."""
+    """Monthly exposure and expected loss by PD band, with each loan counted once per month.
+
+    Shows in which bands the loss sits. ``loss_rate`` is the loss per unit of exposure.
+    """
     return losses.loss_by_band(Scorer.load(spark, source).standing_panel())
 
 
+def expected_loss_rollforward(spark: SparkSession, source: Source) -> DataFrame:
+    """Why the portfolio's expected loss changed from each month to the next.
+
+    The opening loss, plus that of loans that entered, minus that of loans that left, plus the
+    effects of changed exposure, LGD and PD, is the closing loss.
+    """
+    return movements.loss_rollforward(Scorer.load(spark, source).standing_panel())
+
+
 def top_expected_losses(
-    spark: SparkSession, source: Source, output_dir: Folder | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: Folder | None = None,
+    rows: int = losses.EXTRACT_ROWS,
 ) -> DataFrame:
-    """The 10,000 loan months with the greatest expected loss, also written as one CSV."""
-    top = losses.greatest_losses(Scorer.load(spark, source).standing_panel())
-    extract = materialize(top, "top-losses")
-    path = join(output_folder(spark, output_dir, "losses"), "top_expected_losses")
-    write_csv_report(extract, path, ["loss_rank"])
-    return extract
+    """The 10,000 loan months with the greatest expected loss, also written as one CSV.
+
+    An extract for case-by-case checks. Standing records are ranked by their loss in cents, then by
+    record_id, so the list is the same in every run.
+    """
+    top = losses.greatest_losses(Scorer.load(spark, source).standing_panel(), rows)
+    return publish_report(top, output_dir, "top_expected_losses", ["loss_rank"])
 
 
 def servicer_watchlist(spark: SparkSession, source: Source) -> DataFrame:
-    """For each servicer, the riskiest loans that together make up half of its expected loss."""
+    """For each servicer, the riskiest loans that together make up half of its expected loss.
+
+    Tells each servicer where attention pays most. Loans are given by their latest record, and the
+    one that crosses one half is included.
+    """
     return losses.watchlist(Scorer.load(spark, source).portfolio())

@@ -1,8 +1,10 @@
 """DuckDB statements of what the reports on PD and expected loss return."""
 
-from loanrisk.plans.shared_sql import WITH
+from loanrisk.plans.shared_sql import WITH, label
 
-SCORE_LOAN_RECORDS = f"{WITH} SELECT record_id, loan_id, pd, prediction, pd_band FROM scored_records"
+SCORE_LOAN_RECORDS = f"""{WITH}
+SELECT record_id, loan_id, pd, prediction, pd_band FROM scored_records
+"""
 
 EXPOSURE_AND_LGD = f"""{WITH}
 SELECT record_id, loan_id, ead, lgd, least(lgd + 0.1, 0.75) AS stressed_lgd FROM records
@@ -19,6 +21,26 @@ SELECT reporting_month, pd_band, count(*) AS loan_count, avg(pd) AS avg_pd, sum(
 FROM scored_standing GROUP BY ALL
 """
 
+EXPECTED_LOSS_ROLLFORWARD = f"""{WITH},
+now AS (SELECT loan_id, reporting_date, reporting_month, pd, lgd, ead FROM scored_standing),
+before AS (
+    SELECT loan_id, {label("reporting_date + INTERVAL 1 MONTH")} AS reporting_month,
+        pd AS old_pd, lgd AS old_lgd, pd * lgd * ead AS old_loss
+    FROM now
+)
+SELECT reporting_month, coalesce(sum(old_loss), 0) AS opening_loss,
+    count(*) FILTER (old_loss IS NULL) AS entered_loans,
+    coalesce(sum(pd * lgd * ead) FILTER (old_loss IS NULL), 0) AS entered_loss,
+    count(*) FILTER (ead IS NULL) AS exited_loans,
+    coalesce(sum(old_loss) FILTER (ead IS NULL), 0) AS exited_loss,
+    coalesce(sum(old_pd * old_lgd * ead - old_loss), 0) AS exposure_effect,
+    coalesce(sum(old_pd * lgd * ead - old_pd * old_lgd * ead), 0) AS lgd_effect,
+    coalesce(sum(pd * lgd * ead - old_pd * lgd * ead), 0) AS pd_effect,
+    sum(pd * lgd * ead) AS closing_loss
+FROM now FULL JOIN before USING (loan_id, reporting_month)
+GROUP BY ALL HAVING count(ead) > 0
+"""
+
 TOP_EXPECTED_LOSSES = f"""{WITH}
 SELECT CAST(row_number() OVER (ORDER BY round(expected_loss, 2) DESC, record_id) AS INT)
         AS loss_rank,

@@ -1,31 +1,26 @@
-"""Streaming jobs over the feeds of new loans and of performance records.
+"""Streaming jobs over the feeds of new loans and of performance records, and audits of them.
 
-Each job processes what has landed since its checkpoint, stops, and returns its whole result so
-far. The checkpoint lies in ``checkpoint_dir``, or else beside the job's output.
-
-Jobs for which order matters take ``replay_batches``. They backfill from the stored table, cut into
-that many batches in order of arrival. With 0 they follow the files of the table as those land.
+Each job processes the files that have landed since its checkpoint, oldest first, then stops and
+returns its whole result so far. The checkpoint lies in ``checkpoint_dir``, or else beside the
+job's output. Run a job again with the same folders to resume it.
 """
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanrisk.functions import months
 from loanrisk.operators import arrivals, macro
+from loanrisk.operators.arrivals import WAIT_SECONDS, WINDOW_SECONDS
 from loanrisk.plans.shared import Scorer, macro_months
 from loanrisk.schemas import DELINQUENCY, INDICATORS, PERIOD
 from loanrisk.sources.filesystem import Folder, join
-from loanrisk.sources.inputs import Inputs, Source, open_inputs
+from loanrisk.sources.inputs import Source, open_inputs
 from loanrisk.sources.scratch import output_folder
 from loanrisk.sources.sinks import write_figures
 from loanrisk.streaming import intake, messages, performance, windows
-from loanrisk.streaming.replay import replay
 from loanrisk.streaming.runner import append_to_table
 
-REPLAY_BATCHES = 3
-
 
 class _Folders(NamedTuple):
     output: str
@@ -38,7 +33,11 @@ def stream_json_intake(
     output_dir: Folder | None = None,
     checkpoint_dir: Folder | None = None,
 ) -> DataFrame:
-    """Append the feed's usable JSON lines to ``accepted_events`` and the rest to ``quarantine``."""
+    """Append the feed's usable JSON lines to ``accepted_events`` and the rest to ``quarantine``.
+
+    A line is usable if it is one complete object with a valid event time. No line stops the job,
+    and each ends up in exactly one of the two tables.
+    """
     folders = _folders(spark, "intake", output_dir, checkpoint_dir)
     return intake.run_intake(open_inputs(spark, source).event_line_stream(), *folders)
 
@@ -48,12 +47,17 @@ def stream_growth_scoring(
     source: Source,
     output_dir: Folder | None = None,
     checkpoint_dir: Folder | None = None,
+    window_seconds: int = WINDOW_SECONDS,
 ) -> DataFrame:
-    """Score new loans that arrive as JSON and total them per minute and PD band in ``batch_<n>``."""
+    """Score new loans that arrive as JSON, and total them per minute and PD band.
+
+    Shows how much exposure and expected loss growth adds as it happens. Every usable event counts,
+    however late. After each batch the whole result is written to ``batch_<n>`` as one CSV.
+    """
     scorer = Scorer.load(spark, source)
     events = intake.accepted_events(scorer.inputs.event_line_stream())
     folders = _folders(spark, "growth", output_dir, checkpoint_dir)
-    return windows.publish_snapshots(scorer.events(events), *folders)
+    return windows.publish_snapshots(scorer.events(events), *folders, window_seconds)
 
 
 def stream_growth_totals(
@@ -61,12 +65,15 @@ def stream_growth_totals(
     source: Source,
     output_dir: Folder | None = None,
     checkpoint_dir: Folder | None = None,
+    window_seconds: int = WINDOW_SECONDS,
 ) -> DataFrame:
-    """Like ``stream_growth_scoring`` for typed arrivals. Run it again when more have landed."""
-    scorer = Scorer.load(spark, source)
-    events = arrivals.timed_events(scorer.inputs.stream("loan_arrivals"))
+    """Like ``stream_growth_scoring``, for arrivals that are already typed.
+
+    However often it is stopped and resumed, the totals equal those of one unbroken run.
+    """
+    scored = _scored_arrivals(Scorer.load(spark, source))
     folders = _folders(spark, "growth-totals", output_dir, checkpoint_dir)
-    return windows.publish_snapshots(scorer.events(events), *folders)
+    return windows.publish_snapshots(scored, *folders, window_seconds)
 
 
 def stream_enriched_arrivals(
@@ -75,7 +82,10 @@ def stream_enriched_arrivals(
     output_dir: Folder | None = None,
     checkpoint_dir: Folder | None = None,
 ) -> DataFrame:
-    """Append each arrival's time, month and macro indicators to ``enriched_arrivals``."""
+    """Append each arrival's time, month and macro indicators to ``enriched_arrivals``.
+
+    For consumers with a model of their own. An arrival without a valid time stays, with nulls.
+    """
     inputs = open_inputs(spark, source)
     events = arrivals.with_event_time(inputs.stream("loan_arrivals"))
     enriched = macro.with_indicators(events, macro_months(inputs)).select(
@@ -91,11 +101,15 @@ def stream_scored_arrivals(
     output_dir: Folder | None = None,
     checkpoint_dir: Folder | None = None,
 ) -> DataFrame:
-    """Append each arrival's PD, band and expected loss to ``scored_arrivals``."""
+    """Append each arrival's PD, band and expected loss to ``scored_arrivals``.
+
+    Scoring is the same code as in batch jobs, so equal features give equal scores. The five bands
+    are used as they were sent.
+    """
     scorer = Scorer.load(spark, source)
-    scored = scorer.events(arrivals.with_event_time(scorer.inputs.stream("loan_arrivals"))).select(
-        "arrival_id", "loan_id", months.reporting_month(), "pd", "pd_band", "lgd", "ead", "expected_loss"
-    )
+    events = scorer.events(arrivals.with_event_time(scorer.inputs.stream("loan_arrivals")))
+    results = ("pd", "pd_band", "lgd", "ead", "expected_loss")
+    scored = events.select("arrival_id", "loan_id", months.reporting_month(), *results)
     folders = _folders(spark, "scoring", output_dir, checkpoint_dir)
     return append_to_table(scored, join(folders.output, "scored_arrivals"), folders.checkpoint)
 
@@ -105,17 +119,19 @@ def stream_closed_windows(
     source: Source,
     output_dir: Folder | None = None,
     checkpoint_dir: Folder | None = None,
-    replay_batches: int = REPLAY_BATCHES,
+    window_seconds: int = WINDOW_SECONDS,
+    wait_seconds: int = WAIT_SECONDS,
 ) -> DataFrame:
     """Append each minute's totals to ``closed_windows`` once, after waiting a minute for events.
 
-    The number of events that came later still is written to ``late_events``.
+    For consumers that cannot take revisions. A closed window is forgotten, so state stays small;
+    the number of events that came too late for theirs is written to ``late_events``.
     """
-    scorer = Scorer.load(spark, source)
+    scorer, timing = Scorer.load(spark, source), (window_seconds, wait_seconds)
     folders = _folders(spark, "closed-windows", output_dir, checkpoint_dir)
-    events = _arrivals_in_order(scorer.inputs, replay_batches, folders)
-    published = windows.publish_closed_windows(scorer.events(events), *folders)
-    counts = windows.reconcile_closed_windows(arrivals.timed_events(scorer.inputs.arrivals()), published)
+    landed = arrivals.timed_events(scorer.inputs.arrivals())
+    published = windows.publish_closed_windows(_scored_arrivals(scorer), *folders, *timing)
+    counts = windows.reconcile_closed_windows(landed, published, *timing)
     write_figures(spark, join(folders.output, "late_events"), **counts.first().asDict())
     return published
 
@@ -125,13 +141,17 @@ def stream_window_upserts(
     source: Source,
     output_dir: Folder | None = None,
     checkpoint_dir: Folder | None = None,
-    replay_batches: int = REPLAY_BATCHES,
+    window_seconds: int = WINDOW_SECONDS,
+    wait_seconds: int = WAIT_SECONDS,
 ) -> DataFrame:
-    """Keep per-minute totals current in ``live_windows``, refusing events that land too late."""
-    scorer = Scorer.load(spark, source)
+    """Keep per-minute totals current in ``live_windows``, refusing events that land too late.
+
+    For dashboards: the newest windows show at once, and a batch writes only the rows it changes.
+    An event is too late if it lands a minute or more after its window has ended.
+    """
+    scored = _scored_arrivals(Scorer.load(spark, source))
     folders = _folders(spark, "live-windows", output_dir, checkpoint_dir)
-    events = _arrivals_in_order(scorer.inputs, replay_batches, folders)
-    return windows.publish_live_table(scorer.events(events), *folders)
+    return windows.publish_live_table(scored, *folders, window_seconds, wait_seconds)
 
 
 def stream_new_loan_register(
@@ -140,9 +160,14 @@ def stream_new_loan_register(
     output_dir: Folder | None = None,
     checkpoint_dir: Folder | None = None,
 ) -> DataFrame:
-    """Keep one entry per announced loan in ``loan_register``, through repeats and amendments."""
+    """Keep one entry per announced loan in ``loan_register``, through repeats and amendments.
+
+    An entry has the time and exposure of the loan's first and last event. A repeated message
+    counts once, and a late one can still become the first.
+    """
     events = arrivals.timed_events(open_inputs(spark, source).stream("loan_arrivals"))
-    return messages.run_loan_register(events, *_folders(spark, "register", output_dir, checkpoint_dir))
+    folders = _folders(spark, "register", output_dir, checkpoint_dir)
+    return messages.run_loan_register(events, *folders)
 
 
 def stream_scenario_losses(
@@ -151,11 +176,16 @@ def stream_scenario_losses(
     output_dir: Folder | None = None,
     checkpoint_dir: Folder | None = None,
 ) -> DataFrame:
-    """Track the daily and accumulated loss that new loans add in each scenario."""
+    """Track the daily and accumulated loss that new loans add in each scenario.
+
+    Keeps the stress test current between its full runs. Each message counts once, on the day of
+    its event time.
+    """
     scorer = Scorer.load(spark, source)
-    scored = scorer.events(arrivals.timed_events(scorer.inputs.stream("loan_arrivals")))
     folders = _folders(spark, "scenario-losses", output_dir, checkpoint_dir)
-    return messages.run_scenario_tracker(scored, scorer.scorecard, scorer.inputs.scenarios(), *folders)
+    return messages.run_scenario_tracker(
+        _scored_arrivals(scorer), scorer.scorecard, scorer.inputs.scenarios(), *folders
+    )
 
 
 def stream_transition_counts(
@@ -163,25 +193,39 @@ def stream_transition_counts(
     source: Source,
     output_dir: Folder | None = None,
     checkpoint_dir: Folder | None = None,
-    replay_batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
-    """Keep monthly migration counts current as records land late, repeated and corrected."""
+    """Keep monthly migration counts current as records land late, repeated and corrected.
+
+    After every batch, ``transition_counts`` equals a count over all records so far: a correction
+    or a filled gap takes back the transitions that it replaces.
+    """
+    records = open_inputs(spark, source).stream("loan_months")
+    statuses = records.select("record_id", "loan_id", PERIOD, DELINQUENCY)
     folders = _folders(spark, "migration-counts", output_dir, checkpoint_dir)
-    order = ("delivered_on", "record_id")
-    records = _in_order(
-        open_inputs(spark, source),
-        "loan_months",
-        order,
-        replay_batches,
-        folders,
-        columns=(*order, "loan_id", PERIOD, DELINQUENCY),
-    )
-    return performance.run_migration_counts(records, *folders)
+    return performance.run_migration_counts(statuses, *folders)
 
 
-def late_arrival_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Per day, the events and exposure that a one-minute wait for late data would put at risk."""
-    return arrivals.lateness_audit(open_inputs(spark, source).arrivals())
+def late_arrival_audit(
+    spark: SparkSession,
+    source: Source,
+    window_seconds: int = WINDOW_SECONDS,
+    wait_seconds: int = WAIT_SECONDS,
+) -> DataFrame:
+    """Per day, the events and exposure that a one-minute wait for late data would put at risk.
+
+    Use it to choose the wait of ``stream_closed_windows``. Each message counts once.
+    """
+    messages_so_far = open_inputs(spark, source).arrivals()
+    return arrivals.lateness_audit(messages_so_far, window_seconds, wait_seconds)
+
+
+def arrival_band_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """The arrivals whose bands, as sent, are absent or contradict their own numbers.
+
+    Streams score with the bands as sent, so these events get another PD than the same loan would
+    get in the panel. Repeated rows count, as they do in the streams' totals.
+    """
+    return arrivals.band_mismatches(open_inputs(spark, source).arrivals())
 
 
 def _folders(
@@ -191,20 +235,6 @@ def _folders(
     return _Folders(output, join(checkpoint_dir or join(output, "_checkpoints", job)))
 
 
-def _arrivals_in_order(inputs: Inputs, batches: int, folders: _Folders) -> DataFrame:
-    feed = _in_order(inputs, "loan_arrivals", arrivals.ARRIVAL_ORDER, batches, folders)
-    return arrivals.timed_events(feed)
-
-
-def _in_order(
-    inputs: Inputs,
-    table: str,
-    order: Sequence[str],
-    batches: int,
-    folders: _Folders,
-    columns: Sequence[str] = ("*",),
-) -> DataFrame:
-    if batches == 0:
-        return inputs.stream(table).select(*columns)
-    rows = inputs.table(table).select(*columns)
-    return replay(rows, order, batches, join(folders.checkpoint, "replay"))
+def _scored_arrivals(scorer: Scorer) -> DataFrame:
+    """The stream of typed arrivals that have a valid time, scored."""
+    return scorer.events(arrivals.timed_events(scorer.inputs.stream("loan_arrivals")))

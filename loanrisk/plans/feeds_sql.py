@@ -1,7 +1,7 @@
 """DuckDB statements of the final results of the streaming jobs."""
 
-from loanrisk.plans.shared_sql import INDICATORS, WITH, scored, stressed, timed
-from loanrisk.schemas import EVENT_FIELDS
+from loanrisk.plans.shared_sql import BANDS, INDICATORS, WITH, scored, stressed, timed
+from loanrisk.schemas import BAND_FEATURES, EVENT_FIELDS
 
 
 def _json_field(name: str, dtype: str) -> str:
@@ -25,7 +25,8 @@ def _window_totals(events: str) -> str:
 _WITH_JSON_EVENTS = f"""{WITH},
 json_lines AS MATERIALIZED (FROM arrival_json_lines WHERE json_valid(line_text)),
 json_fields AS (
-    SELECT line_id, {", ".join(_json_field(*field) for field in EVENT_FIELDS.items())} FROM json_lines
+    SELECT line_id, {", ".join(_json_field(*field) for field in EVENT_FIELDS.items())}
+    FROM json_lines
 ),
 json_events AS (FROM ({timed("json_fields")}) WHERE event_timestamp IS NOT NULL)"""
 
@@ -38,7 +39,9 @@ scored_events AS ({scored("json_events")})
 {_window_totals("scored_events")}
 """
 
-STREAM_GROWTH_TOTALS = f"{WITH} {_window_totals('scored_arrivals WHERE event_timestamp IS NOT NULL')}"
+STREAM_GROWTH_TOTALS = f"""{WITH}
+{_window_totals("scored_arrivals WHERE event_timestamp IS NOT NULL")}
+"""
 
 STREAM_ENRICHED_ARRIVALS = f"""{WITH}
 SELECT arrival_id, loan_id, event_timestamp, reporting_month, {INDICATORS} FROM scored_arrivals
@@ -51,7 +54,8 @@ FROM scored_arrivals
 
 STREAM_WINDOW_UPSERTS = f"""{WITH},
 in_time AS (
-    FROM scored_arrivals WHERE received_at < date_trunc('minute', event_timestamp) + INTERVAL 2 MINUTE
+    FROM scored_arrivals
+    WHERE received_at < date_trunc('minute', event_timestamp) + INTERVAL 2 MINUTE
 )
 {_window_totals("in_time")}
 """
@@ -83,6 +87,17 @@ STREAM_TRANSITION_COUNTS = f"""{WITH}
 SELECT to_month, from_state, to_state, count(*) AS transition_count FROM edges GROUP BY ALL
 """
 
+_BAND_PAIRS = " UNION ALL ".join(
+    f"SELECT '{name}' AS feature, sent.{name} AS sent_band, {name} AS derived_band, ead FROM banded"
+    for name in BAND_FEATURES
+)
+
+ARRIVAL_BAND_AUDIT = f"""{WITH},
+banded AS (SELECT sent, ead, {BANDS} FROM arrivals sent)
+SELECT feature, sent_band, derived_band, count(*) AS event_count, sum(ead) AS total_ead
+FROM ({_BAND_PAIRS}) WHERE sent_band IS NULL OR sent_band <> derived_band GROUP BY ALL
+"""
+
 LATE_ARRIVAL_AUDIT = f"""{WITH},
 messages AS (
     SELECT *,
@@ -93,7 +108,8 @@ messages AS (
     FROM (SELECT DISTINCT * FROM arrivals)
 )
 SELECT CAST(received_at AS DATE) AS received_date, count(*) AS event_count,
-    count(*) - count(event_timestamp) AS invalid_time_count, count(*) FILTER (is_late) AS late_count,
+    count(*) - count(event_timestamp) AS invalid_time_count,
+    count(*) FILTER (is_late) AS late_count,
     coalesce(sum(ead) FILTER (is_late), 0) AS late_ead,
     max(greatest(date_diff('second', event_timestamp, newest), 0))
         FILTER (event_timestamp IS NOT NULL) AS max_lag_seconds

@@ -10,38 +10,64 @@ from loanrisk.sources.inputs import Source, open_inputs
 
 
 def normalize_categories(spark: SparkSession, source: Source) -> DataFrame:
-    """Each record's six codes, with placeholders replaced by 'Missing', and its label."""
+    """Each record's six codes, with placeholders replaced by 'Missing', and its label.
+
+    Senders write 'NA', 'N/A', 'Unknown' or '' for the same thing, which a model would take for four
+    categories. Null and all other text stay as they are.
+    """
     normalized = features.normalize_categories(raw_panel(spark, source), CODE_FEATURES)
     return panel.with_label(normalized).select("record_id", *CODE_FEATURES, LABEL)
 
 
 def label_distribution(spark: SparkSession, source: Source) -> DataFrame:
-    """How the label is distributed, and how many labels rest on an unknown status."""
+    """How the label is distributed, and how many labels rest on an unknown status.
+
+    Run it before training: ``class_count`` must be 2, and an unknown status is labelled 0.
+    """
     return sampling.label_summary(raw_panel(spark, source))
 
 
 def training_sample(spark: SparkSession, source: Source) -> DataFrame:
-    """A repeatable sample of a tenth of the records."""
+    """A repeatable sample of a tenth of the records.
+
+    Every row is drawn on its own, whatever its loan, month or label.
+    """
     sample = sampling.sample_rows(open_inputs(spark, source).panel_with_row_keys(), "row_key")
     return panel.with_label(sample).select("record_id", "loan_id", PERIOD, LABEL)
 
 
 def split_by_loan(spark: SparkSession, source: Source) -> DataFrame:
-    """A 75/25 split into training and test loans that never moves a loan."""
+    """A 75/25 split into training and test loans that never moves a loan.
+
+    A loan's months resemble each other, so a split by row flatters a model. The side depends on the
+    loan_id alone.
+    """
     return sampling.loan_split(raw_panel(spark, source))
 
 
 def index_categories(spark: SparkSession, source: Source) -> DataFrame:
-    """The values of the eleven categorical features, numbered by frequency."""
+    """The values of the eleven categorical features, numbered by frequency.
+
+    Shows the numbers under which the default model sees its categories. Each feature's last row,
+    with a null category, is the bucket for null and unseen values.
+    """
     return features.category_indexes(panel.with_bands(raw_panel(spark, source)))
 
 
 def impute_numeric_means(spark: SparkSession, source: Source) -> DataFrame:
-    """The mean that stands in for nulls in each of the seventeen numeric features."""
+    """The mean that stands in for nulls in each of the seventeen numeric features.
+
+    Also counts the nulls, to show how much of a feature is filled in. A feature without any value
+    gets 0.
+    """
     return features.numeric_means(panel_features(open_inputs(spark, source)))
 
 
 def feature_vectors(spark: SparkSession, source: Source) -> DataFrame:
-    """Each record as the model's 28 numbers and its label."""
+    """Each record as the model's 28 numbers and its label.
+
+    For fitting other kinds of model. Means and category indexes are learned from the whole panel.
+    """
     records = panel_features(open_inputs(spark, source))
-    return features.FeatureEncoder.fit(records).encode(records).select("record_id", LABEL, "features")
+    encoder = features.FeatureEncoder.fit(records)
+    return encoder.encode(records).select("record_id", LABEL, "features")

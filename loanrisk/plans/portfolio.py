@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanrisk.operators import arrivals, exposure, profiles
+from loanrisk.operators import arrivals, concentration, custom_bands, estimates, movements, profiles
 from loanrisk.operators.panel import clean_panel
-from loanrisk.plans.shared import raw_panel, standing_panel
+from loanrisk.plans.shared import publish_report, raw_panel, standing_panel
 from loanrisk.sources.filesystem import Folder, join
 from loanrisk.sources.inputs import Source, open_inputs
 from loanrisk.sources.scratch import materialize, output_folder
@@ -27,7 +27,8 @@ def profile_portfolio(
 ) -> DataFrame:
     """Write the six portfolio profiles, each as one CSV in its own folder, and return them stacked.
 
-    All six come from a single pass over the panel.
+    They are the first look at a portfolio before any model is trained. Every row counts, repeats
+    too, and all six come from a single pass over the panel.
     """
     folder = output_folder(spark, output_dir, "profiles")
     cells = materialize(profiles.profile_cells(clean_panel(raw_panel(spark, source))), "profiles")
@@ -50,10 +51,8 @@ def monthly_portfolio_summary(
     writes the result to ``monthly_portfolio_summary`` as one CSV.
     """
     clean_panel(raw_panel(spark, source)).createOrReplaceTempView(PORTFOLIO_VIEW)
-    summary = materialize(spark.sql(_MONTHLY_SUMMARY), "monthly-summary")
-    path = join(output_folder(spark, output_dir, "profiles"), "monthly_portfolio_summary")
-    write_csv_report(summary, path, ["reporting_month"])
-    return summary
+    summary = spark.sql(_MONTHLY_SUMMARY)
+    return publish_report(summary, output_dir, "monthly_portfolio_summary", ["reporting_month"])
 
 
 def delinquency_counts(spark: SparkSession, source: Source) -> DataFrame:
@@ -82,43 +81,82 @@ def ltv_band_delinquency(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def risk_state_by_month_wide(spark: SparkSession, source: Source) -> DataFrame:
-    """Records by month with one column per risk state, for the trend report."""
+    """Records by month with one column per risk state, for the trend report.
+
+    All five columns are always there, with 0 for a state that has no rows.
+    """
     return profiles.states_by_month_wide(raw_panel(spark, source))
 
 
 def risk_layer_delinquency(spark: SparkSession, source: Source) -> DataFrame:
-    """Serious delinquency where credit score, LTV and DTI risks combine, with all subtotals."""
+    """Serious delinquency where credit score, LTV and DTI risks combine, with all subtotals.
+
+    Shows whether risks compound. A band that a row is not split by reads 'All'.
+    """
     return profiles.risk_layers(raw_panel(spark, source))
 
 
 def custom_band_exposure(spark: SparkSession, source: Source) -> DataFrame:
-    """Records, exposure and serious delinquency in each of the user's own bands."""
+    """Records, exposure and serious delinquency in each of the user's own bands.
+
+    Lets a risk team try other band limits without changing code. A record may match several rules
+    of ``band_rules``, or none.
+    """
     inputs = open_inputs(spark, source)
-    return profiles.custom_band_totals(inputs.panel(), inputs.table("band_rules"))
+    return custom_bands.rule_totals(inputs.panel(), inputs.table("band_rules"))
 
 
 def exposure_concentration(spark: SparkSession, source: Source) -> DataFrame:
-    """How concentrated exposure is in servicers, sellers and property states, month by month."""
-    return exposure.concentration(standing_panel(spark, source))
+    """How concentrated exposure is in servicers, sellers and property states, month by month.
+
+    Gives the share of the largest holder, that of the five largest, and the Herfindahl index, over
+    standing records with positive exposure.
+    """
+    return concentration.holder_shares(standing_panel(spark, source))
 
 
 def balance_rollforward(spark: SparkSession, source: Source) -> DataFrame:
-    """Each month's change in exposure, explained by loans that entered, left or stayed."""
-    return exposure.rollforward(standing_panel(spark, source))
+    """Each month's change in exposure, explained by loans that entered, left or stayed.
+
+    Opening exposure plus entries, minus exits, plus the change of continuing loans is the closing
+    exposure. A loan that skips a month leaves and enters again.
+    """
+    return movements.exposure_rollforward(standing_panel(spark, source))
+
+
+def payoff_speeds(spark: SparkSession, source: Source) -> DataFrame:
+    """How fast loans are paid off, by month and by how far their rate lies above the market's.
+
+    Payoffs are what new originations must make up for. ``monthly_rate`` is the share of exposure
+    whose balance is 0 a month later, and ``annual_rate`` compounds it over twelve months.
+    """
+    observations = open_inputs(spark, source).macro_observations()
+    return movements.payoff_rates(standing_panel(spark, source), observations)
 
 
 def approx_distinct_loans(spark: SparkSession, source: Source) -> DataFrame:
-    """Approximate distinct loans per servicer and month, per servicer, per month and in all."""
-    return profiles.distinct_loan_estimates(raw_panel(spark, source))
+    """Approximate distinct loans per servicer and month, per servicer, per month and in all.
+
+    A cheap view of each servicer's book. Record counts are exact; loan counts are typically within
+    1%.
+    """
+    return estimates.distinct_loans(raw_panel(spark, source))
 
 
 def approx_feature_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Approximate percentiles of balance, credit score, LTV and DTI for every servicer."""
-    return profiles.feature_quantiles(raw_panel(spark, source))
+    """Approximate percentiles of balance, credit score, LTV and DTI for every servicer.
+
+    For comparing servicers' books. Each value occurs in the data, within 0.1% of the wanted rank.
+    """
+    return estimates.feature_quantiles(raw_panel(spark, source))
 
 
 def portfolio_growth(spark: SparkSession, source: Source) -> DataFrame:
-    """Loans and exposure before and after each month's new originations."""
+    """Loans and exposure before and after each month's new originations.
+
+    The stock is each panel loan's latest record. An announced loan that the panel lacks joins once,
+    in the month and with the exposure of its first event.
+    """
     inputs = open_inputs(spark, source)
     return arrivals.growth_by_month(arrivals.grown_book(inputs.panel(), inputs.arrivals()))
 

@@ -71,7 +71,8 @@ matches AS (
     SELECT rule_id, ead, is_seriously_delinquent, CASE field_name {_FIELD_VALUE} END AS value
     FROM band_rules, records
     WHERE CASE closed_side
-        WHEN 'left' THEN value >= coalesce(lower_bound, '-inf') AND value < coalesce(upper_bound, 'inf')
+        WHEN 'left'
+            THEN value >= coalesce(lower_bound, '-inf') AND value < coalesce(upper_bound, 'inf')
         ELSE value > coalesce(lower_bound, '-inf') AND value <= coalesce(upper_bound, 'inf') END
 )
 SELECT rule_id, band_set, band_label, count(value) AS loan_records,
@@ -112,6 +113,27 @@ FROM standing FULL JOIN before USING (loan_id, reporting_month)
 GROUP BY ALL HAVING count(ead) > 0
 """
 
+PAYOFF_SPEEDS = f"""{WITH},
+market AS (FROM all_macro_months WHERE mortgage_rate_30yr IS NOT NULL),
+pairs AS (
+    SELECT a.reporting_month, a.ead, b.ead = 0 AS paid_off,
+        round(a.current_interest_rate - mortgage_rate_30yr, 6) AS gap
+    FROM standing a
+    JOIN standing b
+        ON a.loan_id = b.loan_id AND b.reporting_date = a.reporting_date + INTERVAL 1 MONTH
+    ASOF LEFT JOIN market ON a.reporting_month >= market.reporting_month
+    WHERE a.ead > 0 AND a.risk_state <> '90+ DPD'
+)
+SELECT reporting_month,
+    CASE WHEN gap > 1 THEN '>1' WHEN gap > 0 THEN '0 to 1' WHEN gap > -1 THEN '-1 to 0'
+        WHEN gap > -2 THEN '-2 to -1' WHEN gap <= -2 THEN '<=-2' ELSE 'Missing'
+        END AS rate_incentive,
+    count(*) AS loan_count, sum(ead) AS total_ead, count(*) FILTER (paid_off) AS paid_off_loans,
+    coalesce(sum(ead) FILTER (paid_off), 0) AS paid_off_ead,
+    paid_off_ead / total_ead AS monthly_rate, 1 - pow(1 - monthly_rate, 12) AS annual_rate
+FROM pairs GROUP BY 1, 2
+"""
+
 PORTFOLIO_GROWTH = f"""{WITH},
 entrants AS (
     SELECT reporting_month AS entry_month, count(*) AS new_loans, sum(ead) AS new_ead

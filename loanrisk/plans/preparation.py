@@ -22,12 +22,18 @@ log = logging.getLogger(__name__)
 
 
 def parse_loan_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """The 26 typed fields of every delivered line that is not blank."""
+    """The 26 typed fields of every delivered line that is not blank.
+
+    An empty, absent or unreadable value becomes null, so one bad line never stops a load.
+    """
     return ingest.parse_lines(open_inputs(spark, source).loan_lines()).drop("file_name")
 
 
 def cast_rejects(spark: SparkSession, source: Source) -> DataFrame:
-    """Readable, empty and rejected values per delivered file and typed field."""
+    """Readable, empty and rejected values per delivered file and typed field.
+
+    Parsing turns bad values into nulls silently; this report shows where, and the commonest one.
+    """
     return ingest.reject_report(open_inputs(spark, source).loan_lines())
 
 
@@ -36,7 +42,9 @@ def quarantine_loan_lines(
 ) -> DataFrame:
     """Set aside the delivered lines that cannot be placed in the panel, and return them.
 
-    Writes ``accepted_records.parquet``, ``quarantine`` and ``line_counts``.
+    A line is refused if it is cut off, or has no loan or no valid month; it keeps its text so that
+    the sender can repair it. Writes ``accepted_records.parquet``, ``quarantine`` and
+    ``line_counts``.
     """
     folder = output_folder(spark, output_dir, "quarantine")
     lines = open_inputs(spark, source).loan_lines()
@@ -45,9 +53,10 @@ def quarantine_loan_lines(
         all_lines, F.count("*").alias("lines"), F.count_if(is_blank("line_text")).alias("blank")
     )
     refused = ingest.refused_lines(counted).observe(refused_lines, F.count("*").alias("lines"))
+    accepted = ingest.accepted_records(lines)
     _, quarantined = run_together(
         spark,
-        lambda: write_table(ingest.accepted_records(lines), join(folder, "accepted_records.parquet")),
+        lambda: write_table(accepted, join(folder, "accepted_records.parquet")),
         lambda: write_table(refused, join(folder, "quarantine")),
     )
     skipped_count, refused_count = all_lines.get["blank"], refused_lines.get["lines"]
@@ -119,7 +128,7 @@ def upsert_loan_deliveries(
     if stored.latest_version() is None:
         stored.replace(panel.standing_records(inputs.panel()).select(*columns), version=0)
 
-    delivery = ingest.delivery_fingerprint(lines)
+    delivery = deliveries.delivery_name(lines)
     version = stored.version_labelled(delivery)
     if version is None:
         version = stored.latest_version() + 1

@@ -1,4 +1,8 @@
-"""Reports that carry the observed migration forward in time."""
+"""Reports that carry the observed migration forward in time.
+
+One month's step spreads each state's amount by the transition matrix. A state that starts no
+transition keeps its amount, and balances do not amortise.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,21 +13,36 @@ from loanrisk.plans.shared import raw_panel, standing_panel
 from loanrisk.sources.inputs import Source, open_inputs
 
 
-def project_portfolio_states(spark: SparkSession, source: Source, horizon_months: int = 24) -> DataFrame:
-    """The current portfolio's expected loans and exposure per risk state in the coming months."""
+def project_portfolio_states(
+    spark: SparkSession, source: Source, horizon_months: int = 24
+) -> DataFrame:
+    """The current portfolio's expected loans and exposure per risk state in the coming months.
+
+    Shows how delinquency builds up without any new business. Month 0 is each loan's latest record.
+    """
     chain = projection.fit_chains(standing_panel(spark, source))
     return projection.project_holdings(chain, horizon_months)
 
 
 def project_new_loan_states(spark: SparkSession, source: Source) -> DataFrame:
-    """The expected risk states of newly originated loans as they join month by month."""
+    """The expected risk states of newly originated loans as they join month by month.
+
+    Shows the delinquency that growth brings. Loans enter as 'Current' and are followed until twelve
+    months after the last entry.
+    """
     inputs = open_inputs(spark, source)
     entrants = arrivals.monthly_entrants(arrivals.grown_book(inputs.panel(), inputs.arrivals()))
-    return projection.project_entrants(projection.fit_chains(standing_panel(spark, source)), entrants)
+    chain = projection.fit_chains(standing_panel(spark, source))
+    return projection.project_entrants(chain, entrants)
 
 
-def default_term_structure(spark: SparkSession, source: Source, horizon_months: int = 60) -> DataFrame:
-    """The cumulative chance of reaching 90+ days past due, by credit band and present state."""
+def default_term_structure(
+    spark: SparkSession, source: Source, horizon_months: int = 60
+) -> DataFrame:
+    """The cumulative chance of reaching 90+ days past due, by credit band and present state.
+
+    Turns each band's one-month matrix into a PD for every horizon. Default is never left.
+    """
     by = ["credit_score_band"]
     chains = projection.fit_chains(panel.with_bands(standing_panel(spark, source), *by), by)
     curves = projection.default_curves(chains.where("transition_count > 0"), horizon_months, by)
@@ -33,12 +52,20 @@ def default_term_structure(spark: SparkSession, source: Source, horizon_months:
 
 
 def long_run_state_mix(spark: SparkSession, source: Source) -> DataFrame:
-    """The mix of risk states that the portfolio settles into if migration goes on as observed."""
+    """The mix of risk states that the portfolio settles into if migration goes on as observed.
+
+    A long-run share above the current one means that the state is still filling up.
+    """
     return projection.long_run_mix(projection.fit_chains(standing_panel(spark, source)))
 
 
-def migration_expected_loss(spark: SparkSession, source: Source, horizon_months: int = 36) -> DataFrame:
-    """Each loan's expected loss over the horizon, with its chance of default from the matrix."""
+def migration_expected_loss(
+    spark: SparkSession, source: Source, horizon_months: int = 36
+) -> DataFrame:
+    """Each loan's expected loss over the horizon, with its chance of default from the matrix.
+
+    A multi-year view that needs no fitted model. The horizon ends earlier for a loan that matures.
+    """
     records = raw_panel(spark, source)
     chain = projection.fit_chains(panel.standing_records(records))
     return projection.horizon_losses(panel.latest_records(records), chain, horizon_months)

@@ -5,7 +5,7 @@ from loanrisk.plans.shared_sql import WITH, label
 
 def _steps(segment: str = "''", absorbing: bool = False) -> str:
     """The relation ``steps``: all 25 one-month probabilities of each segment."""
-    segments = "SELECT '' AS segment" if segment == "''" else f"SELECT DISTINCT {segment} FROM edges"
+    segments = "SELECT ''" if segment == "''" else f"SELECT DISTINCT {segment} FROM edges"
     return f"""
     observed AS (
         SELECT {segment} AS segment, from_state AS origin, state AS target,

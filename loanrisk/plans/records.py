@@ -12,35 +12,56 @@ from loanrisk.sources.sinks import write_json
 
 
 def loan_risk_states(spark: SparkSession, source: Source) -> DataFrame:
-    """Each record's reporting date and month, serious delinquency flag and risk state."""
+    """Each record's reporting date and month, serious delinquency flag and risk state.
+
+    One row per row of the panel. A period that is not a real MMyyyy gives a null date and month.
+    """
     return panel.clean_panel(raw_panel(spark, source)).select(
         "record_id", "loan_id", "reporting_date", "reporting_month", LABEL, "risk_state"
     )
 
 
 def loan_bands(spark: SparkSession, source: Source) -> DataFrame:
-    """Each record's credit score, LTV, DTI, age and balance band."""
+    """Each record's credit score, LTV, DTI, age and balance band.
+
+    These bands segment the reports and are features of the default model. A null gives 'Missing'.
+    """
     return panel.with_bands(raw_panel(spark, source)).select("record_id", *BAND_FEATURES)
 
 
 def dedupe_loan_months(spark: SparkSession, source: Source) -> DataFrame:
-    """One standing record per loan and month, with the rows and versions behind it."""
+    """One standing record per loan and month, with the rows and versions behind it.
+
+    Shows which delivery won where a month was repeated or corrected. The winner stands whole, nulls
+    included.
+    """
     return panel.standing_with_version_counts(raw_panel(spark, source))
 
 
 def latest_per_loan(spark: SparkSession, source: Source) -> DataFrame:
-    """The current portfolio: each loan's most recent record."""
+    """The current portfolio: each loan's most recent record.
+
+    A late correction of an older month does not win, and loans with a zero balance stay.
+    """
     return panel.latest_with_history_length(raw_panel(spark, source))
 
 
 def panel_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """How well each servicer keeps to one timely record per loan and month."""
+    """How well each servicer keeps to one timely record per loan and month.
+
+    Sorts each servicer's rows into repeated, unkeyed, superseded and standing ones, and counts the
+    standing ones that follow a gap or landed two or more months late.
+    """
     return panel.integrity_audit(raw_panel(spark, source))
 
 
 def export_scoring_events(
     spark: SparkSession, source: Source, output_dir: Folder | None = None
 ) -> DataFrame:
-    """Write the current portfolio to ``scoring_events`` in the feed's JSON, and read it back."""
+    """Write the current portfolio to ``scoring_events`` in the feed's JSON, and read it back.
+
+    Lets the existing loans go through the same scoring service as new ones. Each loan's latest
+    record becomes one event, timed at the start of its month.
+    """
     events = panel.as_scoring_events(panel.latest_records(raw_panel(spark, source)))
     return write_json(events, join(output_folder(spark, output_dir, "export"), "scoring_events"))

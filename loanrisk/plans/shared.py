@@ -1,6 +1,8 @@
-"""The starting points that many jobs and reports have in common."""
+"""The first and last steps that many jobs and reports have in common."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +12,10 @@ from loanrisk.models.mllib_import import terms_of_mllib_model
 from loanrisk.models.scorecard import Scorecard
 from loanrisk.operators import macro, panel
 from loanrisk.operators.losses import with_expected_loss
-from loanrisk.sources.filesystem import exists, join
+from loanrisk.sources.filesystem import Folder, exists, join
 from loanrisk.sources.inputs import Inputs, Source, open_inputs
+from loanrisk.sources.scratch import materialize, output_folder
+from loanrisk.sources.sinks import write_csv_report
 
 
 def raw_panel(spark: SparkSession, source: Source) -> DataFrame:
@@ -34,6 +38,16 @@ def panel_features(inputs: Inputs) -> DataFrame:
     return model_inputs(panel.with_month(inputs.panel()), macro_months(inputs))
 
 
+def publish_report(
+    report: DataFrame, output_dir: Folder | None, name: str, order_by: Sequence[str]
+) -> DataFrame:
+    """Compute an aggregated result once, write it to ``name`` as one CSV, and return it."""
+    stored = materialize(report, name)
+    folder = output_folder(report.sparkSession, output_dir, "report")
+    write_csv_report(stored, join(folder, name), order_by)
+    return stored
+
+
 @dataclass(frozen=True)
 class Scorer:
     """Gives loans their PD and expected loss from a saved model and the macro months."""
@@ -43,7 +57,7 @@ class Scorer:
     macro_months: DataFrame
 
     @classmethod
-    def load(cls, spark: SparkSession, source: Source) -> "Scorer":
+    def load(cls, spark: SparkSession, source: Source) -> Self:
         """The scorer for an input folder. The model is a table of terms, or saved by MLlib."""
         inputs = open_inputs(spark, source)
         if inputs.model_dir and exists(spark, join(inputs.model_dir, "stages")):

@@ -9,14 +9,16 @@ from loanrisk.schemas import CATEGORICAL_FEATURES, LOAN_FILE_LAYOUT, NUMERIC_FEA
 
 def as_int(text: str) -> str:
     """Text as a 32-bit integer, or null."""
-    return f"CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]+ *') THEN TRY_CAST({text} AS INT) END"
+    shape = " *[+-]?[0-9]+ *"
+    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN TRY_CAST({text} AS INT) END"
 
 
 def as_double(text: str) -> str:
     """Text as a finite decimal number, or null."""
     shape = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     number = f"TRY_CAST({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{shape}') AND isfinite({number}) THEN {number} END"
+    is_readable = f"regexp_full_match({text}, '{shape}') AND isfinite({number})"
+    return f"CASE WHEN {is_readable} THEN {number} END"
 
 
 def as_month(text: str) -> str:
@@ -28,7 +30,8 @@ def as_month(text: str) -> str:
 def as_exact(text: str, layout: str) -> str:
     """Text as a timestamp if printing that in the given layout gives the text back."""
     parsed = f"try_strptime({text}, '{layout}')"
-    return f"CASE WHEN strftime({parsed}, '{layout}') = {text} AND year({parsed}) > 0 THEN {parsed} END"
+    is_exact = f"strftime({parsed}, '{layout}') = {text} AND year({parsed}) > 0"
+    return f"CASE WHEN {is_exact} THEN {parsed} END"
 
 
 def label(date: str) -> str:
@@ -81,23 +84,7 @@ def derived(rows: str) -> str:
         CAST(coalesce(current_loan_delinquency, 0) >= 3 AS INT) AS is_seriously_delinquent,
         {as_month("monthly_reporting_period")} AS reporting_date,
         {label("reporting_date")} AS reporting_month,
-        CASE WHEN borrower_credit_score >= 760 THEN 'Excellent'
-            WHEN borrower_credit_score >= 720 THEN 'Very Good'
-            WHEN borrower_credit_score >= 680 THEN 'Good'
-            WHEN borrower_credit_score >= 620 THEN 'Fair'
-            WHEN borrower_credit_score >= 0 THEN 'Poor' ELSE 'Missing' END AS credit_score_band,
-        CASE WHEN original_ltv > 97 THEN '>97' WHEN original_ltv > 90 THEN '91-97'
-            WHEN original_ltv > 80 THEN '81-90' WHEN original_ltv > 60 THEN '61-80'
-            WHEN original_ltv <= 60 THEN '<=60' ELSE 'Missing' END AS ltv_band,
-        CASE WHEN dti > 45 THEN '46+' WHEN dti > 35 THEN '36-45' WHEN dti > 20 THEN '21-35'
-            WHEN dti <= 20 THEN '<=20' ELSE 'Missing' END AS dti_band,
-        CASE WHEN loan_age > 60 THEN '60+ months' WHEN loan_age > 36 THEN '37-60 months'
-            WHEN loan_age > 12 THEN '13-36 months' WHEN loan_age <= 12 THEN '0-12 months'
-            ELSE 'Missing' END AS loan_age_band,
-        CASE WHEN current_actual_upb >= 500000 THEN '500K+'
-            WHEN current_actual_upb >= 250000 THEN '250K-499K'
-            WHEN current_actual_upb >= 100000 THEN '100K-249K'
-            WHEN current_actual_upb < 100000 THEN '<100K' ELSE 'Missing' END AS upb_band,
+        {BANDS},
         CASE WHEN current_loan_delinquency BETWEEN 0 AND 2
                 THEN ['Current', '30 DPD', '60 DPD'][current_loan_delinquency + 1]
             WHEN current_loan_delinquency IS NULL THEN 'Missing' ELSE '90+ DPD' END AS risk_state,
@@ -118,7 +105,8 @@ def edges(rows: str) -> str:
     return f"""
     SELECT a.*, a.risk_state AS from_state, b.risk_state AS to_state,
         a.reporting_month AS from_month, b.reporting_month AS to_month
-    FROM {rows} a ASOF JOIN {rows} b ON a.loan_id = b.loan_id AND a.reporting_date < b.reporting_date"""
+    FROM {rows} a ASOF JOIN {rows} b
+        ON a.loan_id = b.loan_id AND a.reporting_date < b.reporting_date"""
 
 
 def field(position: int) -> str:
@@ -130,6 +118,24 @@ def _typed_field(position: int, dtype: str) -> str:
     return {"string": str, "int": as_int, "double": as_double}[dtype](field(position))
 
 
+BANDS = """
+    CASE WHEN borrower_credit_score >= 760 THEN 'Excellent'
+        WHEN borrower_credit_score >= 720 THEN 'Very Good'
+        WHEN borrower_credit_score >= 680 THEN 'Good'
+        WHEN borrower_credit_score >= 620 THEN 'Fair'
+        WHEN borrower_credit_score >= 0 THEN 'Poor' ELSE 'Missing' END AS credit_score_band,
+    CASE WHEN original_ltv > 97 THEN '>97' WHEN original_ltv > 90 THEN '91-97'
+        WHEN original_ltv > 80 THEN '81-90' WHEN original_ltv > 60 THEN '61-80'
+        WHEN original_ltv <= 60 THEN '<=60' ELSE 'Missing' END AS ltv_band,
+    CASE WHEN dti > 45 THEN '46+' WHEN dti > 35 THEN '36-45' WHEN dti > 20 THEN '21-35'
+        WHEN dti <= 20 THEN '<=20' ELSE 'Missing' END AS dti_band,
+    CASE WHEN loan_age > 60 THEN '60+ months' WHEN loan_age > 36 THEN '37-60 months'
+        WHEN loan_age > 12 THEN '13-36 months' WHEN loan_age <= 12 THEN '0-12 months'
+        ELSE 'Missing' END AS loan_age_band,
+    CASE WHEN current_actual_upb >= 500000 THEN '500K+'
+        WHEN current_actual_upb >= 250000 THEN '250K-499K'
+        WHEN current_actual_upb >= 100000 THEN '100K-249K'
+        WHEN current_actual_upb < 100000 THEN '<100K' ELSE 'Missing' END AS upb_band"""
 EXPOSURE = f"coalesce(current_actual_upb, original_upb, 0) AS ead, {lgd('original_ltv')} AS lgd"
 INDICATORS = "house_price_index, mortgage_rate_30yr, unemployment_rate, cpi, fed_funds_rate"
 INDICATOR_MEANS = """

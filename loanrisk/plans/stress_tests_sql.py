@@ -44,7 +44,8 @@ FROM stressed
 
 SCENARIO_BAND_SHIFT = f"""{_WITH_STRESSED}
 SELECT scenario, pd_band AS from_band, {pd_band("stressed_pd")} AS to_band, count(*) AS loan_count,
-    sum(ead) AS total_ead, count(*) / sum(count(*)) OVER (PARTITION BY scenario, pd_band) AS band_share
+    sum(ead) AS total_ead,
+    count(*) / sum(count(*)) OVER (PARTITION BY scenario, pd_band) AS band_share
 FROM stressed GROUP BY 1, 2, 3
 """
 

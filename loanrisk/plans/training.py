@@ -1,32 +1,22 @@
 """Jobs that fit models of default and migration."""
 
-import logging
-from collections import Counter
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.functions.columns import logistic
-from loanrisk.functions.loss import LGD_METHOD
-from loanrisk.models import default_model, sampling
-from loanrisk.models.default_model import DefaultModel, MissingClassError
+from loanrisk.models.default_model import DefaultModel, fit_default_model, fit_one_hot_terms
 from loanrisk.models.features import model_inputs
 from loanrisk.models.forward_default import forward_default_scores
 from loanrisk.models.next_state import next_state_chances
-from loanrisk.models.sampling import SAMPLE_FRACTION, TEST, TRAIN
+from loanrisk.models.sampling import SAMPLE_FRACTION, TRAIN, split_side
 from loanrisk.models.scorecard import Scorecard
-from loanrisk.operators import evaluation, losses, panel
+from loanrisk.models.training_run import MODEL_FOLDER, train_and_publish
+from loanrisk.operators import losses, panel
 from loanrisk.plans.shared import macro_months, panel_features, standing_panel
 from loanrisk.schemas import DELINQUENCY, FEATURES, LABEL
 from loanrisk.sources.filesystem import Folder, join
 from loanrisk.sources.inputs import Source, open_inputs
 from loanrisk.sources.scratch import materialize, output_folder
-from loanrisk.sources.sinks import run_together, write_csv_report, write_figures, write_json
-
-MODEL_FOLDER = "model"
-MODEL_TYPE = "Unpenalised logistic regression on 17 numeric and 11 indexed features"
-
-log = logging.getLogger(__name__)
 
 
 def train_pd_model(
@@ -37,8 +27,9 @@ def train_pd_model(
 ) -> DataFrame:
     """Sample and split the panel, fit and evaluate the default model, and return its metrics.
 
-    Writes ``model``, ``model_metrics`` and ``sample_counts`` (JSON), and ``confusion_matrix`` and
-    ``predictions_sample`` (CSV).
+    Writes ``model``, which any scoring job can then use; ``model_metrics`` and ``sample_counts``
+    as JSON; and ``confusion_matrix`` and ``predictions_sample`` as CSV. Stops with a
+    ``MissingClassError`` if the training rows are all of one class.
     """
     inputs = open_inputs(spark, source)
     records = model_inputs(panel.with_month(inputs.panel_with_row_keys()), macro_months(inputs))
@@ -46,70 +37,25 @@ def train_pd_model(
     return train_and_publish(records, "row_key", folder, sample_fraction)
 
 
-def train_and_publish(
-    records: DataFrame,
-    row_key: str,
-    folder: Folder,
-    fraction: float = SAMPLE_FRACTION,
-    may_enlarge: bool = False,
-) -> DataFrame:
-    """The work of ``train_pd_model`` on any records that have the label and the 28 features.
+def pd_model_coefficients(spark: SparkSession, source: Source) -> DataFrame:
+    """The intercept and the coefficients of the default model fitted on the whole panel.
 
-    With ``may_enlarge``, a sample that lacks a class is doubled until it has both.
+    Coefficients apply to the unscaled features. Several features are nearly collinear, so read them
+    together and not one by one.
     """
-    spark = records.sparkSession
-    sample, counts = _draw_sample(records, row_key, fraction, may_enlarge)
-    write_figures(
-        spark,
-        join(folder, "sample_counts"),
-        rows=counts.total(),
-        serious_rows=counts[TRAIN, 1] + counts[TEST, 1],
-        other_rows=counts[TRAIN, 0] + counts[TEST, 0],
-    )
-    side = F.col("side")
-    default_model.fit_default_model(sample.where(side == TRAIN)).save(join(folder, MODEL_FOLDER))
-    model = DefaultModel.load(spark, join(folder, MODEL_FOLDER))
-    log.info("saved model: %s", dict(model.coefficients.select("feature", "coefficient").collect()))
-
-    # An ROC curve needs both classes; a test side with one gives way to the whole sample.
-    eval_split = TEST if _has_both_classes(counts, TEST) else "sample"
-    evaluated = sample.where(side == TEST) if eval_split == TEST else sample
-    scored = losses.with_expected_loss(model.scorecard().score(evaluated)).drop(*FEATURES)
-    scored = materialize(scored, "evaluation")
-    confusion = evaluation.confusion_counts(scored)
-    metrics = evaluation.classification_summary(confusion).select(
-        F.lit(MODEL_TYPE).alias("model_type"),
-        F.lit(LABEL).alias("label"),
-        *(F.lit(counts[s, 0] + counts[s, 1]).cast("bigint").alias(f"{s}_rows") for s in (TRAIN, TEST)),
-        F.lit(eval_split).alias("eval_split"),
-        *("tp", "fp", "tn", "fn"),
-        evaluation.discrimination(scored).select("area_under_curve").scalar().alias("area_under_curve"),
-        "accuracy",
-        "weighted_precision",
-        F.lit(LGD_METHOD).alias("lgd_method"),
-    )
-    extract = losses.greatest_losses(scored)
-    stored_metrics, *_ = run_together(
-        spark,
-        lambda: write_json(metrics, join(folder, "model_metrics")),
-        lambda: write_csv_report(confusion, join(folder, "confusion_matrix"), [LABEL, "prediction"]),
-        lambda: write_csv_report(extract, join(folder, "predictions_sample"), ["loss_rank"]),
-    )
-    return stored_metrics
-
-
-def pd_model_coefficients(spark: SparkSession, source: Source) -> DataFrame:
-    """The intercept and the coefficients of the default model fitted on the whole panel."""
-    return default_model.fit_default_model(panel_features(open_inputs(spark, source))).coefficients
+    return fit_default_model(panel_features(open_inputs(spark, source))).coefficients
 
 
 def pd_model_roundtrip(
     spark: SparkSession, source: Source, output_dir: Folder | None = None
 ) -> DataFrame:
-    """Fit the default model on the whole panel, save it, and score with the reloaded ``model``."""
+    """Fit the default model on the whole panel, save it, and score with the reloaded ``model``.
+
+    ``pd_before_save`` comes from the model as fitted, and shows that saving loses nothing.
+    """
     records = panel_features(open_inputs(spark, source))
     model_dir = join(output_folder(spark, output_dir, "training"), MODEL_FOLDER)
-    fitted = default_model.fit_default_model(records)
+    fitted = fit_default_model(records)
     fitted.save(model_dir)
     records = fitted.scorecard().with_log_odds(records, "fitted_log_odds")
     scored = DefaultModel.load(spark, model_dir).scorecard().score(records)
@@ -134,46 +80,36 @@ def pd_model_loan_holdout(spark: SparkSession, source: Source) -> DataFrame:
     """
     inputs = open_inputs(spark, source)
     known = standing_panel(spark, inputs).dropna(subset=DELINQUENCY)
-    side = sampling.split_side("loan_id").alias("side")
-    records = model_inputs(known, macro_months(inputs)).select("record_id", "loan_id", LABEL, side, *FEATURES)
-    records = materialize(records, "holdout-features")
-    terms = default_model.fit_one_hot_terms(records.where(F.col("side") == TRAIN))
-    return Scorecard.from_terms(terms).score(records).select("record_id", "loan_id", LABEL, "side", "pd")
+    shown = ("record_id", "loan_id", LABEL, "side")
+    records = model_inputs(known, macro_months(inputs)).withColumn("side", split_side("loan_id"))
+    records = materialize(records.select(*shown, *FEATURES), "holdout-features")
+    terms = fit_one_hot_terms(records.where(F.col("side") == TRAIN))
+    return Scorecard.from_terms(terms).score(records).select(*shown, "pd")
 
 
 def forward_pd_model(
-    spark: SparkSession, source: Source, train_through: str = "2024-12", test_through: str = "2025-06"
+    spark: SparkSession,
+    source: Source,
+    train_through: str = "2024-12",
+    test_through: str = "2025-06",
 ) -> DataFrame:
-    """Each performing record's chance of serious delinquency within six months."""
+    """Each performing record's chance of serious delinquency within six months.
+
+    An early warning, where the default model describes the present. It is tested on later months
+    than it is fitted on, and no feature looks past a record's own month.
+    """
+    standing = standing_panel(spark, source)
     observations = open_inputs(spark, source).macro_observations()
-    return forward_default_scores(standing_panel(spark, source), observations, train_through, test_through)
+    return forward_default_scores(standing, observations, train_through, test_through)
 
 
-def next_state_model(spark: SparkSession, source: Source, train_through: str = "2025-09") -> DataFrame:
-    """Loan-level chances of each next risk state for the transitions after the training months."""
+def next_state_model(
+    spark: SparkSession, source: Source, train_through: str = "2025-09"
+) -> DataFrame:
+    """Loan-level chances of each next risk state for the transitions after the training months.
+
+    Refines the transition matrix, which gives all loans in a state the same chances, by the loan's
+    features and the economy.
+    """
     observations = open_inputs(spark, source).macro_observations()
     return next_state_chances(standing_panel(spark, source), observations, train_through)
-
-
-def _draw_sample(
-    records: DataFrame, row_key: str, fraction: float, may_enlarge: bool
-) -> tuple[DataFrame, Counter]:
-    """The stored sample with each row's ``side``, and its row counts by side and label."""
-    side = sampling.split_side(row_key).alias("side")
-    while True:
-        drawn = sampling.sample_rows(records, row_key, fraction)
-        sample = materialize(drawn.select("record_id", "loan_id", "month", side, LABEL, *FEATURES), "sample")
-        counts = Counter({row[:2]: row[2] for row in sample.groupBy("side", LABEL).count().collect()})
-        if _has_both_classes(counts, TRAIN):
-            return sample, counts
-        if not may_enlarge or fraction >= 1:
-            raise MissingClassError(
-                f"a sample of {fraction:.0%} has {counts[TRAIN, 1]} seriously delinquent and "
-                f"{counts[TRAIN, 0]} other training rows, but training needs both classes"
-            )
-        fraction = min(2 * fraction, 1.0)
-        log.warning("the sample lacks a class; enlarging it to %.0f%%", 100 * fraction)
-
-
-def _has_both_classes(counts: Counter, side: str) -> bool:
-    return counts[side, 0] > 0 and counts[side, 1] > 0

@@ -1,9 +1,17 @@
-"""Jobs and reports on how loans move between risk states."""
+"""Jobs and reports on how loans move between risk states.
+
+A transition leads from a standing record to the same loan's next one in calendar order. Unless a
+report says otherwise, it also leads across months in which the loan was not reported.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanrisk.operators import deliveries, histories, ingest, migration, panel
+from loanrisk.operators import deliveries, histories, migration, panel
+from loanrisk.operators.ledger import MigrationLedger
+from loanrisk.operators.migration import STATE_PAIR
 from loanrisk.plans.shared import Scorer, raw_panel, standing_panel
 from loanrisk.sources.filesystem import Folder, join
 from loanrisk.sources.inputs import Source, open_inputs
@@ -16,9 +24,11 @@ def build_transition_matrix(
 ) -> DataFrame:
     """Count the moves between risk states, publish them, and return the long matrix.
 
-    Writes ``transitions``, ``transition_matrix_long`` and ``transition_matrix_wide`` as CSV.
+    The matrix tells how often loans fall behind and cure, and underlies all projections. Writes
+    ``transitions``, ``transition_matrix_long`` and ``transition_matrix_wide`` as CSV.
     """
-    return publish_migration(raw_panel(spark, source), output_folder(spark, output_dir, "migration"))
+    folder = output_folder(spark, output_dir, "migration")
+    return publish_migration(raw_panel(spark, source), folder)
 
 
 def publish_migration(records: DataFrame, folder: Folder) -> DataFrame:
@@ -27,52 +37,79 @@ def publish_migration(records: DataFrame, folder: Folder) -> DataFrame:
     edges = migration.edge_list(migration.transitions(panel.standing_records(records)))
     write_csv(edges, edges_path)
     # Counting the written transitions is cheaper than shuffling the panel a second time.
-    matrix = materialize(migration.transition_matrix(read_csv(spark, edges_path, edges.schema)), "matrix")
+    written = read_csv(spark, edges_path, edges.schema)
+    matrix = materialize(migration.transition_matrix(written), "matrix")
     wide = migration.wide_matrix(matrix)
     run_together(
         spark,
-        lambda: write_csv_report(matrix, join(folder, "transition_matrix_long"), migration.STATE_PAIR),
+        lambda: write_csv_report(matrix, join(folder, "transition_matrix_long"), STATE_PAIR),
         lambda: write_csv_report(wide, join(folder, "transition_matrix_wide"), ["from_state"]),
     )
     return matrix
 
 
 def transition_edges(spark: SparkSession, source: Source) -> DataFrame:
-    """Every loan's moves from one observed month and risk state to the next."""
+    """Every loan's moves from one observed month and risk state to the next.
+
+    The loan-level detail behind the matrix: a loan with n months has n - 1 rows.
+    """
     return migration.edge_list(migration.transitions(standing_panel(spark, source)))
 
 
 def transition_matrix_pivot(spark: SparkSession, source: Source) -> DataFrame:
-    """The transition matrix with one column per target state."""
+    """The transition matrix with one column per target state.
+
+    The form for reading and for heat maps. A pair that was never observed is null, not 0.
+    """
     moves = migration.transitions(standing_panel(spark, source))
     return migration.wide_matrix(migration.transition_matrix(moves))
 
 
-def transition_matrix_by_horizon(spark: SparkSession, source: Source) -> DataFrame:
-    """Matrices over exactly 1, 3 and 12 months, in which a gap does not pass for one step."""
-    pairs = migration.horizon_pairs(standing_panel(spark, source))
+def transition_matrix_by_horizon(
+    spark: SparkSession, source: Source, horizons: Sequence[int] = migration.HORIZONS
+) -> DataFrame:
+    """Matrices over exactly 1, 3 and 12 months, in which a gap does not pass for one step.
+
+    A record is paired with the one that many calendar months later, whatever lies between.
+    """
+    pairs = migration.horizon_pairs(standing_panel(spark, source), horizons)
     return migration.transition_matrix(pairs, by=["horizon_months"])
 
 
 def transition_matrix_by_credit_band(spark: SparkSession, source: Source) -> DataFrame:
-    """A matrix for each credit score band, taken from the earlier record of a transition."""
+    """A matrix for each credit score band, taken from the earlier record of a transition.
+
+    Shows how much faster weak borrowers fall behind than the portfolio's matrix suggests.
+    """
     moves = migration.transitions(standing_panel(spark, source))
     banded = panel.with_bands(moves, "credit_score_band")
     return migration.transition_matrix(banded, by=["credit_score_band"])
 
 
 def servicer_roll_rates(spark: SparkSession, source: Source) -> DataFrame:
-    """The balance-weighted rates at which each servicer's loans worsen or cure, per month."""
+    """The balance-weighted rates at which each servicer's loans worsen or cure, per month.
+
+    Compares servicers' collections. Only consecutive months with a known status count, under the
+    servicer of the earlier month.
+    """
     return migration.roll_rates(standing_panel(spark, source))
 
 
 def pd_band_migration(spark: SparkSession, source: Source) -> DataFrame:
-    """How loans and exposure move between PD bands from one month to the next."""
+    """How loans and exposure move between PD bands from one month to the next.
+
+    Shows how stable the saved model's ratings are. A gap in reporting gives no move.
+    """
     return migration.rating_migration(Scorer.load(spark, source).standing_panel())
 
 
-def migration_backtest(spark: SparkSession, source: Source, fit_through: str = "2025-06") -> DataFrame:
-    """The state counts that a matrix of the earlier months predicts, and those that followed."""
+def migration_backtest(
+    spark: SparkSession, source: Source, fit_through: str = "2025-06"
+) -> DataFrame:
+    """The state counts that a matrix of the earlier months predicts, and those that followed.
+
+    Tells whether the matrix can be trusted out of time. Only consecutive months count.
+    """
     return migration.backtest(standing_panel(spark, source), fit_through)
 
 
@@ -85,12 +122,12 @@ def refresh_transition_counts(
     that only the delivered loans are relinked. Applying a delivery again changes nothing.
     """
     inputs = open_inputs(spark, source)
-    ledger = deliveries.MigrationLedger.at(spark, output_folder(spark, output_dir, "ledger"))
+    ledger = MigrationLedger.at(spark, output_folder(spark, output_dir, "ledger"))
     if ledger.counts.latest_version() is None:
         ledger.apply(panel.standing_records(inputs.panel()), precedence=F.lit(0), version=0)
 
     lines = inputs.loan_lines()
-    delivery = ingest.delivery_fingerprint(lines)
+    delivery = deliveries.delivery_name(lines)
     version = ledger.counts.version_labelled(delivery)
     if version is None:
         version = ledger.counts.latest_version() + 1
@@ -99,15 +136,25 @@ def refresh_transition_counts(
 
 
 def delinquency_spells(spark: SparkSession, source: Source) -> DataFrame:
-    """Each loan's unbroken spells of delinquency, with their length, depth and outcome."""
+    """Each loan's unbroken spells of delinquency, with their length, depth and outcome.
+
+    A spell is 'cured' if the next month is current, 'open' if the loan has no later record, and
+    'unknown' otherwise.
+    """
     return histories.spells(standing_panel(spark, source))
 
 
 def vintage_delinquency_curves(spark: SparkSession, source: Source) -> DataFrame:
-    """The cumulative share of loans seen seriously delinquent, by origination year and age."""
+    """The cumulative share of loans seen seriously delinquent, by origination year and age.
+
+    Compares underwriting years at equal age. A loan still counts after it has cured or left.
+    """
     return histories.vintage_curves(standing_panel(spark, source))
 
 
 def delinquency_survival(spark: SparkSession, source: Source) -> DataFrame:
-    """The chance of staying clear of serious delinquency, by credit score band and loan age."""
+    """The chance of staying clear of serious delinquency, by credit score band and loan age.
+
+    A Kaplan-Meier estimate, which allows for loans that were seen for only part of their life.
+    """
     return histories.survival_curves(standing_panel(spark, source))

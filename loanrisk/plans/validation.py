@@ -1,8 +1,11 @@
-"""Reports on how well the saved default model fits the panel and the new loans."""
+"""Reports on how well the saved default model fits the panel and the new loans.
+
+Every row of the panel counts, repeats too, and an unknown status counts as not delinquent.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanrisk.operators import arrivals, evaluation
+from loanrisk.operators import arrivals, discrimination, evaluation
 from loanrisk.plans.shared import Scorer
 from loanrisk.sources.filesystem import Folder, join
 from loanrisk.sources.inputs import Source
@@ -11,42 +14,69 @@ from loanrisk.sources.sinks import write_json
 
 
 def confusion_matrix(spark: SparkSession, source: Source) -> DataFrame:
-    """The model's predictions counted against actual serious delinquency."""
+    """The model's predictions counted against actual serious delinquency.
+
+    A record is predicted to be delinquent if its PD exceeds one half.
+    """
     return evaluation.confusion_counts(Scorer.load(spark, source).whole_panel())
 
 
 def classification_metrics(
     spark: SparkSession, source: Source, output_dir: Folder | None = None
 ) -> DataFrame:
-    """Accuracy, precision and recall, also written to ``classification_metrics`` as JSON."""
+    """Accuracy, precision and recall, also written to ``classification_metrics`` as JSON.
+
+    Delinquency is rare, so accuracy alone flatters a model; the precision and recall of the
+    delinquent class show what it finds.
+    """
     metrics = evaluation.classification_summary(confusion_matrix(spark, source)).select(
         "row_count", "accuracy", "weighted_precision", "serious_precision", "serious_recall"
     )
-    return write_json(metrics, join(output_folder(spark, output_dir, "validation"), "classification_metrics"))
+    folder = output_folder(spark, output_dir, "validation")
+    return write_json(metrics, join(folder, "classification_metrics"))
 
 
 def auc_exact(spark: SparkSession, source: Source) -> DataFrame:
-    """The exact area under the model's ROC curve over the whole panel."""
-    return evaluation.discrimination(Scorer.load(spark, source).whole_panel()).drop("ks_statistic")
+    """The exact area under the model's ROC curve over the whole panel.
+
+    It is the chance that a delinquent record has a higher PD than another record; a tie to nine
+    decimals counts half.
+    """
+    scored = Scorer.load(spark, source).whole_panel()
+    return discrimination.rank_statistics(scored).drop("ks_statistic")
 
 
 def auc_by_servicer(spark: SparkSession, source: Source) -> DataFrame:
-    """The ROC area and the Kolmogorov-Smirnov statistic within each servicer's book."""
-    return evaluation.discrimination(Scorer.load(spark, source).whole_panel(), by=["servicer_name"])
+    """The ROC area and the Kolmogorov-Smirnov statistic within each servicer's book.
+
+    Finds the books in which the model ranks poorly. Both are null for a book with one class.
+    """
+    scored = Scorer.load(spark, source).whole_panel()
+    return discrimination.rank_statistics(scored, by=["servicer_name"])
 
 
 def pd_calibration(spark: SparkSession, source: Source) -> DataFrame:
-    """Predicted against observed serious delinquency by month and PD band."""
+    """Predicted against observed serious delinquency by month and PD band.
+
+    A model can rank well and still be off in level, which would bias every expected loss.
+    """
     return evaluation.calibration(Scorer.load(spark, source).whole_panel())
 
 
 def pd_decile_gains(spark: SparkSession, source: Source) -> DataFrame:
-    """How much of all serious delinquency falls in each tenth of the records by predicted risk."""
-    return evaluation.gains_table(Scorer.load(spark, source).whole_panel())
+    """How much of all serious delinquency falls in each tenth of the records by predicted risk.
+
+    Tells how much of the delinquency is caught by working only the riskiest records.
+    """
+    return discrimination.gains_table(Scorer.load(spark, source).whole_panel())
 
 
 def arrival_population_drift(spark: SparkSession, source: Source) -> DataFrame:
-    """How far each month's new loans drift from the panel in their spread over PD bands."""
+    """How far each month's new loans drift from the panel in their spread over PD bands.
+
+    ``stability_index`` is the population stability index. By the usual rule of thumb, a value above
+    0.25 means that new loans differ markedly from the panel.
+    """
     scorer = Scorer.load(spark, source)
     events = scorer.events(arrivals.timed_events(scorer.inputs.arrivals()))
     return evaluation.population_drift(scorer.whole_panel(), events)

@@ -3,6 +3,7 @@
 import os
 import posixpath
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 Folder = str | os.PathLike
@@ -15,7 +16,7 @@ def join(folder: Folder, *names: str) -> str:
 
 def exists(spark: SparkSession, path: Folder) -> bool:
     """Whether a file or folder exists."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.exists(location)
 
 
@@ -26,19 +27,13 @@ def is_complete(spark: SparkSession, table: Folder) -> bool:
 
 def list_names(spark: SparkSession, folder: Folder) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
-    filesystem, location = _resolve(spark, folder)
+    filesystem, location = resolve(spark, folder)
     if not filesystem.exists(location):
         return []
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
-def set_modified_time(spark: SparkSession, path: Folder, epoch_millis: int) -> bool:
-    """Set a file's modification time and tell whether the file system has kept it."""
-    filesystem, location = _resolve(spark, path)
-    filesystem.setTimes(location, epoch_millis, -1)
-    return filesystem.getFileStatus(location).getModificationTime() == epoch_millis
-
-
-def _resolve(spark: SparkSession, path: Folder):
+def resolve(spark: SparkSession, path: Folder) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's FileSystem and Path objects for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(os.fspath(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from loanrisk.schemas import MODELING_YEAR, PERIOD, TABLE_SCHEMAS
 from loanrisk.sources import raw_files
@@ -26,7 +27,8 @@ class Inputs:
 
     ``model_dir`` names a trained model to score with in place of the folder's own. ``panel_dir``
     names the output of the monthly load, whose merged panel then stands in for loan_months.
-    ``year`` is the year whose macro months are attached to loans.
+    ``year`` is the year whose macro months are attached to loans. ``files_per_batch`` makes
+    streams work off a backlog in steps, oldest files first.
     """
 
     spark: SparkSession
@@ -34,6 +36,7 @@ class Inputs:
     model_dir: Folder | None = None
     panel_dir: Folder | None = None
     year: int = MODELING_YEAR
+    files_per_batch: int | None = None
 
     def panel(self) -> DataFrame:
         """The monthly performance records."""
@@ -73,7 +76,7 @@ class Inputs:
     def event_line_stream(self) -> DataFrame:
         """The JSON lines of the new-loan feed as they land."""
         if files := self._subfolder(EVENT_FILES):
-            return raw_files.stream_event_files(self.spark, files)
+            return raw_files.stream_event_files(self._stream_reader(), files)
         return self.stream("arrival_json_lines")
 
     def table(self, name: str) -> DataFrame:
@@ -85,7 +88,12 @@ class Inputs:
         """A table as a stream of the files that it has and that are added to it."""
         # The file source refuses the path of a single file, but not a pattern that matches one.
         pattern = join(self.folder, f"{{{name}.parquet}}")
-        return self.spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(pattern)
+        return self._stream_reader().schema(TABLE_SCHEMAS[name]).parquet(pattern)
+
+    def _stream_reader(self) -> DataStreamReader:
+        if self.files_per_batch:
+            return self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        return self.spark.readStream
 
     def _subfolder(self, name: str) -> str | None:
         path = join(self.folder, name)

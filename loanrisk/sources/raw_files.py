@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from loanrisk.sources.filesystem import Folder, join
 
@@ -40,7 +41,8 @@ def read_macro_files(spark: SparkSession, folder: Folder) -> DataFrame:
     """The rows of one CSV file per series as text: series_id, observation_date, observed_value.
 
     A file names its series in the heading of its value column. The files are read together and
-    with fixed types, so a '.' for an unpublished value cannot change a column's type.
+    with fixed types, so a '.' for an unpublished value cannot change a column's type. A file
+    without that header stops the job, since its series would otherwise go missing unnoticed.
     """
     rows = (
         spark.read.schema("observation_date string, observed_value string")
@@ -49,17 +51,16 @@ def read_macro_files(spark: SparkSession, folder: Folder) -> DataFrame:
         .withColumn("path", F.col("_metadata.file_path"))
     )
     is_heading = F.col("observation_date").eqNullSafe(DATE_HEADING)
-    series = rows.where(is_heading).groupBy("path").agg(F.max("observed_value").alias("series_id"))
-    return (
-        rows.where(~is_heading)
-        .join(series, "path")
-        .select("series_id", "observation_date", "observed_value")
-    )
+    headers = rows.where(is_heading).groupBy("path").agg(F.first("observed_value").alias("heading"))
+    no_header = F.raise_error(F.concat(F.lit(f"no header '{DATE_HEADING},<series>' in "), "path"))
+    series_id = F.coalesce("heading", no_header).alias("series_id")
+    observations = rows.where(~is_heading).join(headers, "path", "left")
+    return observations.select(series_id, "observation_date", "observed_value")
 
 
-def stream_event_files(spark: SparkSession, folder: Folder) -> DataFrame:
+def stream_event_files(reader: DataStreamReader, folder: Folder) -> DataFrame:
     """The lines of JSON files as they land in a folder. Files carry no ids, so line_id is null."""
-    lines = spark.readStream.option("recursiveFileLookup", True).text(join(folder))
+    lines = reader.option("recursiveFileLookup", True).text(join(folder))
     return lines.select(
         F.lit(None).cast("bigint").alias("line_id"),
         F.col("_metadata.file_name").alias("file_name"),

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanrisk.sources.filesystem import Folder, join
+from loanrisk.sources.filesystem import Folder, join, resolve
 from loanrisk.sources.sinks import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -27,8 +27,15 @@ def output_folder(spark: SparkSession, chosen: Folder | None, purpose: str) -> s
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute the rows once into a shared table, which outlives the loss of any executor."""
-    return write_table(rows, new_folder(rows.sparkSession, purpose))
+    """Compute the rows once into a shared table, which outlives the loss of any executor.
+
+    The table gets a new folder of its own, which is removed when the application ends.
+    """
+    own_folder = new_folder(rows.sparkSession, purpose)
+    stored = write_table(rows, own_folder)
+    filesystem, location = resolve(rows.sparkSession, own_folder)
+    filesystem.deleteOnExit(location)
+    return stored
 
 
 def _shared_root(spark: SparkSession) -> str:

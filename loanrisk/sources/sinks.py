@@ -9,6 +9,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanrisk.functions.columns import ColumnOrName
 
@@ -20,6 +21,12 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
 }
+# Whatever the session's settings: no partition of an earlier run stays, and a finished write can
+# be told from a broken one by its _SUCCESS file.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+}
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +48,7 @@ def write_csv_report(report: DataFrame, path: str, order_by: Sequence[ColumnOrNa
     write_csv(report.repartition(1).sortWithinPartitions(*order_by), path)
 
 
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what ``write_csv`` or ``write_csv_report`` wrote."""
     return spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine=True).csv(path)
 
@@ -66,6 +73,4 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
-    # Readers tell a finished write from a broken one by its _SUCCESS file.
-    mark_success = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-    return rows.write.mode("overwrite").option(mark_success, True)
+    return rows.write.mode("overwrite").options(**_WRITE_OPTIONS)

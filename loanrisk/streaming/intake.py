@@ -24,7 +24,7 @@ def run_intake(lines: DataFrame, output_dir: Folder, checkpoint_dir: Folder) ->
     restart every line is in exactly one of them, once.
     """
     spark = lines.sparkSession
-    accepted_path, quarantine_path = join(output_dir, "accepted_events"), join(output_dir, "quarantine")
+    accepted_path = join(output_dir, "accepted_events")
 
     def sort_out(batch: DataFrame, batch_id: int) -> None:
         partition, reason = f"batch_id={batch_id}", F.col("refusal")
@@ -35,7 +35,7 @@ def run_intake(lines: DataFrame, output_dir: Folder, checkpoint_dir: Folder) ->
             refused = batch.where(reason.isNotNull()).select(
                 "line_id", "file_name", reason.alias("reason"), "line_text"
             )
-            write_table(refused, join(quarantine_path, partition))
+            write_table(refused, join(output_dir, "quarantine", partition))
         finally:
             batch.unpersist()
 

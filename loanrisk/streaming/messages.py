@@ -45,16 +45,16 @@ def run_loan_register(events: DataFrame, output_dir: Folder, checkpoint_dir: Fol
         )
 
     def entries_of(batch: DataFrame) -> DataFrame:
-        event = "struct(event_timestamp, arrival_id, ead)"
-        return per_loan(
-            batch.selectExpr("loan_id", f"{event} AS first", f"{event} AS last", "1 AS message_count")
-        )
+        event = F.struct("event_timestamp", "arrival_id", "ead")
+        single_entry = {"first": event, "last": event, "message_count": F.lit(1)}
+        return per_loan(batch.withColumns(single_entry))
 
     messages = events.where(F.col("loan_id").isNotNull()).select(
         "arrival_id", "loan_id", "event_timestamp", exposure_at_default().alias("ead")
     )
-    table = KeyedTable(events.sparkSession, join(output_dir, "loan_register"), ["loan_id"], per_loan)
     fresh = first_landings(messages, ["arrival_id", "loan_id"])
+    path = join(output_dir, "loan_register")
+    table = KeyedTable(events.sparkSession, path, ["loan_id"], combine=per_loan)
     return upsert_batches(fresh, table, checkpoint_dir, entries_of).selectExpr(
         "loan_id",
         "first.event_timestamp AS first_event_time",
@@ -76,21 +76,23 @@ def run_scenario_tracker(
 
     Returns that table with each scenario's loss accumulated over the days.
     """
+    amounts = {
+        "event_count": F.lit(1),
+        "total_ead": F.col("ead"),
+        "total_expected_loss": F.col("expected_loss"),
+    }
 
     def per_day(rows: DataFrame) -> DataFrame:
-        amounts = ("event_count", "total_ead", "total_expected_loss")
         return rows.groupBy(*_SCENARIO_DAY).agg(*(F.sum(name).alias(name) for name in amounts))
 
     def losses_of(batch: DataFrame) -> DataFrame:
-        return per_day(
-            scenario_losses(batch, scorecard, scenarios).selectExpr(
-                *_SCENARIO_DAY, "1 AS event_count", "ead AS total_ead", "expected_loss AS total_expected_loss"
-            )
-        )
+        return per_day(scenario_losses(batch, scorecard, scenarios).withColumns(amounts))
 
     event_date = utc_date("event_timestamp").alias("event_date")
     messages = scored.select("arrival_id", event_date, "log_odds", "lgd", "ead", *FACTORS)
-    table = KeyedTable(scored.sparkSession, join(output_dir, "scenario_losses"), _SCENARIO_DAY, per_day)
-    daily = upsert_batches(first_landings(messages, ["arrival_id"]), table, checkpoint_dir, losses_of)
+    fresh = first_landings(messages, ["arrival_id"])
+    path = join(output_dir, "scenario_losses")
+    table = KeyedTable(scored.sparkSession, path, _SCENARIO_DAY, combine=per_day)
+    daily = upsert_batches(fresh, table, checkpoint_dir, losses_of)
     so_far = Window.partitionBy("scenario").orderBy("event_date")
     return daily.withColumn("cumulative_expected_loss", F.sum("total_expected_loss").over(so_far))

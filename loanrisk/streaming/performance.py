@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanrisk.operators.deliveries import MigrationLedger
+from loanrisk.operators.ledger import MigrationLedger
 from loanrisk.operators.panel import standing_records
 from loanrisk.sources.filesystem import Folder
 from loanrisk.streaming.runner import run_available
 
 
-def run_migration_counts(records: DataFrame, output_dir: Folder, checkpoint_dir: Folder) -> DataFrame:
+def run_migration_counts(
+    records: DataFrame, output_dir: Folder, checkpoint_dir: Folder
+) -> DataFrame:
     """Apply each batch to the ledger in ``output_dir``, and return its monthly counts.
 
     No record is too late: loan histories live in the ledger's table and not in streaming state, so

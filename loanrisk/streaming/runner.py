@@ -45,7 +45,8 @@ def upsert_batches(
     def store(batch: DataFrame, batch_id: int) -> None:
         table.upsert(changes_of(batch), batch_id)
 
-    run_available(spark, updates.writeStream.outputMode("update").foreachBatch(store), checkpoint_dir)
+    writer = updates.writeStream.outputMode("update").foreachBatch(store)
+    run_available(spark, writer, checkpoint_dir)
     if table.latest_version() is None:
         return changes_of(spark.createDataFrame([], updates.schema))
     return table.read()

@@ -41,7 +41,10 @@ def combine_bands(totals: DataFrame) -> DataFrame:
 
 
 def publish_snapshots(
-    scored: DataFrame, output_dir: Folder, checkpoint_dir: Folder, window_seconds: int = WINDOW_SECONDS
+    scored: DataFrame,
+    output_dir: Folder,
+    checkpoint_dir: Folder,
+    window_seconds: int = WINDOW_SECONDS,
 ) -> DataFrame:
     """Write all totals so far to ``batch_<n>`` as one CSV after each batch; return the latest."""
     spark, totals = scored.sparkSession, window_totals(scored, window_seconds)
@@ -84,7 +87,7 @@ def reconcile_closed_windows(
     """One row: how many of the timed events were published, are still waiting, or came too late.
 
     Spark's own count of rows dropped by the watermark is taken after partial aggregation, so it
-    counts groups and not events.
+    counts groups and not events. Here the events are totalled to one row per window first.
     """
     windows = events.groupBy(window_deadline(window_seconds, wait_seconds).alias("deadline")).agg(
         F.count("*").alias("events"), F.max(F.unix_seconds("event_timestamp")).alias("newest")

@@ -99,8 +99,8 @@ def _panel(random: Random) -> list[dict]:
     rows = [record(0, "000000000002", "052025", 3)]
     for record_id in random.sample(range(1, 10**6), 900):
         landed = date(2024, 11, 1) + timedelta(days=random.randrange(500))
-        key = _loan_id(random, 50), _period(random)
-        rows.append(record(record_id, *key, random.choice(_STATUSES), delivered_on=landed, **_fields(random)))
+        reported = _loan_id(random, 50), _period(random), random.choice(_STATUSES)
+        rows.append(record(record_id, *reported, delivered_on=landed, **_fields(random)))
     return _with_copies(random, rows)
 
 
@@ -123,7 +123,9 @@ def _loan_lines(random: Random) -> list[dict]:
 def _event(random: Random) -> tuple[dict, datetime]:
     burst = random.choice(["2025-03-09 02:00", "2025-10-07 08:58", "2025-12-31 23:57"])
     time = datetime.fromisoformat(burst) + timedelta(seconds=10 * random.randrange(36))
-    bands = {name: random.choice([band, band, "NA", "wrong", None]) for name, band in PLAIN_BANDS.items()}
+    bands = {
+        name: random.choice([band, band, "NA", "wrong", None]) for name, band in PLAIN_BANDS.items()
+    }
     text = random.choice(_BAD_TIMES) if random.random() < 0.1 else str(time)
     delay = timedelta(seconds=random.choice([-200, 0, 0, 0, 0, 10, 59.5, 60, 110, 120, 90_000]))
     return event(_loan_id(random, 120), text, **_fields(random), **bands), time + delay
@@ -143,23 +145,25 @@ def _json_lines(random: Random) -> list[dict]:
     for _ in range(300):
         fields = {name: value for name, value in _event(random)[0].items() if value is not None}
         fields[random.choice(["dti", "loan_age", "DTI", "notes"])] = random.choice(wrong_values)
-        text = json.dumps(dict(random.sample(list(fields.items()), len(fields))), ensure_ascii=False)
+        shuffled = dict(random.sample(list(fields.items()), len(fields)))
+        text = json.dumps(shuffled, ensure_ascii=False)
         broken = [text[:-1], text[:90], f"{text} x", text * 2, f"{text},{text}", f"[{text}]"]
         texts.append(random.choice([text] * 20 + [f"  {text} ", text.replace('"', "'"), *broken]))
-    return numbered(_with_copies(random, texts) + ["", " ", "{}", "null", "7", "heartbeat"], "feed.json")
+    no_events = ["", " ", "{}", "null", "7", "heartbeat"]
+    return numbered(_with_copies(random, texts) + no_events, "feed.json")
 
 
 def _observations(random: Random) -> list[tuple]:
     rows = []
-    for series, level in zip([*MACRO_SERIES.values(), "GDP", "unrate"], [300, 6, 4, 310, 4, 900, 50]):
+    all_series = [*MACRO_SERIES.values(), "GDP", "unrate"]
+    for series, level in zip(all_series, [300, 6, 4, 310, 4, 900, 50]):
         for _ in range(45):
             day = str(date(2023, 1, 1) + timedelta(weeks=random.randrange(158)))
             bad_day = random.choice(["2025-02-30", "2025-3-01", "2025-03-01 ", "2025-03", "", None])
             value = f"{level * random.uniform(0.9, 1.1):.3f}"
             bad_value = random.choice([".", "", None, f" {value} ", "NaN", "1,5", "0"])
-            rows.append(
-                (series, random.choice([day] * 9 + [bad_day]), random.choice([value] * 4 + [bad_value]))
-            )
+            days, values = [day] * 9 + [bad_day], [value] * 4 + [bad_value]
+            rows.append((series, random.choice(days), random.choice(values)))
     return rows + random.choices(rows, k=20)
 
 

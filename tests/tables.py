@@ -1,4 +1,4 @@
-"""Builders for small input tables. All loans, firms and figures in them are made up for the tests."""
+"""Builders for small input tables. All loans, firms and figures are made up for the tests."""
 
 import json
 from datetime import date, datetime
