@@ -102,8 +102,9 @@ def project_under_stress(
 def _opening_positions(stressed_book: DataFrame) -> DataFrame:
     """Per scenario and band: ``opening`` holdings, monthly ``inflow`` and ``log_odds_shift``."""
     is_new = F.col("is_new")
+    # The band is derived anew: one that was sent wrongly would have no matrix, and so no losses.
     cells = (
-        stressed_book.where("ead > 0")
+        with_bands(stressed_book.where("ead > 0"), SEGMENT)
         .groupBy(
             "scenario",
             SEGMENT,

@@ -1,15 +1,17 @@
 """Comparing results with each other and with DuckDB, regardless of row order."""
 
 import csv
-import importlib
+import importlib.util
 import json
 import math
 from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from loanrisk.operators.small_tables import local_table
+from loanrisk.plans.shared_sql import WITH
 from loanrisk.schemas import TABLE_SCHEMAS
 
 _DUCKDB_TYPES = {
@@ -33,6 +35,18 @@ def connect(folder: Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(folder: Path, statement: str) -> list[tuple]:
+    """The rows of a statement that may use the relations of ``shared_sql``."""
+    with connect(folder) as connection:
+        return connection.sql(f"{WITH} {statement}").fetchall()
+
+
+def evaluate(spark: SparkSession, expression: Column, dtype: str, values: Iterable) -> list:
+    """The expression's result for each of the values of a column named ``value``."""
+    rows = local_table(spark, [(value,) for value in values], f"value {dtype}")
+    return [row[0] for row in rows.select(expression).collect()]
+
+
 def sql_of(plan: Callable) -> str | None:
     """The SQL statement that stands beside a job or report, if it has one."""
     name = f"{plan.__module__}_sql"

@@ -5,26 +5,33 @@ import time
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from hypothesis import settings
 
+from loanrisk.session import get_session
 from tests import odd_tables
 from tests.tables import write_inputs
 
+# Every example runs Spark jobs.
+settings.register_profile("spark", max_examples=8, deadline=None, derandomize=True)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # Collected timestamps are shown in the time zone of this process.
     os.environ["TZ"] = "UTC"
     time.tzset()
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.driver.memory", "4g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
+    session = get_session(
+        "loanrisk tests",
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+            # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.ui.showConsoleProgress": "false",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
@@ -32,6 +39,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def no_inlining(monkeypatch):
+    """Treats every table of settings as too large to go into a plan."""
+    monkeypatch.setattr("loanrisk.operators.small_tables.MAX_INLINE_ROWS", 1)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample portfolios of each size."""
@@ -51,6 +64,18 @@ def large_dir(data_root) -> Path:
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory) -> Path:
+def odd_rows() -> dict[str, list]:
     """A small portfolio in which most rows have something wrong with them."""
-    return write_inputs(tmp_path_factory.mktemp("odd"), **odd_tables.build(seed=7))
+    return odd_tables.build(seed=7)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory, odd_rows) -> Path:
+    """An input folder with the ``odd_rows``."""
+    return write_inputs(tmp_path_factory.mktemp("odd"), **odd_rows)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> Path:
+    """An input folder whose tables have no rows."""
+    return write_inputs(tmp_path_factory.mktemp("empty"))

@@ -1,21 +1,78 @@
 """Every job and report that SQL can state returns what its statement does."""
 
+import importlib
+import pkgutil
+from functools import partial
+
 import pytest
 
-from loanrisk.plans import catalog
+from loanrisk import plans
+from loanrisk.sources.sinks import run_together
 from tests.compare import assert_matches_sql, sql_of
-from tests.tables import write_inputs
 
-PLANS = {name: plan for name, plan in catalog().items() if sql_of(plan)}
+PLANS = {name: plan for name, plan in plans.catalog().items() if sql_of(plan)}
+
+
+def check(spark, name, folder):
+    try:
+        assert_matches_sql(PLANS[name](spark, str(folder)), sql_of(PLANS[name]), folder)
+    except AssertionError as error:
+        error.add_note(f"on the tables in {folder}")
+        raise
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("empty"))
+def test_every_statement_belongs_to_a_job():
+    modules = [module.name for module in pkgutil.iter_modules(plans.__path__)]
+    statements = {
+        name.lower()
+        for module in modules
+        if module.endswith("_sql")
+        for name, value in vars(importlib.import_module(f"loanrisk.plans.{module}")).items()
+        if name[0].isupper() and name != "WITH" and "WITH RECURSIVE" in str(value)
+    }
+    assert statements == set(PLANS)
 
 
-@pytest.mark.parametrize("folder_fixture", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", PLANS)
-def test_result_matches_sql(spark, request, name, folder_fixture):
-    folder, plan = request.getfixturevalue(folder_fixture), PLANS[name]
-    assert_matches_sql(plan(spark, str(folder)), sql_of(plan), folder)
+def test_on_sample_odd_and_empty_tables(spark, name, sample_dir, odd_dir, empty_dir):
+    folders = (sample_dir, odd_dir, empty_dir)
+    run_together(spark, *(partial(check, spark.newSession(), name, folder) for folder in folders))
+
+
+@pytest.mark.parametrize(
+    "name", ["scenario_loan_losses", "custom_band_exposure", "feature_vectors"]
+)
+def test_when_settings_tables_are_too_large_to_inline(spark, name, odd_dir, no_inlining):
+    check(spark, name, odd_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_growth_scoring",
+        "stream_window_upserts",
+        "stream_scenario_losses",
+        "late_arrival_audit",
+    ],
+)
+def test_in_another_session_time_zone(spark, name, odd_dir):
+    elsewhere = spark.newSession()
+    elsewhere.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    check(elsewhere, name, odd_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "auc_by_servicer",
+        "pd_decile_gains",
+        "servicer_watchlist",
+        "index_categories",
+        "late_arrival_audit",
+    ],
+)
+def test_when_ordered_groups_span_many_partitions(spark, name, odd_dir):
+    spread_out = spark.newSession()
+    spread_out.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spread_out.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    check(spread_out, name, odd_dir)
