@@ -1,6 +1,7 @@
 """Command line: ``python -m loanrisk JOB --input FOLDER [--output FOLDER]``."""
 
 import argparse
+import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -25,10 +26,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     plan = catalog()[options.job]
     settings = {setting.name: getattr(options, setting.name) for setting in _settings_of(plan)}
-    inputs = Inputs(
-        spark, options.input, options.model, options.panel, options.year, options.files_per_batch
-    )
-    result = plan(spark, inputs, **settings)
+    reading = {field.name: getattr(options, field.name) for field in dataclasses.fields(Inputs)[1:]}
+    result = plan(spark, Inputs(spark, **reading), **settings)
     if options.output_dir and "output_dir" not in settings:
         result = write_table(result, join(options.output_dir, f"{options.job}.parquet"))
     result.show(truncate=40)
@@ -50,11 +49,15 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_common_options(job: argparse.ArgumentParser) -> None:
-    job.add_argument("--input", required=True, help="folder with the input tables or files")
+    job.add_argument("--input", dest="folder", required=True, help="the input tables or files")
     job.add_argument("--output", dest="output_dir", help="folder for what is written")
-    job.add_argument("--model", help="folder of a trained model to score with")
-    job.add_argument("--panel", help="output of the monthly load, to read its merged panel")
+    job.add_argument("--model", dest="model_dir", help="folder of a trained model to score with")
+    job.add_argument("--panel", dest="panel_dir", help="read the panel that a monthly load keeps")
+    job.add_argument("--panel-table", help="read the panel from this catalog table")
     job.add_argument("--year", type=int, default=MODELING_YEAR, help="the modelling year")
+    job.add_argument(
+        "--all-years", dest="year", action="store_const", help="use the macro months of every year"
+    )
     job.add_argument(
         "--conf",
         type=_spark_setting,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loanrisk.functions.columns import ColumnOrName, as_column, constant
 
-_PERIOD = r"^(?:0[1-9]|1[0-2])(?!0000)[0-9]{4}\z"
+PERIOD_PATTERN = "(?:0[1-9]|1[0-2])(?!0000)[0-9]{4}"
 
 
 def month_number(label: str) -> int:
@@ -23,13 +23,13 @@ def month_number(label: str) -> int:
 
 def is_period(text: ColumnOrName) -> Column:
     """Whether the text is exactly six digits that name a real month as MMyyyy."""
-    return as_column(text).rlike(_PERIOD)
+    return as_column(text).rlike(rf"^{PERIOD_PATTERN}\z")
 
 
 def month_of_valid_period(text: ColumnOrName) -> Column:
     """The month of MMyyyy text that has already passed ``is_period``."""
-    digits = as_column(text).try_cast("int")
-    return digits % 10_000 * 12 + (digits / 10_000).cast("int") - 1
+    month, year = F.substring(text, 1, 2), F.substring(text, 3, 4)
+    return year.try_cast("int") * 12 + month.try_cast("int") - 1
 
 
 def month_of_period(text: ColumnOrName) -> Column:
@@ -79,6 +79,6 @@ def reporting_month() -> Column:
 
 def _label(period: Column, endings: list[str]) -> Column:
     """The period's year followed by the ending for its place in that year."""
-    year = (period / len(endings)).try_cast("int").cast("string")
+    year = F.call_function("div", period, F.lit(len(endings))).cast("string")
     ending = F.get(constant(endings, "array<string>"), period % len(endings))
     return F.concat(F.lpad(year, 4, "0"), ending)

@@ -82,7 +82,9 @@ class Scorecard:
 
     def _effect_sql(self, feature: str) -> str:
         weight, effect_if_null = self.numeric[feature]
-        return f"coalesce({feature} * {weight!r}D, {effect_if_null!r}D)"
+        if weight == 0:
+            return f"if({feature} IS NULL, {effect_if_null!r}D, 0D)"
+        return f"coalesce({feature}, {effect_if_null / weight!r}D) * {weight!r}D"
 
 
 def with_pd(records: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loanrisk.functions import months
 from loanrisk.functions.loss import exposure_at_default
+from loanrisk.sources.scratch import materialize
 
 HOLDER_DIMENSIONS = ("servicer_name", "seller_name", "property_state")
 
@@ -21,27 +22,19 @@ def holder_shares(standing: DataFrame, dimensions: Sequence[str] = HOLDER_DIMENS
         .groupBy(*keys, "holder")
         .agg(F.sum("ead").alias("ead"))
     )
-    everyone = holders.groupBy(*keys).agg(
-        F.count("*").alias("holder_count"),
-        F.sum("ead").alias("total_ead"),
-        F.max("ead").alias("largest"),
-        F.sum(F.pow("ead", 2)).alias("squares"),
-    )
+    holders = materialize(holders.drop("holder"), "holders")
     # Ranked apart from the totals, so that each task passes on only its own five largest.
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("ead")))
-    top_five = (
-        holders.withColumn("rank", rank)
-        .where("rank <= 5")
-        .groupBy(*keys)
-        .agg(F.sum("ead").alias("five_largest"))
-    )
-    total = F.col("total_ead")
-    return everyone.join(top_five, keys).select(
-        months.reporting_month(),
-        "dimension",
-        "holder_count",
-        total,
-        (F.col("largest") / total).alias("top_share"),
-        (F.col("five_largest") / total).alias("top_five_share"),
-        (F.col("squares") / total**2).alias("herfindahl_index"),
+    top_five = holders.select(*keys, F.col("ead").alias("top_ead"), rank.alias("rank"))
+    total = F.sum("ead")
+    return (
+        holders.unionByName(top_five.where("rank <= 5"), allowMissingColumns=True)
+        .groupBy(months.reporting_month(), "dimension")
+        .agg(
+            F.count("ead").alias("holder_count"),
+            total.alias("total_ead"),
+            (F.max("ead") / total).alias("top_share"),
+            (F.sum("top_ead") / total).alias("top_five_share"),
+            (F.sum(F.pow("ead", 2)) / total**2).alias("herfindahl_index"),
+        )
     )

@@ -4,13 +4,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.functions.columns import sum_where
-from loanrisk.functions.months import is_period
+from loanrisk.functions.months import PERIOD_PATTERN, is_period
 from loanrisk.functions.parsing import is_blank, parse_double, parse_int
 from loanrisk.schemas import LOAN_FIELDS, LOAN_FILE_LAYOUT, NUMERIC_LOAN_FIELDS, PERIOD
 
 _POSITIONS = {field.name: field.position for field in LOAN_FILE_LAYOUT}
 _PARSERS = {"int": parse_int, "double": parse_double}
-FIELDS_NEEDED = max(_POSITIONS.values()) + 1
+_FIELDS_NEEDED = max(_POSITIONS.values()) + 1
+
+
+def _up_to_field(position: int) -> str:
+    """A pattern for the part of a line that comes before a field."""
+    return rf"^(?:[^|]*+\|){{{position}}}"
+
+
+# What a line must match to be placed in the panel, by the reason for refusing it.
+_REQUIREMENTS = {
+    "too_few_fields": _up_to_field(_FIELDS_NEEDED - 1),
+    "no_loan_id": _up_to_field(_POSITIONS["loan_id"]) + "[^|]",
+    "bad_period": _up_to_field(_POSITIONS[PERIOD]) + PERIOD_PATTERN + r"\|",
+}
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -18,9 +31,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     An empty, absent or unreadable field is null. Text fields stay exactly as they are.
     """
-    numbers = _typed_numbers()
-    texts = {name: F.expr(f"nullif({name}, '')") for name in LOAN_FIELDS if name not in numbers}
-    return _text_fields(lines).withColumns(numbers | texts)
+    return _typed_fields(lines.where(~is_blank("line_text")))
 
 
 def field_count() -> Column:
@@ -29,31 +40,22 @@ def field_count() -> Column:
     return F.octet_length("line_text") - F.octet_length(without_separators) + 1
 
 
-def refusal_reason() -> Column:
-    """Why ``line_text`` cannot be placed in the panel, or null if it can."""
-    key_fields = _split(_POSITIONS[PERIOD] + 1)
-    return (
-        F.when(field_count() < FIELDS_NEEDED, "too_few_fields")
-        .when(F.get(key_fields, _POSITIONS["loan_id"]) == "", "no_loan_id")
-        .when(~is_period(F.get(key_fields, _POSITIONS[PERIOD])), "bad_period")
-    )
-
-
 def accepted_records(lines: DataFrame) -> DataFrame:
     """The typed records of the lines that have all fields, a loan and a valid month."""
-    return parse_lines(lines.where(refusal_reason().isNull()))
+    return _typed_fields(lines.where(_is_acceptable()))
 
 
 def refused_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are neither blank nor accepted, unchanged and with the reason."""
-    judged = lines.where(~is_blank("line_text")).select(
+    """The lines that are neither blank nor accepted, unchanged and with the first reason."""
+    line = F.col("line_text")
+    reasons = (F.when(~line.rlike(needed), reason) for reason, needed in _REQUIREMENTS.items())
+    return lines.where(~_is_acceptable() & ~is_blank(line)).select(
         "line_id",
         "file_name",
-        refusal_reason().alias("reason"),
+        F.coalesce(*reasons).alias("reason"),
         field_count().alias("field_count"),
-        "line_text",
+        line,
     )
-    return judged.where(F.col("reason").isNotNull())
 
 
 def reject_report(lines: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def reject_report(lines: DataFrame) -> DataFrame:
     readable = {name: value.isNotNull() for name, value in _typed_numbers().items()}
     readable[PERIOD] = is_period(PERIOD)
     # Readable values all become null, so only the rejected ones make groups of their own.
-    findings = _text_fields(lines).select(
+    findings = _text_fields(lines.where(~is_blank("line_text"))).select(
         "file_name",
         *(
             F.when(is_readable, None).otherwise(F.coalesce(name, F.lit(""))).alias(name)
@@ -83,17 +85,24 @@ def reject_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def _split(wanted_fields: int) -> Column:
-    """The line's first fields, followed by the unsplit rest."""
-    return F.split("line_text", r"\|", wanted_fields + 1)
+def _is_acceptable() -> Column:
+    all_requirements = "".join(f"(?={needed})" for needed in _REQUIREMENTS.values())
+    return F.col("line_text").rlike(f"^{all_requirements}")
 
 
 def _text_fields(lines: DataFrame) -> DataFrame:
     """Replace ``line_text`` by the text of each loan field, null where the line is too short."""
-    split = lines.where(~is_blank("line_text")).withColumn("fields", _split(FIELDS_NEEDED))
+    # The fields beyond the last one in use stay unsplit.
+    split = lines.withColumn("fields", F.split("line_text", r"\|", _FIELDS_NEEDED + 1))
     fields = (f"get(fields, {position}) AS {name}" for name, position in _POSITIONS.items())
     return split.selectExpr("* EXCEPT (line_text, fields)", *fields)
 
 
+def _typed_fields(lines: DataFrame) -> DataFrame:
+    numbers = _typed_numbers()
+    texts = {name: F.expr(f"nullif({name}, '')") for name in LOAN_FIELDS if name not in numbers}
+    return _text_fields(lines).withColumns(numbers | texts)
+
+
 def _typed_numbers() -> dict[str, Column]:
     return {name: _PARSERS[LOAN_FIELDS[name]](name) for name in NUMERIC_LOAN_FIELDS}

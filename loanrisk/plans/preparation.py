@@ -10,11 +10,10 @@ from loanrisk.operators import deliveries, ingest, macro, panel
 from loanrisk.plans.shared import macro_months
 from loanrisk.schemas import LOAN_FIELDS, LOAN_FILE_WIDTH
 from loanrisk.sources.filesystem import Folder, join
-from loanrisk.sources.inputs import Source, merged_panel, open_inputs
+from loanrisk.sources.inputs import CLEANED_PANEL, Source, merged_panel, open_inputs
 from loanrisk.sources.scratch import output_folder
 from loanrisk.sources.sinks import run_together, write_csv_report, write_figures, write_table
 
-CLEANED_PANEL = "cleaned_panel.parquet"
 MACRO_MONTHS = "macro_months.parquet"
 MODELING_BASE = "modeling_base.parquet"
 
@@ -81,14 +80,15 @@ def prepare_modeling_base(
     jobs can tell which of two records is the correction.
     """
     inputs, folder = open_inputs(spark, source), output_folder(spark, output_dir, "preparation")
-    counts = Observation()
+    line_counts, record_counts = Observation(), Observation()
     lines = inputs.loan_lines().observe(
-        counts,
+        line_counts,
         F.count("*").alias("lines"),
-        F.count_if(~is_blank("line_text")).alias("rows"),
         F.count_if(ingest.field_count() == LOAN_FILE_WIDTH).alias("rows_with_all_columns"),
     )
     records = ingest.parse_lines(lines).select(F.col("line_id").alias("record_id"), *LOAN_FIELDS)
+    # Counting here also splits the generated code, which in one piece is too long to be compiled.
+    records = records.observe(record_counts, F.count("*").alias("rows"))
 
     def publish_macro_months() -> DataFrame:
         stored = write_table(macro.labelled(macro_months(inputs)), join(folder, MACRO_MONTHS))
@@ -105,7 +105,8 @@ def prepare_modeling_base(
     write_figures(
         spark,
         join(folder, "input_counts"),
-        **counts.get,
+        **line_counts.get,
+        **record_counts.get,
         columns=LOAN_FILE_WIDTH,
         columns_used=len(LOAN_FIELDS),
     )

@@ -1,14 +1,14 @@
-"""Reports on the records of the stored panel, and its export."""
+"""Reports on the records of the stored panel, and its exports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanrisk.operators import panel
-from loanrisk.plans.shared import raw_panel
+from loanrisk.plans.shared import raw_panel, standing_panel
 from loanrisk.schemas import BAND_FEATURES, LABEL
 from loanrisk.sources.filesystem import Folder, join
 from loanrisk.sources.inputs import Source
 from loanrisk.sources.scratch import output_folder
-from loanrisk.sources.sinks import write_json
+from loanrisk.sources.sinks import write_bucketed, write_json
 
 
 def loan_risk_states(spark: SparkSession, source: Source) -> DataFrame:
@@ -55,6 +55,25 @@ def panel_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
     return panel.integrity_audit(raw_panel(spark, source))
 
 
+def bucket_panel(
+    spark: SparkSession,
+    source: Source,
+    output_dir: Folder | None = None,
+    table: str = "standing_panel",
+    buckets: int = 0,
+) -> DataFrame:
+    """Store the standing records as a catalog table that is bucketed by loan.
+
+    Most reports start by shuffling the panel by loan. With this table as their panel they need
+    no such shuffle, so a day's reports pay for it once. By default there are as many buckets as
+    shuffle partitions. Repeats and corrections are gone by then, so no loan makes a bucket large.
+    """
+    path = join(output_folder(spark, output_dir, "export"), table)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    records = standing_panel(spark, source).drop("month")
+    return write_bucketed(records, table, path, "loan_id", buckets)
+
+
 def export_scoring_events(
     spark: SparkSession, source: Source, output_dir: Folder | None = None
 ) -> DataFrame:

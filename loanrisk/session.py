@@ -8,6 +8,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM only interprets longer methods, so Spark should generate several short ones instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One job generates more classes than the 100 that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -14,6 +14,12 @@ def join(folder: Folder, *names: str) -> str:
     return posixpath.join(os.fspath(folder), *names)
 
 
+def absolute(spark: SparkSession, path: Folder) -> str:
+    """The full URI of a path."""
+    filesystem, location = resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: Folder) -> bool:
     """Whether a file or folder exists."""
     filesystem, location = resolve(spark, path)

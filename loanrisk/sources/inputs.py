@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from loanrisk.schemas import MODELING_YEAR, PERIOD, TABLE_SCHEMAS
+from loanrisk.schemas import MODELING_YEAR, PANEL_SCHEMA, PERIOD, TABLE_SCHEMAS
 from loanrisk.sources import raw_files
 from loanrisk.sources.filesystem import Folder, exists, join
 from loanrisk.sources.keyed_table import KeyedTable
@@ -14,6 +14,7 @@ from loanrisk.sources.keyed_table import KeyedTable
 LOAN_FILES = "loan_files"
 MACRO_FILES = "macro_series"
 EVENT_FILES = "incoming"
+CLEANED_PANEL = "cleaned_panel.parquet"
 
 _PLACE_IN_FILE = ("_metadata.file_name", "_metadata.row_index")
 
@@ -25,28 +26,38 @@ class Inputs:
     Delivered files can stand in for their landing tables: ``loan_files/`` for loan_file_lines,
     ``macro_series/`` for macro_observations and ``incoming/`` for arrival_json_lines.
 
-    ``model_dir`` names a trained model to score with in place of the folder's own. ``panel_dir``
-    names the output of the monthly load, whose merged panel then stands in for loan_months.
-    ``year`` is the year whose macro months are attached to loans. ``files_per_batch`` makes
-    streams work off a backlog in steps, oldest files first.
+    Attributes:
+        model_dir: A trained model to score with in place of the folder's own.
+        panel_dir: The output of the monthly load or of the preparation job, whose panel stands in
+            for loan_months.
+        panel_table: A catalog table that stands in for loan_months.
+        year: The year whose macro months are attached to loans, or None for all years.
+        files_per_batch: Makes streams work off a backlog in steps, oldest files first.
     """
 
     spark: SparkSession
     folder: Folder
     model_dir: Folder | None = None
     panel_dir: Folder | None = None
-    year: int = MODELING_YEAR
+    panel_table: str | None = None
+    year: int | None = MODELING_YEAR
     files_per_batch: int | None = None
 
+    def __post_init__(self) -> None:
+        if self.panel_dir and self.panel_table:
+            raise ValueError("give either panel_dir or panel_table, not both")
+
     def panel(self) -> DataFrame:
         """The monthly performance records."""
+        if self.panel_table:
+            return self.spark.table(self.panel_table)
         if self.panel_dir:
-            return merged_panel(self.spark, self.panel_dir).read().drop("month")
+            return _written_panel(self.spark, self.panel_dir)
         return self.table("loan_months")
 
     def panel_with_row_keys(self) -> DataFrame:
         """The panel with a ``row_key`` that tells copies apart however the files are split."""
-        place = ("loan_id", PERIOD) if self.panel_dir else _PLACE_IN_FILE
+        place = ("loan_id", PERIOD) if self.panel_dir or self.panel_table else _PLACE_IN_FILE
         return self.panel().withColumn("row_key", F.xxhash64("record_id", *place))
 
     def arrivals(self) -> DataFrame:
@@ -111,3 +122,11 @@ def open_inputs(spark: SparkSession, source: Source) -> Inputs:
 def merged_panel(spark: SparkSession, folder: Folder) -> KeyedTable:
     """The stored panel that deliveries are merged into: one record per loan and month."""
     return KeyedTable(spark, join(folder, "merged_panel"), ("loan_id", "month"))
+
+
+def _written_panel(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The merged panel in a folder, or else its cleaned one, in which ``delivered_on`` is null."""
+    merged = merged_panel(spark, folder)
+    if merged.latest_version() is not None:
+        return merged.read().drop("month")
+    return spark.read.schema(PANEL_SCHEMA).parquet(join(folder, CLEANED_PANEL))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanrisk.functions.columns import ColumnOrName
+from loanrisk.sources.filesystem import absolute
 
 # Standard CSV quoting, with text kept exactly as it is and times in UTC.
 _CSV_OPTIONS = {
@@ -38,6 +39,14 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return stored.select(rows.columns) if partition_by else stored
 
 
+def write_bucketed(rows: DataFrame, table: str, path: str, key: str, buckets: int) -> DataFrame:
+    """Write a catalog table with one sorted file per bucket of ``key``, and return it."""
+    writer = _writer(rows.repartition(buckets, key)).bucketBy(buckets, key).sortBy(key)
+    # The catalog would take a relative path to lie below its warehouse folder.
+    writer.saveAsTable(table, format="parquet", path=absolute(rows.sparkSession, path))
+    return rows.sparkSession.table(table)
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write CSV files with header in parallel; for results that grow with the portfolio."""
     _writer(rows).options(**_CSV_OPTIONS).csv(path)

@@ -1,16 +1,19 @@
 """The whole run from delivered files, and the command line."""
 
 import csv
+import re
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from loanrisk import cli
 from loanrisk.models.default_model import MissingClassError
-from loanrisk.plans import catalog, feeds
+from loanrisk.plans import catalog, feeds, validation
 from loanrisk.plans.end_to_end import run_end_to_end
 from loanrisk.plans.shared_sql import edges
+from loanrisk.sources.inputs import Inputs
 from tests.compare import (
     assert_matches_sql,
     assert_same_rows,
@@ -96,6 +99,17 @@ def test_a_stage_runs_alone_from_stored_outputs(spark, delivered_files, finished
     assert file_states(out) == files
 
 
+def test_reports_read_the_panel_and_the_model_of_a_run(
+    spark, delivered_files, finished_run, odd_dir
+):
+    out, _ = finished_run
+    written = Inputs(spark, delivered_files, model_dir=out / "model", panel_dir=out)
+    cells = validation.pd_calibration(spark, written)
+    by_month = cells.groupBy("reporting_month").sum("loan_records").collect()
+    expected = "SELECT reporting_month, count(*) FROM line_records GROUP BY ALL"
+    assert_same_rows(by_month, query(odd_dir, expected))
+
+
 def test_the_first_failing_stage_stops_the_run(spark, tmp_path):
     source = write_inputs(tmp_path / "in", loan_file_lines=numbered([loan_line()]))
     with pytest.raises(MissingClassError):
@@ -135,8 +149,17 @@ def test_the_command_line_runs_a_stream_with_a_trained_model(
     assert (tmp_path / "progress" / "commits" / "1").exists()
 
 
-def test_help_lists_every_job(capsys):
+@pytest.mark.parametrize(("flags", "months"), [([], 1), (["--year=2023"], 0), (["--all-years"], 2)])
+def test_the_command_line_chooses_the_macro_months(spark, tmp_path, flags, months):
+    observations = [("UNRATE", "2024-01-01", "4"), ("UNRATE", "2025-01-01", "5")]
+    source = write_inputs(tmp_path, macro_observations=observations)
+    cli.main(["macro_monthly", f"--input={source}", f"--output={tmp_path}", *flags])
+    assert spark.read.parquet(str(tmp_path / "macro_monthly.parquet")).count() == months
+
+
+def test_the_help_and_the_documentation_list_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
-    listed = capsys.readouterr().out.split()
-    assert set(catalog()) <= set(listed)
+    assert set(catalog()) <= set(capsys.readouterr().out.split())
+    documentation = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", documentation, re.MULTILINE) == list(catalog())

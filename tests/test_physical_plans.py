@@ -5,7 +5,9 @@ import re
 
 import pytest
 
-from loanrisk.plans import catalog
+from loanrisk.plans import catalog, records
+from loanrisk.sources.inputs import Inputs
+from tests.compare import assert_matches_sql, sql_of
 
 # Jobs that write files or fit models do their work before they return a plan to look at.
 REPORTS = {
@@ -20,8 +22,8 @@ LONGEST_COMPILED_METHOD = 8_000
 
 @pytest.fixture
 def explained(spark, odd_dir, capsys):
-    def explain(name: str, mode: str = "formatted", session=spark) -> str:
-        REPORTS[name](session, odd_dir).explain(mode)
+    def explain(name: str, mode: str = "formatted", session=spark, source=odd_dir) -> str:
+        REPORTS[name](session, source).explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -61,3 +63,17 @@ def test_attaching_indicators_and_scoring_do_not_shuffle_the_panel(explained, na
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", explained(name))
     assert shuffled
     assert not any("record_id" in columns for columns in shuffled)
+
+
+@pytest.fixture(scope="module")
+def bucketed(spark, odd_dir, tmp_path_factory):
+    records.bucket_panel(spark, odd_dir, tmp_path_factory.mktemp("bucketed"), table="by_loan")
+    return Inputs(spark, odd_dir, panel_table="by_loan")
+
+
+@pytest.mark.parametrize("name", ["transition_edges", "pd_band_migration", "scenario_loan_losses"])
+def test_a_bucketed_panel_gives_the_same_without_a_shuffle_by_loan(
+    spark, explained, odd_dir, bucketed, name
+):
+    assert "hashpartitioning(loan_id" not in explained(name, "simple", source=bucketed)
+    assert_matches_sql(REPORTS[name](spark, bucketed), sql_of(REPORTS[name]), odd_dir)
