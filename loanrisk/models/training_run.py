@@ -3,6 +3,7 @@
 import logging
 from collections import Counter
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,7 +70,7 @@ def train_and_publish(
     fit_default_model(sample.part(TRAIN)).save(model_dir)
     model = DefaultModel.load(spark, model_dir)
     log.info("saved model: %s", dict(model.coefficients.select("feature", "coefficient").collect()))
-    return _publish_evaluation(model, sample, folder)
+    return _publish_reports(model, sample, folder)
 
 
 def _usable_sample(records: DataFrame, row_key: str, fraction: float, may_enlarge: bool) -> _Sample:
@@ -97,12 +98,12 @@ def _draw_sample(records: DataFrame, row_key: str, fraction: float) -> _Sample:
     return _Sample(rows, Counter({(side, label): count for side, label, count in cells}))
 
 
-def _publish_evaluation(model: DefaultModel, sample: _Sample, folder: Folder) -> DataFrame:
+def _publish_reports(model: DefaultModel, sample: _Sample, folder: Folder) -> DataFrame:
     # An ROC curve needs both classes; a test side with one gives way to the whole sample.
     eval_split = TEST if sample.has_both_classes(TEST) else WHOLE_SAMPLE
     scored = with_expected_loss(model.scorecard().score(sample.part(eval_split)))
     scored = materialize(scored.drop(*FEATURES), "evaluation")
-    confusion, extract = confusion_counts(scored), greatest_losses(scored)
+    confusion = confusion_counts(scored)
     metrics = classification_summary(confusion).select(
         F.lit(MODEL_TYPE).alias("model_type"),
         F.lit(LABEL).alias("label"),
@@ -115,10 +116,17 @@ def _publish_evaluation(model: DefaultModel, sample: _Sample, folder: Folder) ->
         "weighted_precision",
         F.lit(LGD_METHOD).alias("lgd_method"),
     )
+    reports = {
+        "confusion_matrix": (confusion, [LABEL, "prediction"]),
+        "predictions_sample": (greatest_losses(scored), ["loss_rank"]),
+        "model_coefficients": (model.coefficients, ["feature_position"]),
+    }
     stored_metrics, *_ = run_together(
         scored.sparkSession,
-        lambda: write_json(metrics, join(folder, "model_metrics")),
-        lambda: write_csv_report(confusion, join(folder, "confusion_matrix"), confusion.columns),
-        lambda: write_csv_report(extract, join(folder, "predictions_sample"), ["loss_rank"]),
+        partial(write_json, metrics, join(folder, "model_metrics")),
+        *(
+            partial(write_csv_report, report, join(folder, name), order_by)
+            for name, (report, order_by) in reports.items()
+        ),
     )
     return stored_metrics

@@ -81,6 +81,7 @@ def monthly_entrants(book: DataFrame) -> DataFrame:
 
 def growth_by_month(book: DataFrame) -> DataFrame:
     """The size of the portfolio before and after each month's new loans."""
+    # The window runs over one row per month, and the stock's null month comes first.
     earlier = Window.orderBy("entry_month").rowsBetween(Window.unboundedPreceding, -1)
     growth = monthly_entrants(book).select(
         months.month_label("entry_month").alias("entry_month"),

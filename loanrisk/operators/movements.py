@@ -91,6 +91,7 @@ def _roll_forward(records: DataFrame, amount: str, changes: Mapping[str, Column]
     )
 
     def carried_over(name: str) -> Column:
+        """A total of the calendar month before, out of the one row per month."""
         return F.zeroifnull(F.sum(name).over(Window.orderBy(month).rangeBetween(-1, -1)))
 
     return monthly.select(

@@ -4,7 +4,7 @@ Each ``<module>_sql`` file restates the reports of the module beside it in the p
 no regard for scale. The tests compare Spark's results with them. They expect one view per table.
 """
 
-from loanrisk.schemas import CATEGORICAL_FEATURES, LOAN_FILE_LAYOUT, NUMERIC_FEATURES
+from loanrisk.schemas import CATEGORICAL_FEATURES, FEATURES, LOAN_FILE_LAYOUT, NUMERIC_FEATURES
 
 
 def as_int(text: str) -> str:
@@ -53,17 +53,17 @@ def pd_band(pd: str) -> str:
 
 def pd(shocks: dict[str, str] | None = None) -> str:
     """A row's PD as a sum over all model terms. ``shocks`` maps indicators to SQL like '* 0.9'."""
-    numbers = (
-        f"WHEN '{name}' THEN coalesce({name}, term.fill_value) {(shocks or {}).get(name, '')}"
-        for name in NUMERIC_FEATURES
+    values = {"intercept": "1"}
+    for name in NUMERIC_FEATURES:
+        values[name] = f"coalesce({name}, term.fill_value) {(shocks or {}).get(name, '')}"
+    for name in CATEGORICAL_FEATURES:
+        code = f"CASE WHEN {name} IN ('NA', 'N/A', 'Unknown', '') THEN 'Missing' ELSE {name} END"
+        values[name] = f"CAST(term.category = {code} AS DOUBLE)"
+    log_odds = " + ".join(
+        f"coalesce(list_sum([term.weight * ({value}) FOR term IN {name}_terms]), 0)"
+        for name, value in values.items()
     )
-    texts = (
-        f"""WHEN '{name}' THEN CAST(term.category = CASE WHEN {name} IN ('NA', 'N/A', 'Unknown', '')
-            THEN 'Missing' ELSE {name} END AS DOUBLE)"""
-        for name in CATEGORICAL_FEATURES
-    )
-    x = f"CASE term.feature WHEN 'intercept' THEN 1 {' '.join(numbers)} {' '.join(texts)} END"
-    return f"1 / (1 + exp(-coalesce(list_sum([term.weight * {x} FOR term IN terms]), 0)))"
+    return f"1 / (1 + exp(-({log_odds})))"
 
 
 def scored(rows: str) -> str:
@@ -151,6 +151,9 @@ SHOCKS = {
     "cpi": "* cpi_factor",
     "fed_funds_rate": "+ fed_funds_shift",
 }
+_TERM_LISTS = ", ".join(
+    f"list(term) FILTER (feature = '{name}') AS {name}_terms" for name in ("intercept", *FEATURES)
+)
 SCENARIO_LGD = "CASE scenario WHEN 'baseline' THEN lgd ELSE least(lgd + 0.1, 0.75) END"
 
 
@@ -200,7 +203,7 @@ all_macro_months AS (
     SELECT {label("day")} AS reporting_month, {INDICATOR_MEANS} FROM observations GROUP BY 1
 ),
 macro_months AS (FROM all_macro_months WHERE reporting_month LIKE '2025-%'),
-model AS (SELECT list(term) AS terms FROM pd_model_terms term),
+model AS (SELECT {_TERM_LISTS} FROM pd_model_terms term),
 scored_records AS ({scored("records")}),
 scored_standing AS ({scored("standing")}),
 scored_latest AS ({scored("latest")}),

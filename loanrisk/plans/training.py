@@ -28,8 +28,8 @@ def train_pd_model(
     """Sample and split the panel, fit and evaluate the default model, and return its metrics.
 
     Writes ``model``, which any scoring job can then use; ``model_metrics`` and ``sample_counts``
-    as JSON; and ``confusion_matrix`` and ``predictions_sample`` as CSV. Stops with a
-    ``MissingClassError`` if the training rows are all of one class.
+    as JSON; and ``confusion_matrix``, ``predictions_sample`` and ``model_coefficients`` as CSV.
+    Stops with a ``MissingClassError`` if the training rows are all of one class.
     """
     inputs = open_inputs(spark, source)
     records = model_inputs(panel.with_month(inputs.panel_with_row_keys()), macro_months(inputs))

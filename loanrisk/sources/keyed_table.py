@@ -29,8 +29,8 @@ class KeyedTable:
     counts only once it is complete, and writing a version again replaces just that version; so a
     load or micro-batch that broke off can simply be repeated.
 
-    By default the newest row of a key stands. ``combine`` replaces that rule with an aggregation
-    over the rows of a key, for tables whose changes add up.
+    An update has one row per key, and keys are never null. By default the newest row of a key
+    stands. ``combine`` replaces that rule with an aggregation, for tables whose changes add up.
     """
 
     spark: SparkSession
@@ -72,8 +72,12 @@ class KeyedTable:
             return rows.drop("version")
         if self.combine:
             return self.combine(rows)
+        # The oldest part is the bulk of the table; while the changes are small it is not shuffled.
+        changes = self._scan(parts[:-1])
+        untouched = self._scan(parts[-1:]).join(changes, list(self.keys), "left_anti")
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
-        return rows.withColumn("age", age).where("age = 1").drop("age", "version")
+        newest = changes.withColumn("age", age).where("age = 1").drop("age")
+        return newest.unionByName(untouched).drop("version")
 
     def read_versions(self, as_of: int | None = None) -> DataFrame:
         """The rows behind ``read`` with their ``version``: a few per key at most."""

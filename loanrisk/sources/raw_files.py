@@ -51,7 +51,8 @@ def read_macro_files(spark: SparkSession, folder: Folder) -> DataFrame:
         .withColumn("path", F.col("_metadata.file_path"))
     )
     is_heading = F.col("observation_date").eqNullSafe(DATE_HEADING)
-    headers = rows.where(is_heading).groupBy("path").agg(F.first("observed_value").alias("heading"))
+    heading = F.coalesce(F.first("observed_value"), F.lit("")).alias("heading")
+    headers = rows.where(is_heading).groupBy("path").agg(heading)
     no_header = F.raise_error(F.concat(F.lit(f"no header '{DATE_HEADING},<series>' in "), "path"))
     series_id = F.coalesce("heading", no_header).alias("series_id")
     observations = rows.where(~is_heading).join(headers, "path", "left")
@@ -69,7 +70,10 @@ def stream_event_files(reader: DataStreamReader, folder: Folder) -> DataFrame:
 
 
 def _file_blocks(spark: SparkSession, folder: Folder) -> DataFrame:
-    """Where each file starts when the delivery is laid end to end in blocks of equal size."""
+    """Where each file starts when the delivery is laid end to end in blocks of equal size.
+
+    This works on the listing alone, with one row per file, and reads none of their content.
+    """
     sizes = _scan(spark, folder, "binaryFile").selectExpr(
         "_metadata.file_path AS path",
         "length",

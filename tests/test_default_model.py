@@ -85,6 +85,8 @@ def test_training_publishes_a_useful_model_and_consistent_reports(spark, large_d
     cells = read_single_csv(tmp_path / "confusion_matrix")
     assert sum(int(cell["row_count"]) for cell in cells) == metrics.test_rows
     assert len(read_single_csv(tmp_path / "predictions_sample")) == min(metrics.test_rows, 10_000)
+    coefficients = read_single_csv(tmp_path / "model_coefficients")
+    assert [row["feature"] for row in coefficients] == ["intercept", *FEATURES]
 
 
 def test_a_sample_without_a_class_is_enlarged_and_then_evaluated_whole(odd_features, tmp_path):

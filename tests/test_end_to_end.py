@@ -28,7 +28,8 @@ OUTPUTS = {
     *("cleaned_panel.parquet", "modeling_base.parquet", "input_counts"),
     *("macro_months.parquet", "macro_months_csv"),
     *("transitions", "transition_matrix_long", "transition_matrix_wide"),
-    *("model", "model_metrics", "sample_counts", "confusion_matrix", "predictions_sample"),
+    *("model", "model_metrics", "model_coefficients"),
+    *("sample_counts", "confusion_matrix", "predictions_sample"),
     "new_loan_totals",
 }
 DELIVERED_MOVES = f""",
