@@ -25,8 +25,8 @@ from loanrisk.schemas import (
     FEATURES,
     NUMERIC_FEATURES,
 )
+from loanrisk.session import run_together
 from loanrisk.sources.scratch import materialize
-from loanrisk.sources.sinks import run_together
 
 _CATEGORY = ("feature", "category")
 

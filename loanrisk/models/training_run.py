@@ -15,9 +15,10 @@ from loanrisk.operators.discrimination import rank_statistics
 from loanrisk.operators.evaluation import OUTCOMES, classification_summary, confusion_counts
 from loanrisk.operators.losses import greatest_losses, with_expected_loss
 from loanrisk.schemas import FEATURES, LABEL
+from loanrisk.session import run_together
 from loanrisk.sources.filesystem import Folder, join
 from loanrisk.sources.scratch import materialize
-from loanrisk.sources.sinks import run_together, write_csv_report, write_figures, write_json
+from loanrisk.sources.sinks import write_csv_report, write_figures, write_json
 
 MODEL_FOLDER = "model"
 MODEL_TYPE = "Unpenalised logistic regression on 17 numeric and 11 indexed features"

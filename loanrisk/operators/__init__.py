@@ -1 +1,5 @@
-"""Operators that take DataFrames and return DataFrames."""
+"""Operators that take DataFrames and return DataFrames.
+
+Most only build a plan. Those that use a costly or sampled result twice store it first, in the
+shared working space, and so run Spark jobs when they are called.
+"""

@@ -62,7 +62,7 @@ def reject_report(lines: DataFrame) -> DataFrame:
     """Per file and typed field: readable, empty and rejected values, and the commonest reject."""
     readable = {name: value.isNotNull() for name, value in _typed_numbers().items()}
     readable[PERIOD] = is_period(PERIOD)
-    # Readable values all become null, so only the rejected ones make groups of their own.
+    # Readable values all become null, so a file's faultless lines form a single group.
     findings = _text_fields(lines.where(~is_blank("line_text"))).select(
         "file_name",
         *(
@@ -71,9 +71,11 @@ def reject_report(lines: DataFrame) -> DataFrame:
         ),
     )
     tally = (
-        findings.unpivot("file_name", list(readable), "field_name", "text")
+        findings.groupBy(findings.columns)
+        .count()
+        .unpivot(["file_name", "count"], list(readable), "field_name", "text")
         .groupBy("file_name", "field_name", "text")
-        .agg(F.count("*").alias("lines"))
+        .agg(F.sum("count").alias("lines"))
     )
     text = F.col("text")
     commonest_reject = F.min(F.when(text != "", F.struct(-F.col("lines"), text)))["text"]

@@ -22,15 +22,22 @@ class Profile(NamedTuple):
     measures: tuple[str, ...]
 
 
-# What the profiles measure, as SQL aggregates.
-_SUMMARY = {
-    "loan_records": "count(*)",
-    "total_current_upb": "sum(current_actual_upb)",
-    "average_credit_score": "avg(borrower_credit_score)",
-    "average_original_ltv": "avg(original_ltv)",
-    "serious_delinquency_rate": f"avg({LABEL})",
+# Sums that can be added up across groups, and the measures that follow from them.
+_SUBTOTALS = (
+    "count(*) AS records",
+    "sum(current_actual_upb) AS balance",
+    "sum(borrower_credit_score) AS score_sum",
+    "count(borrower_credit_score) AS scores",
+    "sum(original_ltv) AS ltv_sum",
+    "count(original_ltv) AS ltvs",
+)
+_MEASURES = {
+    "loan_records": "sum(records)",
+    "total_current_upb": "sum(balance)",
+    "average_credit_score": "try_divide(sum(score_sum), sum(scores))",
+    "average_original_ltv": "try_divide(sum(ltv_sum), sum(ltvs))",
+    "serious_delinquency_rate": f"sum(records * {LABEL}) / sum(records)",
 }
-MEASURES = tuple(f"{aggregate} AS {name}" for name, aggregate in _SUMMARY.items())
 _RATE = ("loan_records", "serious_delinquency_rate")
 PROFILES = {
     "delinquency_counts": Profile((DELINQUENCY,), ("count",)),
@@ -38,12 +45,12 @@ PROFILES = {
     "portfolio_by_state": Profile(("property_state",), ("count",)),
     "credit_score_band_delinquency": Profile(("credit_score_band",), _RATE),
     "ltv_band_delinquency": Profile(("ltv_band",), _RATE),
-    "monthly_portfolio_summary": Profile(("reporting_month",), tuple(_SUMMARY)),
+    "monthly_portfolio_summary": Profile(("reporting_month",), tuple(_MEASURES)),
 }
 
 
-def profile_cells(cleaned: DataFrame, names: Sequence[str] = tuple(PROFILES)) -> DataFrame:
-    """The groups of several profiles of a cleaned panel, from one scan and one shuffle."""
+def profile_cells(records: DataFrame, names: Sequence[str] = tuple(PROFILES)) -> DataFrame:
+    """The groups of several profiles, from one scan of the panel."""
     sets = [PROFILES[name].groups for name in names]
     dimensions = list(dict.fromkeys(column for groups in sets for column in groups))
 
@@ -53,10 +60,13 @@ def profile_cells(cleaned: DataFrame, names: Sequence[str] = tuple(PROFILES)) ->
 
     name_by_id = {grouping_id(groups): name for name, groups in zip(names, sets)}
     profile = constant(name_by_id, "map<string, string>")[F.grouping_id().cast("string")]
-    cells = cleaned.groupingSets(sets, *dimensions).agg(
-        profile.alias("profile"), *map(F.expr, MEASURES)
+    measures = (F.expr(aggregate).alias(name) for name, aggregate in _MEASURES.items())
+    return (
+        _subtotals(records, dimensions)
+        .groupingSets(sets, *dimensions)
+        .agg(profile.alias("profile"), *measures)
+        .withColumn("count", F.col("loan_records"))
     )
-    return cells.withColumn("count", F.col("loan_records"))
 
 
 def single_profile(cells: DataFrame, name: str) -> DataFrame:
@@ -83,7 +93,7 @@ def stacked_profiles(cells: DataFrame) -> DataFrame:
 def states_by_month_wide(records: DataFrame) -> DataFrame:
     """Record counts per valid month, with one column for each risk state."""
     names = ("current", "dpd_30", "dpd_60", "dpd_90_plus", "missing")
-    # Counting by raw values first leaves a few hundred rows to parse and pivot.
+    # Counting by raw values first leaves a few hundred rows to pivot.
     counts = with_month(records.groupBy(PERIOD, DELINQUENCY).count())
     wide = (
         counts.withColumn("state", risk_state())
@@ -110,3 +120,17 @@ def risk_layers(records: DataFrame, layers: Sequence[str] = RISK_LAYERS) -> Data
         (F.sum("serious") / F.sum("records")).alias("serious_delinquency_rate"),
     )
     return cube.fillna("All", list(layers))
+
+
+def _subtotals(records: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """The panel totalled by all dimensions at once, so that no record is handled per profile."""
+    derived_from = {"reporting_month": PERIOD, "risk_state": DELINQUENCY, LABEL: DELINQUENCY}
+    derived = {
+        "reporting_month": months.month_label(months.month_of_period(PERIOD)),
+        "risk_state": risk_state(),
+        LABEL: serious_flag(),
+    }
+    wanted = (*dimensions, LABEL)
+    keys = sorted({derived_from.get(name, name) for name in wanted})
+    totals = with_bands(records).groupBy(keys).agg(*map(F.expr, _SUBTOTALS))
+    return totals.withColumns({name: derived[name] for name in wanted if name in derived})

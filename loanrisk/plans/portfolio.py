@@ -8,15 +8,23 @@ from pyspark.sql import functions as F
 from loanrisk.operators import arrivals, concentration, custom_bands, estimates, movements, profiles
 from loanrisk.operators.panel import clean_panel
 from loanrisk.plans.shared import publish_report, raw_panel, standing_panel
+from loanrisk.schemas import LABEL
+from loanrisk.session import run_together
 from loanrisk.sources.filesystem import Folder, join
 from loanrisk.sources.inputs import Source, open_inputs
 from loanrisk.sources.scratch import materialize, output_folder
-from loanrisk.sources.sinks import run_together, write_csv_report
+from loanrisk.sources.sinks import write_csv_report
 
 PORTFOLIO_VIEW = "mortgage_portfolio"
 
+# The columns of the monthly summary, in their published order.
 _MONTHLY_SUMMARY = f"""
-SELECT reporting_month, {", ".join(profiles.MEASURES)}
+SELECT reporting_month,
+    count(*) AS loan_records,
+    sum(current_actual_upb) AS total_current_upb,
+    avg(borrower_credit_score) AS average_credit_score,
+    avg(original_ltv) AS average_original_ltv,
+    avg({LABEL}) AS serious_delinquency_rate
 FROM {PORTFOLIO_VIEW}
 GROUP BY reporting_month
 """
@@ -31,7 +39,7 @@ def profile_portfolio(
     too, and all six come from a single pass over the panel.
     """
     folder = output_folder(spark, output_dir, "profiles")
-    cells = materialize(profiles.profile_cells(clean_panel(raw_panel(spark, source))), "profiles")
+    cells = materialize(profiles.profile_cells(raw_panel(spark, source)), "profiles")
 
     def publish(name: str) -> None:
         groups = profiles.PROFILES[name].groups
@@ -162,5 +170,5 @@ def portfolio_growth(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _one_profile(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    cells = profiles.profile_cells(clean_panel(raw_panel(spark, source)), [name])
+    cells = profiles.profile_cells(raw_panel(spark, source), [name])
     return profiles.single_profile(cells, name)

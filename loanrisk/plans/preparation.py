@@ -9,10 +9,11 @@ from loanrisk.functions.parsing import is_blank
 from loanrisk.operators import deliveries, ingest, macro, panel
 from loanrisk.plans.shared import macro_months
 from loanrisk.schemas import LOAN_FIELDS, LOAN_FILE_WIDTH
+from loanrisk.session import run_together
 from loanrisk.sources.filesystem import Folder, join
 from loanrisk.sources.inputs import CLEANED_PANEL, Source, merged_panel, open_inputs
 from loanrisk.sources.scratch import output_folder
-from loanrisk.sources.sinks import run_together, write_csv_report, write_figures, write_table
+from loanrisk.sources.sinks import write_csv_report, write_figures, write_table
 
 MACRO_MONTHS = "macro_months.parquet"
 MODELING_BASE = "modeling_base.parquet"

@@ -22,12 +22,16 @@ _LOSS_BY_CAUSE = {
     "all": "stressed_loss",
 }
 
-STRESS_TEST_REPORT = f"""{_WITH_STRESSED}
-SELECT scenario, count(*) AS loan_count, sum(ead) AS total_ead, avg(stressed_pd) AS avg_pd,
+_COMPARISON = """
+    count(*) AS loan_count, sum(ead) AS total_ead, avg(stressed_pd) AS avg_pd,
     sum(stressed_loss) AS total_expected_loss, sum(expected_loss) AS baseline_expected_loss,
     sum(stressed_loss - expected_loss) AS loss_increase,
-    sum(stressed_loss) / nullif(sum(expected_loss), 0) AS loss_ratio
-FROM stressed GROUP BY scenario
+    sum(stressed_loss) / nullif(sum(expected_loss), 0) AS loss_ratio"""
+
+STRESS_TEST_REPORT = f"{_WITH_STRESSED} SELECT scenario, {_COMPARISON} FROM stressed GROUP BY 1"
+
+STRESS_LOSS_BREAKDOWN = f"""{_WITH_STRESSED}
+SELECT scenario, property_state, {_COMPARISON} FROM stressed GROUP BY 1, 2
 """
 
 SCENARIO_MACRO = f"""{WITH}

@@ -13,10 +13,11 @@ from loanrisk.operators import deliveries, histories, migration, panel
 from loanrisk.operators.ledger import MigrationLedger
 from loanrisk.operators.migration import STATE_PAIR
 from loanrisk.plans.shared import Scorer, raw_panel, standing_panel
+from loanrisk.session import run_together
 from loanrisk.sources.filesystem import Folder, join
 from loanrisk.sources.inputs import Source, open_inputs
 from loanrisk.sources.scratch import materialize, output_folder
-from loanrisk.sources.sinks import read_csv, run_together, write_csv, write_csv_report
+from loanrisk.sources.sinks import read_csv, write_csv, write_csv_report
 
 
 def build_transition_matrix(

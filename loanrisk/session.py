@@ -1,7 +1,10 @@
-"""A Spark session with the settings that suit these jobs. The jobs also run on any other."""
+"""Starting a session that suits these jobs, and running actions on any session side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -20,3 +23,10 @@ def get_session(name: str = "loanrisk", settings: Mapping[str, str] | None = Non
     """The running session or a new one. ``settings`` add to or replace the recommended ones."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Submit independent Spark actions at the same time and return their results in order."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

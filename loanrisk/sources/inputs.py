@@ -56,7 +56,10 @@ class Inputs:
         return self.table("loan_months")
 
     def panel_with_row_keys(self) -> DataFrame:
-        """The panel with a ``row_key`` that tells copies apart however the files are split."""
+        """The panel with a ``row_key`` to sample by, which stays however the files are split.
+
+        In loan_months, where whole rows repeat, a row's place in its file tells copies apart.
+        """
         place = ("loan_id", PERIOD) if self.panel_dir or self.panel_table else _PLACE_IN_FILE
         return self.panel().withColumn("row_key", F.xxhash64("record_id", *place))
 

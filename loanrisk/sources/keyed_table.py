@@ -67,11 +67,10 @@ class KeyedTable:
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table's content, one row per key, now or at an earlier version."""
         parts = self._live_parts(as_of)
-        rows = self._scan(parts)
-        if len(parts) == 1:
-            return rows.drop("version")
+        if len(parts) <= 1:
+            return self._scan(parts).drop("version")
         if self.combine:
-            return self.combine(rows)
+            return self.combine(self._scan(parts))
         # The oldest part is the bulk of the table; while the changes are small it is not shuffled.
         changes = self._scan(parts[:-1])
         untouched = self._scan(parts[-1:]).join(changes, list(self.keys), "left_anti")

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from loanrisk.functions.loss import exposure_at_default
 from loanrisk.functions.parsing import utc_date
 from loanrisk.models.scorecard import Scorecard
-from loanrisk.operators.stress import FACTORS, scenario_losses
 from loanrisk.sources.filesystem import Folder, join
 from loanrisk.sources.keyed_table import KeyedTable
 from loanrisk.streaming.runner import upsert_batches
+from loanrisk.stress.shocks import FACTORS, scenario_losses
 
 _SCENARIO_DAY = ("scenario", "event_date")
 

@@ -7,7 +7,7 @@ from functools import partial
 import pytest
 
 from loanrisk import plans
-from loanrisk.sources.sinks import run_together
+from loanrisk.session import run_together
 from tests.compare import assert_matches_sql, sql_of
 
 PLANS = {name: plan for name, plan in plans.catalog().items() if sql_of(plan)}
