@@ -4,6 +4,8 @@ Spark's own casts accept more than the feeds allow ('NaN', '1d', '2025-3'), so e
 checks the shape of the text first.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,10 +22,9 @@ def is_blank(text: ColumnOrName) -> Column:
     return F.ltrim(text) == ""
 
 
-def finite(number: Column) -> Column:
-    """The number, or null if it is infinite or NaN."""
-    # Infinity times zero is NaN. Unlike a CASE, this form evaluates its operand only once.
-    return F.nanvl(number + number * 0.0, F.lit(None))
+def finite(number: ColumnOrName) -> Column:
+    """The number, or null if it is infinite or NaN, which Spark sorts above infinity."""
+    return F.when(F.abs(number) < math.inf, as_column(number))
 
 
 def parse_int(text: ColumnOrName) -> Column:
@@ -35,7 +36,9 @@ def parse_int(text: ColumnOrName) -> Column:
 def parse_double(text: ColumnOrName) -> Column:
     """A finite decimal number with optional sign, fraction and exponent."""
     text = as_column(text)
-    return finite(F.when(text.rlike(_DECIMAL), text.try_cast("double")))
+    number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    # ``finite`` uses its operand twice, which here would convert the text twice.
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def parse_date(text: ColumnOrName) -> Column:

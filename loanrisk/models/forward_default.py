@@ -67,11 +67,11 @@ def _fitted_pd(training: DataFrame, features: list[str]) -> Column:
 
     The features are whole steps, so the optimiser iterates over weighted cells and not over rows.
     """
-    count, defaults = training.agg(F.count("*"), F.zeroifnull(F.sum("outcome"))).first()
-    if defaults in (0, count):
+    cells = materialize(training.groupBy("outcome", *features).count(), "training-cells")
+    outcomes = dict(cells.groupBy("outcome").sum("count").collect())
+    if len(outcomes) < 2:
         # With one outcome only, a smoothed rate is all that the training rows can tell.
-        return F.lit((defaults + 1) / (count + 2))
-    cells = training.groupBy("outcome", *features).count()
+        return F.lit((outcomes.get(1, 0) + 1) / (sum(outcomes.values()) + 2))
     intercept, weights = fit_logistic(
         cells.withColumn("features", array_to_vector(F.array(*features))),
         labelCol="outcome",

@@ -49,7 +49,8 @@ def _fit(moves: DataFrame, factors: list[str]) -> LogisticRegressionModel:
     prior = local_table(
         moves.sparkSession, product(RISK_STATES, repeat=2), "from_state string, to_state string"
     ).withColumns(dict.fromkeys(factors, F.lit(0.0)))
-    cells = moves.select(prior.columns).union(prior).groupBy(prior.columns).count()
+    examples = moves.select(prior.columns).union(prior)
+    cells = materialize(examples.groupBy(prior.columns).count(), "training-cells")
     label = F.array_position(markov.state_names(), F.col("to_state")) - 1
     regression = LogisticRegression(family="multinomial", weightCol="count", regParam=_PENALTY)
     return regression.fit(cells.select(label.alias("label"), "count", _feature_vector(factors)))

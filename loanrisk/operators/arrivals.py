@@ -27,7 +27,7 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     """
     # Spark moves no filter below a generator, so each line is parsed once however it is filtered.
     event = F.inline(F.array(F.from_json("line_text", EVENT_SCHEMA, _STRICT_JSON)))
-    doubles = {name: finite(F.col(name)) for name in EVENT_FIELDS if EVENT_FIELDS[name] == "double"}
+    doubles = {name: finite(name) for name, dtype in EVENT_FIELDS.items() if dtype == "double"}
     events = with_event_time(lines.select("*", event).withColumns(doubles))
     # from_json ignores whatever follows the first object; as an array element nothing may follow.
     as_array = F.concat(F.lit("["), "line_text", F.lit(",0]"))

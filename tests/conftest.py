@@ -29,6 +29,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.execution.arrow.pyspark.enabled": "true",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         },

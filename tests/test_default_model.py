@@ -23,8 +23,8 @@ from tests.tables import history, write_inputs
 
 
 def vectors_and_labels(spark, folder):
-    rows = model_data.feature_vectors(spark, folder).collect()
-    return np.array([row.features for row in rows]), np.array([row[LABEL] for row in rows])
+    rows = model_data.feature_vectors(spark, folder).toPandas()
+    return np.stack(rows.features), rows[LABEL].to_numpy()
 
 
 @pytest.fixture(scope="module")

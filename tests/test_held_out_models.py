@@ -40,7 +40,7 @@ def assert_same_chances(first: pd.DataFrame, second: pd.DataFrame, keys: list[st
 
 class TestLoanHoldout:
     def test_it_is_calibrated_and_beats_the_credit_score_on_other_loans(self, spark, large_dir):
-        scored = training.pd_model_loan_holdout(spark, large_dir).toArrow().to_pandas()
+        scored = training.pd_model_loan_holdout(spark, large_dir).toPandas()
         train, test = scored[scored.side == "train"], scored[scored.side == "test"]
         assert train.pd.mean() == pytest.approx(train[LABEL].mean(), abs=0.001)
         assert log_loss(train[LABEL], train.pd) < log_loss(train[LABEL], train[LABEL].mean())

@@ -5,8 +5,12 @@ import re
 
 import pytest
 
+from loanrisk.operators import deliveries
 from loanrisk.plans import catalog, records
+from loanrisk.plans.shared import Scorer
+from loanrisk.schemas import NUMERIC_LOAN_FIELDS
 from loanrisk.sources.inputs import Inputs
+from loanrisk.streaming import intake, windows
 from tests.compare import assert_matches_sql, sql_of
 
 # Jobs that write files or fit models do their work before they return a plan to look at.
@@ -29,14 +33,35 @@ def explained(spark, odd_dir, capsys):
     return explain
 
 
+@pytest.fixture
+def fixed_plans(spark):
+    """A session whose plans, and so their generated code, are complete before they run."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
+def longest_method(generated_code: str) -> int:
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated_code)))
+
+
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_report_pairs_all_rows_or_leaves_compiled_code(spark, explained, name):
-    fixed_plans = spark.newSession()
-    fixed_plans.conf.set("spark.sql.adaptive.enabled", "false")
+def test_no_report_pairs_all_rows_or_leaves_compiled_code(fixed_plans, explained, name):
     plan = explained(name, "codegen", fixed_plans)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
-    method_sizes = map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan))
-    assert max(method_sizes) <= LONGEST_COMPILED_METHOD
+    assert longest_method(plan) <= LONGEST_COMPILED_METHOD
+
+
+def test_the_widest_stages_of_jobs_stay_in_compiled_code(fixed_plans, sample_dir, capsys):
+    scorer = Scorer.load(fixed_plans, sample_dir)
+    events = intake.accepted_events(scorer.inputs.table("arrival_json_lines"))
+    for stage in (
+        deliveries.delivered_records(scorer.inputs.loan_lines()),
+        windows.window_totals(scorer.events(events)),
+        REPORTS["record_expected_loss"](fixed_plans, sample_dir),
+    ):
+        stage.explain("codegen")
+        assert longest_method(capsys.readouterr().out) <= LONGEST_COMPILED_METHOD
 
 
 def test_transitions_read_four_columns_and_push_their_filter_down(explained):
@@ -46,6 +71,14 @@ def test_transitions_read_four_columns_and_push_their_filter_down(explained):
     assert re.search(r"PushedFilters: .*IsNotNull\(loan_id\)", plan)
 
 
+def test_each_delivered_number_is_checked_and_converted_once(spark, explained):
+    untruncated = spark.newSession()
+    untruncated.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    plan = explained("parse_loan_lines", session=untruncated)
+    assert plan.count("split(") == 1
+    assert plan.count("RLIKE") == plan.count("try_cast") == len(NUMERIC_LOAN_FIELDS)
+
+
 def test_the_modelling_year_reaches_the_scan(explained):
     assert "StringStartsWith(observation_date,2025-)" in explained("macro_monthly")
 
