@@ -24,6 +24,7 @@ from loanrisk.schemas import (
     CODE_FEATURES,
     FEATURES,
     NUMERIC_FEATURES,
+    require_columns,
 )
 from loanrisk.session import run_together
 from loanrisk.sources.scratch import materialize
@@ -36,13 +37,6 @@ def model_inputs(records: DataFrame, macro_months: DataFrame) -> DataFrame:
     return with_indicators(with_label(with_bands(records)), macro_months)
 
 
-def require_columns(records: DataFrame, names: Sequence[str]) -> None:
-    """Raise an error that names every absent feature column."""
-    absent = [name for name in names if name not in records.columns]
-    if absent:
-        raise ValueError(f"feature columns are absent: {', '.join(absent)}")
-
-
 def normalize_categories(
     records: DataFrame,
     features: Sequence[str] = CATEGORICAL_FEATURES,

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from loanrisk.functions.bands import PD_BANDS
 from loanrisk.functions.columns import logistic
 from loanrisk.models.categories import CategoryLookup
-from loanrisk.models.features import require_columns
 from loanrisk.operators.small_tables import collect_if_small
-from loanrisk.schemas import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
+from loanrisk.schemas import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES, require_columns
 
 INTERCEPT = "intercept"
 DECISION_THRESHOLD = 0.5

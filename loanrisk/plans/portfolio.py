@@ -17,7 +17,7 @@ from loanrisk.sources.sinks import write_csv_report
 
 PORTFOLIO_VIEW = "mortgage_portfolio"
 
-# The columns of the monthly summary, in their published order.
+# The published columns of the monthly summary, with the aggregate that defines each.
 _MONTHLY_SUMMARY = f"""
 SELECT reporting_month,
     count(*) AS loan_records,

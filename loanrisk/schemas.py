@@ -1,7 +1,10 @@
 """Field names and types of the delivered files, the stored tables and the model."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
 
 class LoanField(NamedTuple):
     position: int
@@ -121,3 +124,10 @@ TABLE_SCHEMAS = {
         "lower_bound double, upper_bound double, closed_side string"
     ),
 }
+
+
+def require_columns(rows: DataFrame, names: Iterable[str], origin: str = "the input") -> None:
+    """Raise an error that names every absent column."""
+    present = set(rows.columns)
+    if absent := [name for name in names if name not in present]:
+        raise ValueError(f"in {origin}, these columns are absent: {', '.join(absent)}")

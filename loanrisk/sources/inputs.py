@@ -2,11 +2,13 @@
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from loanrisk.schemas import MODELING_YEAR, PANEL_SCHEMA, PERIOD, TABLE_SCHEMAS
+from loanrisk.schemas import MODELING_YEAR, PANEL_SCHEMA, PERIOD, TABLE_SCHEMAS, require_columns
 from loanrisk.sources import raw_files
 from loanrisk.sources.filesystem import Folder, exists, join
 from loanrisk.sources.keyed_table import KeyedTable
@@ -16,6 +18,7 @@ MACRO_FILES = "macro_series"
 EVENT_FILES = "incoming"
 CLEANED_PANEL = "cleaned_panel.parquet"
 
+_NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
 _PLACE_IN_FILE = ("_metadata.file_name", "_metadata.row_index")
 
 
@@ -94,9 +97,17 @@ class Inputs:
         return self.stream("arrival_json_lines")
 
     def table(self, name: str) -> DataFrame:
-        """A table, read with its fixed schema."""
-        path = join(self.folder, f"{name}.parquet")
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+        """A table in its fixed schema. An absent column is an error; further ones are ignored."""
+        path, schema = join(self.folder, f"{name}.parquet"), StructType.fromDDL(TABLE_SCHEMAS[name])
+        try:
+            # Given the schema, the reader would silently fill an absent column with nulls.
+            stored = self.spark.read.parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() != _NO_FILES_YET:
+                raise
+            return self.spark.read.schema(schema).parquet(path)
+        require_columns(stored, schema.names, path)
+        return stored.to(schema)
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of the files that it has and that are added to it."""

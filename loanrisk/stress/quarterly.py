@@ -4,6 +4,7 @@ Each scenario and credit score band runs its own monthly chain:
 
 * Migration starts from the band's observed matrix. The odds of moving to a worse state are
   multiplied by the factor by which the default model raises the band's odds in the scenario.
+  A band in which no move was ever observed stays as it is.
 * The scenario, with its rise in loss given default, phases in evenly over ``ramp_months``.
 * '90+ DPD' is default and is never left. The loss is booked in the month a balance gets there,
   so loans that are already in default add none.

@@ -3,14 +3,33 @@
 import gzip
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from loanrisk.operators.small_tables import local_table
-from loanrisk.plans import economy
+from loanrisk.plans import economy, model_data
 from loanrisk.sources import raw_files, scratch, sinks
+from loanrisk.sources.inputs import Inputs
 from loanrisk.sources.keyed_table import KeyedTable
 from tests.compare import assert_same_rows, read_single_csv
+from tests.tables import arrow_table, history
+
+
+def test_a_table_that_lacks_columns_stops_the_job(spark, tmp_path):
+    panel = arrow_table("loan_months", history("a", [0]))
+    pq.write_table(panel.drop(["channel", "loan_purpose"]), tmp_path / "loan_months.parquet")
+    with pytest.raises(ValueError, match="loan_months.parquet, .* absent: channel, loan_purpose"):
+        model_data.normalize_categories(spark, tmp_path)
+    with pytest.raises(AnalysisException, match="macro_observations.parquet"):
+        economy.macro_monthly(spark, tmp_path)
+
+
+def test_further_columns_and_their_order_do_not_matter(spark, tmp_path):
+    panel = arrow_table("loan_months", history("a", [0]))
+    wider = panel.select(panel.column_names[::-1]).append_column("month", [["unused"]])
+    pq.write_table(wider, tmp_path / "loan_months.parquet")
+    assert Inputs(spark, tmp_path).panel().toArrow().to_pylist() == panel.to_pylist()
 
 
 def test_line_ids_follow_file_and_line_order_however_files_are_split(spark, tmp_path):
