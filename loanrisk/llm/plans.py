@@ -7,11 +7,26 @@ cheaply. Call the operators themselves for the texts, spans and files.
 import zlib
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanrisk.llm import bpe, suffix_dedup, token_files
+from loanrisk.llm import (
+    bpe,
+    decontamination,
+    embedding_dedup,
+    jaccard_join,
+    passage_dedup,
+    pii,
+    pii_training,
+    quality,
+    suffix_dedup,
+    token_files,
+    warc_reader,
+    warc_writer,
+)
 from loanrisk.llm.batches import Batches, Columns, from_lists, map_batches
+from loanrisk.llm.pii_patterns import KINDS
+from loanrisk.llm.tables import store
 from loanrisk.llm.tokenizer import BytePairTokenizer
 from loanrisk.sources.filesystem import Folder, join
 from loanrisk.sources.scratch import output_folder
@@ -22,6 +37,48 @@ def read_table(spark: SparkSession, folder: Folder, name: str) -> DataFrame:
     return spark.read.parquet(join(folder, f"{name}.parquet"))
 
 
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the fifth of all documents whose labels are never learned from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def quality_model_of(spark: SparkSession, folder: Folder) -> quality.QualityModel:
+    """A classifier fitted on the folder's labelled documents, but for those held out."""
+    labels = read_table(spark, folder, "labels").where(~is_held_out())
+    return quality.train_quality_model(read_table(spark, folder, "documents"), labels)
+
+
+def repeated_passages(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Report how many words of each document lie in passages that nearly repeat earlier ones."""
+    cleaned = passage_dedup.remove_repeated_passages(read_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0), lambda words, span: words + span.end - span.start)
+    return cleaned.select(
+        "doc_id",
+        "n_words",
+        removed.cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        "source_ids",
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Learn quality from the labels, then score every document and say whether it would be kept."""
+    documents = read_table(spark, folder, "documents")
+    return quality.with_quality_score(documents, quality_model_of(spark, folder)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= quality.KEEP_THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def jaccard_groups(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Group the documents that share at least 90% of their three-word shingles."""
+    rule = jaccard_join.JaccardRule(shingle_words=3, min_percent=90)
+    return jaccard_join.near_duplicate_groups(read_table(spark, folder, "documents"), rule)
+
+
 def export_token_files(
     spark: SparkSession,
     folder: Folder,
@@ -50,6 +107,42 @@ def bpe_round_trip(
     )
 
 
+def warc_round_trip(
+    spark: SparkSession, folder: Folder, output_dir: Folder | None = None
+) -> DataFrame:
+    """Archive the pages as WARC, and report what the archives hold for each page."""
+    target = output_folder(spark, output_dir, "archives")
+    warc_writer.write_warc(read_table(spark, folder, "pages"), target)
+    records = warc_reader.read_warc_records(spark, target, keep_payloads=False)
+    fields = F.flatten(F.col("metadata.fields"))
+    page_id = F.filter(fields, lambda field: field["name"] == warc_writer.PAGE_ID_FIELD)[0].value
+    captures = warc_reader.assemble_captures(records).select(
+        page_id.cast("long").alias("page_id"),
+        "response.payload_bytes",
+        F.col("response.payload_sha1").alias("payload_digest"),
+        "response.record_type",
+        "response.record_id",
+        F.col("response.refers_to").alias("original"),
+    )
+    captures = store(captures, "captures")
+    responses = captures.where("record_type = 'response'")
+    originals = responses.selectExpr("record_id AS original", "page_id AS refers_to")
+    revisits = captures.where("record_type = 'revisit'").join(originals, "original", "left")
+    return responses.unionByName(revisits, allowMissingColumns=True).drop("record_id", "original")
+
+
+def benchmark_contamination(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Report for each document whether it overlaps with benchmark items, and how much."""
+    documents = read_table(spark, folder, "documents")
+    overlaps = decontamination.benchmark_overlaps(documents, read_table(spark, folder, "benchmark"))
+    found = overlaps.groupBy("doc_id").agg(
+        F.count_distinct("item_id").alias("n_items"),
+        F.max(F.col("end") - F.col("start")).cast("long").alias("longest_overlap"),
+    )
+    report = documents.select("doc_id").join(found, "doc_id", "left").fillna(0, found.columns[1:])
+    return report.withColumn("contaminated", F.col("n_items") > 0)
+
+
 def exact_repeats(spark: SparkSession, folder: Folder, min_bytes: int = 50) -> DataFrame:
     """Report how much of each document repeats, byte for byte, a document with a smaller id."""
     documents = read_table(spark, folder, "documents")
@@ -62,6 +155,32 @@ def exact_repeats(spark: SparkSession, folder: Folder, min_bytes: int = 50) -> D
     )
 
 
+def personal_data(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Report each document's pattern finds by kind, and all its spans with those of the tagger."""
+    documents = read_table(spark, folder, "documents")
+    tagger = pii_training.train_tagger(pii_training.weak_labels(documents))
+    proven = F.filter("spans", lambda span: ~span.learned)
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(proven, lambda span: span.kind == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
+
+    return pii.with_personal_data(documents, tagger).select(
+        "doc_id",
+        *(count_of(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(proven), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def embedding_groups(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Group the embeddings that have a cosine of at least 0.9, and mark one of each to keep."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
 def _with_checksums(batches: Batches) -> Iterator[Columns]:
     for rows in batches:
         ids, offsets = from_lists(rows["ids"])

@@ -79,3 +79,11 @@ def mentioned_in(rows: DataFrame, pairs: DataFrame, *sides: str) -> DataFrame:
     """The rows whose ``doc_id`` stands in any of the given columns of a stored table."""
     mentions = pairs.select(F.explode(F.array(*sides)).alias("doc_id"))
     return rows.join(broadcast_if_small(mentions), "doc_id", "left_semi")
+
+
+def sample_by_id(rows: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` rows, drawn by a hash of ``doc_id``, so the same however they are split."""
+    draw = F.xxhash64("doc_id")
+    # Thinning first keeps every task from sending ``most`` rows of its own to the limit.
+    thinned = rows.where(F.pmod(draw, F.lit(max(rows.count(), 1))) < most)
+    return thinned.orderBy(draw, *rows.columns).limit(most)

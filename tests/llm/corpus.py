@@ -44,3 +44,13 @@ def by_id(result: DataFrame) -> dict:
     rows = result.collect()
     assert len({row[0] for row in rows}) == len(rows)
     return {row[0]: row for row in rows}
+
+
+def smallest_linked(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """For each node the smallest one in its component, by merging sets."""
+    groups = {node: {node} for node in nodes}
+    for left, right in links:
+        if groups[left] is not groups[right]:
+            merged = groups[left] | groups[right]
+            groups.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in groups.items()}
