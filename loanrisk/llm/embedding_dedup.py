@@ -18,7 +18,7 @@ from loanrisk.llm import arrays
 from loanrisk.llm.batches import Batches, Columns, Texts, from_lists, map_batches, whole_runs
 from loanrisk.llm.components import connected_components, smallest_reachable
 from loanrisk.llm.cross_polytope import CrossPolytopeHash
-from loanrisk.llm.tables import one_row_per_id, store
+from loanrisk.llm.tables import join_back, one_row_per_id, store
 
 _TILE_SIDE = 256
 _TILE = ("table", "bucket", "tile")
@@ -47,14 +47,16 @@ def near_duplicate_vectors(
     classes = usable.groupBy("digest").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("weight")
     )
-    members = store(usable.join(classes, "digest").select("vec_id", "node", "weight"), "copies")
+    members = join_back(usable, classes, "digest").select("vec_id", "node", "weight")
+    members = store(members, "copies")
 
     originals = members.where("vec_id = node").drop("node").join(usable.drop("digest"), "vec_id")
     tiles = _compared_tiles(originals, _tuned_hash(usable, min_cosine, recall), min_cosine)
     links = tiles.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(tiles.where("node != root").select("node", "root"))
 
-    found = members.join(links.join(components, "node", "left"), "node", "left")
+    linked = store(links.join(components, "node", "left"), "linked-vectors")
+    found = members.join(linked, "node", "left")
     component = F.coalesce("root", "node", "vec_id")
     return rows.join(found, "vec_id", "left").select(
         "vec_id",
@@ -91,7 +93,7 @@ def _compared_tiles(vectors: DataFrame, family: CrossPolytopeHash, min_cosine: f
         F.ceil(F.count("*") / _TILE_SIDE).alias("tile_rows"),
         F.ceil(F.count_if("at_home") / _TILE_SIDE).alias("tile_columns"),
     )
-    meetings = visits.join(buckets.where("has_pair").drop("has_pair"), "bucket")
+    meetings = join_back(visits, buckets.where("has_pair").drop("has_pair"), "bucket")
     tiled = meetings.join(vectors, "vec_id").select(
         "table", "bucket", "vec_id", "weight", "vector", F.inline(_tiles_of_visit())
     )

@@ -70,6 +70,15 @@ def store_bucketed(rows: DataFrame, key: str, purpose: str) -> DataFrame:
     return stored
 
 
+def join_back(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
+    """Join rows with figures that were aggregated by their key, however common a key is.
+
+    Spark splits the hot partitions of a join, but not if one side is aggregated in the same stage.
+    So the figures are stored first.
+    """
+    return rows.join(store(per_key, f"per-{key}"), key)
+
+
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """Mark stored rows of a few numbers for broadcast if they are few; else a join shuffles."""
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys

@@ -12,8 +12,9 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanrisk.llm import tables
 from loanrisk.llm.batches import Batches, Columns, chunks, map_batches
-from loanrisk.llm.tables import broadcast_if_small, one_row_per_id, releasing_shuffles, store
+from loanrisk.llm.tables import broadcast_if_small, store
 from loanrisk.llm.warc_format import format_fields, format_record
 from loanrisk.sources.filesystem import Folder, join, list_names, resolve
 
@@ -44,7 +45,7 @@ def write_warc(
     spark = pages.sparkSession
     payload = F.ifnull(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload)
-    pages = one_row_per_id(pages, "page_id", "payload", "url")
+    pages = tables.one_row_per_id(pages, "page_id", "payload", "url")
     pages = pages.join(broadcast_if_small(_revisits(pages, min_revisit_bytes)), "page_id", "left")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = map_batches(pages, _compress_captures, "value binary", date)
@@ -52,7 +53,7 @@ def write_warc(
     # Spark's text writer copies bytes as they are, to any file system, and commits only the files
     # of successful tasks. It ends each row with a separator, here the zero that ends a gzip member.
     writer = captures.select(F.col("value").cast("string")).write
-    with releasing_shuffles(spark):
+    with tables.releasing_shuffles(spark):
         writer.option("maxRecordsPerFile", captures_per_file).text(join(folder), lineSep="\0")
     for name in (name for name in list_names(spark, folder) if name.endswith(".txt")):
         filesystem, written = resolve(spark, join(folder, name))
@@ -66,7 +67,7 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     digest = F.unhex(F.sha2("payload", 256)).alias("digest")
     digests = store(large.select("page_id", digest), "payload-digests")
     originals = digests.groupBy("digest").agg(F.max("page_id").alias("original_id"))
-    revisits = digests.join(originals, "digest").where("page_id != original_id")
+    revisits = tables.join_back(digests, originals, "digest").where("page_id != original_id")
     return store(revisits.drop("digest"), "revisits")
 
 
