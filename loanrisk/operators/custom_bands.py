@@ -1,39 +1,58 @@
 """Band tables that users supply as rules. Rules may overlap, leave gaps or match nothing."""
 
 import math
+from bisect import bisect_left
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from loanrisk.functions.bands import serious_flag
-from loanrisk.functions.columns import constant
 from loanrisk.functions.loss import exposure_at_default
-from loanrisk.operators.small_tables import collect_if_small
+from loanrisk.operators.small_tables import local_table
 from loanrisk.schemas import NUMERIC_LOAN_FIELDS
 
+# The bounds of about so many rules go into one plan. More rules take further passes.
+RULES_PER_PASS = 50_000
+
+_COVERED = "rule_id bigint, field_name string, first_interval int, last_interval int"
+_TOTALS = "rule_id bigint, loan_records bigint, total_ead double, serious_delinquency_rate double"
+
 
 def rule_totals(records: DataFrame, rules: DataFrame) -> DataFrame:
     """Records, exposure and the serious delinquency rate for each rule.
 
-    Records are totalled before they meet the rules: by the intervals between the bounds if the
-    rules are few, else by value.
+    The rules' bounds cut each field into intervals. A binary search puts every record into one,
+    and a rule adds up the totals of those that it covers. So no record meets a rule.
     """
-    values = records.select(
-        exposure_at_default().alias("ead"),
-        serious_flag().alias("serious"),
-        # Adding zero gives a double and turns -0.0, which sorts below zero, into 0.0.
-        *((F.col(name) + 0.0).alias(name) for name in NUMERIC_LOAN_FIELDS),
-    )
     usable = rules.where(F.col("field_name").isin(*NUMERIC_LOAN_FIELDS))
-    if few_rules := collect_if_small(usable):
-        totals = _totals_by_interval(values, _interval_starts(few_rules))
-    else:
-        totals = _totals_by_value(values, NUMERIC_LOAN_FIELDS)
-    matched = (
-        totals.join(usable, "field_name")
-        .where(_within_bounds())
+    usable = usable.drop("band_set", "band_label")
+    passes = usable.count() // RULES_PER_PASS + 1
+    turn = F.pmod(F.xxhash64("rule_id"), F.lit(passes))
+    parts = (_totals(records, usable.where(turn == number).collect()) for number in range(passes))
+    listed = rules.select("rule_id", "band_set", "band_label")
+    matched = listed.join(reduce(DataFrame.union, parts), "rule_id", "left")
+    return matched.fillna(0, ["loan_records", "total_ead"])
+
+
+def _totals(records: DataFrame, rules: Sequence[Row]) -> DataFrame:
+    if not rules:
+        return local_table(records.sparkSession, [], _TOTALS)
+    cuts = {rule.field_name: {-math.inf, 0.0, math.inf} for rule in rules}
+    for rule in rules:
+        cuts[rule.field_name].update(_half_open(rule))
+    starts = {field: sorted(points) for field, points in cuts.items()}
+    covered = []
+    for rule in rules:
+        first, end = (bisect_left(starts[rule.field_name], bound) for bound in _half_open(rule))
+        if first < end:
+            covered.append((rule.rule_id, rule.field_name, first, end - 1))
+    return (
+        local_table(records.sparkSession, covered, _COVERED)
+        .withColumn("interval", F.explode(F.sequence("first_interval", "last_interval")))
+        .join(_totals_by_interval(records, starts).hint("merge"), ["field_name", "interval"])
         .groupBy("rule_id")
         .agg(
             F.sum("records").alias("loan_records"),
@@ -41,47 +60,35 @@ def rule_totals(records: DataFrame, rules: DataFrame) -> DataFrame:
             (F.sum("serious") / F.sum("records")).alias("serious_delinquency_rate"),
         )
     )
-    listed = rules.select("rule_id", "band_set", "band_label").join(matched, "rule_id", "left")
-    return listed.fillna(0, ["loan_records", "total_ead"])
 
 
-def _within_bounds() -> Column:
-    value, lower, upper = F.col("value"), F.col("lower_bound"), F.col("upper_bound")
-    closed_left = F.col("closed_side") == "left"
-    above = lower.isNull() | F.when(closed_left, value >= lower).otherwise(value > lower)
-    below = upper.isNull() | F.when(closed_left, value < upper).otherwise(value <= upper)
-    return above & below
+def _half_open(rule: Row) -> tuple[float, float]:
+    """The least value that a rule matches, and the least one above those that it matches."""
 
+    def edge(bound: float | None, unlimited: float) -> float:
+        if bound is None:
+            return unlimited
+        return bound if rule.closed_side == "left" else math.nextafter(bound, math.inf)
 
-def _interval_starts(rules: Sequence[Row]) -> dict[str, list[float]]:
-    """Per field, cuts that make an interval of every bound and of each stretch between two."""
-    cuts: dict[str, set[float]] = {}
-    for rule in rules:
-        bounds = {rule.lower_bound, rule.upper_bound} - {None}
-        just_above = {math.nextafter(bound, math.inf) for bound in bounds}
-        cuts.setdefault(rule.field_name, {-math.inf, 0.0, math.inf}).update(bounds, just_above)
-    return {field: sorted(points) for field, points in cuts.items()}
+    return edge(rule.lower_bound, -math.inf), edge(rule.upper_bound, math.inf)
 
 
-def _totals_by_interval(values: DataFrame, starts: dict[str, list[float]]) -> DataFrame:
-    """Like ``_totals_by_value``, with the values of an interval merged into its lowest."""
-    raw_names = {field: f"raw_{field}" for field in starts}
+def _totals_by_interval(records: DataFrame, starts: dict[str, list[float]]) -> DataFrame:
+    values = records.select(
+        exposure_at_default().alias("ead"),
+        serious_flag().alias("serious"),
+        # Adding zero gives a double and turns -0.0, which sorts below zero, into 0.0.
+        *((F.col(field) + 0.0).alias(f"raw_{field}") for field in starts),
+    )
     numbered = Bucketizer(
         splitsArray=list(starts.values()),
-        inputCols=list(raw_names.values()),
+        inputCols=[f"raw_{field}" for field in starts],
         outputCols=list(starts),
         handleInvalid="keep",
-    ).transform(values.withColumnsRenamed(raw_names))
-    own_starts = constant(starts, "map<string, array<double>>")[F.col("field_name")]
-    lowest = F.get(own_starts, F.col("value").cast("int"))
-    return _totals_by_value(numbered, list(starts)).withColumn("value", lowest)
-
-
-def _totals_by_value(values: DataFrame, fields: Sequence[str]) -> DataFrame:
+    ).transform(values)
     return (
-        values.unpivot(["ead", "serious"], list(fields), "field_name", "value")
-        .where(F.col("value").isNotNull())
-        .groupBy("field_name", "value")
+        numbered.unpivot(["ead", "serious"], list(starts), "field_name", "interval")
+        .groupBy("field_name", F.col("interval").cast("int").alias("interval"))
         .agg(
             F.count("*").alias("records"),
             F.sum("ead").alias("ead"),

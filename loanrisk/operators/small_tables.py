@@ -27,15 +27,14 @@ def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
 
 
 def fan_out(rows: DataFrame, variants: DataFrame) -> DataFrame:
-    """Each row once per variant, such as a stress scenario, with the variant's columns added."""
+    """Each row once per variant, such as a stress scenario, with the variant's columns added.
+
+    This is a cross product by its purpose. Few variants are multiplied out inside each task.
+    """
     inline = collect_if_small(variants)
-    if inline is not None:
-        return rows.select("*", F.inline(_as_array(inline, variants.schema)))
-    # Many variants are spread over numbered slots, and every row joins each slot.
-    slots = variants.count()
-    slotted = variants.withColumn("slot", F.pmod(F.xxhash64(*variants.columns), F.lit(slots)))
-    every_slot = F.explode(F.sequence(F.lit(0), F.lit(slots - 1)))
-    return rows.withColumn("slot", every_slot).join(slotted, "slot").drop("slot")
+    if inline is None:
+        return rows.crossJoin(variants)
+    return rows.select("*", F.inline(_as_array(inline, variants.schema)))
 
 
 def _as_array(rows: Iterable[tuple], schema: StructType) -> Column:
