@@ -1,48 +1,95 @@
 """Merging delivered loan files into the stored panel."""
 
+from dataclasses import dataclass
+from datetime import date
+from typing import Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.functions import months
 from loanrisk.operators.fingerprint import fingerprint
-from loanrisk.operators.ingest import accepted_records
-from loanrisk.operators.panel import LOAN_MONTH, STATUS_FIELDS, standing
-from loanrisk.schemas import PERIOD
+from loanrisk.operators.ingest import accepted_records, refused_lines
+from loanrisk.operators.panel import LOAN_MONTH, STATUS_FIELDS, months_in, standing
+from loanrisk.schemas import LOAN_FIELDS, PERIOD
+from loanrisk.session import run_together
 from loanrisk.sources.keyed_table import KeyedTable
+from loanrisk.sources.scratch import materialize
+
 
+@dataclass(frozen=True)
+class Delivery:
+    """Delivered lines, sorted once into the winning records and the refused lines.
 
-def delivery_name(lines: DataFrame) -> str:
-    """A name for the content of a delivery that does not depend on how its lines are read."""
-    return fingerprint(lines.select("file_name", "line_text"))
+    ``name`` depends on both and on their files' names, so also on which of two lines wins. It does
+    not depend on line ids, which change with the way that files are split.
+    """
+
+    records: DataFrame
+    refused: DataFrame
+    name: str
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> Self:
+        """Sort and name the lines of a delivery."""
+        records, refused = run_together(
+            lines.sparkSession,
+            lambda: materialize(delivered_records(lines), "delivered"),
+            lambda: materialize(refused_lines(lines), "refused"),
+        )
+        # A hash skips nulls, so each field's being null is hashed too.
+        winners = records.select(F.xxhash64("file_name", *LOAN_FIELDS, *map(F.isnull, LOAN_FIELDS)))
+        content = winners.union(refused.select(F.xxhash64("file_name", "line_text")))
+        return cls(records, refused, fingerprint(content.toDF("row_hash")))
 
 
 def delivered_records(lines: DataFrame) -> DataFrame:
     """A delivery's winning record per loan and month, with its line_id as ``record_id``."""
     records = accepted_records(lines).withColumnRenamed("line_id", "record_id")
-    keyed = records.withColumn("month", months.month_of_valid_period(PERIOD))
-    return standing(keyed).withColumn("delivered_on", F.current_date())
+    return standing(records.withColumn("month", months.month_of_valid_period(PERIOD)))
+
+
+def merge(panel: KeyedTable, delivery: Delivery, delivered_on: date | None) -> int:
+    """Store a delivery as the panel's next version, and return that.
+
+    Its records keep their line_id as ``source_id``, and get record ids above all stored ones.
+    """
+    version = panel.latest_version() + 1
+    landing = {
+        "source_id": F.col("record_id"),
+        "record_id": F.monotonically_increasing_id() + _next_record_id(panel),
+        "delivered_on": F.lit(delivered_on).cast("date"),
+    }
+    panel.upsert(delivery.records.withColumns(landing), version, delivery.name)
+    return version
 
 
 def merge_report(panel: KeyedTable, version: int) -> DataFrame:
-    """The panel as of a delivery, telling for each record what that delivery did to it."""
-    history = (
-        panel.read_versions(version - 1)
-        .unionByName(panel.read_changes(version))
-        .groupBy(*LOAN_MONTH)
-        .agg(
-            F.max(F.struct("version", "record_id", *STATUS_FIELDS)).alias("winner"),
-            F.min("version").alias("first_version"),
-        )
-    )
+    """The panel as of a delivery, telling for each record what that delivery did to it.
+
+    Only the delivered months are joined; the others pass through without a shuffle.
+    """
+    record = F.struct("source_id", *STATUS_FIELDS)
+    before = panel.read(version - 1).select(*LOAN_MONTH, record.alias("stored"))
+    delivered = panel.read_changes(version).select(*LOAN_MONTH, record.alias("delivered"))
+    is_touched = F.col("month").isin(months_in(delivered))
+    touched = before.where(is_touched).join(delivered, list(LOAN_MONTH), "full")
+    merged = touched.unionByName(before.where(~is_touched), allowMissingColumns=True)
     change_type = (
-        F.when(F.col("first_version") == version, "inserted")
-        .when(F.col("winner.version") == version, "updated")
-        .otherwise("kept")
+        F.when(F.isnull("stored"), "inserted")
+        .when(F.isnull("delivered"), "kept")
+        .otherwise("updated")
     )
-    return history.select(
-        "loan_id",
-        months.reporting_month(),
-        change_type.alias("change_type"),
-        F.col("winner.record_id").alias("source_id"),
-        *(f"winner.{name}" for name in STATUS_FIELDS),
+    return merged.withColumn("winner", F.coalesce("delivered", "stored")).select(
+        "loan_id", months.reporting_month(), change_type.alias("change_type"), "winner.*"
     )
+
+
+def _next_record_id(panel: KeyedTable) -> int:
+    """Ids rise with the versions, so the newest version that has rows holds the greatest."""
+    stored = panel.read_versions()
+    for version in range(panel.latest_version(), -1, -1):
+        greatest = stored.where(F.col("version") == version).agg(F.max("record_id")).first()[0]
+        if greatest is not None:
+            return greatest + 1
+    return 0

@@ -9,33 +9,43 @@ from pyspark.sql import functions as F
 from loanrisk.functions import months
 from loanrisk.functions.bands import risk_state
 from loanrisk.operators.migration import STATE_PAIR, link_to_next
-from loanrisk.operators.panel import LOAN_MONTH
+from loanrisk.operators.panel import LOAN_MONTH, months_in
 from loanrisk.sources.filesystem import Folder, join
-from loanrisk.sources.keyed_table import KeyedTable
+from loanrisk.sources.keyed_table import KeyedTable, Partitioning
 from loanrisk.sources.scratch import materialize
 
 _LINK = ("to_month", *STATE_PAIR)
 _LINK_TYPE = "struct<to_month: int, from_state: string, to_state: string>"
+_LINKS_BY_MONTH = Partitioning(
+    "month",
+    "loan_id string, month int, precedence bigint, to_month int, from_state string, "
+    f"to_state string, replaced {_LINK_TYPE}",
+)
 _MOVEMENTS = ("count_before", "retracted_count", "added_count")
 
 
 @dataclass(frozen=True)
 class MigrationLedger:
-    """Two stored tables: the transitions of all loans, and their monthly counts.
+    """Three stored tables: the transitions of all loans, an index of them, and monthly counts.
 
     ``links`` holds every standing record's state with the month and state of the loan's next
-    record. An update relinks only the loans that it touches, stores only the links that change,
-    and moves ``counts`` by the difference. An update is done once its counts are written.
+    record, partitioned by month. ``loans`` holds each loan's newest record and lists its months.
+    A record for a new month needs nothing but that; a correction or a filled gap reads the links
+    of its own and the two neighbouring months. An update stores only the links that change, and
+    moves ``counts`` by the difference. It is done once its counts are written.
     """
 
     links: KeyedTable
+    loans: KeyedTable
     counts: KeyedTable
 
     @classmethod
     def at(cls, spark: SparkSession, folder: Folder) -> Self:
         """The ledger that is, or is to be, stored in a folder."""
+        links = join(folder, "transition_links")
         return cls(
-            KeyedTable(spark, join(folder, "transition_links"), LOAN_MONTH),
+            KeyedTable(spark, links, LOAN_MONTH, partitioning=_LINKS_BY_MONTH),
+            KeyedTable(spark, join(folder, "linked_loans"), ["loan_id"], compact_after=4),
             KeyedTable(spark, join(folder, "transition_counts"), _LINK),
         )
 
@@ -56,12 +66,18 @@ class MigrationLedger:
             links = link_to_next(incoming, F.col("from_state"))
             changes = links.withColumn("replaced", F.lit(None).cast(_LINK_TYPE))
         else:
-            changes = _relink(self.links.read_versions(previous), materialize(incoming, "incoming"))
+            incoming = materialize(incoming, "incoming")
+            known = self.loans.read(previous).join(incoming, "loan_id", "left_semi")
+            known = materialize(known, "known-loans")
+            changes = _relink(self._links_around(incoming, known, previous), incoming)
 
-        movements = _count_movements(self.links.upsert(changes, version))
+        changes = self.links.upsert(changes, version)
+        entries, movements = _index_entries(changes), _count_movements(changes)
         if previous is not None:
             carried = self._live_counts(previous).withColumnRenamed("count_after", "count_before")
             movements = movements.unionByName(carried, allowMissingColumns=True)
+            entries = entries.unionByName(known)
+        self.loans.upsert(_one_entry_per_loan(entries), version)
         self.counts.replace(_add_up_movements(movements, *_LINK), version, label)
 
     def transitions(self) -> DataFrame:
@@ -86,13 +102,38 @@ class MigrationLedger:
     def _live_counts(self, as_of: int | None = None) -> DataFrame:
         return self.counts.read(as_of).where("count_after > 0").select(*_LINK, "count_after")
 
+    def _links_around(self, incoming: DataFrame, known: DataFrame, version: int) -> DataFrame:
+        """The stored links that the incoming records replace, follow or precede."""
+        month = F.col("month")
+        neighbours = F.array(
+            F.array_max(F.filter("months", lambda other: other < month)),
+            month,
+            F.array_min(F.filter("months", lambda other: other > month)),
+        )
+        revisions = incoming.join(known, "loan_id").where(month <= F.col("newest.month"))
+        wanted = revisions.select("loan_id", F.explode(neighbours).alias("month"))
+        older = self.links.read_versions(version).where(month.isin(months_in(wanted)))
+        older = older.drop("replaced").join(wanted, list(LOAN_MONTH), "left_semi")
+        newest = known.select("loan_id", "newest.*", F.lit(version).alias("version"))
+        return older.unionByName(newest, allowMissingColumns=True)
+
+
+def _index_entries(links: DataFrame) -> DataFrame:
+    newest = F.struct("month", "precedence", "from_state").alias("newest")
+    return links.select("loan_id", F.array("month").alias("months"), newest)
+
+
+def _one_entry_per_loan(entries: DataFrame) -> DataFrame:
+    all_months = F.array_distinct(F.flatten(F.collect_list("months"))).alias("months")
+    by_loan = entries.repartition("loan_id").groupBy("loan_id")
+    return by_loan.agg(all_months, F.max("newest").alias("newest"))
+
 
 def _relink(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The links that the incoming records add or change, each with the one it ``replaced``."""
-    touched = stored.drop("replaced").join(incoming, "loan_id", "left_semi")
     # Both sides hold a few rows per loan and month at most, so one shuffle by loan is safe.
     histories = (
-        touched.unionByName(incoming, allowMissingColumns=True)
+        stored.unionByName(incoming, allowMissingColumns=True)
         .repartition("loan_id")
         .groupBy(*LOAN_MONTH)
         .agg(
@@ -103,8 +144,10 @@ def _relink(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         )
     )
     same_record = F.col("precedence").eqNullSafe(F.col("stored_precedence"))
-    relinked = link_to_next(histories, F.col("from_state")).where(_link_changed() | ~same_record)
-    return relinked.drop("stored_precedence")
+    # A link whose target was not read is here only as the target of another, and stays as it is.
+    has_its_target = F.expr("replaced.to_month IS NULL OR to_month <= replaced.to_month")
+    relinked = link_to_next(histories, F.col("from_state")).where(has_its_target)
+    return relinked.where(_link_changed() | ~same_record).drop("stored_precedence")
 
 
 def _link_changed() -> Column:

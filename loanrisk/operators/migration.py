@@ -52,6 +52,11 @@ def edge_list(moves: DataFrame) -> DataFrame:
 def transition_matrix(moves: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The count and probability of each observed pair of states, overall or per segment."""
     counts = moves.groupBy(*by, *STATE_PAIR).agg(F.count("*").alias("transition_count"))
+    return with_probabilities(counts, by)
+
+
+def with_probabilities(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add to each ``transition_count`` the total of its starting state, and its share of that."""
     total = F.sum("transition_count").over(Window.partitionBy(*by, "from_state"))
     return counts.withColumn("from_state_total", total).withColumn(
         "transition_probability", F.col("transition_count") / F.col("from_state_total")

@@ -27,6 +27,11 @@ def with_month(records: DataFrame) -> DataFrame:
     return records.withColumn("month", months.month_of_period(PERIOD))
 
 
+def months_in(rows: DataFrame) -> list[int]:
+    """The distinct values of ``month``, of which the calendar has at most 120,000."""
+    return rows.agg(F.collect_set("month")).first()[0]
+
+
 def with_bands(records: DataFrame, *names: str) -> DataFrame:
     """Add the named standard bands, or all five."""
     return records.withColumns(band_columns(*names))

@@ -1,12 +1,14 @@
 """Jobs on delivered loan files: typing, validation, the modelling base and the monthly load."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.functions.parsing import is_blank
 from loanrisk.operators import deliveries, ingest, macro, panel
+from loanrisk.operators.deliveries import Delivery
 from loanrisk.plans.shared import macro_months
 from loanrisk.schemas import LOAN_FIELDS, LOAN_FILE_WIDTH
 from loanrisk.session import run_together
@@ -75,8 +77,8 @@ def prepare_modeling_base(
 ) -> DataFrame:
     """Turn delivered loan files and macro series into the modelling base, and return it.
 
-    Writes ``cleaned_panel.parquet``, ``macro_months.parquet``, ``macro_months_csv``,
-    ``modeling_base.parquet`` (partitioned by month) and ``input_counts``. The text is parsed only
+    Writes ``cleaned_panel.parquet`` and ``modeling_base.parquet``, both partitioned by month,
+    ``macro_months.parquet``, ``macro_months_csv`` and ``input_counts``. The text is parsed only
     once. Stored records keep their line's place in the delivery as ``record_id``, so that later
     jobs can tell which of two records is the correction.
     """
@@ -96,9 +98,11 @@ def prepare_modeling_base(
         write_csv_report(stored, join(folder, "macro_months_csv"), ["reporting_month"])
         return stored
 
+    # Gathering the months once keeps both tables from having a file per task and month.
+    by_month = panel.clean_panel(records).hint("rebalance", "reporting_month")
     cleaned, indicators = run_together(
         spark,
-        lambda: write_table(panel.clean_panel(records), join(folder, CLEANED_PANEL)),
+        lambda: write_table(by_month, join(folder, CLEANED_PANEL), ["reporting_month"]),
         publish_macro_months,
     )
     base = macro.with_indicators(cleaned, indicators, on="reporting_month")
@@ -115,27 +119,30 @@ def prepare_modeling_base(
 
 
 def upsert_loan_deliveries(
-    spark: SparkSession, source: Source, output_dir: Folder | None = None
+    spark: SparkSession, source: Source, output_dir: Folder | None = None, delivered_on: str = ""
 ) -> DataFrame:
     """Merge the delivered loan files into the stored panel, and list what became of each record.
 
     The first run fills ``merged_panel`` with the standing records of the input panel. A delivered
     record then replaces the stored one of its loan and month, or is added; refused lines go to
     ``quarantine``. A delivery is known by its content, so applying it again changes nothing, and a
-    load that broke off can be rerun.
+    load that broke off can be rerun. ``delivered_on`` (yyyy-MM-dd) is stored as the records' day of
+    landing, which is otherwise unknown.
     """
+    landed = date.fromisoformat(delivered_on) if delivered_on else None
     inputs, folder = open_inputs(spark, source), output_folder(spark, output_dir, "load")
-    stored, lines = merged_panel(spark, folder), inputs.loan_lines()
-    columns = ("record_id", "delivered_on", "month", *LOAN_FIELDS)
-    if stored.latest_version() is None:
-        stored.replace(panel.standing_records(inputs.panel()).select(*columns), version=0)
+    stored = merged_panel(spark, folder)
+
+    def fill_once() -> None:
+        if stored.latest_version() is None:
+            opening = panel.standing_records(inputs.panel())
+            stored.replace(opening.withColumn("source_id", F.col("record_id")), version=0)
 
-    delivery = deliveries.delivery_name(lines)
-    version = stored.version_labelled(delivery)
+    _, delivery = run_together(spark, fill_once, lambda: Delivery.of(inputs.loan_lines()))
+    version = stored.version_labelled(delivery.name)
     if version is None:
-        version = stored.latest_version() + 1
-        write_table(ingest.refused_lines(lines), join(folder, "quarantine", f"delivery={delivery}"))
-        stored.upsert(deliveries.delivered_records(lines).select(*columns), version, delivery)
+        write_table(delivery.refused, join(folder, "quarantine", f"delivery={delivery.name}"))
+        version = deliveries.merge(stored, delivery, landed)
     else:
-        log.info("delivery %s was already merged as version %d", delivery, version)
+        log.info("delivery %s was already merged as version %d", delivery.name, version)
     return deliveries.merge_report(stored, version)

@@ -5,19 +5,23 @@ report says otherwise, it also leads across months in which the loan was not rep
 """
 
 from collections.abc import Sequence
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from loanrisk.operators import deliveries, histories, migration, panel
+from loanrisk.functions.bands import RISK_STATES
+from loanrisk.operators import histories, migration, panel
+from loanrisk.operators.deliveries import Delivery
 from loanrisk.operators.ledger import MigrationLedger
 from loanrisk.operators.migration import STATE_PAIR
+from loanrisk.operators.small_tables import local_table
 from loanrisk.plans.shared import Scorer, raw_panel, standing_panel
 from loanrisk.session import run_together
 from loanrisk.sources.filesystem import Folder, join
 from loanrisk.sources.inputs import Source, open_inputs
-from loanrisk.sources.scratch import materialize, output_folder
-from loanrisk.sources.sinks import read_csv, write_csv, write_csv_report
+from loanrisk.sources.scratch import output_folder
+from loanrisk.sources.sinks import write_csv, write_csv_report
 
 
 def build_transition_matrix(
@@ -34,12 +38,15 @@ def build_transition_matrix(
 
 def publish_migration(records: DataFrame, folder: Folder) -> DataFrame:
     """The work of ``build_transition_matrix`` on any panel."""
-    spark, edges_path = records.sparkSession, join(folder, "transitions")
+    spark, pairs = records.sparkSession, list(product(RISK_STATES, repeat=2))
     edges = migration.edge_list(migration.transitions(panel.standing_records(records)))
-    write_csv(edges, edges_path)
-    # Counting the written transitions is cheaper than shuffling the panel a second time.
-    written = read_csv(spark, edges_path, edges.schema)
-    matrix = materialize(migration.transition_matrix(written), "matrix")
+    # The transitions are counted by the tasks that write them, which spares a second pass.
+    counters = (F.count_if(F.expr(f"from_state = '{a}' AND to_state = '{b}'")) for a, b in pairs)
+    counted = edges.observe(written := Observation(), F.array(*counters).alias("counts"))
+    write_csv(counted, join(folder, "transitions"))
+    cells = [(*pair, count) for pair, count in zip(pairs, written.get["counts"]) if count]
+    schema = "from_state string, to_state string, transition_count bigint"
+    matrix = migration.with_probabilities(local_table(spark, cells, schema))
     wide = migration.wide_matrix(matrix)
     run_together(
         spark,
@@ -127,12 +134,11 @@ def refresh_transition_counts(
     if ledger.counts.latest_version() is None:
         ledger.apply(panel.standing_records(inputs.panel()), precedence=F.lit(0), version=0)
 
-    lines = inputs.loan_lines()
-    delivery = deliveries.delivery_name(lines)
-    version = ledger.counts.version_labelled(delivery)
+    delivery = Delivery.of(inputs.loan_lines())
+    version = ledger.counts.version_labelled(delivery.name)
     if version is None:
         version = ledger.counts.latest_version() + 1
-        ledger.apply(deliveries.delivered_records(lines), F.lit(version), version, delivery)
+        ledger.apply(delivery.records, F.lit(version), version, delivery.name)
     return ledger.change_report(version)
 
 

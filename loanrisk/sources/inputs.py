@@ -1,5 +1,6 @@
 """The input folder that jobs and reports read."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 from loanrisk.schemas import MODELING_YEAR, PANEL_SCHEMA, PERIOD, TABLE_SCHEMAS, require_columns
 from loanrisk.sources import raw_files
 from loanrisk.sources.filesystem import Folder, exists, join
-from loanrisk.sources.keyed_table import KeyedTable
+from loanrisk.sources.keyed_table import KeyedTable, Partitioning
 
 LOAN_FILES = "loan_files"
 MACRO_FILES = "macro_series"
@@ -99,21 +100,31 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         """A table in its fixed schema. An absent column is an error; further ones are ignored."""
         path, schema = join(self.folder, f"{name}.parquet"), StructType.fromDDL(TABLE_SCHEMAS[name])
+        stored = self._as_stored(path, schema)
+        require_columns(stored, schema.names, path)
+        return stored.to(schema)
+
+    def stream(self, name: str, columns: Sequence[str] = ()) -> DataFrame:
+        """A table, or some columns of it, as a stream of its present and future files.
+
+        It is an error if the first or the last file that has landed lacks one of the columns.
+        """
+        path, schema = join(self.folder, f"{name}.parquet"), StructType.fromDDL(TABLE_SCHEMAS[name])
+        needed = list(columns or schema.names)
+        for file in raw_files.oldest_and_newest(self.spark, path):
+            require_columns(self.spark.read.parquet(file), needed, file)
+        # The file source refuses the path of a single file, but not a pattern that matches one.
+        pattern = join(self.folder, f"{{{name}.parquet}}")
+        return self._stream_reader().schema(schema).parquet(pattern).select(needed)
+
+    def _as_stored(self, path: str, schema: StructType) -> DataFrame:
         try:
             # Given the schema, the reader would silently fill an absent column with nulls.
-            stored = self.spark.read.parquet(path)
+            return self.spark.read.parquet(path)
         except AnalysisException as error:
             if error.getCondition() != _NO_FILES_YET:
                 raise
             return self.spark.read.schema(schema).parquet(path)
-        require_columns(stored, schema.names, path)
-        return stored.to(schema)
-
-    def stream(self, name: str) -> DataFrame:
-        """A table as a stream of the files that it has and that are added to it."""
-        # The file source refuses the path of a single file, but not a pattern that matches one.
-        pattern = join(self.folder, f"{{{name}.parquet}}")
-        return self._stream_reader().schema(TABLE_SCHEMAS[name]).parquet(pattern)
 
     def _stream_reader(self) -> DataStreamReader:
         if self.files_per_batch:
@@ -135,12 +146,15 @@ def open_inputs(spark: SparkSession, source: Source) -> Inputs:
 
 def merged_panel(spark: SparkSession, folder: Folder) -> KeyedTable:
     """The stored panel that deliveries are merged into: one record per loan and month."""
-    return KeyedTable(spark, join(folder, "merged_panel"), ("loan_id", "month"))
+    by_month = Partitioning("month", f"{PANEL_SCHEMA}, source_id bigint, month int")
+    path = join(folder, "merged_panel")
+    return KeyedTable(spark, path, ("loan_id", "month"), partitioning=by_month)
 
 
 def _written_panel(spark: SparkSession, folder: Folder) -> DataFrame:
     """The merged panel in a folder, or else its cleaned one, in which ``delivered_on`` is null."""
     merged = merged_panel(spark, folder)
     if merged.latest_version() is not None:
-        return merged.read().drop("month")
-    return spark.read.schema(PANEL_SCHEMA).parquet(join(folder, CLEANED_PANEL))
+        return merged.read().drop("source_id", "month")
+    cleaned = spark.read.schema(PANEL_SCHEMA).parquet(join(folder, CLEANED_PANEL))
+    return cleaned.drop("reporting_month")

@@ -3,10 +3,12 @@
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanrisk.sources.filesystem import is_complete, join, list_names
 from loanrisk.sources.sinks import write_table
@@ -21,6 +23,13 @@ class _Part(NamedTuple):
     path: str
 
 
+class Partitioning(NamedTuple):
+    """The key column by which each version is split into folders, and the table's schema."""
+
+    column: str
+    schema: str
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """Each update adds one numbered folder with its changed rows, and reading combines them.
@@ -31,6 +40,7 @@ class KeyedTable:
 
     An update has one row per key, and keys are never null. By default the newest row of a key
     stands. ``combine`` replaces that rule with an aggregation, for tables whose changes add up.
+    With a ``partitioning``, a filter on its column reads only the folders that match.
     """
 
     spark: SparkSession
@@ -38,6 +48,7 @@ class KeyedTable:
     keys: Sequence[str]
     combine: Callable[[DataFrame], DataFrame] | None = None
     compact_after: int = 32
+    partitioning: Partitioning | None = None
 
     def latest_version(self, before: int | None = None) -> int | None:
         """The newest complete version, or the newest below ``before``; None if there is none."""
@@ -89,13 +100,22 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str, label: str | None) -> DataFrame:
         name = f"{version:010d}-{kind}" + (f"-{label}" if label else "")
+        partition_by = []
+        if self.partitioning:
+            column, schema = self.partitioning
+            rows = rows.select(StructType.fromDDL(schema).names).hint("rebalance", column)
+            partition_by = [column]
         versioned = rows.withColumn("version", F.lit(version).cast("bigint"))
-        return write_table(versioned, join(self.path, name)).drop("version")
+        return write_table(versioned, join(self.path, name), partition_by).drop("version")
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         if not parts:
             raise FileNotFoundError(f"no complete version of the table at {self.path}")
-        return self.spark.read.parquet(*(part.path for part in parts))
+        if not self.partitioning:
+            return self.spark.read.parquet(*(part.path for part in parts))
+        # Spark finds partitions below one folder at a time, and an empty version has no schema.
+        reader = self.spark.read.schema(f"{self.partitioning.schema}, version bigint")
+        return reduce(DataFrame.unionByName, (reader.parquet(part.path) for part in parts))
 
     def _parts(self) -> list[_Part]:
         """All folders, finished or not, newest first."""

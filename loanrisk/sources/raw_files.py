@@ -1,6 +1,6 @@
 """Readers for files as senders deliver them. Each gives the rows of the matching landing table."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -9,6 +9,7 @@ from loanrisk.sources.filesystem import Folder, join
 DATE_HEADING = "observation_date"
 MAX_BROADCAST_FILES = 200_000
 
+_FILE_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
 # A line_id is a block number followed by the 33-bit row counter of monotonically_increasing_id().
 _ROW_BITS = 33
 _BLOCKS_PER_DELIVERY = 2**29
@@ -27,7 +28,7 @@ def read_loan_files(spark: SparkSession, folder: Folder) -> DataFrame:
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         (F.monotonically_increasing_id() % 2**_ROW_BITS).alias("row_in_task"),
-        F.col("value").alias("line_text"),
+        _line_text(),
     )
     blocks = _file_blocks(spark, folder)
     if len(text.inputFiles()) <= MAX_BROADCAST_FILES:
@@ -61,14 +62,27 @@ def read_macro_files(spark: SparkSession, folder: Folder) -> DataFrame:
 
 def stream_event_files(reader: DataStreamReader, folder: Folder) -> DataFrame:
     """The lines of JSON files as they land in a folder. Files carry no ids, so line_id is null."""
-    lines = reader.option("recursiveFileLookup", True).text(join(folder))
+    lines = reader.options(**_FILE_OPTIONS).text(join(folder))
     return lines.select(
         F.lit(None).cast("bigint").alias("line_id"),
         F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("line_text"),
+        _line_text(),
     )
 
 
+def oldest_and_newest(spark: SparkSession, folder: Folder) -> set[str]:
+    """The paths of the first and the last file to have landed in a folder, if any has."""
+    landing = F.struct("modificationTime", "path")
+    ends = _scan(spark, folder, "binaryFile").agg(F.min(landing).path, F.max(landing).path)
+    return set(ends.first()) - {None}
+
+
+def _line_text() -> Column:
+    """A line ends at LF or CRLF. Any other carriage return is a part of it."""
+    unterminated = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
+    return unterminated.alias("line_text")
+
+
 def _file_blocks(spark: SparkSession, folder: Folder) -> DataFrame:
     """Where each file starts when the delivery is laid end to end in blocks of equal size.
 
@@ -85,4 +99,4 @@ def _file_blocks(spark: SparkSession, folder: Folder) -> DataFrame:
 
 
 def _scan(spark: SparkSession, folder: Folder, file_format: str) -> DataFrame:
-    return spark.read.format(file_format).option("recursiveFileLookup", True).load(join(folder))
+    return spark.read.format(file_format).options(**_FILE_OPTIONS).load(join(folder))

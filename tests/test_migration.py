@@ -3,7 +3,9 @@
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from loanrisk.functions.months import month_number
 from loanrisk.operators import histories, migration
 from loanrisk.operators.ledger import MigrationLedger
 from loanrisk.operators.panel import standing_records
@@ -85,6 +87,33 @@ def test_a_filled_gap_retracts_one_transition_and_adds_two(spark, tmp_path):
     assert file_states(out) == files
 
 
+def test_an_update_reads_only_the_links_around_its_corrections(spark, tmp_path):
+    ledger = MigrationLedger.at(spark, tmp_path)
+    ledger.apply(standing(spark, history("a", [0] * 8)), F.lit(0), version=0)
+    needed = {f"month={month_number(f'2025-0{month}')}" for month in (3, 4, 5)}
+
+    def spoil(version, but=()):
+        """Made-up damage, which would stop any read of these links."""
+        for path in tmp_path.glob(f"transition_links/*{version}-changes/*/*.parquet"):
+            if path.parent.name not in but:
+                path.write_bytes(b"unreadable")
+
+    spoil(0, but=needed)
+    ledger.apply(standing(spark, [record(20, "a", "042025", 1)]), F.lit(1), version=1)
+    spoil("[01]")
+    ledger.apply(standing(spark, [record(21, "a", "092025", 2)]), F.lit(2), version=2)
+    counts = ledger.change_report(2).select("from_state", "to_state", "count_after")
+    assert_same_rows(
+        counts.collect(),
+        [
+            ("Current", "Current", 5),
+            ("Current", "30 DPD", 1),
+            ("30 DPD", "Current", 1),
+            ("Current", "60 DPD", 1),
+        ],
+    )
+
+
 def test_spells_end_by_cure_gap_unknown_status_or_not_at_all(spark):
     rows = history("a", [1, 2, 0, 1, "-", 1, None, 4, 3])
     assert_same_rows(

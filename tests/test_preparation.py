@@ -1,8 +1,10 @@
 """The jobs on delivered loan files: what they write, and what a rerun does."""
 
+from datetime import date
+
 import pytest
 
-from loanrisk.plans import preparation, records
+from loanrisk.plans import preparation, records, transitions
 from loanrisk.schemas import LOAN_FIELDS
 from loanrisk.sources.inputs import Inputs
 from tests.compare import assert_same_rows, file_states, read_single_csv, read_single_json
@@ -109,3 +111,31 @@ def test_reports_read_the_panel_as_of_the_latest_delivery(spark, delivery, out,
     assert set(LOAN_FIELDS) <= set(merged.panel().columns)
     portfolio = records.latest_per_loan(spark, merged).select("loan_id", "servicer_name")
     assert dict(portfolio.collect()) == {"001": "First Servicer", "002": None}
+
+
+def test_the_same_lines_with_another_winner_are_another_delivery(spark, out, tmp_path):
+    for first_id, statuses in ((1, [0, 3]), (10, [3, 0])):
+        lines = [
+            loan_line(loan_id="a", monthly_reporting_period="022025", current_loan_delinquency=n)
+            for n in statuses
+        ]
+        source = write_inputs(
+            tmp_path / str(first_id),
+            loan_months=history("a", [0]),
+            loan_file_lines=numbered(lines, first_id=first_id),
+        )
+        merged = load(spark, source, out)
+        counts = transitions.refresh_transition_counts(spark, source, out)
+    assert merged["a", "2025-02"] == ("updated", 0)
+    assert dict(counts.select("to_state", "count_after").collect()) == {"Current": 1, "90+ DPD": 0}
+
+
+def test_merged_records_have_ids_of_their_own_and_the_given_day(spark, out, tmp_path):
+    source = write_inputs(
+        tmp_path / "in",
+        loan_months=history("a", [0, 0], first_record_id=0, delivered_on=date(2025, 2, 28)),
+        loan_file_lines=numbered([loan_line(loan_id=name) for name in "bc"], first_id=0),
+    )
+    preparation.upsert_loan_deliveries(spark, source, out, delivered_on="2025-03-01")
+    audit = records.panel_integrity_audit(spark, Inputs(spark, source, panel_dir=out))
+    assert audit.collect() == [("First Servicer", 4, 0, 0, 0, 4, 0, 2)]

@@ -46,6 +46,12 @@ def test_line_ids_follow_file_and_line_order_however_files_are_split(spark, tmp_
     assert lines[0].file_name == "2025Q1.csv"
 
 
+def test_a_carriage_return_inside_a_line_does_not_end_it(spark, tmp_path):
+    (tmp_path / "delivery.csv").write_bytes(b"A\rB\r\nC\n")
+    lines = sorted(raw_files.read_loan_files(spark, tmp_path).collect())
+    assert [line.line_text for line in lines] == ["A\rB", "C"]
+
+
 def test_macro_files_are_named_by_their_heading_and_keep_their_types(spark, tmp_path):
     folder = tmp_path / "macro_series"
     folder.mkdir()
