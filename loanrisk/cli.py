@@ -85,10 +85,12 @@ def _add_setting(job: argparse.ArgumentParser, setting: inspect.Parameter) -> No
     if setting.name == "checkpoint_dir":
         job.add_argument("--checkpoint", dest=setting.name, help="folder for the stream's progress")
         job.add_argument("--files-per-batch", type=int, help="default: all that have landed")
+    elif isinstance(default, bool):
+        job.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     elif isinstance(default, tuple):
         shown = " ".join(map(str, default))
         job.add_argument(
             flag, nargs="+", type=type(default[0]), default=default, help=f"default: {shown}"
         )
     elif setting.name != "output_dir":
-        job.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
+        job.add_argument(flag, type=type(default), default=default, help=f"default: {default!r}")

@@ -12,7 +12,7 @@ from loanrisk.functions.columns import look_up
 
 @dataclass(frozen=True)
 class CategoryLookup:
-    """A table of feature, category and number.
+    """A table with one number per feature and category. A null category stands for null codes.
 
     ``rows`` is its content if that was found to be small. It then goes into the plan as constants;
     otherwise the table is joined.
@@ -30,12 +30,18 @@ class CategoryLookup:
             listed = table.where(F.col("feature") == name).select(
                 "category", F.col("number").cast("double").alias(name + suffix)
             )
-            coded = records.withColumn("category", normalized_code(name))
-            records = coded.join(listed, "category", "left").drop("category")
+            same_code = normalized_code(name).eqNullSafe(F.col("category"))
+            records = records.join(listed, same_code, "left").drop("category")
         return records
 
     def _inline(self, feature: str) -> Column:
-        numbers = {row[1]: row[2] for row in self.rows if row[0] == feature and row[1] is not None}
-        # Listing the placeholders here spares normalizing every record's code.
-        numbers.update(dict.fromkeys(PLACEHOLDER_CODES, numbers.get(MISSING)))
-        return look_up(feature, numbers)
+        numbers = numbers_by_code(self.rows, feature)
+        if_null = numbers.pop(None, None)
+        listed = look_up(feature, numbers)
+        return listed if if_null is None else F.when(F.isnull(feature), if_null).otherwise(listed)
+
+
+def numbers_by_code(rows: Sequence[tuple], feature: str) -> dict[str | None, float | None]:
+    """A feature's numbers by code as it is sent, which spares normalizing every record's code."""
+    numbers = {row[1]: row[2] for row in rows if row[0] == feature}
+    return numbers | dict.fromkeys(PLACEHOLDER_CODES, numbers.get(MISSING))

@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanrisk.functions.bands import normalized_code
+from loanrisk.functions.bands import MISSING, normalized_code
 from loanrisk.models.categories import CategoryLookup
 from loanrisk.operators.macro import with_indicators
 from loanrisk.operators.ordering import running_totals
@@ -22,6 +23,7 @@ from loanrisk.schemas import (
     BAND_FEATURES,
     CATEGORICAL_FEATURES,
     CODE_FEATURES,
+    DELINQUENCY,
     FEATURES,
     NUMERIC_FEATURES,
     require_columns,
@@ -47,6 +49,31 @@ def normalize_categories(
     return records.withColumns({name: normalized_code(name, null_as_missing) for name in features})
 
 
+@dataclass(frozen=True)
+class TrainingOptions:
+    """How to treat what is unknown in the training records.
+
+    Attributes:
+        drop_unknown_status: Leave out the records whose label of 0 is only a guess.
+        null_as_missing: Count a null code as 'Missing', in training and in the saved model.
+    """
+
+    drop_unknown_status: bool = False
+    null_as_missing: bool = False
+
+    def rows(self, records: DataFrame) -> DataFrame:
+        """The records to train on."""
+        known = records.dropna(subset=DELINQUENCY) if self.drop_unknown_status else records
+        return normalize_categories(known, null_as_missing=True) if self.null_as_missing else known
+
+    def terms(self, fitted: DataFrame) -> DataFrame:
+        """The terms to save, so that scoring treats a null code as training did."""
+        if not self.null_as_missing:
+            return fitted
+        for_nulls = fitted.where(F.col("category") == MISSING).drop("category")
+        return fitted.unionByName(for_nulls, allowMissingColumns=True)
+
+
 def numeric_means(records: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
     """Per feature: rows with and without a value, and the mean, which is 0 if there is none."""
     summaries = (
@@ -66,50 +93,64 @@ def category_indexes(records: DataFrame) -> DataFrame:
     A last row with a null category is the bucket for null and unseen values.
     """
     # Counting combinations first means unpivoting thousands of groups and not every record.
-    code_counts, band_counts = (
-        records.groupBy(*features).count().unpivot("count", list(features), *_CATEGORY)
-        for features in (CODE_FEATURES, BAND_FEATURES)
+    combinations = records.groupingSets([CODE_FEATURES, BAND_FEATURES], *CATEGORICAL_FEATURES).agg(
+        F.count("*").alias("count"), (F.grouping(CODE_FEATURES[0]) == 0).alias("of_codes")
     )
+    seen = combinations.unpivot(["count", "of_codes"], None, *_CATEGORY)
+    seen = seen.where(F.col("of_codes") == F.col("feature").isin(*CODE_FEATURES)).drop("of_codes")
     last_buckets = local_table(
         records.sparkSession,
         [(0, name, None) for name in CATEGORICAL_FEATURES],
         "count bigint, feature string, category string",
     )
     counts = (
-        code_counts.union(band_counts)
-        .union(last_buckets)
+        seen.union(last_buckets)
         .withColumn("category", normalized_code("category"))
         .groupBy(*_CATEGORY)
         .agg(F.sum("count").alias("row_count"), F.lit(1).alias("categories"))
     )
     order = [F.isnull("category"), F.desc("row_count"), "category"]
-    ranked = running_totals(counts, order, ["feature"], sums=["categories"])
+    stretch = F.struct(F.isnull("category"), -F.col("row_count"), F.substring("category", 1, 4))
+    ranked = running_totals(counts, order, ["feature"], sums=["categories"], slice_by=stretch)
     index = F.col("categories_before").cast("int").alias("category_index")
     return ranked.select(*_CATEGORY, index, "row_count")
 
 
 @dataclass(frozen=True)
 class FeatureEncoder:
-    """The means and category indexes learned from training records."""
+    """The means, spreads and category indexes learned from training records."""
 
+    row_count: int
     means: dict[str, float]
+    spreads: dict[str, float]
     indexes: DataFrame
     last_buckets: dict[str, int]
     lookup: CategoryLookup
 
     @classmethod
-    def fit(cls, records: DataFrame) -> Self:
-        """Learn from records that have all 28 features. Its scans read different columns."""
+    def fit(cls, records: DataFrame, numbers: Sequence[str] = NUMERIC_FEATURES) -> Self:
+        """Learn from records that have all 28 features. Its two scans read different columns."""
         require_columns(records, FEATURES)
-        means, indexes = run_together(
+        moments = (
+            f"array({', '.join(f'zeroifnull({moment}({name}))' for name in numbers)})"
+            for moment in ("avg", "stddev_pop")
+        )
+        (row_count, means, spreads), indexes = run_together(
             records.sparkSession,
-            lambda: numeric_means(records).select("feature", "fill_value").collect(),
+            records.selectExpr("count(*)", *moments).first,
             lambda: materialize(category_indexes(records), "category-indexes"),
         )
-        last_buckets = indexes.where(F.isnull("category")).select("feature", "category_index")
-        numbers = indexes.drop("row_count")
-        lookup = CategoryLookup(numbers, collect_if_small(numbers))
-        return cls(dict(means), indexes, dict(last_buckets.collect()), lookup)
+        table = indexes.drop("row_count")
+        rows = collect_if_small(table)
+        last = rows or table.where(F.isnull("category")).collect()
+        return cls(
+            row_count,
+            dict(zip(numbers, means)),
+            dict(zip(numbers, spreads)),
+            indexes,
+            {feature: index for feature, category, index in last if category is None},
+            CategoryLookup(table, rows),
+        )
 
     def with_indexes(self, records: DataFrame) -> DataFrame:
         """Add ``<feature>_index`` for every categorical feature."""
@@ -130,3 +171,26 @@ class FeatureEncoder:
         indexes = [f"{name}_index" for name in CATEGORICAL_FEATURES]
         features = F.array(*self.numbers(), *indexes)
         return self.with_indexes(records).withColumn("features", features).drop(*indexes)
+
+    def dummy_counts(self) -> dict[str, int]:
+        """The number of categories of each feature that has any, in the order of ``one_hot``."""
+        return {name: size for name in CATEGORICAL_FEATURES if (size := self.last_buckets[name])}
+
+    def one_hot(self, records: DataFrame, numbers: Sequence[Column]) -> DataFrame:
+        """Add ``features``, a sparse vector: the ``numbers``, then a dummy for each category."""
+        sizes = self.dummy_counts()
+        # Declaring the number of values spares MLlib a pass over the records.
+        nominal = {
+            f"{name}_nominal": F.col(f"{name}_index").alias(
+                f"{name}_nominal", metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}}
+            )
+            for name, size in sizes.items()
+        }
+        named = {f"number_{place}": number for place, number in enumerate(numbers)}
+        dummies = [f"{name}_dummies" for name in sizes]
+        parts = self.with_indexes(records).withColumns(named).select("*", *nominal.values())
+        if sizes:
+            encoder = OneHotEncoder(inputCols=list(nominal), outputCols=dummies)
+            parts = encoder.fit(parts).transform(parts)
+        assembler = VectorAssembler(inputCols=[*named, *dummies], outputCol="features")
+        return assembler.transform(parts).select(*records.columns, "features")

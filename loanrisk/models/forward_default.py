@@ -1,22 +1,21 @@
 """Predicting which performing loans become seriously delinquent in the coming months."""
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.functions import months
 from loanrisk.functions.bands import SERIOUS_PAYMENTS_BEHIND, serious_flag
-from loanrisk.functions.columns import add_up, logistic
-from loanrisk.models.default_model import fit_logistic
-from loanrisk.models.risk_factors import risk_factors
+from loanrisk.models.features import FeatureEncoder
+from loanrisk.models.ridge import RidgeDesign
 from loanrisk.models.sampling import TEST, TRAIN
 from loanrisk.operators.macro import with_last_known_indicators
-from loanrisk.operators.panel import loan_timeline
-from loanrisk.schemas import DELINQUENCY
+from loanrisk.operators.panel import loan_timeline, with_bands
+from loanrisk.schemas import DELINQUENCY, FEATURES, NUMERIC_FEATURES
 from loanrisk.sources.scratch import materialize
 
 SCORE = "score"
-_PENALTY = 1e-4
 
 
 def forward_default_scores(
@@ -39,16 +38,14 @@ def forward_default_scores(
     )
     ahead = loan_timeline().rangeBetween(1, horizon_months)
     outcome = F.when(side != SCORE, F.zeroifnull(F.max(serious_flag()).over(ahead)))
-    features = _status_features() | risk_factors()
-    performing = (
-        with_last_known_indicators(standing, observations)
-        .withColumns({"side": side, "outcome": outcome, **features})
-        .where(F.col(DELINQUENCY).between(0, SERIOUS_PAYMENTS_BEHIND - 1))
-        .select("loan_id", month, "side", "outcome", *features)
+    statuses = _status_features()
+    performing = standing.withColumns({"side": side, "outcome": outcome, **statuses}).where(
+        F.col(DELINQUENCY).between(0, SERIOUS_PAYMENTS_BEHIND - 1)
     )
-    rows = materialize(performing, "forward-features")
-    pd = _fitted_pd(rows.where(F.col("side") == TRAIN), list(features))
-    return rows.select("loan_id", months.reporting_month(), "side", "outcome", pd.alias("pd"))
+    rows = with_bands(with_last_known_indicators(performing, observations))
+    rows = rows.select("loan_id", month, "side", "outcome", *statuses, *FEATURES)
+    scored = _with_fitted_pd(materialize(rows, "forward-features"), list(statuses))
+    return scored.select("loan_id", months.reporting_month(), "side", "outcome", "pd")
 
 
 def _status_features() -> dict[str, Column]:
@@ -62,24 +59,18 @@ def _status_features() -> dict[str, Column]:
     }
 
 
-def _fitted_pd(training: DataFrame, features: list[str]) -> Column:
-    """Fit a logistic regression of ``outcome`` and return it as an expression.
-
-    The features are whole steps, so the optimiser iterates over weighted cells and not over rows.
-    """
-    cells = materialize(training.groupBy("outcome", *features).count(), "training-cells")
-    outcomes = dict(cells.groupBy("outcome").sum("count").collect())
-    if len(outcomes) < 2:
+def _with_fitted_pd(rows: DataFrame, statuses: list[str]) -> DataFrame:
+    """Add the ``pd`` of a ridge regression on the statuses and all 28 features."""
+    training = rows.where(F.col("side") == TRAIN)
+    encoder = FeatureEncoder.fit(training, (*NUMERIC_FEATURES, "outcome"))
+    if not 0 < (share := encoder.means["outcome"]) < 1:
         # With one outcome only, a smoothed rate is all that the training rows can tell.
-        return F.lit((outcomes.get(1, 0) + 1) / (sum(outcomes.values()) + 2))
-    intercept, weights = fit_logistic(
-        cells.withColumn("features", array_to_vector(F.array(*features))),
-        labelCol="outcome",
-        weightCol="count",
-        regParam=_PENALTY,
-    )
-    effects = (F.col(name) * weight for name, weight in zip(features, weights))
-    return logistic(add_up(effects) + intercept)
+        rate = (share * encoder.row_count + 1) / (encoder.row_count + 2)
+        return rows.withColumn("pd", F.lit(rate))
+    design = RidgeDesign(encoder, statuses)
+    model = LogisticRegression(labelCol="outcome", **design.penalty()).fit(design.encode(training))
+    pd = vector_to_array(F.col("probability"))[1]
+    return model.transform(design.encode(rows)).withColumn("pd", pd)
 
 
 def _indicator(condition: Column) -> Column:

@@ -2,37 +2,54 @@
 
 from itertools import product
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.functions import markov, months
-from loanrisk.functions.bands import CURRENT, MISSING, RISK_STATES, STATE_SLUGS
-from loanrisk.models.risk_factors import risk_factors
+from loanrisk.functions.bands import CURRENT, RISK_STATES, STATE_SLUGS
+from loanrisk.models.features import FeatureEncoder
+from loanrisk.models.ridge import RidgeDesign
 from loanrisk.operators.macro import with_last_known_indicators
 from loanrisk.operators.migration import STATE_PAIR, transitions
+from loanrisk.operators.panel import with_bands
 from loanrisk.operators.small_tables import local_table
+from loanrisk.schemas import FEATURES
 from loanrisk.sources.scratch import materialize
 
-_PENALTY = 1e-5
+_STATUSES = {f"from_{slug}": state for state, slug in STATE_SLUGS.items() if state != CURRENT}
+_STOPPING_RULE = {"tol": 1e-5, "maxIter": 100}
 
 
 def next_state_chances(
     standing: DataFrame, observations: DataFrame, train_through: str
 ) -> DataFrame:
-    """Fit a multinomial regression on one-month transitions and score those that end later."""
-    factors = risk_factors()
-    records = with_last_known_indicators(standing, observations).withColumns(factors)
-    moves = transitions(records, max_months=1).select("loan_id", "month", *STATE_PAIR, *factors)
+    """Fit a multinomial ridge regression on one-month transitions, and score those that end later.
+
+    It sees the present state and all 28 features of the earlier record.
+    """
+    moves = with_last_known_indicators(transitions(standing, max_months=1), observations)
+    moves = with_bands(moves).select("loan_id", "month", *STATE_PAIR, *FEATURES)
     moves = materialize(moves, "transitions")
     in_training = F.col("month") + 1 <= months.month_number(train_through)
+    design = RidgeDesign(FeatureEncoder.fit(moves.where(in_training)), list(_STATUSES))
+
+    def encoded(rows: DataFrame) -> DataFrame:
+        statuses = {name: F.col("from_state") == state for name, state in _STATUSES.items()}
+        return design.encode(rows.withColumns({n: s.cast("double") for n, s in statuses.items()}))
+
+    # One imagined transition of a mean loan per pair of states keeps every chance above zero.
+    pairs = product(RISK_STATES, repeat=2)
+    prior = local_table(moves.sparkSession, pairs, "from_state string, to_state string")
+    examples = encoded(moves.where(in_training).unionByName(prior, allowMissingColumns=True))
+    label = F.array_position(markov.state_names(), F.col("to_state")) - 1
+    regression = LogisticRegression(family="multinomial", **_STOPPING_RULE, **design.penalty())
+    model = regression.fit(examples.select(label.alias("label"), "features"))
 
-    model = _fit(moves.where(in_training), list(factors))
-    later = moves.where(~in_training).select("*", _feature_vector(list(factors)))
     chances = F.col("chances")
     return (
-        model.transform(later)
+        model.transform(encoded(moves.where(~in_training)))
         .withColumn("chances", vector_to_array(F.col("probability")))
         .select(
             "loan_id",
@@ -41,29 +58,3 @@ def next_state_chances(
             *(chances[place].alias(f"p_{slug}") for place, slug in enumerate(STATE_SLUGS.values())),
         )
     )
-
-
-def _fit(moves: DataFrame, factors: list[str]) -> LogisticRegressionModel:
-    """The factors are whole steps, so the optimiser iterates over weighted cells, not over rows."""
-    # One imagined transition of a typical loan per pair of states keeps every chance above zero.
-    prior = local_table(
-        moves.sparkSession, product(RISK_STATES, repeat=2), "from_state string, to_state string"
-    ).withColumns(dict.fromkeys(factors, F.lit(0.0)))
-    examples = moves.select(prior.columns).union(prior)
-    cells = materialize(examples.groupBy(prior.columns).count(), "training-cells")
-    label = F.array_position(markov.state_names(), F.col("to_state")) - 1
-    regression = LogisticRegression(family="multinomial", weightCol="count", regParam=_PENALTY)
-    return regression.fit(cells.select(label.alias("label"), "count", _feature_vector(factors)))
-
-
-def _feature_vector(factors: list[str]) -> Column:
-    """The present state, and each factor once for loans that are behind and once for the others."""
-    state = F.col("from_state")
-    is_behind = ~state.isin(CURRENT, MISSING)
-    states = [(state == name).cast("double") for name in RISK_STATES if name != CURRENT]
-    effects = [
-        F.when(group, F.col(factor)).otherwise(0.0)
-        for group in (is_behind, ~is_behind)
-        for factor in factors
-    ]
-    return array_to_vector(F.array(*states, *effects)).alias("features")

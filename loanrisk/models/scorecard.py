@@ -35,20 +35,23 @@ class Scorecard:
     intercept: float
     numeric: dict[str, NumericTerm]
     categories: CategoryLookup
+    terms: DataFrame
 
     @classmethod
     def from_terms(cls, terms: DataFrame) -> Self:
         """Load a table with the columns feature, category, weight and fill_value.
 
-        Terms of one numeric feature add up, and terms of unknown features are ignored.
+        Terms of one numeric feature add up, as do those of one category. Terms of unknown features
+        are ignored.
         """
         feature = F.col("feature")
-        effects = terms.selectExpr("feature", "category", "weight", "weight * fill_value AS filled")
+        sums = (F.sum("weight").alias("weight"), F.expr("sum(weight * fill_value) AS filled"))
+        effects = terms.groupBy(feature, "category").agg(*sums)
         rows = collect_if_small(effects)
         categories = CategoryLookup(effects.drop("filled"), rows)
         if rows is None:
-            summed = effects.where(feature.isin(INTERCEPT, *NUMERIC_FEATURES)).groupBy(feature)
-            rows = summed.sum("weight", "filled").toDF("feature", "weight", "filled").collect()
+            numbers = terms.where(feature.isin(INTERCEPT, *NUMERIC_FEATURES))
+            rows = numbers.groupBy(feature).agg(*sums).collect()
 
         def term(name: str) -> NumericTerm:
             own = [row for row in rows if row.feature == name]
@@ -57,18 +60,18 @@ class Scorecard:
             )
 
         numeric = {name: term(name) for name in NUMERIC_FEATURES}
-        return cls(term(INTERCEPT).weight, numeric, categories)
+        return cls(term(INTERCEPT).weight, numeric, categories, terms)
 
     def effect(self, feature: str) -> Column:
         """What a numeric feature adds to the log odds."""
-        return F.expr(self._effect_sql(feature))
+        return F.expr(self.effect_sql(feature))
 
     def with_log_odds(self, records: DataFrame, name: str = "log_odds") -> DataFrame:
         """Add the log odds to records that have all 28 features."""
         require_columns(records, FEATURES)
         weights = [f"{feature}_weight" for feature in CATEGORICAL_FEATURES]
         effects = [
-            *map(self._effect_sql, NUMERIC_FEATURES),
+            *map(self.effect_sql, NUMERIC_FEATURES),
             *(f"zeroifnull({weight})" for weight in weights),
         ]
         weighted = self.categories.attach(records, CATEGORICAL_FEATURES, "_weight")
@@ -79,7 +82,8 @@ class Scorecard:
         """Add ``log_odds``, ``pd``, ``prediction`` and ``pd_band``."""
         return with_pd(self.with_log_odds(records))
 
-    def _effect_sql(self, feature: str) -> str:
+    def effect_sql(self, feature: str) -> str:
+        """``effect`` as an expression in Spark SQL."""
         weight, effect_if_null = self.numeric[feature]
         if weight == 0:
             return f"if({feature} IS NULL, {effect_if_null!r}D, 0D)"

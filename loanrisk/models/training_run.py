@@ -2,7 +2,7 @@
 
 import logging
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loanrisk.functions.loss import LGD_METHOD
 from loanrisk.models.default_model import DefaultModel, MissingClassError, fit_default_model
+from loanrisk.models.features import TrainingOptions
 from loanrisk.models.sampling import SAMPLE_FRACTION, TEST, TRAIN, sample_rows, split_side
 from loanrisk.operators.discrimination import rank_statistics
 from loanrisk.operators.evaluation import OUTCOMES, classification_summary, confusion_counts
@@ -53,6 +54,7 @@ def train_and_publish(
     folder: Folder,
     fraction: float = SAMPLE_FRACTION,
     may_enlarge: bool = False,
+    options: TrainingOptions = TrainingOptions(),
 ) -> DataFrame:
     """Train on a sample of records that have the label and the 28 features; return the metrics.
 
@@ -60,7 +62,7 @@ def train_and_publish(
     lacks a class is doubled until it has both. The model that is evaluated is the reloaded one.
     """
     spark, model_dir = records.sparkSession, join(folder, MODEL_FOLDER)
-    sample = _usable_sample(records, row_key, fraction, may_enlarge)
+    sample = _usable_sample(options.rows(records), row_key, fraction, may_enlarge)
     write_figures(
         spark,
         join(folder, "sample_counts"),
@@ -68,7 +70,8 @@ def train_and_publish(
         serious_rows=sample.labelled(1),
         other_rows=sample.labelled(0),
     )
-    fit_default_model(sample.part(TRAIN)).save(model_dir)
+    fitted = fit_default_model(sample.part(TRAIN))
+    replace(fitted, terms=options.terms(fitted.terms)).save(model_dir)
     model = DefaultModel.load(spark, model_dir)
     log.info("saved model: %s", dict(model.coefficients.select("feature", "coefficient").collect()))
     return _publish_reports(model, sample, folder)

@@ -1,18 +1,21 @@
 """Jobs that fit models of default and migration."""
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.functions.columns import logistic
 from loanrisk.models.default_model import DefaultModel, fit_default_model, fit_one_hot_terms
-from loanrisk.models.features import model_inputs
+from loanrisk.models.features import TrainingOptions, model_inputs
 from loanrisk.models.forward_default import forward_default_scores
+from loanrisk.models.mllib_export import as_mllib_model
 from loanrisk.models.next_state import next_state_chances
 from loanrisk.models.sampling import SAMPLE_FRACTION, TRAIN, split_side
 from loanrisk.models.scorecard import Scorecard
 from loanrisk.models.training_run import MODEL_FOLDER, train_and_publish
-from loanrisk.operators import losses, panel
-from loanrisk.plans.shared import macro_months, panel_features, standing_panel
+from loanrisk.operators import arrivals, losses, macro, panel
+from loanrisk.plans.shared import Scorer, macro_months, panel_features, standing_panel
 from loanrisk.schemas import DELINQUENCY, FEATURES, LABEL
 from loanrisk.sources.filesystem import Folder, join
 from loanrisk.sources.inputs import Source, open_inputs
@@ -24,17 +27,39 @@ def train_pd_model(
     source: Source,
     output_dir: Folder | None = None,
     sample_fraction: float = SAMPLE_FRACTION,
+    drop_unknown_status: bool = False,
+    null_as_missing: bool = False,
 ) -> DataFrame:
     """Sample and split the panel, fit and evaluate the default model, and return its metrics.
 
     Writes ``model``, which any scoring job can then use; ``model_metrics`` and ``sample_counts``
     as JSON; and ``confusion_matrix``, ``predictions_sample`` and ``model_coefficients`` as CSV.
-    Stops with a ``MissingClassError`` if the training rows are all of one class.
+    Stops with a ``MissingClassError`` if the training rows are all of one class. A record of
+    unknown status counts as not delinquent, and a null code as an unseen one, unless an option
+    says otherwise.
     """
     inputs = open_inputs(spark, source)
     records = model_inputs(panel.with_month(inputs.panel_with_row_keys()), macro_months(inputs))
     folder = output_folder(spark, output_dir, "training")
-    return train_and_publish(records, "row_key", folder, sample_fraction)
+    options = TrainingOptions(drop_unknown_status, null_as_missing)
+    return train_and_publish(records, "row_key", folder, sample_fraction, options=options)
+
+
+def export_portable_model(
+    spark: SparkSession, source: Source, output_dir: Folder | None = None
+) -> DataFrame:
+    """Publish the default model as an MLlib pipeline, and score the arrivals with the written copy.
+
+    Any Spark program can load ``portable_model`` with ``PipelineModel.load`` and apply it to the 28
+    features as they come, in a table or a stream. Each arrival counts once.
+    """
+    scorer = Scorer.load(spark, source)
+    path = join(output_folder(spark, output_dir, "export"), "portable_model")
+    as_mllib_model(scorer.scorecard).write().overwrite().save(path)
+    events = arrivals.with_event_time(scorer.inputs.arrivals())
+    scored = PipelineModel.load(path).transform(macro.with_indicators(events, scorer.macro_months))
+    pd = vector_to_array(F.col("probability"))[1].alias("pd")
+    return scored.select("arrival_id", "loan_id", pd, F.col("prediction").cast("int")).distinct()
 
 
 def pd_model_coefficients(spark: SparkSession, source: Source) -> DataFrame:

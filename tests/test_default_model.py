@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
@@ -15,11 +15,12 @@ from loanrisk.models.sampling import split_side
 from loanrisk.models.training_run import train_and_publish
 from loanrisk.plans import expected_loss, model_data, training, validation
 from loanrisk.plans.shared import Scorer, panel_features
-from loanrisk.schemas import CATEGORICAL_FEATURES, FEATURES, LABEL, NUMERIC_FEATURES
+from loanrisk.schemas import CATEGORICAL_FEATURES, FEATURES, INDICATORS, LABEL, NUMERIC_FEATURES
 from loanrisk.sources.inputs import Inputs
+from loanrisk.streaming.runner import append_to_table
 from tests.compare import assert_same_rows, query, read_single_csv, read_single_json
 from tests.scores import is_plausible_draw, least_log_loss, log_loss, roc_area
-from tests.tables import history, write_inputs
+from tests.tables import arrival, history, write_inputs
 
 
 def vectors_and_labels(spark, folder):
@@ -141,6 +142,50 @@ def test_a_model_saved_by_mllib_gives_the_same_pds(
     assert_same_rows(scored.select("record_id", "pd").collect(), expected.collect())
 
 
+@pytest.mark.parametrize("padding", [0, 2_000])
+def test_terms_of_one_category_add_up_in_a_model_of_any_size(spark, tmp_path, padding):
+    terms = [("channel", "R", 1.0, 0.0), ("channel", "R", 0.5, 0.0), ("channel", None, -1.0, 0.0)]
+    terms += [("property_state", str(number), 0.0, 0.0) for number in range(padding)]
+    rows = history("a", [0]) + history("b", [0], 2, channel=None)
+    source = write_inputs(tmp_path, loan_months=rows, pd_model_terms=terms)
+    scored = Scorer.load(spark, source).whole_panel().select("loan_id", "log_odds")
+    assert_same_rows(scored.collect(), [("a", 1.5), ("b", -1.0)])
+
+
+def test_training_options_reach_the_saved_model(spark, odd_dir, tmp_path):
+    options = {"sample_fraction": 1.0, "drop_unknown_status": True, "null_as_missing": True}
+    metrics = training.train_pd_model(spark, odd_dir, tmp_path, **options).first()
+    known = query(odd_dir, "SELECT count(current_loan_delinquency) FROM records")
+    assert [(metrics.train_rows + metrics.test_rows,)] == known
+
+    feed = [
+        arrival(number, "a", "2025-04-01 09:00:00", channel=code)
+        for number, code in enumerate([None, "NA", "unseen"])
+    ]
+    source = Inputs(spark, write_inputs(tmp_path / "in", loan_arrivals=feed), tmp_path / "model")
+    null, missing, unseen = sorted(training.export_portable_model(spark, source).collect())
+    assert null.pd == missing.pd != unseen.pd
+
+
+def test_the_exported_model_scores_tables_and_streams_alike(spark, odd_rows, tmp_path):
+    code = "it's \\ ${x} __THIS__"
+    more = {
+        "pd_model_terms": [("channel", code, 2.0, 0.0)],
+        "loan_arrivals": [arrival(-1, "a", "2025-04-01 09:00:00", channel=code)],
+    }
+    tables = {name: rows + more.get(name, []) for name, rows in odd_rows.items()}
+    source, out = write_inputs(tmp_path / "in", **tables), tmp_path / "out"
+    expected = "SELECT DISTINCT arrival_id, loan_id, pd, prediction FROM scored_arrivals"
+    scored = training.export_portable_model(spark, source, out)
+    assert_same_rows(scored.collect(), query(source, expected))
+
+    unknown_economy = dict.fromkeys(INDICATORS, F.lit(None).cast("double"))
+    stream = Inputs(spark, source).stream("loan_arrivals").withColumns(unknown_economy)
+    predictions = PipelineModel.load(str(out / "portable_model")).transform(stream)
+    written = append_to_table(predictions.select("prediction"), str(out / "rows"), out / "progress")
+    assert written.dropna().count() == len(tables["loan_arrivals"])
+
+
 def test_metrics_equal_those_of_mllib(spark, odd_dir):
     scored = Scorer.load(spark, odd_dir).whole_panel()
     scored = scored.selectExpr(f"{LABEL} AS label", "double(prediction) AS prediction", "pd")

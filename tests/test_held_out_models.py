@@ -38,6 +38,34 @@ def assert_same_chances(first: pd.DataFrame, second: pd.DataFrame, keys: list[st
     pd.testing.assert_frame_equal(first, second, atol=1e-4)
 
 
+@pytest.fixture(scope="module")
+def planted_dir(tmp_path_factory):
+    """Loans that default a month after their first, the more by channel 'B' or in hard times."""
+    random, rows, jobless = np.random.default_rng(1), [], [4, 10] * 6
+    for month, rate in enumerate(jobless[:-1]):
+        for number in range(300):
+            channel = "RB"[number % 2]
+            defaults = random.random() < 0.05 + 0.2 * (channel == "B") + 0.2 * (rate == 10)
+            statuses = ["-"] * month + [0, 3 * int(defaults)]
+            rows += history(f"{month}/{number}", statuses, 20 * len(rows), channel=channel)
+    series = [("UNRATE", f"2025-{n:02d}-01", str(rate)) for n, rate in enumerate(jobless, start=1)]
+    folder = tmp_path_factory.mktemp("planted")
+    return write_inputs(folder, loan_months=rows, macro_observations=series)
+
+
+@pytest.mark.parametrize(
+    ("model", "chance"),
+    [(training.next_state_model, "p_90_plus_dpd"), (training.forward_pd_model, "pd")],
+)
+def test_planted_effects_of_a_code_and_of_unemployment_are_learned(
+    spark, planted_dir, model, chance
+):
+    scored = model(spark, planted_dir, train_through="2025-09").toPandas()
+    first_rows = scored.sort_values(scored.columns[1]).groupby("loan_id")[chance].first()
+    assert first_rows["10/1"] > 1.5 * first_rows["10/0"]
+    assert first_rows["9/0"] > 1.5 * first_rows["10/0"]
+
+
 class TestLoanHoldout:
     def test_it_is_calibrated_and_beats_the_credit_score_on_other_loans(self, spark, large_dir):
         scored = training.pd_model_loan_holdout(spark, large_dir).toPandas()
