@@ -2,7 +2,8 @@
 
 Each job processes the files that have landed since its checkpoint, oldest first, then stops and
 returns its whole result so far. The checkpoint lies in ``checkpoint_dir``, or else beside the
-job's output. Run a job again with the same folders to resume it.
+job's output. Run a job again with the same folders to resume it. A job that scores stops with an
+error if it is resumed with another model than it started with.
 """
 
 from typing import NamedTuple
@@ -12,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from loanrisk.functions import months
 from loanrisk.operators import arrivals, macro
 from loanrisk.operators.arrivals import WAIT_SECONDS, WINDOW_SECONDS
+from loanrisk.operators.fingerprint import fingerprint
 from loanrisk.plans.shared import Scorer, macro_months
 from loanrisk.schemas import DELINQUENCY, INDICATORS, PERIOD
 from loanrisk.sources.filesystem import Folder, join
 from loanrisk.sources.inputs import Source, open_inputs
 from loanrisk.sources.scratch import output_folder
-from loanrisk.sources.sinks import write_figures
 from loanrisk.streaming import intake, messages, performance, windows
-from loanrisk.streaming.runner import append_to_table
+from loanrisk.streaming.runner import append_to_table, pin_model
 
 
 class _Folders(NamedTuple):
@@ -56,7 +57,7 @@ def stream_growth_scoring(
     """
     scorer = Scorer.load(spark, source)
     events = intake.accepted_events(scorer.inputs.event_line_stream())
-    folders = _folders(spark, "growth", output_dir, checkpoint_dir)
+    folders = _scoring_folders(scorer, "growth", output_dir, checkpoint_dir)
     return windows.publish_snapshots(scorer.events(events), *folders, window_seconds)
 
 
@@ -71,9 +72,9 @@ def stream_growth_totals(
 
     However often it is stopped and resumed, the totals equal those of one unbroken run.
     """
-    scored = _scored_arrivals(Scorer.load(spark, source))
-    folders = _folders(spark, "growth-totals", output_dir, checkpoint_dir)
-    return windows.publish_snapshots(scored, *folders, window_seconds)
+    scorer = Scorer.load(spark, source)
+    folders = _scoring_folders(scorer, "growth-totals", output_dir, checkpoint_dir)
+    return windows.publish_snapshots(_scored_arrivals(scorer), *folders, window_seconds)
 
 
 def stream_enriched_arrivals(
@@ -110,7 +111,7 @@ def stream_scored_arrivals(
     events = scorer.events(arrivals.with_event_time(scorer.inputs.stream("loan_arrivals")))
     results = ("pd", "pd_band", "lgd", "ead", "expected_loss")
     scored = events.select("arrival_id", "loan_id", months.reporting_month(), *results)
-    folders = _folders(spark, "scoring", output_dir, checkpoint_dir)
+    folders = _scoring_folders(scorer, "scoring", output_dir, checkpoint_dir)
     return append_to_table(scored, join(folders.output, "scored_arrivals"), folders.checkpoint)
 
 
@@ -128,12 +129,8 @@ def stream_closed_windows(
     the number of events that came too late for theirs is written to ``late_events``.
     """
     scorer, timing = Scorer.load(spark, source), (window_seconds, wait_seconds)
-    folders = _folders(spark, "closed-windows", output_dir, checkpoint_dir)
-    landed = arrivals.timed_events(scorer.inputs.arrivals())
-    published = windows.publish_closed_windows(_scored_arrivals(scorer), *folders, *timing)
-    counts = windows.reconcile_closed_windows(landed, published, *timing)
-    write_figures(spark, join(folders.output, "late_events"), **counts.first().asDict())
-    return published
+    folders = _scoring_folders(scorer, "closed-windows", output_dir, checkpoint_dir)
+    return windows.publish_closed_windows(_scored_arrivals(scorer), *folders, *timing)
 
 
 def stream_window_upserts(
@@ -149,9 +146,9 @@ def stream_window_upserts(
     For dashboards: the newest windows show at once, and a batch writes only the rows it changes.
     An event is too late if it lands a minute or more after its window has ended.
     """
-    scored = _scored_arrivals(Scorer.load(spark, source))
-    folders = _folders(spark, "live-windows", output_dir, checkpoint_dir)
-    return windows.publish_live_table(scored, *folders, window_seconds, wait_seconds)
+    scorer, timing = Scorer.load(spark, source), (window_seconds, wait_seconds)
+    folders = _scoring_folders(scorer, "live-windows", output_dir, checkpoint_dir)
+    return windows.publish_live_table(_scored_arrivals(scorer), *folders, *timing)
 
 
 def stream_new_loan_register(
@@ -182,7 +179,7 @@ def stream_scenario_losses(
     its event time.
     """
     scorer = Scorer.load(spark, source)
-    folders = _folders(spark, "scenario-losses", output_dir, checkpoint_dir)
+    folders = _scoring_folders(scorer, "scenario-losses", output_dir, checkpoint_dir)
     return messages.run_scenario_tracker(
         _scored_arrivals(scorer), scorer.scorecard, scorer.inputs.scenarios(), *folders
     )
@@ -199,8 +196,8 @@ def stream_transition_counts(
     After every batch, ``transition_counts`` equals a count over all records so far: a correction
     or a filled gap takes back the transitions that it replaces.
     """
-    records = open_inputs(spark, source).stream("loan_months")
-    statuses = records.select("record_id", "loan_id", PERIOD, DELINQUENCY)
+    needed = ("record_id", "loan_id", PERIOD, DELINQUENCY)
+    statuses = open_inputs(spark, source).stream("loan_months", needed)
     folders = _folders(spark, "migration-counts", output_dir, checkpoint_dir)
     return performance.run_migration_counts(statuses, *folders)
 
@@ -235,6 +232,15 @@ def _folders(
     return _Folders(output, join(checkpoint_dir or join(output, "_checkpoints", job)))
 
 
+def _scoring_folders(
+    scorer: Scorer, job: str, output_dir: Folder | None, checkpoint_dir: Folder | None
+) -> _Folders:
+    spark = scorer.inputs.spark
+    folders = _folders(spark, job, output_dir, checkpoint_dir)
+    pin_model(spark, folders.checkpoint, fingerprint(scorer.scorecard.terms))
+    return folders
+
+
 def _scored_arrivals(scorer: Scorer) -> DataFrame:
     """The stream of typed arrivals that have a valid time, scored."""
     return scorer.events(arrivals.timed_events(scorer.inputs.stream("loan_arrivals")))

@@ -14,24 +14,17 @@ from loanrisk.streaming.runner import upsert_batches
 from loanrisk.stress.shocks import FACTORS, scenario_losses
 
 _SCENARIO_DAY = ("scenario", "event_date")
+_SALTS = 4096
 
 
 def first_landings(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each message once, in the batch that first holds it. Runs in update mode.
+    """Each message once, in the batch that first holds it, as decided by the stream's state.
 
-    ``dropDuplicates`` would send all copies of a message to one task. An aggregation merges them
-    before the shuffle, and a message is new as long as all its copies carry the same batch time.
+    One ``dropDuplicates`` would send all copies of a message to one task. So a first one works on
+    salted keys, and lets at most one copy for each salt through to the second.
     """
-    payload = [name for name in messages.columns if name not in keys]
-    merged = (
-        messages.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            *(F.first(name).alias(name) for name in payload),
-        )
-    )
-    return merged.where("is_new").drop("is_new")
+    salted = messages.withColumn("salt", F.spark_partition_id() % _SALTS)
+    return salted.dropDuplicates([*keys, "salt"]).drop("salt").dropDuplicates(list(keys))
 
 
 def run_loan_register(events: DataFrame, output_dir: Folder, checkpoint_dir: Folder) -> DataFrame:

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from loanrisk.sources.filesystem import Folder, join
+from loanrisk.sources.filesystem import Folder, join, list_names, resolve
 from loanrisk.sources.keyed_table import KeyedTable
 from loanrisk.sources.scratch import runs_on_one_machine
 
@@ -26,6 +26,24 @@ def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir:
         query.stop()
 
 
+def last_committed_batch(spark: SparkSession, checkpoint_dir: Folder) -> int | None:
+    """The last batch that a checkpoint has finished. Outputs of later ones are not its own."""
+    names = list_names(spark, join(checkpoint_dir, "commits"))
+    return max((int(name) for name in names if name.isdigit()), default=None)
+
+
+def pin_model(spark: SparkSession, checkpoint_dir: Folder, model_name: str) -> None:
+    """Note in a checkpoint which model it is filled by, and refuse any other from then on."""
+    folder = join(checkpoint_dir, "model")
+    if others := set(list_names(spark, folder)) - {model_name}:
+        raise ValueError(
+            f"the checkpoint {checkpoint_dir} holds results of model {others.pop()}, not of "
+            f"{model_name}; give the new model its own output and checkpoint folders"
+        )
+    filesystem, marker = resolve(spark, join(folder, model_name))
+    filesystem.createNewFile(marker)
+
+
 def append_to_table(rows: DataFrame, path: str, checkpoint_dir: Folder) -> DataFrame:
     """Append a stream to a Parquet table exactly once, and return the whole table."""
     spark = rows.sparkSession

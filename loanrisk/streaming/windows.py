@@ -7,19 +7,20 @@
 Spark totals each task's events before the shuffle, so a burst in one minute is not a hot key.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.functions.columns import sum_where
 from loanrisk.functions.loss import loss_totals
 from loanrisk.operators.arrivals import WAIT_SECONDS, WINDOW_SECONDS, window_deadline
-from loanrisk.sources.filesystem import Folder, join, list_names
+from loanrisk.sources.filesystem import Folder, join
 from loanrisk.sources.keyed_table import KeyedTable
-from loanrisk.sources.sinks import read_csv, write_csv_report
-from loanrisk.streaming.runner import append_to_table, run_available, upsert_batches
+from loanrisk.sources.scratch import materialize
+from loanrisk.sources.sinks import read_csv, write_csv_report, write_figures, write_table
+from loanrisk.streaming.runner import last_committed_batch, run_available, upsert_batches
 
 WINDOW_KEY = ("window_start", "pd_band")
-_BATCH_PREFIX = "batch_"
+_TALLIED = {"events": F.sum, "newest": F.max, "new_loan_count": F.sum}
 
 
 def window_totals(scored: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
@@ -48,21 +49,16 @@ def publish_snapshots(
 ) -> DataFrame:
     """Write all totals so far to ``batch_<n>`` as one CSV after each batch; return the latest."""
     spark, totals = scored.sparkSession, window_totals(scored, window_seconds)
-    batch_ids = sorted(
-        int(name.removeprefix(_BATCH_PREFIX))
-        for name in list_names(spark, output_dir)
-        if name.startswith(_BATCH_PREFIX)
-    )
 
     def write_snapshot(snapshot: DataFrame, batch_id: int) -> None:
-        write_csv_report(snapshot, join(output_dir, f"{_BATCH_PREFIX}{batch_id}"), WINDOW_KEY)
-        batch_ids.append(batch_id)
+        write_csv_report(snapshot, join(output_dir, f"batch_{batch_id}"), WINDOW_KEY)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(write_snapshot)
     run_available(spark, writer, checkpoint_dir)
-    if not batch_ids:
+    latest = last_committed_batch(spark, checkpoint_dir)
+    if latest is None:
         return spark.createDataFrame([], totals.schema)
-    return read_csv(spark, join(output_dir, f"{_BATCH_PREFIX}{batch_ids[-1]}"), totals.schema)
+    return read_csv(spark, join(output_dir, f"batch_{latest}"), totals.schema)
 
 
 def publish_closed_windows(
@@ -72,35 +68,58 @@ def publish_closed_windows(
     window_seconds: int = WINDOW_SECONDS,
     wait_seconds: int = WAIT_SECONDS,
 ) -> DataFrame:
-    """Append each window to ``closed_windows`` once event time has passed its end by the wait."""
+    """Append each window to ``closed_windows`` once event time has passed its end by the wait.
+
+    ``late_events`` tells how many events were published, are still waiting, or came too late.
+    Spark's own count of dropped rows is taken after partial aggregation, so it counts groups. Here
+    every event's time also bypasses the watermark, and each batch adds them to ``event_tally``.
+    """
+    spark, path = scored.sparkSession, join(output_dir, "closed_windows")
+    tally = KeyedTable(spark, join(output_dir, "event_tally"), ["deadline"])
     waiting = scored.withWatermark("event_timestamp", f"{wait_seconds} seconds")
     totals = window_totals(waiting, window_seconds)
-    return append_to_table(totals, join(output_dir, "closed_windows"), checkpoint_dir)
+    times = scored.select(
+        window_deadline(window_seconds, wait_seconds).alias("deadline"),
+        F.unix_seconds("event_timestamp").alias("newest"),
+    )
 
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        cells = batch.groupBy(*totals.columns, "deadline").agg(
+            F.count("deadline").alias("events"), F.max("newest").alias("newest")
+        )
+        cells = materialize(cells, "window-batch")
+        closed = cells.where("deadline IS NULL").select(totals.columns)
+        write_table(closed, join(path, f"batch_id={batch_id}"))
+        counts = cells.select("deadline", *_TALLIED)
+        if batch_id:
+            counts = counts.unionByName(tally.read(batch_id - 1))
+        tally.replace(_with_closed_windows_merged(counts), batch_id)
+
+    both = totals.unionByName(times, allowMissingColumns=True)
+    run_available(spark, both.writeStream.foreachBatch(publish), checkpoint_dir)
+    latest = last_committed_batch(spark, checkpoint_dir)
+    if latest is None:
+        return spark.createDataFrame([], totals.schema)
+    write_figures(spark, join(output_dir, "late_events"), **_event_figures(tally.read(latest)))
+    published = spark.read.schema(totals.schema).parquet(path)
+    return published.where(F.col("batch_id") <= latest).drop("batch_id")
 
-def reconcile_closed_windows(
-    events: DataFrame,
-    published: DataFrame,
-    window_seconds: int = WINDOW_SECONDS,
-    wait_seconds: int = WAIT_SECONDS,
-) -> DataFrame:
-    """One row: how many of the timed events were published, are still waiting, or came too late.
 
-    Spark's own count of rows dropped by the watermark is taken after partial aggregation, so it
-    counts groups and not events. Here the events are totalled to one row per window first.
-    """
-    windows = events.groupBy(window_deadline(window_seconds, wait_seconds).alias("deadline")).agg(
-        F.count("*").alias("events"), F.max(F.unix_seconds("event_timestamp")).alias("newest")
-    )
-    is_closed = F.col("deadline") <= F.max("newest").over(Window.partitionBy())
-    expected = windows.withColumn("is_closed", is_closed).agg(
-        F.zeroifnull(sum_where(F.col("is_closed"), "events")).alias("due_events"),
-        F.zeroifnull(sum_where(~F.col("is_closed"), "events")).alias("waiting_events"),
-    )
-    published_events = published.agg(F.zeroifnull(F.sum("new_loan_count"))).scalar()
-    return expected.withColumn("published_events", published_events).selectExpr(
-        "published_events", "waiting_events", "due_events - published_events AS dropped_late_events"
+def _with_closed_windows_merged(counts: DataFrame) -> DataFrame:
+    """One row for each open window, and one without a deadline for all others."""
+    is_open = F.col("deadline") > counts.agg(F.max("newest")).scalar()
+    merged = counts.withColumn("deadline", F.when(is_open, F.col("deadline"))).groupBy("deadline")
+    return merged.agg(*(fold(name).alias(name) for name, fold in _TALLIED.items()))
+
+
+def _event_figures(tally: DataFrame) -> dict[str, int]:
+    published = F.zeroifnull(F.sum("new_loan_count"))
+    figures = tally.agg(
+        published.alias("published_events"),
+        sum_where(F.isnotnull("deadline"), "events").alias("waiting_events"),
+        (sum_where(F.isnull("deadline"), "events") - published).alias("dropped_late_events"),
     )
+    return figures.first().asDict()
 
 
 def publish_live_table(

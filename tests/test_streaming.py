@@ -1,7 +1,9 @@
 """Streams across batches, stops and repeated batches."""
 
+import os
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from loanrisk.plans import feeds
@@ -14,7 +16,7 @@ from tests.compare import (
     read_single_json,
     sql_of,
 )
-from tests.tables import arrival, event_line, land, write_inputs
+from tests.tables import arrival, arrow_table, event_line, land, write_inputs
 
 FED_BY = {
     feeds.stream_json_intake: "arrival_json_lines",
@@ -107,6 +109,31 @@ def test_a_resumed_job_reads_only_new_files_and_keeps_earlier_batches(spark, sou
     assert [[row["new_loan_count"] for row in batch] for batch in batches] == [["1"], ["2", "1"]]
 
 
+def test_a_new_checkpoint_never_returns_a_snapshot_of_the_old_one(spark, source, out, tmp_path):
+    def total(checkpoint_name):
+        totals = feeds.stream_growth_totals(spark, source, out, tmp_path / checkpoint_name)
+        return counts_by_minute(totals)["09:00"]
+
+    for number, name in enumerate(("old", "old", "new"), start=1):
+        land(source, "loan_arrivals", [arrival(number, "a", at("09:00:00"))])
+        assert total(name) == number
+    assert total("new") == 3
+
+
+def test_a_stream_refuses_to_resume_with_another_model(spark, source, out):
+    feeds.stream_scored_arrivals(spark, source, out)
+    land(source, "pd_model_terms", [("intercept", "", -1.0, 0.0)])
+    with pytest.raises(ValueError, match="holds results of model"):
+        feeds.stream_scored_arrivals(spark, source, out)
+
+
+def test_a_stream_refuses_a_file_that_lacks_a_column(spark, source, out):
+    rows = arrow_table("loan_arrivals", [arrival(1, "a", at("09:00:00"))])
+    pq.write_table(rows.drop(["original_upb"]), source / "loan_arrivals.parquet" / "new.parquet")
+    with pytest.raises(ValueError, match="new.parquet, .* absent: original_upb"):
+        feeds.stream_scored_arrivals(spark, source, out)
+
+
 def test_each_json_line_is_accepted_or_quarantined_once(spark, source, out, checkpoint):
     # The broken lines are made up for the test.
     good = event_line("a", at("09:00:00"), dti="n/a")
@@ -138,6 +165,12 @@ def test_a_window_is_published_once_and_then_forgotten(spark, source, out, check
     assert run("09:00:20", "09:02:00") == {"09:00": 2}
     assert run("09:00:30", "09:00:40", "09:01:10", "09:03:30") == {"09:00": 2, "09:01": 2}
 
+    # Made-up damage shows that an idle run reads none of the rows that it has counted.
+    for path in sorted(source.glob("loan_arrivals.parquet/*"))[1:-1]:
+        landed = path.stat()
+        path.write_bytes(b"unreadable")
+        os.utime(path, ns=(landed.st_atime_ns, landed.st_mtime_ns))
+    feeds.stream_closed_windows(spark, source, out, checkpoint)
     assert read_single_json(out / "late_events") == {
         "published_events": 4,
         "waiting_events": 2,
