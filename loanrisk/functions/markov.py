@@ -15,6 +15,8 @@ from loanrisk.functions.columns import constant
 
 # Squaring a matrix this often takes it 2**64 steps ahead.
 _SQUARINGS_TO_CONVERGE = 64
+# Years with four digits have fewer than 2**17 months.
+_SQUARINGS_FOR_CALENDAR = 16
 
 
 def state_names() -> Column:
@@ -118,15 +120,27 @@ def trajectory(
     )
 
 
+def squares(matrix: Column) -> Column:
+    """The matrix to the powers 1, 2, 4 and so on, far enough to span the whole calendar."""
+    return trajectory(matrix, steps(_SQUARINGS_FOR_CALENDAR), lambda power, _: _squared(power))
+
+
+def after_steps(rows: Column, matrix_squares: Column, count: Column) -> Column:
+    """Every vector in ``rows`` after ``count`` steps, with one product for each bit of that."""
+    needed = F.filter(matrix_squares, lambda _, bit: F.getbit(count, bit) == 1)
+    return F.aggregate(needed, rows, multiply)
+
+
 def long_run_average(matrix: Column) -> Column:
     """The limit of the mean of a matrix's first n powers.
 
     The chain that stands still half of the time has the same limit, and its powers converge to
-    it even where the original cycles. Rows are rescaled so that rounding errors do not compound.
+    it even where the original cycles.
     """
     lazy = map_rows(matrix, lambda state, row: scale(add(row, only_in(state)), 0.5))
-    return F.aggregate(
-        steps(_SQUARINGS_TO_CONVERGE),
-        lazy,
-        lambda power, _: F.transform(multiply(power, power), shares),
-    )
+    return F.aggregate(steps(_SQUARINGS_TO_CONVERGE), lazy, lambda power, _: _squared(power))
+
+
+def _squared(matrix: Column) -> Column:
+    """Rows are rescaled so that rounding errors do not compound."""
+    return F.transform(multiply(matrix, matrix), shares)

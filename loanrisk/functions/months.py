@@ -81,4 +81,4 @@ def _label(period: Column, endings: list[str]) -> Column:
     """The period's year followed by the ending for its place in that year."""
     year = F.call_function("div", period, F.lit(len(endings))).cast("string")
     ending = F.get(constant(endings, "array<string>"), period % len(endings))
-    return F.concat(F.lpad(year, 4, "0"), ending)
+    return F.concat(F.lpad(year, F.greatest(F.length(year), F.lit(4)), "0"), ending)

@@ -46,13 +46,9 @@ def payoff_rates(standing: DataFrame, observations: DataFrame) -> DataFrame:
 
     Loans that are already 90+ days past due are left out: their balance ends by write-off.
     """
-    records = standing.withColumn("ead", exposure_at_default())
-    records = records.withColumn("paid_off", F.lead("ead").over(loan_timeline()) == 0)
-    is_open = (F.col("ead") > 0) & (F.col("from_state") != DEFAULTED)
-    open_loans = transitions(records, max_months=1).where(is_open)
     incentive = F.col("current_interest_rate") - F.col("mortgage_rate_30yr")
     totals = (
-        with_last_known_indicators(open_loans, observations)
+        with_last_known_indicators(_payoff_chances(standing), observations)
         .withColumn("incentive", F.round(incentive, _RATE_DECIMALS))
         .groupBy("month", RATE_INCENTIVE_BANDS.band("incentive").alias("rate_incentive"))
         .agg(
@@ -71,6 +67,20 @@ def payoff_rates(standing: DataFrame, observations: DataFrame) -> DataFrame:
     ).drop("month")
 
 
+def overall_payoff_rate(standing: DataFrame) -> Column:
+    """The monthly rate of ``payoff_rates`` over all months and incentives, or 0 without any."""
+    rate = F.try_divide(sum_where(F.col("paid_off"), "ead"), F.sum("ead"))
+    return _payoff_chances(standing).agg(F.zeroifnull(rate)).scalar()
+
+
+def _payoff_chances(standing: DataFrame) -> DataFrame:
+    """The records of loans that could be paid off by the next month, and whether they were."""
+    records = standing.withColumn("ead", exposure_at_default())
+    records = records.withColumn("paid_off", F.lead("ead").over(loan_timeline()) == 0)
+    is_open = (F.col("ead") > 0) & (F.col("from_state") != DEFAULTED)
+    return transitions(records, max_months=1).where(is_open)
+
+
 def _roll_forward(records: DataFrame, amount: str, changes: Mapping[str, Column]) -> DataFrame:
     """From each month's opening to its closing ``amount``; ``changes`` are of loans that stay."""
     month, entered, leaves = F.col("month"), F.col("entered"), F.col("leaves")

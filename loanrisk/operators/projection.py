@@ -6,7 +6,7 @@ holdings. The steps of the chain then run as array expressions on that row.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanrisk.functions import markov, months
@@ -16,6 +16,7 @@ from loanrisk.functions.loss import expected_loss, exposure_at_default, loss_giv
 from loanrisk.operators.migration import STATE_PAIR, link_to_next
 
 _NEGLIGIBLE_SHARE = 1e-9
+_DECADE = 120
 
 
 def fit_chains(standing: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -62,29 +63,50 @@ def project_entrants(chain: DataFrame, entrants: DataFrame, run_off_months: int
     """Expected holdings per state and month of new loans, which join as 'Current'.
 
     ``entrants`` has one row per ``entry_month``. The projection goes on for ``run_off_months``
-    after the last.
+    after the last. The calendar is cut into decades, one to a row. Powers of the matrix carry every
+    earlier cohort to the start of a decade, so that all decades can be stepped side by side.
     """
-    entries = F.collect_list(F.struct("entry_month", F.array("new_loans", "new_ead")))
-    calendar = F.sequence(F.min("entry_month"), F.max("entry_month") + run_off_months)
-    schedule = (
+    first, last = (end("entry_month").over(Window.partitionBy()) for end in (F.min, F.max))
+    start, entry, squares = F.col("start"), F.col("entry_month"), F.col("squares")
+    own_start = entry - (entry - first) % _DECADE
+    cohorts = (
         entrants.dropna(subset="entry_month")
-        .agg(F.map_from_entries(entries).alias("entries"), calendar.alias("calendar"))
-        .withColumn("matrix", chain.select("matrix").scalar())
+        .withColumns({"start": own_start, "last": last + run_off_months})
+        .withColumn("start", F.explode(F.sequence(start, "last", F.lit(_DECADE))))
+        .repartition("start")
     )
+    all_squares = chain.select(markov.squares(F.col("matrix"))).scalar()
 
     def as_current(amounts: Column) -> Column:
         amounts = F.coalesce(amounts, F.array(F.lit(0.0), F.lit(0.0)))
         return F.transform(amounts, lambda amount: markov.only_in(CURRENT, amount))
 
     def advance(holdings: Column, month: Column) -> Column:
-        migrated = markov.multiply(holdings, F.col("matrix"))
+        migrated = markov.multiply(holdings, squares[0])
         return F.zip_with(migrated, as_current(F.col("entries")[month]), markov.add)
 
-    path = markov.trajectory(as_current(F.lit(None)), F.col("calendar"), advance)
-    monthly = schedule.select(
-        F.get("calendar", 0).alias("first_month"), F.posexplode(path).alias("step", "holdings")
-    ).where("step > 0")
-    month = months.month_label(F.expr("first_month + step - 1"))
+    amounts = F.array("new_loans", "new_ead")
+    carried = markov.after_steps(as_current(amounts), squares, start - 1 - entry)
+    opening = F.aggregate(
+        F.collect_list("carried"),
+        as_current(F.lit(None)),
+        lambda so_far, cohort: F.zip_with(so_far, cohort, markov.add),
+    )
+    entries = F.collect_list(F.when(entry >= start, F.struct(entry, amounts)))
+    decades = (
+        cohorts.withColumn("squares", all_squares)
+        .withColumn("carried", F.when(entry < start, carried))
+        .groupBy(start, "last")
+        .agg(
+            opening.alias("opening"),
+            F.map_from_entries(entries).alias("entries"),
+            F.first(squares).alias("squares"),
+        )
+    )
+    calendar = F.sequence(start, F.least(start + _DECADE - 1, "last"))
+    path = markov.trajectory(F.col("opening"), calendar, advance)
+    monthly = decades.select(start, F.posexplode(path).alias("step", "holdings")).where("step > 0")
+    month = months.month_label(F.expr("start + step - 1"))
     return _by_state(monthly.withColumn("projection_month", month), "projection_month")
 
 

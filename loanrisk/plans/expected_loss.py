@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanrisk.functions import loss, months
-from loanrisk.operators import losses, movements
+from loanrisk.operators import losses, movements, panel, write_offs
 from loanrisk.plans.shared import Scorer, publish_report, raw_panel
 from loanrisk.sources.filesystem import Folder
-from loanrisk.sources.inputs import Source
+from loanrisk.sources.inputs import Source, open_inputs
 
 
 def score_loan_records(spark: SparkSession, source: Source) -> DataFrame:
@@ -34,6 +34,17 @@ def exposure_and_lgd(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def lgd_backtest(spark: SparkSession, source: Source) -> DataFrame:
+    """The plain and stressed loss given default of each LTV band, against that of its write-offs.
+
+    Tells whether the lookup is prudent. A loan's last closure notice stands, and a loan that the
+    panel does not know has no LTV.
+    """
+    inputs = open_inputs(spark, source)
+    closures = write_offs.standing_closures(inputs.table("loan_closures"))
+    return write_offs.realised_lgd(closures, panel.latest_records(inputs.panel()))
+
+
 def record_expected_loss(spark: SparkSession, source: Source) -> DataFrame:
     """Every record's expected loss with its three factors.
 

@@ -10,6 +10,20 @@ EXPOSURE_AND_LGD = f"""{WITH}
 SELECT record_id, loan_id, ead, lgd, least(lgd + 0.1, 0.75) AS stressed_lgd FROM records
 """
 
+LGD_BACKTEST = f"""{WITH},
+closures AS (
+    SELECT DISTINCT ON (loan_id) *, closing_upb > 0 AND realised_loss IS NOT NULL AS settled
+    FROM loan_closures WHERE loan_id IS NOT NULL ORDER BY closure_id DESC
+)
+SELECT coalesce(ltv_band, 'Missing') AS ltv_band, coalesce(latest.lgd, 0.35) AS lgd,
+    least(coalesce(latest.lgd, 0.35) + 0.1, 0.75) AS stressed_lgd,
+    count(*) AS write_off_count, count(*) FILTER (settled) AS settled_count,
+    coalesce(sum(closing_upb) FILTER (settled), 0) AS total_closing_upb,
+    coalesce(sum(realised_loss) FILTER (settled), 0) AS total_realised_loss,
+    sum(realised_loss) FILTER (settled) / sum(closing_upb) FILTER (settled) AS realised_lgd
+FROM closures LEFT JOIN latest USING (loan_id) WHERE closure_reason = 'write_off' GROUP BY 1, 2, 3
+"""
+
 RECORD_EXPECTED_LOSS = f"""{WITH}
 SELECT record_id, loan_id, reporting_month, pd, pd_band, lgd, ead, expected_loss FROM scored_records
 """

@@ -1,14 +1,14 @@
-"""Reports that carry the observed migration forward in time.
+"""Reports that carry the portfolio and its observed migration forward in time.
 
 One month's step spreads each state's amount by the transition matrix. A state that starts no
-transition keeps its amount, and balances do not amortise.
+transition keeps its amount. Balances amortise only in the run-off, where nothing migrates.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.functions.bands import DEFAULTED
-from loanrisk.operators import arrivals, panel, projection
+from loanrisk.operators import arrivals, movements, panel, projection, runoff
 from loanrisk.plans.shared import raw_panel, standing_panel
 from loanrisk.sources.inputs import Source, open_inputs
 
@@ -69,3 +69,14 @@ def migration_expected_loss(
     records = raw_panel(spark, source)
     chain = projection.fit_chains(panel.standing_records(records))
     return projection.horizon_losses(panel.latest_records(records), chain, horizon_months)
+
+
+def portfolio_runoff(spark: SparkSession, source: Source) -> DataFrame:
+    """The current loans' interest, repayments and payoffs in every month until the last matures.
+
+    Repayments and payoffs are the balance that new originations must replace. Each loan pays level
+    instalments, payoffs go on at the rate observed in the panel, and nothing defaults.
+    """
+    records = raw_panel(spark, source)
+    payoff_rate = movements.overall_payoff_rate(panel.standing_records(records))
+    return runoff.runoff_schedule(panel.latest_records(records), payoff_rate)

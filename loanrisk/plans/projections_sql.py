@@ -71,3 +71,27 @@ SELECT loan_id, risk_state, n AS horizon_months, cumulative_pd AS horizon_pd, lg
 FROM latest JOIN reach
     ON state = risk_state AND n = greatest(0, least(36, coalesce(remaining_months_to_maturity, 36)))
 """
+
+PORTFOLIO_RUNOFF = f"""{WITH},
+speed AS (
+    SELECT coalesce(sum(a.ead) FILTER (b.ead = 0) / sum(a.ead), 0) AS s
+    FROM standing a JOIN standing b
+        ON a.loan_id = b.loan_id AND b.reporting_date = a.reporting_date + INTERVAL 1 MONTH
+    WHERE a.ead > 0 AND a.risk_state <> '90+ DPD'
+),
+loans AS (
+    SELECT ead, greatest(coalesce(remaining_months_to_maturity, original_loan_term, 360), 1) AS n,
+        greatest(coalesce(current_interest_rate, original_interest_rate, 0), 0) / 1200 AS r
+    FROM latest WHERE ead > 0
+),
+flows AS (
+    SELECT k, r, s, ead * pow(1 - s, k - 1) AS scale, pow(1 + r, n) AS growth,
+        scale * if(r > 0, (growth - pow(1 + r, k - 1)) / (growth - 1), (n - k + 1) / n) AS opening,
+        scale * if(r > 0, (growth - pow(1 + r, k)) / (growth - 1), (n - k) / n) AS remaining
+    FROM speed, loans, generate_series(1, n) payments(k)
+)
+SELECT CAST(k AS INT) AS months_ahead, sum(opening) AS opening_ead, sum(opening * r) AS interest,
+    sum(opening - remaining) AS scheduled_principal, sum(remaining * s) AS payoff_ead,
+    sum(remaining * (1 - s)) AS closing_ead
+FROM flows GROUP BY k
+"""

@@ -113,6 +113,10 @@ TABLE_SCHEMAS = {
     "loan_file_lines": LINES_SCHEMA,
     "loan_arrivals": f"arrival_id bigint, received_at timestamp_ntz, {EVENT_SCHEMA}",
     "arrival_json_lines": LINES_SCHEMA,
+    "loan_closures": (
+        "closure_id bigint, loan_id string, closure_period string, closure_reason string, "
+        "closing_upb double, realised_loss double"
+    ),
     "macro_observations": "series_id string, observation_date string, observed_value string",
     "pd_model_terms": TERMS_SCHEMA,
     "stress_scenarios": (

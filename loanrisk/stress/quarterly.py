@@ -9,7 +9,8 @@ Each scenario and credit score band runs its own monthly chain:
 * '90+ DPD' is default and is never left. The loss is booked in the month a balance gets there,
   so loans that are already in default add none.
 * All other loans and balances run off at the rates observed from one month to the next.
-* New loans keep joining as 'Current' at the feed's average monthly volume.
+* New loans keep joining as 'Current' at the feed's typical monthly volume. That is the mean over
+  its months, each weighted by its own volume, so that a stray date does not count as a month.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -118,14 +119,17 @@ def _opening_positions(stressed_book: DataFrame) -> DataFrame:
         )
     )
     scenario = Window.partitionBy("scenario")
-    feed_months = F.max("entry_month").over(scenario) - F.min("entry_month").over(scenario) + 1
+    entrants = F.when(F.isnotnull("entry_month"), F.col("loans"))
+    volume = F.sum(entrants).over(Window.partitionBy("scenario", "entry_month"))
+    feed_months = F.sum(entrants).over(scenario) ** 2 / F.sum("weighted").over(scenario)
     held = (
         F.array(*(sum_where(F.col("state") == state, name) for state in RISK_STATES))
         for name in _MEASURES
     )
     joining = (sum_where(F.isnull("state"), F.expr(f"{name} / feed_months")) for name in _MEASURES)
     return (
-        cells.withColumn("feed_months", feed_months)
+        cells.withColumn("weighted", entrants * volume)
+        .withColumn("feed_months", feed_months)
         .groupBy("scenario", SEGMENT)
         .agg(
             F.array(*held).alias("opening"),

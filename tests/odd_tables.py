@@ -50,6 +50,7 @@ def build(seed: int) -> dict[str, list]:
         "arrival_json_lines": _json_lines(random),
         "macro_observations": _observations(random),
         "pd_model_terms": _terms(random),
+        "loan_closures": _closures(random),
         "stress_scenarios": [
             ("baseline", 1.0, 0.0, 0.0, 1.0, 0.0),
             ("Baseline", 1.0, 0.0, 0.0, 1.0, 0.0),
@@ -104,6 +105,22 @@ def _panel(random: Random) -> list[dict]:
     return _with_copies(random, rows)
 
 
+def _closures(random: Random) -> list[tuple]:
+    reasons = [*["write_off"] * 9, "payoff", "write_off ", "WRITE_OFF", None]
+    rows = [
+        (
+            closure_id,
+            _loan_id(random, 70),
+            _period(random),
+            random.choice(reasons),
+            random.choice([90_000.0, 150_000.0, 250_000.0, 0.0, -1.0, None]),
+            random.choice([30_000.0, 400_000.0, 0.0, -500.0, None]),
+        )
+        for closure_id in random.sample(range(1000), 150)
+    ]
+    return _with_copies(random, rows)
+
+
 def _loan_lines(random: Random) -> list[dict]:
     texts = ["", "   ", "junk", "|", "|" * 39, "|" * 38, '|"quoted|012025' + "|" * 40]
     for _ in range(500):

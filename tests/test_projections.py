@@ -1,6 +1,6 @@
 """The long-run mix and the multi-period stress projection against step-by-step arithmetic."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -9,7 +9,7 @@ from loanrisk.functions.bands import RISK_STATES
 from loanrisk.plans import projections, stress_tests
 from loanrisk.plans.shared_sql import scored, stressed
 from tests.compare import assert_same_rows, query
-from tests.tables import history, write_inputs
+from tests.tables import arrival, history, write_inputs
 
 CURRENT, DEFAULTED = RISK_STATES.index("Current"), RISK_STATES.index("90+ DPD")
 DEPTH = np.array([0, 1, 2, 3, 0])
@@ -94,7 +94,7 @@ def test_stress_projection_equals_a_month_by_month_calculation(spark, odd_dir):
     quarters, ramp_months = 3, 4
     pairs, book = query(odd_dir, OPEN_PAIRS), query(odd_dir, STRESSED_BOOK)
     entry_months = [row[3] for row in book if row[3] is not None]
-    feed_months = max(entry_months) - min(entry_months) + 1
+    feed_months = len(entry_months) ** 2 / sum(n * n for n in Counter(entry_months).values())
     segments = defaultdict(list)
     for scenario, band, state, _, amounts, shift in book:
         segments[scenario, band].append((state, amounts, shift))
@@ -118,3 +118,25 @@ def test_a_harsher_scenario_projects_greater_losses(spark, sample_dir):
     projection = stress_tests.multi_period_stress_projection(spark, sample_dir)
     loss = dict(projection.groupBy("scenario").sum("quarter_loss").collect())
     assert 0 < loss["baseline"] < loss["adverse"] < loss["severely_adverse"]
+
+
+def test_one_stray_date_barely_changes_the_projected_originations(spark, tmp_path):
+    feed = [arrival(n, f"new {n}", "2025-04-01 09:00:00") for n in range(100)]
+    source = write_inputs(
+        tmp_path,
+        loan_arrivals=[*feed, arrival(100, "stray", "1970-01-01 00:00:00")],
+        stress_scenarios=[("baseline", 1, 0, 0, 1, 0)],
+    )
+    projection = stress_tests.multi_period_stress_projection(spark, source, quarters=1)
+    assert sum(row.originated_loans for row in projection.collect()) == pytest.approx(300, rel=0.02)
+
+
+def test_new_loans_are_followed_to_the_end_of_the_calendar(spark, tmp_path):
+    feed = [arrival(1, "b", "2025-04-01 09:00:00"), arrival(2, "c", "9999-12-31 23:59:59")]
+    source = write_inputs(tmp_path, loan_months=history("a", [0, 1, 2, 0]), loan_arrivals=feed)
+    rows = projections.project_new_loan_states(spark, source).toPandas()
+    assert len(rows) == 5 * (12 * (10_000 - 2025) + 9)
+    # Loans go round three states, so one that is current in April is so in every October.
+    held = rows[rows.expected_loans > 0].groupby("projection_month").risk_state.agg(set)
+    assert held["5000-10"] == {"Current"} and held["9999-11"] == {"30 DPD"}
+    assert held["10000-12"] == {"Current", "60 DPD"}

@@ -1,13 +1,18 @@
-"""The stress test report and the reverse stress test."""
+"""The stress test report, the reverse stress test, training for stress, and tail losses."""
 
 import math
+from statistics import NormalDist
 
 import numpy as np
 import pytest
 
+from loanrisk.models.default_model import MissingClassError
 from loanrisk.plans import stress_tests
+from loanrisk.schemas import LABEL
+from loanrisk.stress.tail import tail_losses
 from tests.compare import query, read_single_csv
-from tests.tables import record, write_inputs
+from tests.scores import roc_area
+from tests.tables import land, record, write_inputs
 
 
 def one_loan(folder, unemployment_weight, **fields):
@@ -70,3 +75,81 @@ def test_reverse_stress_at_its_limits(spark, tmp_path, weight, balance, rises):
     source = one_loan(tmp_path, weight, current_actual_upb=balance)
     rows = sorted(stress_tests.reverse_stress_test(spark, source).collect())
     assert [row.unemployment_rise for row in rows] == pytest.approx(rises)
+
+
+@pytest.mark.parametrize("weight", [1.0, -1.0])
+def test_an_implausible_scenario_is_warned_of(spark, tmp_path, caplog, weight):
+    stress_tests.stress_test_report(spark, one_loan(tmp_path, weight))
+    (warning,) = [message for message in caplog.messages if "implausible" in message]
+    assert warning.startswith("scenario adverse ")
+
+
+def test_a_model_trained_for_stress_ranks_loans_and_stays_plausible(spark, large_dir, tmp_path):
+    source = tmp_path / "in"
+    extremes = [("worst", 0.7, 6, 6, 1.05, 6), ("best", 1.3, -6, -6, 0.95, -6)]
+    land(source, "stress_scenarios", [("none", 1, 0, 0, 1, 0), *extremes])
+    for name in ("loan_months.parquet", "macro_observations.parquet"):
+        (source / name).symlink_to(large_dir / name)
+    rows = stress_tests.stress_trained_model(spark, source, tmp_path / "out").toPandas()
+
+    mean_pd, calm = rows.groupby("scenario").pd.mean(), rows[rows.scenario == "none"]
+    assert calm.pd.equals(calm.unshocked_pd)
+    assert 0.2 < mean_pd["best"] / mean_pd["none"] < 0.7
+    assert 1.5 < mean_pd["worst"] / mean_pd["none"] < 5
+    ((label_mean,),) = query(large_dir, f"SELECT avg({LABEL}) FROM records")
+    assert mean_pd["none"] == pytest.approx(label_mean, abs=0.02)
+    latest = query(large_dir, f"SELECT loan_id, {LABEL}, -borrower_credit_score FROM latest")
+    loans, labels, scores = zip(*(row for row in latest if row[2] is not None))
+    assert roc_area(labels, calm.set_index("loan_id").pd[list(loans)]) > roc_area(labels, scores)
+    assert len(read_single_csv(tmp_path / "out" / "stress_test_report")) == 3
+
+
+def test_training_for_stress_needs_both_classes(spark, tmp_path):
+    with pytest.raises(MissingClassError, match="it is 0 in every row"):
+        stress_tests.stress_trained_model(spark, one_loan(tmp_path, 1.0))
+
+
+def exact_loss_chances(loans) -> np.ndarray:
+    """The chance of each whole amount of loss, for groups of (loans, pd, amount)."""
+    size = sum(count * amount for count, _, amount in loans) + 1
+    turns, bell = np.exp(-2j * np.pi * np.fft.rfftfreq(size)), NormalDist()
+    spectrum = 0
+    for factor in np.arange(-6, 6, 0.02):
+        given = bell.pdf(factor) * 0.02
+        for count, pd, amount in loans:
+            chance = bell.cdf((bell.inv_cdf(pd) - 0.15**0.5 * factor) / 0.85**0.5)
+            given = given * (1 - chance + chance * turns**amount) ** count
+        spectrum = spectrum + given
+    return np.fft.irfft(spectrum, size)
+
+
+def test_tail_losses_agree_with_the_exact_distribution(spark):
+    books = {
+        "one safe loan": [(1, 0.0005, 10)],
+        "one risky loan": [(1, 0.5, 10)],
+        "all but lost": [(5, 0.999, 3), (2, 0.8, 7)],
+        "rare defaults": [(300, 0.0002, 4)],
+        "one giant": [(400, 0.02, 1), (1, 0.003, 60)],
+        "mixed": [(30, 0.01, 9), (20, 0.2, 2), (10, 0.6, 5)],
+        "large": [(3000, 0.01, 1), (1000, 0.08, 3)],
+    }
+    rows = [
+        (name, math.log(pd / (1 - pd)), 0.5, 2.0 * amount, pd * amount)
+        for name, loans in books.items()
+        for count, pd, amount in [*loans, (1, 0.5, 0), (1, 0.5, -4)]
+        for _ in range(count)
+    ]
+    stressed = spark.createDataFrame(rows, ["scenario", "log_odds", "lgd", "ead", "expected_loss"])
+    found = {row[:2]: row for row in tail_losses(stressed).collect()}
+    assert len(found) == 3 * len(books)
+    for name, loans in books.items():
+        reached = np.cumsum(exact_loss_chances(loans))
+        tolerance = {"rel": 0.02, "abs": max(amount for *_, amount in loans)}
+        for level in (950, 990, 999):
+            row = found[name, level]
+            tail = np.diff(np.maximum(reached - level / 1000, 0), prepend=0)
+            assert row.loan_count == sum(count for count, *_ in loans)
+            assert row.total_expected_loss == pytest.approx(sum(map(math.prod, loans)))
+            assert row.value_at_risk == pytest.approx(np.argmax(tail > 0), **tolerance)
+            shortfall = tail @ np.arange(len(tail)) / tail.sum()
+            assert row.expected_shortfall == pytest.approx(shortfall, **tolerance)
