@@ -1,7 +1,9 @@
 """Every job and report that SQL can state returns what its statement does."""
 
 import importlib
+import os
 import pkgutil
+import warnings
 from functools import partial
 
 import pytest
@@ -33,9 +35,16 @@ def test_every_statement_belongs_to_a_job():
     assert statements == set(PLANS)
 
 
+@pytest.fixture(scope="module")
+def folders(request, odd_dir, empty_dir):
+    if "TEST_DATA_DIR" in os.environ:
+        return request.getfixturevalue("sample_dir"), odd_dir, empty_dir
+    warnings.warn("TEST_DATA_DIR is not set, so only the odd and empty tables are compared")
+    return odd_dir, empty_dir
+
+
 @pytest.mark.parametrize("name", PLANS)
-def test_on_sample_odd_and_empty_tables(spark, name, sample_dir, odd_dir, empty_dir):
-    folders = (sample_dir, odd_dir, empty_dir)
+def test_on_sample_odd_and_empty_tables(spark, name, folders):
     run_together(spark, *(partial(check, spark.newSession(), name, folder) for folder in folders))
 
 
