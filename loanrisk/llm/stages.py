@@ -1,8 +1,8 @@
 """The stages that turn raw documents into token ids.
 
 Each takes the session, the documents that the stage before it kept, and the corpus folder. All but
-the last return the columns that they were given. Null and empty texts, extra columns and empty
-inputs are treated as the operator that a stage calls describes.
+the last return the columns that they were given, whatever their names and nulls. Only ``doc_id``
+and ``text`` are read, texts of any length are read whole, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,11 @@ from loanrisk.sources.filesystem import Folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataFrame:
-    """Drop the rows that a classifier, trained on the folder's labelled documents, rejects."""
+    """Drop the rows that a classifier, trained on the folder's labelled documents, rejects.
+
+    A score of exactly 0.3 stays. A null text is judged as the empty one, and every row by itself,
+    also if its id is null or repeated. Without any labels, all rows stay.
+    """
     return quality.keep_good_documents(docs, quality_model_of(spark, sf_dir))
 
 
@@ -24,7 +28,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -
     """Keep the smallest id of each group whose five-word shingles have a similarity of 0.8.
 
     Of rows that share an id, the one with the greatest text is the document. Rows without an id
-    cannot be grouped, and stay.
+    or without words are in no group, and stay.
     """
     groups = jaccard_join.near_duplicate_groups(docs)
     surplus = store(groups.where("doc_id != component_id").select("doc_id"), "near-duplicates")
@@ -34,12 +38,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataFrame:
-    """Drop the rows that hold a passage of the folder's benchmark, even with words replaced."""
+    """Drop the rows that hold a passage of the folder's benchmark, even with words replaced.
+
+    Null and empty texts stay. Every row is judged by itself, also if its id is null or repeated.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataFrame:
-    """Replace personal data by its kind in every row, and bring any ``n_chars`` up to date."""
+    """Replace personal data by its kind in every row, and bring any ``n_chars`` up to date.
+
+    No row is dropped, also if its id is null or repeated. Null and empty texts stay as they are.
+    """
     tagger = pii_training.train_tagger(pii_training.weak_labels(docs))
     masked = pii.mask_personal_data(docs, tagger)
     if (length_type := dict(docs.dtypes).get("n_chars")) is None:
@@ -48,6 +58,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: Folder) ->
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataFrame:
-    """``doc_id``, BPE ``ids``, the ``text`` decoded from them and ``n_tokens`` of every row."""
+    """``doc_id``, BPE ``ids``, the ``text`` decoded from them and ``n_tokens`` of every row.
+
+    Null and repeated ids stay. A null or empty text has no ids, and decodes to the empty text.
+    """
     tokenizer = BytePairTokenizer.from_file()
     return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).withColumn("n_tokens", F.size("ids"))
