@@ -30,8 +30,10 @@ _KIND_OF_BYTE = bytes(
 _WORD_LENGTHS = 16
 _WORD_BUCKETS = 64
 _PHRASE_WORDS = 4
+# Vocabulary varies from text to text for no reason of quality, so it must earn its influence.
+_VOCABULARY_WEIGHT = 0.1
 
-FEATURE_COUNT = _KINDS**2 + _WORD_LENGTHS + _WORD_BUCKETS + 3
+FEATURE_COUNT = _KINDS**2 + _WORD_LENGTHS + _WORD_BUCKETS + 4
 
 
 def passage_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -39,8 +41,8 @@ def passage_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
     A text is cut into even passages of at most ``PASSAGE_WORDS`` words; one without words is a
     single passage. The features are square roots of shares: of pairs of character kinds, word
-    lengths and hashed words, of words seen before in the passage and phrases seen before in the
-    text, and of a full passage's words.
+    lengths and hashed words, of words that repeat the last one or any in the passage, of phrases
+    seen before in the text, and of a full passage's words.
     """
     words = split_words(texts)
     word_counts = np.diff(words.offsets)
@@ -60,10 +62,12 @@ def passage_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
     passage_offsets = np.append(first_words, len(words.hashes))
     lengths = np.minimum(words.ends - words.starts, _WORD_LENGTHS)
+    buckets = (words.hashes % _WORD_BUCKETS).view(np.int64)
     columns = [
         shares(_kind_pairs(texts), _KINDS**2, first_bytes),
-        shares(lengths - 1, _WORD_LENGTHS, first_words),
-        shares((words.hashes % _WORD_BUCKETS).view(np.int64), _WORD_BUCKETS, first_words),
+        shares(lengths - 1, _WORD_LENGTHS, first_words) * _VOCABULARY_WEIGHT,
+        shares(buckets, _WORD_BUCKETS, first_words) * _VOCABULARY_WEIGHT,
+        shares(_echoes_last_word(words), 2, first_words)[:, 1:],
         shares(_seen_before(words.hashes, passage_offsets), 2, first_words)[:, 1:],
         shares(_starts_repeated_phrase(words), 2, first_words)[:, 1:],
         np.diff(passage_offsets)[:, None] / PASSAGE_WORDS,
@@ -78,6 +82,12 @@ def _kind_pairs(texts: Texts) -> np.ndarray:
     return previous[:-1] * _KINDS + kinds
 
 
+def _echoes_last_word(words: Words) -> np.ndarray:
+    previous = np.insert(words.hashes, 0, 0)
+    previous[words.offsets] = 0
+    return previous[:-1] == words.hashes
+
+
 def _starts_repeated_phrase(words: Words) -> np.ndarray:
     phrases, offsets = shingles(words.hashes, words.offsets, _PHRASE_WORDS)
     repeated = np.zeros(len(words.hashes), bool)
