@@ -71,6 +71,13 @@ def grown_book(records: DataFrame, arrivals: DataFrame) -> DataFrame:
     return book.withColumn("is_new", F.col("event_timestamp").isNotNull())
 
 
+def new_loans(arrivals: DataFrame, portfolio: DataFrame) -> DataFrame:
+    """The new part of a ``grown_book``, where the portfolio's loans are already listed."""
+    announced = timed_events(arrivals).dropna(subset="loan_id")
+    first_events = first_per_key(announced, ["loan_id"], ["event_timestamp", "arrival_id"])
+    return first_events.join(portfolio, "loan_id", "left_anti").withColumn("is_new", F.lit(True))
+
+
 def monthly_entrants(book: DataFrame) -> DataFrame:
     """Loans and exposure of a ``grown_book`` by ``entry_month``, which is null for the stock."""
     entry_month = F.when(F.col("is_new"), F.col("month")).alias("entry_month")

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from loanrisk.functions import markov, months
 from loanrisk.functions.bands import CURRENT, DEFAULTED, RISK_STATES, risk_state
-from loanrisk.functions.columns import sum_where
+from loanrisk.functions.columns import ColumnOrName, sum_where
 from loanrisk.functions.loss import expected_loss, exposure_at_default, loss_given_default
 from loanrisk.operators.migration import STATE_PAIR, link_to_next
+from loanrisk.schemas import DELINQUENCY
+from loanrisk.sources.scratch import materialize
 
 _NEGLIGIBLE_SHARE = 1e-9
 _DECADE = 120
@@ -25,11 +27,26 @@ def fit_chains(standing: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``loans`` and ``ead`` are vectors by state. They come from the records that start no
     transition, which are the loans' latest, so one pass gives both the chain and its start.
     """
-    pairs = (
+    return _chains_of(_pair_totals(standing, by), by)
+
+
+def chain_and_portfolio(standing: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The chain of all loans and some fields of their latest records, from one pass."""
+    latest = F.when(F.isnull("to_month"), F.struct(*fields)).alias("latest")
+    totals = materialize(_pair_totals(standing, [latest]), "latest-records")
+    pairs = totals.groupBy(*STATE_PAIR).sum("loans", "ead").toDF(*STATE_PAIR, "loans", "ead")
+    return _chains_of(pairs, ()), totals.where("to_state IS NULL").select("latest.*")
+
+
+def _pair_totals(standing: DataFrame, by: Sequence[ColumnOrName]) -> DataFrame:
+    return (
         link_to_next(standing.withColumn("ead", exposure_at_default()))
         .groupBy(*by, *STATE_PAIR)
         .agg(F.count("*").alias("loans"), F.sum("ead").alias("ead"))
     )
+
+
+def _chains_of(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     cells = F.col("cells")
 
     def present(measure: str) -> Column:
@@ -141,8 +158,10 @@ def long_run_mix(chain: DataFrame) -> DataFrame:
     ).withColumn("long_run_share", F.when(share < _NEGLIGIBLE_SHARE, 0.0).otherwise(share))
 
 
-def horizon_losses(loans: DataFrame, chain: DataFrame, horizon_months: int) -> DataFrame:
+def horizon_losses(standing: DataFrame, horizon_months: int) -> DataFrame:
     """Each loan's expected loss over the horizon or its remaining life, with PD from the chain."""
+    amounts = ("current_actual_upb", "original_upb", "original_ltv", "remaining_months_to_maturity")
+    chain, loans = chain_and_portfolio(standing, ["loan_id", DELINQUENCY, *amounts])
     # The curves have one row per state and month of the horizon.
     curve_point = ["horizon_months", "risk_state"]
     curves = default_curves(chain, horizon_months).toDF(*curve_point, "horizon_pd")

@@ -77,8 +77,8 @@ def prepare_modeling_base(
 ) -> DataFrame:
     """Turn delivered loan files and macro series into the modelling base, and return it.
 
-    Writes ``cleaned_panel.parquet`` and ``modeling_base.parquet``, both partitioned by month,
-    ``macro_months.parquet``, ``macro_months_csv`` and ``input_counts``. The text is parsed only
+    Writes ``cleaned_panel.parquet``, ``macro_months.parquet``, ``macro_months_csv``,
+    ``modeling_base.parquet`` (partitioned by month) and ``input_counts``. The text is parsed only
     once. Stored records keep their line's place in the delivery as ``record_id``, so that later
     jobs can tell which of two records is the correction.
     """
@@ -98,14 +98,15 @@ def prepare_modeling_base(
         write_csv_report(stored, join(folder, "macro_months_csv"), ["reporting_month"])
         return stored
 
-    # Gathering the months once keeps both tables from having a file per task and month.
-    by_month = panel.clean_panel(records).hint("rebalance", "reporting_month")
+    # The cleaned panel is written without a shuffle, so that a repeated task is counted once.
     cleaned, indicators = run_together(
         spark,
-        lambda: write_table(by_month, join(folder, CLEANED_PANEL), ["reporting_month"]),
+        lambda: write_table(panel.clean_panel(records), join(folder, CLEANED_PANEL)),
         publish_macro_months,
     )
+    # Gathering the months keeps the base from having a file per task and month.
     base = macro.with_indicators(cleaned, indicators, on="reporting_month")
+    base = base.hint("rebalance", "reporting_month")
     stored_base = write_table(base, join(folder, MODELING_BASE), partition_by=["reporting_month"])
     write_figures(
         spark,

@@ -30,10 +30,9 @@ def project_new_loan_states(spark: SparkSession, source: Source) -> DataFrame:
     Shows the delinquency that growth brings. Loans enter as 'Current' and are followed until twelve
     months after the last entry.
     """
-    inputs = open_inputs(spark, source)
-    entrants = arrivals.monthly_entrants(arrivals.grown_book(inputs.panel(), inputs.arrivals()))
-    chain = projection.fit_chains(standing_panel(spark, source))
-    return projection.project_entrants(chain, entrants)
+    chain, portfolio = projection.chain_and_portfolio(standing_panel(spark, source), ["loan_id"])
+    new_loans = arrivals.new_loans(open_inputs(spark, source).arrivals(), portfolio)
+    return projection.project_entrants(chain, arrivals.monthly_entrants(new_loans))
 
 
 def default_term_structure(
@@ -66,9 +65,7 @@ def migration_expected_loss(
 
     A multi-year view that needs no fitted model. The horizon ends earlier for a loan that matures.
     """
-    records = raw_panel(spark, source)
-    chain = projection.fit_chains(panel.standing_records(records))
-    return projection.horizon_losses(panel.latest_records(records), chain, horizon_months)
+    return projection.horizon_losses(standing_panel(spark, source), horizon_months)
 
 
 def portfolio_runoff(spark: SparkSession, source: Source) -> DataFrame:
