@@ -1,6 +1,8 @@
 """Running NumPy code on the Arrow batches of a DataFrame, a bounded amount at a time."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -26,6 +28,8 @@ Columns = dict[str, Any]
 
 CHUNK_BYTES = 1 << 20
 _ROW_BYTES = 32
+_BATCH_BYTES = 2 * CHUNK_BYTES
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -61,13 +65,14 @@ def map_batches(
     rows: DataFrame, function: Callable[..., Iterable[Columns]], schema: str, *arguments: Any
 ) -> DataFrame:
     """Apply ``function(batches, *arguments)``, which yields columns by name, to each partition."""
-    _supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def as_batches(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in function((batch for batch in batches if len(batch)), *arguments):
             if len(batch := pa.RecordBatch.from_pydict(columns, schema=fields)):
                 yield batch
+        _release_free_memory()
 
     as_batches.__name__ = function.__name__
     return rows.mapInArrow(as_batches, schema)
@@ -76,12 +81,14 @@ def map_batches(
 def text_function(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column | str], Column]:
-    """A column function that applies ``function`` to texts, about a megabyte at a time."""
-    _supply_library(spark)
+    """A column function that applies ``function`` to texts, a few megabytes at a time."""
+    _prepare(spark)
 
-    def in_chunks(texts: pa.Array) -> pa.Array:
-        parts = chunks(pa.table({"text": texts}).to_batches())
-        return pa.concat_arrays([function(part["text"]) for part in parts])
+    def in_chunks(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in columns:
+            parts = chunks(pa.table({"text": texts}).to_batches(), _BATCH_BYTES * 3 // 2)
+            yield pa.concat_arrays([function(part["text"]) for part in parts])
+        _release_free_memory()
 
     return F.arrow_udf(in_chunks, result_type)
 
@@ -135,10 +142,25 @@ def _joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
     return parts[0] if len(parts) == 1 else pa.concat_batches(parts)
 
 
+def _release_free_memory() -> None:
+    """Workers are reused, and each would otherwise keep the peak of every task that it has run."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
+def _prepare(spark: SparkSession) -> None:
+    # Spark's batches of 10,000 rows are huge if rows are documents, and are held several times
+    # over outside the heap. So they are limited by size, unless the user has chosen a limit.
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+    if spark.sparkContext not in _supplied:
+        _supply_library(spark)
+        _supplied.add(spark.sparkContext)
+
+
 def _supply_library(spark: SparkSession) -> None:
-    """Send this library to the executors once, so that it need not be installed there."""
-    if spark.sparkContext in _supplied:
-        return
+    """Send this library to the executors, so that it need not be installed there."""
     package = Path(str(resources.files("loanrisk")))
     # A library that is no folder came as an archive with --py-files, and is there already.
     if package.is_dir():
@@ -151,4 +173,3 @@ def _supply_library(spark: SparkSession) -> None:
         stream.close()
         filesystem.deleteOnExit(location)
         spark.sparkContext.addPyFile(filesystem.makeQualified(location).toString())
-    _supplied.add(spark.sparkContext)
