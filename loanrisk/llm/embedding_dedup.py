@@ -18,12 +18,13 @@ from loanrisk.llm import arrays
 from loanrisk.llm.batches import Batches, Columns, Texts, from_lists, map_batches, whole_runs
 from loanrisk.llm.components import connected_components, smallest_reachable
 from loanrisk.llm.cross_polytope import CrossPolytopeHash
-from loanrisk.llm.tables import join_back, one_row_per_id, store
+from loanrisk.llm.tables import join_back, keeping_only_result, one_row_per_id, store
 
 _TILE_SIDE = 256
 _TILE = ("table", "bucket", "tile")
 
 
+@keeping_only_result
 def near_duplicate_vectors(
     embeddings: DataFrame, min_cosine: float = 0.9, recall: float = 0.99
 ) -> DataFrame:

@@ -55,6 +55,7 @@ class JaccardRule:
             raise ValueError(f"sketch_bits must be {_LEVEL_BITS} to 26")
 
 
+@tables.keeping_only_result
 def near_duplicate_groups(documents: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from loanrisk.llm import arrays, cutting
 from loanrisk.llm.batches import Batches, Columns, Texts, chunks, map_batches
-from loanrisk.llm.tables import mentioned_in, one_row_per_id, store, texts_of
+from loanrisk.llm.tables import keeping_only_result, mentioned_in, one_row_per_id, store, texts_of
 from loanrisk.llm.words import shingles, split_words
 
 _RESULT = f"doc_id long, n_words long, spans {cutting.SPANS}, source_ids array<long>, text string"
@@ -70,7 +70,7 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     one the greatest text stands. Other columns are ignored. No rows give no rows.
     """
     texts = one_row_per_id(texts_of(documents), "doc_id", "text")
-    spans = _verified(_candidates(texts, rule), texts, rule)
+    spans = _verified_spans(texts, rule)
     sources = F.array_sort(F.collect_set("source_id")).alias("source_ids")
     return map_batches(cutting.with_spans(texts, spans, sources), _cut, _RESULT)
 
@@ -169,7 +169,9 @@ def _candidates(texts: DataFrame, rule: PassageRule) -> DataFrame:
     return store(around.withColumn("start", start), "passage-candidates")
 
 
-def _verified(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+@keeping_only_result
+def _verified_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    candidates = _candidates(texts, rule)
     involved = mentioned_in(texts, candidates, "doc_id", "source_id")
     words = store(map_batches(involved, _hash_words, "doc_id long, words binary"), "words")
 
@@ -181,7 +183,7 @@ def _verified(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> Dat
     pairs = pairs.withColumn("source", excerpt(F.col("start") + F.col("shift"))).drop("words")
     pairs = pairs.join(words, "doc_id").withColumn("words", excerpt(F.col("start")))
     schema = "doc_id long, source_id long, start int, end int"
-    return store(map_batches(pairs, _compare, schema, rule), "repeated-passages")
+    return map_batches(pairs, _compare, schema, rule)
 
 
 def _hash_words(batches: Batches) -> Iterator[Columns]:

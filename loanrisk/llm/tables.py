@@ -1,20 +1,25 @@
 """Rules for input rows, intermediate tables and joins that the corpus operators share."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.operators.ordering import first_per_key
 from loanrisk.sources.filesystem import absolute, resolve
-from loanrisk.sources.scratch import materialize, new_folder
+from loanrisk.sources.scratch import new_folder
+from loanrisk.sources.sinks import write_table
 
 MAX_BROADCAST_ROWS = 500_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_folders_in_scope: ContextVar[list[str]] = ContextVar("folders_in_scope")
+
 
 def texts_of(documents: DataFrame) -> DataFrame:
     """The ``doc_id`` and ``text`` of every row. Other columns are dropped, so none can clash."""
@@ -52,18 +57,34 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows into a table in the shared folder, and free the shuffles that led to it."""
     with releasing_shuffles(rows.sparkSession):
-        return materialize(rows, purpose)
+        return write_table(rows, _own_folder(rows.sparkSession, purpose))
+
+
+def keeping_only_result[**P](step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a step store its result, and then remove the tables that it stored on the way."""
+
+    @wraps(step)
+    def run(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        outer_scope = _folders_in_scope.set(made_by_step := [])
+        try:
+            rows = step(*arguments, **options)
+        finally:
+            _folders_in_scope.reset(outer_scope)
+        result = store(rows, step.__name__.strip("_"))
+        for own_folder in made_by_step:
+            filesystem, location = resolve(rows.sparkSession, own_folder)
+            filesystem.delete(location, True)
+        return result
+
+    return run
 
 
 def store_bucketed(rows: DataFrame, key: str, purpose: str) -> DataFrame:
     """Store few large rows so that neither the write nor a later join on ``key`` shuffles them."""
     spark, name = rows.sparkSession, f"{purpose}_{uuid.uuid4().hex}"
-    own_folder = absolute(spark, new_folder(spark, purpose))
     most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
     writer = rows.write.bucketBy(min(shuffle_partitions(spark), most), key)
-    writer.saveAsTable(name, format="parquet", path=own_folder)
-    filesystem, location = resolve(spark, own_folder)
-    filesystem.deleteOnExit(location)
+    writer.saveAsTable(name, format="parquet", path=_own_folder(spark, purpose), mode="overwrite")
     # Only a catalog can describe buckets. The DataFrame remembers them once the entry is gone.
     stored = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
@@ -96,3 +117,13 @@ def sample_by_id(rows: DataFrame, most: int) -> DataFrame:
     # Thinning first keeps every task from sending ``most`` rows of its own to the limit.
     thinned = rows.where(F.pmod(draw, F.lit(max(rows.count(), 1))) < most)
     return thinned.orderBy(draw, *rows.columns).limit(most)
+
+
+def _own_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder in the shared space, which is gone by the time the application ends."""
+    folder = absolute(spark, new_folder(spark, purpose))
+    filesystem, location = resolve(spark, folder)
+    filesystem.mkdirs(location)
+    filesystem.deleteOnExit(location)
+    _folders_in_scope.get([]).append(folder)
+    return folder
