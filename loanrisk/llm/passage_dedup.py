@@ -119,13 +119,43 @@ def _band_signatures(
     return signatures.view(np.int64), anchors
 
 
+def _recurrences(values: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """For each shingle, the first of its close repeats, and the last a passage before they end."""
+    bits, places = len(values).bit_length(), np.arange(len(values), dtype=np.uint64)
+    salted = values + arrays.owners_of(offsets).view(np.uint64) * arrays.GOLDEN
+    keys = np.sort(salted >> bits << bits | places)
+    recurs = np.flatnonzero(np.diff(keys) < width)
+    firsts, lasts = arrays.merge_intervals(recurs, recurs + 1)
+    latest = np.maximum(arrays.owners_at(keys, keys[lasts] - (width - 1)), firsts)
+    positions, sizes = (keys & (1 << bits) - 1).view(np.int64), lasts - firsts + 1
+    ends = np.tile(places.view(np.int64), (2, 1))
+    members = positions[arrays.ranges(firsts, sizes)]
+    ends[:, members] = np.repeat([positions[firsts], positions[latest]], sizes, axis=1)
+    return ends
+
+
+def _with_recurrences(
+    signatures: np.ndarray, anchors: np.ndarray, recurrences: np.ndarray
+) -> np.ndarray:
+    """The ranges in text order, with further anchors where an anchor is one of many equal shingles.
+
+    Which of those a tree picks is chance, so it would not align two texts that repeat themselves.
+    """
+    sides, tied = (recurrences[:, anchors] != anchors).nonzero()
+    further = np.unique([signatures[tied], recurrences[sides, anchors[tied]]], axis=1)
+    ranges = np.hstack([[signatures, anchors], further])
+    return ranges[:, np.argsort(ranges[1], kind="stable")]
+
+
 def _signatures(batches: Batches, rule: PassageRule) -> Iterator[Columns]:
     for rows in chunks(batches):
         rows = rows.sort_by("doc_id")
         words = split_words(Texts.of(rows["text"]))
         values, offsets = shingles(words.hashes, words.offsets, rule.shingle_words)
+        recurrences = _recurrences(values, offsets, rule.width)
         for band in range(rule.bands):
-            signatures, anchors = _band_signatures(values, offsets, band, rule)
+            ranges = _band_signatures(values, offsets, band, rule)
+            signatures, anchors = _with_recurrences(*ranges, recurrences)
             _, firsts, counts = np.unique(signatures, return_index=True, return_counts=True)
             standing = np.full(len(signatures), _LATER, np.int8)
             standing[firsts] = np.where(counts > 1, _FIRST, _ALONE)

@@ -85,5 +85,12 @@ def test_a_common_passage_a_long_text_and_odd_ids(spark):
     assert {key: row.spans for key, row in found.items()} == expected
 
 
+def test_texts_that_repeat_themselves_are_aligned(spark):
+    rows = [(0, f"{prose(0, 30)} {'la ' * 55}{prose(1, 30)}")]
+    rows += [(key, f"{prose(key, key)} {key} {'la ' * 5 * key}{key}") for key in range(10, 30)]
+    found = by_id(remove_repeated_passages(documents(spark, rows)))
+    assert all(found[key].spans == [(key + 1, 6 * key + 1)] for key in range(10, 30))
+
+
 def test_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
