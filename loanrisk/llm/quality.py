@@ -19,6 +19,7 @@ from loanrisk.llm.batches import Batches, Columns, Texts, chunks, map_batches, t
 from loanrisk.llm.optimizer import Weights, minimise
 from loanrisk.llm.passage_features import FEATURE_COUNT, passage_features
 from loanrisk.llm.tables import sample_by_id, store, texts_of
+from loanrisk.operators.ordering import first_per_key
 
 KEEP_THRESHOLD = 0.3
 
@@ -119,14 +120,15 @@ def train_quality_model(
     The sample is drawn by a hash of the id and holds whole documents: at most ``max_documents``
     with at most ``max_passages`` passages in all, which bounds what the fit holds in memory at
     about 90 MB by default. Labels that are null or contradict each other are not used, nor are
-    rows without an id.
+    rows without an id. Rows that share an id count once.
     """
     marks = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int"))
     marks = marks.where("doc_id IS NOT NULL AND quality IN (0, 1)")
     marks = marks.groupBy("doc_id").agg(F.avg("quality").alias("label")).where("label IN (0, 1)")
     sample = texts_of(documents).join(F.broadcast(sample_by_id(marks, max_documents)), "doc_id")
     schema = "doc_id long, label double, passages int, features binary"
-    bags = store(map_batches(sample, _bags, schema), "quality-sample")
+    bags = first_per_key(map_batches(sample, _bags, schema), ["doc_id"], ["features"])
+    bags = store(bags, "quality-sample")
 
     so_far = F.sum("passages").over(Window.orderBy(F.xxhash64("doc_id")))
     fitting = bags.select("doc_id", so_far.alias("so_far")).where(F.col("so_far") <= max_passages)

@@ -54,7 +54,7 @@ def test_a_score_depends_on_its_own_text_alone(spark, model):
 
 
 def test_only_clear_labels_within_the_bounds_are_learned(spark):
-    rows = documents(spark, [(key, prose(key, 10)) for key in range(6)] + [(None, "x")])
+    rows = documents(spark, [(key, prose(key, 10)) for key in range(6)] + [(None, "x"), (0, "x")])
     marks = [(0, 1), (0, 1), (1, 1), (2, 1), (3, None), (4, 0), (4, 1), (None, 0), (99, 0)]
     labels = spark.createDataFrame(marks, "doc_id long, quality int")
 
