@@ -25,6 +25,7 @@ from loanrisk.llm.tokenizer import BytePairTokenizer, cut_into_words, ids_by_pos
 from loanrisk.llm.words import hash_ranges
 
 _BLOCK = "doc_ids array<long>, positions binary, words binary"
+_STRIP = 8
 
 
 def encode(
@@ -67,12 +68,19 @@ def decode(encoded: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
     """
     pieces = tokenizer.pieces()
     table = pa.table({"id": pa.array(pieces, pa.int32()), "piece": list(pieces.values())})
-    vocabulary = encoded.sparkSession.createDataFrame(table)
-    tokens = encoded.select(
-        F.col("doc_id").cast("long"),
-        F.posexplode_outer(F.col("ids").cast("array<int>")).alias("position", "id"),
-    )
-    spelled = tokens.join(F.broadcast(vocabulary), "id", "left")
+    vocabulary = F.broadcast(encoded.sparkSession.createDataFrame(table))
+    # A row holds a strip of ids and is joined once for each, since rows cost more than joins.
+    ids = F.col("ids")
+    starts = F.sequence(F.lit(1), F.greatest(F.size(ids), F.lit(1)), F.lit(_STRIP))
+    strips = F.posexplode(F.transform(starts, lambda start: F.slice(ids, start, _STRIP)))
+    rows = encoded.select(F.col("doc_id").cast("long"), ids.cast("array<int>"))
+    rows = rows.select("doc_id", strips.alias("strip", "ids"))
+    names = [f"piece_{place}" for place in range(_STRIP)]
+    for place, name in enumerate(names):
+        rows = rows.withColumn("id", F.get(ids, place))
+        rows = rows.join(vocabulary.toDF("id", name), "id", "left")
+    content = F.concat(*(F.ifnull(name, F.lit(b"")) for name in names)).alias("pieces")
+    spelled = rows.select("doc_id", "strip", "ids", content)
     return map_batches(spelled, _concatenate, "doc_id long, ids array<int>, text string")
 
 
@@ -130,17 +138,16 @@ def _lay_out(batches: Batches, shards: int) -> Iterator[Columns]:
 
 
 def _concatenate(batches: Batches) -> Iterator[Columns]:
-    def first_tokens(rows: pa.RecordBatch) -> np.ndarray:
-        return np.flatnonzero(rows["position"].fill_null(0).to_numpy() == 0)
+    def first_strips(rows: pa.RecordBatch) -> np.ndarray:
+        return np.flatnonzero(rows["strip"].to_numpy() == 0)
 
-    for rows, offsets in whole_runs(chunks(batches, 1 << 23, by="piece"), first_tokens):
-        pieces = Texts.of(rows["piece"])
+    for rows, offsets in whole_runs(batches, first_strips):
+        pieces = Texts.of(rows["pieces"])
+        id_offsets = offsets_of(rows["ids"].value_lengths().fill_null(0).to_numpy())
         texts = Texts(pieces.data, pieces.offsets[offsets]).to_arrow().to_pylist()
-        is_token = rows["position"].is_valid()
-        token_offsets = offsets_of(is_token.to_numpy(zero_copy_only=False))[offsets]
         yield {
             "doc_id": rows["doc_id"].take(offsets[:-1]),
-            "ids": to_lists(rows["id"].filter(is_token), token_offsets),
+            "ids": to_lists(rows["ids"].flatten(), id_offsets[offsets]),
             "text": [text.decode(errors="replace") for text in texts],
         }
 
