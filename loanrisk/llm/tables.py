@@ -106,9 +106,16 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
 
 
 def mentioned_in(rows: DataFrame, pairs: DataFrame, *sides: str) -> DataFrame:
-    """The rows whose ``doc_id`` stands in any of the given columns of a stored table."""
-    mentions = pairs.select(F.explode(F.array(*sides)).alias("doc_id"))
-    return rows.join(broadcast_if_small(mentions), "doc_id", "left_semi")
+    """The rows whose ``doc_id`` stands in any of the given columns of a stored table.
+
+    A bitmap of the ids, folded to a fixed size, keeps most other rows out of the join's shuffle.
+    """
+    mentions = pairs.select(F.explode(F.array(*sides)).alias("doc_id")).distinct()
+    cell = F.pmod(F.shiftright("doc_id", 6), F.lit(MAX_BROADCAST_ROWS))
+    bit = F.expr("shiftleft(1L, int(doc_id & 63))")
+    bitmap = mentions.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))
+    is_set = (cell == bitmap["cell"]) & (bit.bitwiseAND(bitmap["bits"]) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi").join(mentions, "doc_id", "left_semi")
 
 
 def sample_by_id(rows: DataFrame, most: int) -> DataFrame:
