@@ -14,6 +14,8 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+_WORD_PART = re.compile(r"\w*")
+_LONGEST_WORD = 64
 _AT, _DOT = r"(?:@| ?[\[(]at[\])] ?)", r"(?:\.| ?[\[(](?:dot|\.)[\])] ?)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _SHAPES = {
@@ -56,13 +58,12 @@ def plausible_parts(text: str, start: int, end: int, likeliest: str) -> list[Spa
 
     Kinds of numbers are easily confused, so the others are tried if the likeliest does not fit.
     """
-    while start and text[start - 1].isalnum():
-        start -= 1
-    while end < len(text) and text[end].isalnum():
-        end += 1
+    start -= _WORD_PART.match(text[max(start - _LONGEST_WORD, 0) : start][::-1]).end()
+    end = _WORD_PART.match(text, end, end + _LONGEST_WORD).end()
     for kind in sorted(KINDS, key=lambda kind: kind != likeliest):
-        if hits := list(_WHOLE_SHAPES[kind].finditer(text, start, end)):
-            return [Span(kind, *hit.span(), learned=True) for hit in hits]
+        hits = _WHOLE_SHAPES[kind].finditer(text, start, end + 1)
+        if spans := [Span(kind, *hit.span(), learned=True) for hit in hits if hit.end() <= end]:
+            return spans
     return []
 
 

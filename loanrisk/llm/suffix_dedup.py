@@ -91,9 +91,8 @@ def _splitters(texts: DataFrame, width: int, bucket_bytes: int) -> np.ndarray:
     buckets = min(max(total // bucket_bytes, shuffle_partitions(texts.sparkSession)), MAX_BUCKETS)
     stride = total // min(buckets * _EXCERPTS_PER_BUCKET, MAX_EXCERPTS) + 1
     phase = F.pmod(F.xxhash64("doc_id"), F.lit(stride)) + 1
-    hit = texts.where(phase <= size).select(
-        F.col("text").cast("binary"), F.sequence(phase, size, F.lit(stride)).alias("places")
-    )
+    hit = texts.withColumn("text", F.col("text").cast("binary")).where(phase <= size)
+    hit = hit.select("text", F.sequence(phase, size, F.lit(stride)).alias("places"))
     length = F.lit(width + _WINDOWS_PER_EXCERPT)
     excerpts = F.transform("places", lambda at: F.substring("text", at.cast("int"), length))
     keys = map_batches(hit.select(F.explode(excerpts).alias("text")), _keys, "key binary", width)

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from loanrisk.llm.pii import mask_personal_data, with_personal_data
-from loanrisk.llm.pii_patterns import pattern_spans
+from loanrisk.llm.pii_patterns import pattern_spans, plausible_parts
 from loanrisk.llm.pii_training import train_tagger, weak_labels
 from loanrisk.llm.tagger import OVERLAP, WINDOW, CharacterTagger
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
@@ -72,6 +72,12 @@ def test_patterns_take_linear_time_on_long_runs():
     assert pattern_spans("a" * 300_000 + " @ " + "1" * 300_000 + " 1.1.1." + "9" * 9000) == []
 
 
+def test_a_tagged_range_is_widened_to_words_and_must_have_a_shape():
+    assert plausible_parts("a 1234567890123456 b", 5, 12, "phone") == [("card", 2, 18, True)]
+    blob = "f1234567890123456" * 100_000
+    assert not any(plausible_parts(blob, at + 1, at + 17, "card") for at in range(0, 170_000, 17))
+
+
 def test_viterbi_finds_the_best_of_all_paths(random_tagger):
     symbols = np.random.default_rng(1).integers(128, size=(5, 40))
     paths, scores = scores_of_all_paths(random_tagger, symbols)
