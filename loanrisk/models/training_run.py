@@ -63,14 +63,16 @@ def train_and_publish(
     """
     spark, model_dir = records.sparkSession, join(folder, MODEL_FOLDER)
     sample = _usable_sample(options.rows(records), row_key, fraction, may_enlarge)
-    write_figures(
+    counts = {
+        "rows": sample.counts.total(),
+        "serious_rows": sample.labelled(1),
+        "other_rows": sample.labelled(0),
+    }
+    fitted, _ = run_together(
         spark,
-        join(folder, "sample_counts"),
-        rows=sample.counts.total(),
-        serious_rows=sample.labelled(1),
-        other_rows=sample.labelled(0),
+        partial(fit_default_model, sample.part(TRAIN)),
+        partial(write_figures, spark, join(folder, "sample_counts"), **counts),
     )
-    fitted = fit_default_model(sample.part(TRAIN))
     replace(fitted, terms=options.terms(fitted.terms)).save(model_dir)
     model = DefaultModel.load(spark, model_dir)
     log.info("saved model: %s", dict(model.coefficients.select("feature", "coefficient").collect()))

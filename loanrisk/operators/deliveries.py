@@ -42,6 +42,15 @@ class Delivery:
         content = winners.union(refused.select(F.xxhash64("file_name", "line_text")))
         return cls(records, refused, fingerprint(content.toDF("row_hash")))
 
+    def as_landed(self, first_record_id: int, delivered_on: date | None) -> DataFrame:
+        """The records with new, distinct ids; each keeps its line_id as ``source_id``."""
+        landing = {
+            "source_id": F.col("record_id"),
+            "record_id": F.monotonically_increasing_id() + first_record_id,
+            "delivered_on": F.lit(delivered_on).cast("date"),
+        }
+        return self.records.withColumns(landing)
+
 
 def delivered_records(lines: DataFrame) -> DataFrame:
     """A delivery's winning record per loan and month, with its line_id as ``record_id``."""
@@ -49,21 +58,6 @@ def delivered_records(lines: DataFrame) -> DataFrame:
     return standing(records.withColumn("month", months.month_of_valid_period(PERIOD)))
 
 
-def merge(panel: KeyedTable, delivery: Delivery, delivered_on: date | None) -> int:
-    """Store a delivery as the panel's next version, and return that.
-
-    Its records keep their line_id as ``source_id``, and get record ids above all stored ones.
-    """
-    version = panel.latest_version() + 1
-    landing = {
-        "source_id": F.col("record_id"),
-        "record_id": F.monotonically_increasing_id() + _next_record_id(panel),
-        "delivered_on": F.lit(delivered_on).cast("date"),
-    }
-    panel.upsert(delivery.records.withColumns(landing), version, delivery.name)
-    return version
-
-
 def merge_report(panel: KeyedTable, version: int) -> DataFrame:
     """The panel as of a delivery, telling for each record what that delivery did to it.
 
@@ -85,8 +79,8 @@ def merge_report(panel: KeyedTable, version: int) -> DataFrame:
     )
 
 
-def _next_record_id(panel: KeyedTable) -> int:
-    """Ids rise with the versions, so the newest version that has rows holds the greatest."""
+def next_record_id(panel: KeyedTable) -> int:
+    """An id above all stored ones, of which the newest version with rows holds the greatest."""
     stored = panel.read_versions()
     for version in range(panel.latest_version(), -1, -1):
         greatest = stored.where(F.col("version") == version).agg(F.max("record_id")).first()[0]

@@ -12,7 +12,7 @@ from loanrisk.operators.deliveries import Delivery
 from loanrisk.plans.shared import macro_months
 from loanrisk.schemas import LOAN_FIELDS, LOAN_FILE_WIDTH
 from loanrisk.session import run_together
-from loanrisk.sources.filesystem import Folder, join
+from loanrisk.sources.filesystem import Folder, is_complete, join
 from loanrisk.sources.inputs import CLEANED_PANEL, Source, merged_panel, open_inputs
 from loanrisk.sources.scratch import output_folder
 from loanrisk.sources.sinks import write_csv_report, write_figures, write_table
@@ -134,16 +134,24 @@ def upsert_loan_deliveries(
     inputs, folder = open_inputs(spark, source), output_folder(spark, output_dir, "load")
     stored = merged_panel(spark, folder)
 
-    def fill_once() -> None:
+    def open_panel() -> int:
         if stored.latest_version() is None:
             opening = panel.standing_records(inputs.panel())
             stored.replace(opening.withColumn("source_id", F.col("record_id")), version=0)
+        return deliveries.next_record_id(stored)
 
-    _, delivery = run_together(spark, fill_once, lambda: Delivery.of(inputs.loan_lines()))
+    def receive() -> Delivery:
+        received = Delivery.of(inputs.loan_lines())
+        quarantine = join(folder, "quarantine", f"delivery={received.name}")
+        if not is_complete(spark, quarantine):
+            write_table(received.refused, quarantine)
+        return received
+
+    first_record_id, delivery = run_together(spark, open_panel, receive)
     version = stored.version_labelled(delivery.name)
     if version is None:
-        write_table(delivery.refused, join(folder, "quarantine", f"delivery={delivery.name}"))
-        version = deliveries.merge(stored, delivery, landed)
+        version = stored.latest_version() + 1
+        stored.upsert(delivery.as_landed(first_record_id, landed), version, delivery.name)
     else:
         log.info("delivery %s was already merged as version %d", delivery.name, version)
     return deliveries.merge_report(stored, version)
