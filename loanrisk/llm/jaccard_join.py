@@ -7,8 +7,9 @@ shingles from rare to common by its own count sketch of the corpus, which keeps
 the prefixes.
 
 Groups are never expanded into all their pairs. Equal sets are represented by one document. Then
-each document is compared with the first holder of each of its prefix shingles, which connects most
-of a group. Last come all remaining candidates whose documents are still in different components.
+each document is compared with the *hub* of each of its prefix shingles: the holder with the fewest
+rarer shingles, and so the nearest to the centre of a group of edited copies. That connects most of
+a group. Last come all remaining candidates whose documents are still in different components.
 """
 
 from collections.abc import Iterator
@@ -23,12 +24,14 @@ from pyspark.sql import functions as F
 from loanrisk.llm import arrays, tables
 from loanrisk.llm.batches import Batches, Columns, Texts, chunks, map_batches, to_lists
 from loanrisk.llm.components import connected_components
-from loanrisk.llm.tables import store
+from loanrisk.llm.tables import join_back, store
 from loanrisk.llm.words import shingles, split_words
+from loanrisk.operators.ordering import first_per_key
 
+_HUB_FIRST = ("position", "doc_id")
 _LEVEL_BITS = 16
 _SKETCH_SLICES = 256
-_POSTINGS_PER_SALT = 256
+_BLOCK_POSTINGS = 256
 
 
 @dataclass(frozen=True)
@@ -72,7 +75,7 @@ def near_duplicate_groups(documents: DataFrame, rule: JaccardRule = JaccardRule(
     def links(candidates: DataFrame) -> DataFrame:
         return _verified(_in_every_order(candidates, profiles, rule), texts, rule)
 
-    components = connected_components(links(_with_first_holder(postings, rule)))
+    components = connected_components(links(_with_hub(postings, rule)))
     bridges = links(_across_components(postings, components, rule))
     if not bridges.isEmpty():
         components = connected_components(components.union(bridges))
@@ -109,46 +112,71 @@ def _frequency_levels(texts: DataFrame, rule: JaccardRule) -> np.ndarray:
 def _copies(profiles: DataFrame) -> DataFrame:
     """Documents whose set equals that of one with a smaller id, and the smallest such id."""
     sets = profiles.where("n_shingles > 0").select("doc_id", "digest")
-    originals = sets.groupBy("digest").agg(F.min("doc_id").alias("original_id"))
-    copies = sets.join(originals, "digest").where("doc_id > original_id")
-    return store(copies.drop("digest"), "copies")
+    original = F.min("doc_id").alias("original_id")
+    groups = sets.groupBy("digest").agg(original, F.count("*").alias("n"))
+    copies = join_back(sets, groups.where("n > 1"), "digest").where("doc_id > original_id")
+    return store(copies.select("doc_id", "original_id"), "copies")
 
 
 def _shared_postings(profiles: DataFrame) -> DataFrame:
     """The entries of the first order's prefix index whose shingle has several documents."""
     entries = F.posexplode("prefix_0").alias("position", "token")
     postings = profiles.select("doc_id", "n_shingles", entries)
-    shared = store(postings.groupBy("token").count().where("count > 1").drop("count"), "tokens")
-    return store(postings.join(tables.broadcast_if_small(shared), "token", "semi"), "postings")
+    shared = postings.groupBy("token").count().where("count > 1").drop("count")
+    return store(join_back(postings, shared, "token"), "postings")
 
 
-def _with_first_holder(postings: DataFrame, rule: JaccardRule) -> DataFrame:
-    fields = (F.min_by(name, "doc_id").alias(name) for name in ("doc_id", "n_shingles", "position"))
-    pairs = postings.groupBy("token").agg(*fields).alias("a").join(postings.alias("b"), "token")
-    return _within_reach(pairs.where("a.doc_id < b.doc_id"), rule)
+def _with_hub(postings: DataFrame, rule: JaccardRule) -> DataFrame:
+    hubs = store(first_per_key(postings, ["token"], _HUB_FIRST), "hubs")
+    pairs = hubs.alias("a").join(postings.alias("b"), "token")
+    return _within_reach(pairs.where("a.doc_id != b.doc_id"), rule)
 
 
 def _across_components(postings: DataFrame, components: DataFrame, rule: JaccardRule) -> DataFrame:
-    """All candidates from different components, but for those tried with the first holder."""
+    """All candidates from different components, but for those that were tried with a hub.
+
+    Only documents outside a token's largest component seek partners, in salted blocks of them. An
+    early one meets all holders of the token. Any other needs only the early ones of that component.
+    """
+    mixed = _mixed_postings(postings, components, rule)
+    meets_all = F.col("meets_all")
+    salts = F.ceil(F.when(meets_all, F.col("holders")).otherwise(F.col("early")) / _BLOCK_POSTINGS)
+    seekers = mixed.where("root != largest").withColumn("meets_all", F.col("is_early"))
+    seekers = seekers.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    early_members = mixed.where("root = largest AND is_early").withColumn("meets_all", F.lit(False))
+    partners = mixed.withColumn("meets_all", F.lit(True)).union(early_members)
+    partners = partners.withColumn("salt", F.pmod(F.xxhash64("doc_id"), salts))
+    pairs = seekers.alias("a").join(partners.alias("b"), ["token", "meets_all", "salt"])
+    return _within_reach(pairs.where("a.root != b.root"), rule)
+
+
+def _mixed_postings(postings: DataFrame, components: DataFrame, rule: JaccardRule) -> DataFrame:
+    """The postings, other than hubs, of the tokens that may still join two components.
+
+    A posting ``is_early`` if enough of its set remains to link with one of the same size. That
+    holds for the smaller of two linked sets at the first token that they share.
+    """
+    size, is_early = F.col("n_shingles"), F.col("is_early")
+    labels = {
+        "root": F.coalesce("root", "doc_id"),
+        "is_early": _is_enough(size - F.col("position"), size, size, rule),
+    }
     labelled = postings.join(components, F.col("doc_id") == F.col("node"), "left")
-    labelled = labelled.withColumn("root", F.coalesce("root", "doc_id")).drop("node")
+    labelled = store(labelled.withColumns(labels).drop("node"), "labelled-postings")
     parts = labelled.groupBy("token", "root").agg(
-        F.count("*").alias("members"), F.min("doc_id").alias("first_id")
+        F.count("*").alias("holders"),
+        F.count_if(is_early).alias("early"),
+        F.min(F.struct(*_HUB_FIRST, is_early)).alias("hub"),
     )
     tokens = parts.groupBy("token").agg(
         F.count("*").alias("parts"),
-        F.max_by("root", "members").alias("largest"),
-        F.min("first_id").alias("first_id"),
-        F.ceil(F.sum("members") / _POSTINGS_PER_SALT).alias("salts"),
+        F.max_by("root", "holders").alias("largest"),
+        F.sum("holders").alias("holders"),
+        (F.sum("early") - F.min("hub").is_early.cast("int")).alias("early"),
+        F.min("hub").doc_id.alias("hub_id"),
     )
-    mixed = labelled.join(tokens.where("parts > 1"), "token").where("doc_id > first_id")
-    mixed = store(mixed, "mixed-postings")
-    # Only documents outside a token's largest component look for partners, in blocks of them.
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
-    seekers = mixed.where("root != largest").withColumn("salt", every_salt)
-    partners = mixed.withColumn("salt", F.pmod(F.xxhash64("doc_id"), "salts"))
-    pairs = seekers.alias("a").join(partners.alias("b"), ["token", "salt"])
-    return _within_reach(pairs.where("b.root = b.largest OR a.root < b.root"), rule)
+    tokens = tokens.where("parts > 1 AND holders > 2 AND early > 0")
+    return store(join_back(labelled, tokens, "token").where("doc_id != hub_id"), "mixed-postings")
 
 
 def _within_reach(pairs: DataFrame, rule: JaccardRule) -> DataFrame:

@@ -43,6 +43,17 @@ def test_groups_around_the_threshold_and_odd_texts(spark):
     assert by_id(found) == brute_force(rows, 3, 90)
 
 
+@pytest.mark.parametrize("percent, vocabulary", [(50, 45), (70, 18)])
+def test_sets_from_few_words_where_hubs_connect_little(spark, monkeypatch, percent, vocabulary):
+    monkeypatch.setattr("loanrisk.llm.jaccard_join._BLOCK_POSTINGS", 4)
+    draw, words = random.Random(percent), [f"w{number}" for number in range(vocabulary)]
+    rows = [(key, " ".join(draw.sample(words, draw.randint(3, 12)))) for key in range(400)]
+    expected = brute_force(rows, 1, percent)
+    assert 100 < len({root for *_, root in expected.values()}) < 390
+    rule = JaccardRule(1, percent, **SMALL)
+    assert by_id(near_duplicate_groups(documents(spark, rows), rule)) == expected
+
+
 def test_null_and_repeated_ids_and_no_rows(spark):
     rule, rows = JaccardRule(**SMALL), [(None, "b"), (1, "b"), (1, "b"), (2, "a"), (2, "b")]
     assert sorted(near_duplicate_groups(documents(spark, rows), rule).collect()) == [
