@@ -23,7 +23,7 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF_CHARACTER = dict(enumerate(sorted({*range(256)} - {*_PRINTABLE}), start=0x100))
 # In UTF-8, the last byte but one of every white space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 1024
 
 
 @dataclass(frozen=True)
@@ -60,12 +60,12 @@ class BytePairTokenizer:
         """The ids of each word, as 32-bit integers."""
         encoded = []
         for group in batched(words, _WORDS_PER_CALL):
+            borders = offsets_of(np.fromiter(map(len, group), np.int64))
             (encoding,) = self._library.encode_batch_fast(
-                [[word.decode() for word in group]], is_pretokenized=True, add_special_tokens=False
+                [_phrases(b"".join(group), borders)], is_pretokenized=True, add_special_tokens=False
             )
             ids = np.array(encoding.ids, np.int32)
             # No byte is lost in encoding, so a word ends where its pieces add up to its size.
-            borders = offsets_of(np.fromiter(map(len, group), np.int64))
             cuts = (4 * np.searchsorted(offsets_of(self._piece_sizes[ids]), borders)).tolist()
             content = ids.tobytes()
             encoded += [content[start:end] for start, end in zip(cuts, cuts[1:])]
@@ -113,6 +113,13 @@ def ids_by_position(
     return ids.data.view(np.int32), ids.offsets[first_words] // 4
 
 
+def _phrases(joined: bytes, borders: np.ndarray) -> list[str]:
+    """Words in few strings, which encode faster: they stay together wherever a cut would fall."""
+    words, _ = cut_into_words(Texts(np.frombuffer(joined, np.uint8), borders[[0, -1]]))
+    breaks = borders[~np.isin(borders, words.offsets[1:-1])].tolist()
+    return [joined[start:end].decode() for start, end in zip(breaks, breaks[1:])]
+
+
 def _is_letter(data: np.ndarray) -> np.ndarray:
     return (data | 0x20) - ord("a") < 26
 
