@@ -5,12 +5,18 @@ one bucket of each table and probes a few, where it is compared with the residen
 greater id. Only ids are shuffled until a bucket is known to hold such a pair. Crowded buckets are
 cut into tiles of bounded size, each one matrix product. A tile reports link counts and a spanning
 forest, never its pairs, and counts a pair only if no earlier table brought it together.
+
+A crowd of near copies would still fill a square of tiles. But vectors within half the linking angle
+of one pivot all link with each other. Such a *clique* is counted by its size, and its members are
+compared with outsiders only.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +28,7 @@ from loanrisk.llm.tables import join_back, keeping_only_result, one_row_per_id,
 
 _TILE_SIDE = 256
 _TILE = ("table", "bucket", "tile")
+_ROUNDING_MARGIN = 1e-9
 
 
 @keeping_only_result
@@ -52,9 +59,9 @@ def near_duplicate_vectors(
     members = store(members, "copies")
 
     originals = members.where("vec_id = node").drop("node").join(usable.drop("digest"), "vec_id")
-    tiles = _compared_tiles(originals, _tuned_hash(usable, min_cosine, recall), min_cosine)
-    links = tiles.groupBy("node").agg(F.sum("links").alias("links"))
-    components = connected_components(tiles.where("node != root").select("node", "root"))
+    parts = _partial_links(originals, _tuned_hash(usable, min_cosine, recall), min_cosine)
+    links = parts.groupBy("node").agg(F.sum("links").alias("links"))
+    components = connected_components(parts.where("node != root").select("node", "root"))
 
     linked = store(links.join(components, "node", "left"), "linked-vectors")
     found = members.join(linked, "node", "left")
@@ -85,32 +92,86 @@ def _tuned_hash(vectors: DataFrame, min_cosine: float, recall: float) -> CrossPo
     return CrossPolytopeHash.tuned(count, (usual_bytes or 8) // 8, min_cosine, recall)
 
 
-def _compared_tiles(vectors: DataFrame, family: CrossPolytopeHash, min_cosine: float) -> DataFrame:
-    """For each vector with a link in a tile, the weight of its partners and their smallest id."""
+def _partial_links(vectors: DataFrame, family: CrossPolytopeHash, min_cosine: float) -> DataFrame:
+    """For a vector in a tile or a clique, the weight of its partners there and one linked id."""
     schema = "table short, bucket long, vec_id long, at_home boolean"
     visits = store(map_batches(vectors, _visits, schema, family), "visits")
-    buckets = visits.groupBy("bucket").agg(
-        (F.min("vec_id") < F.max(F.when(F.col("at_home"), F.col("vec_id")))).alias("has_pair"),
-        F.ceil(F.count("*") / _TILE_SIDE).alias("tile_rows"),
-        F.ceil(F.count_if("at_home") / _TILE_SIDE).alias("tile_columns"),
-    )
-    meetings = join_back(visits, buckets.where("has_pair").drop("has_pair"), "bucket")
-    tiled = meetings.join(vectors, "vec_id").select(
-        "table", "bucket", "vec_id", "weight", "vector", F.inline(_tiles_of_visit())
-    )
+    has_pair = F.min("vec_id") < F.max(F.when(F.col("at_home"), F.col("vec_id")))
+    shared = visits.groupBy("bucket").agg(has_pair.alias("has_pair")).where("has_pair")
+    visits = store(join_back(visits, shared.select("bucket"), "bucket"), "shared-visits")
+
+    cliques = _cliques(visits, vectors, min_cosine)
+    visits = visits.join(cliques.drop("weight"), "vec_id", "left")
+    tiled = _with_grids(visits).join(vectors, "vec_id")
+    tiled = tiled.select("table", "bucket", "clique", *vectors.columns, F.inline(_tiles_of_visit()))
     in_order = tiled.repartition(*_TILE).sortWithinPartitions(*_TILE, "vec_id")
     schema = "node long, links long, root long"
-    return store(map_batches(in_order, _compare, schema, family, min_cosine), "vector-links")
+    in_tiles = map_batches(in_order, _compare, schema, family, min_cosine)
+
+    sizes = cliques.groupBy("clique").agg(F.sum("weight").alias("size"))
+    in_cliques = join_back(cliques, sizes, "clique").selectExpr("vec_id", "size - weight", "clique")
+    return store(in_tiles.union(in_cliques), "vector-links")
+
+
+def _cliques(visits: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
+    """The residents of crowded buckets that lie close to the first of one, and the least such."""
+    residents = visits.where("at_home")
+    pivot = F.when(F.count("*") > _TILE_SIDE, F.min("vec_id")).alias("pivot")
+    pairs = join_back(residents, residents.groupBy("bucket").agg(pivot).dropna(), "bucket")
+    pairs = pairs.select("vec_id", "pivot").distinct().join(vectors, "vec_id")
+    pairs = pairs.join(vectors.selectExpr("vec_id AS pivot", "vector AS centre"), "pivot")
+    least = math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
+    close = map_batches(pairs, _near_pivot, "vec_id long, weight long, pivot long", least)
+    return store(close.groupBy("vec_id", "weight").agg(F.min("pivot").alias("clique")), "cliques")
+
+
+def _near_pivot(batches: Batches, min_cosine: float) -> Iterator[Columns]:
+    for rows in _by_length(batches):
+        own, centres = _matrix(rows), _matrix(rows, "centre")
+        norms = np.linalg.norm(own, axis=1) * np.linalg.norm(centres, axis=1)
+        close = rows.filter(np.vecdot(own, centres) / norms >= min_cosine)
+        yield dict(zip(close.column_names, close.columns))
+
+
+def _with_grids(visits: DataFrame) -> DataFrame:
+    """Add the numbers of ``rows`` and ``columns`` of the tiles that each bucket is cut into.
+
+    The first of them belong to the bucket's largest clique, its ``core``.
+    """
+    parts = visits.groupBy("bucket", "clique").agg(
+        F.count("*").alias("visitors"), F.count_if("at_home").alias("residents")
+    )
+    largest = F.max(F.when(F.isnotnull("clique"), F.struct("visitors", "clique", "residents")))
+
+    def blocks(role: str, name: str) -> list[Column]:
+        in_core = F.zeroifnull(largest[role])
+        core, others = (F.ceil(count / _TILE_SIDE) for count in (in_core, F.sum(role) - in_core))
+        return [core.alias(f"core_{name}"), (core + others).alias(name)]
+
+    grids = parts.groupBy("bucket").agg(
+        largest.clique.alias("core"), *blocks("visitors", "rows"), *blocks("residents", "columns")
+    )
+    return join_back(visits, grids, "bucket")
 
 
 def _tiles_of_visit() -> Column:
-    """A visitor seeks in one row of its bucket's tiles, and a resident waits in one column."""
-    rows, columns = F.col("tile_rows"), F.col("tile_columns")
-    row, column = (F.pmod(F.xxhash64("vec_id"), count) for count in (rows, columns))
-    along = F.sequence(row * columns, row * columns + columns - 1)
-    down = F.sequence(column, rows * columns - 1, columns)
+    """A visitor seeks in a row of tiles, a resident waits in a column; the core skips itself."""
+    in_core, columns = F.expr("(clique = core) IS TRUE"), F.col("columns")
+
+    def own(side: str) -> Column:
+        core, draw = F.col(f"core_{side}"), F.xxhash64("vec_id")
+        first, count = F.when(in_core, 0).otherwise(core), F.when(in_core, core)
+        return first + F.pmod(draw, F.greatest(count.otherwise(F.col(side) - core), F.lit(1)))
+
+    def crossed(side: str, applies: Column) -> Column:
+        first, end = F.when(in_core, F.col(f"core_{side}")).otherwise(0), F.col(side)
+        return F.when(applies & (first < end), F.sequence(first, end - 1)).otherwise(F.array())
+
+    row, column = own("rows"), own("columns")
+    along = F.transform(crossed("columns", F.lit(True)), lambda other: row * columns + other)
+    down = F.transform(crossed("rows", F.col("at_home")), lambda other: other * columns + column)
     return F.transform(
-        F.when(F.col("at_home"), F.array_union(along, down)).otherwise(along),
+        F.array_union(along, down),
         lambda tile: F.struct(
             tile.alias("tile"),
             (F.floor(tile / columns) == row).alias("seeks"),
@@ -120,18 +181,16 @@ def _tiles_of_visit() -> Column:
 
 
 def _visits(batches: Batches, family: CrossPolytopeHash) -> Iterator[Columns]:
-    for batch in batches:
-        sizes = Texts.of(batch["vector"]).sizes
-        for rows in (batch.filter(sizes == size) for size in np.unique(sizes)):
-            for table in range(family.tables):
-                buckets = family.buckets(_matrix(rows), table)
-                probes = buckets.shape[1]
-                yield {
-                    "table": np.full(buckets.size, table),
-                    "bucket": buckets.ravel(),
-                    "vec_id": np.repeat(rows["vec_id"].to_numpy(), probes),
-                    "at_home": np.arange(buckets.size) % probes == 0,
-                }
+    for rows in _by_length(batches):
+        for table in range(family.tables):
+            buckets = family.buckets(_matrix(rows), table)
+            probes = buckets.shape[1]
+            yield {
+                "table": np.full(buckets.size, table),
+                "bucket": buckets.ravel(),
+                "vec_id": np.repeat(rows["vec_id"].to_numpy(), probes),
+                "at_home": np.arange(buckets.size) % probes == 0,
+            }
 
 
 def _compare(batches: Batches, family: CrossPolytopeHash, min_cosine: float) -> Iterator[Columns]:
@@ -153,7 +212,7 @@ def _tile_starts(rows: pa.RecordBatch) -> np.ndarray:
 
 
 def _close_pairs(rows: pa.RecordBatch, min_cosine: float) -> np.ndarray:
-    """The row numbers of seekers and of the later residents of their tile that they link with."""
+    """The row numbers of seekers and of the later residents, outside their clique, that link."""
     vectors = _matrix(rows)
     norms = np.linalg.norm(vectors, axis=1)
     borders = _tile_starts(rows)
@@ -168,7 +227,9 @@ def _close_pairs(rows: pa.RecordBatch, min_cosine: float) -> np.ndarray:
         cosines /= norms[seekers, None] * norms[residents]
         left, right = ((cosines >= min_cosine) & (seekers[:, None] < residents)).nonzero()
         pairs.append((seekers[left], residents[right]))
-    return np.hstack(pairs)
+    pairs = np.hstack(pairs)
+    same_clique = pc.equal(*(rows["clique"].take(side) for side in pairs)).fill_null(False)
+    return pairs[:, ~same_clique.to_numpy(zero_copy_only=False)]
 
 
 def _first_met_here(
@@ -188,5 +249,11 @@ def _first_met_here(
     return seekers, residents
 
 
-def _matrix(rows: pa.RecordBatch) -> np.ndarray:
-    return Texts.of(rows["vector"]).data.view(np.float64).reshape(len(rows), -1)
+def _by_length(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = Texts.of(batch["vector"]).sizes
+        yield from (batch.filter(sizes == size) for size in np.unique(sizes))
+
+
+def _matrix(rows: pa.RecordBatch, column: str = "vector") -> np.ndarray:
+    return Texts.of(rows[column]).data.view(np.float64).reshape(len(rows), -1)

@@ -36,9 +36,11 @@ def test_tuned_tables_reach_their_recall_at_the_threshold(count, dimension):
     assert np.any(met, axis=0).mean() >= 0.96
 
 
-def test_a_crowd_copies_and_pairs_on_both_sides_of_the_threshold(spark):
+def test_crowds_copies_and_pairs_on_both_sides_of_the_threshold(spark):
     random = np.random.default_rng(2)
     crowd = random.normal(size=64) + random.normal(0, 0.05, (700, 64))
+    # Too far apart for a clique: two vectors of this crowd have a cosine of about 0.97.
+    crowd = np.vstack([crowd, np.eye(64)[0] + random.normal(0, 0.022, (900, 64))])
     close, far = pairs_at(random, 60, 64, 0.97), pairs_at(random, 60, 64, 0.8999)
     vectors = random.permutation(np.vstack([crowd, crowd[:20], crowd[:5] * 3, *close, *far]))
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
