@@ -63,4 +63,6 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> Da
     Null and repeated ids stay. A null or empty text has no ids, and decodes to the empty text.
     """
     tokenizer = BytePairTokenizer.from_file()
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).withColumn("n_tokens", F.size("ids"))
+    # Storing the ids lets a task run one Python worker at a time, and not two.
+    encoded = store(bpe.encode(docs, tokenizer), "token-ids")
+    return bpe.decode(encoded, tokenizer).withColumn("n_tokens", F.size("ids"))
