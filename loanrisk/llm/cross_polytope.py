@@ -23,19 +23,23 @@ class CrossPolytopeHash:
     Attributes:
         tables: The number of independent tables.
         rotations: The rotations in a table. More give more and smaller buckets.
+        last_axes: The axes that count after the last rotation, to tune the buckets more finely.
         probes: The buckets that a vector searches in a table: its own and the next likeliest.
     """
 
     tables: int
     rotations: int
+    last_axes: int
     probes: int = 6
     seed: int = 0
 
     @classmethod
     def tuned(cls, count: int, dimension: int, cosine: float, recall: float) -> Self:
         """Enough buckets for ``count`` vectors, and enough tables for a recall at ``cosine``."""
-        width = _padded(dimension)
-        family = cls(1, math.ceil(math.log(max(count, 1) * _BUCKETS_PER_VECTOR, 2 * width)))
+        width, buckets = _padded(dimension), max(count, 1) * _BUCKETS_PER_VECTOR
+        rotations = math.ceil(math.log(buckets, 2 * width))
+        last_axes = math.ceil(buckets / (2 * width) ** (rotations - 1) / 2)
+        family = cls(1, rotations, max(last_axes, _VERTICES_TRIED))
         random = np.random.default_rng(0)
         planes, _ = np.linalg.qr(random.normal(size=(_CALIBRATION_PAIRS, width, 2)))
         turned = planes @ [cosine, math.sqrt(1 - cosine**2)]
@@ -59,6 +63,7 @@ class CrossPolytopeHash:
         rotated[:dimension] = vectors.T[:, None]
         for flips in signs:
             rotated = hadamard(rotated * flips)
+        rotated[self.last_axes :, -1] = 0
         keys, costs = np.zeros((count, 1), np.uint64), np.zeros((count, 1), np.float32)
         for vertices, gaps in zip(*_nearest_vertices(np.moveaxis(rotated, 0, -1))):
             keys = mix(keys[:, :, None] + vertices[:, None], 1).reshape(count, -1)
