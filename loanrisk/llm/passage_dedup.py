@@ -9,6 +9,8 @@ its subtree and contain it: a *compact window*. Only nodes as wide as a passage
 2. Each range is paired with the first place in the corpus that has its signature. A passage that
    occurs a million times thus makes a million candidates, not half a trillion.
 3. Around each candidate, the exact Jaccard similarity of all aligned passages is computed.
+4. The first place may prove too different, while later ones equal each other. So the passages that
+   have an earlier signature in every band, and were not cut, are matched by a hash of their words.
 """
 
 from collections.abc import Iterator
@@ -19,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanrisk.llm import arrays, cutting
-from loanrisk.llm.batches import Batches, Columns, Texts, chunks, map_batches
-from loanrisk.llm.tables import keeping_only_result, mentioned_in, one_row_per_id, store, texts_of
+from loanrisk.llm import arrays, cutting, tables
+from loanrisk.llm.batches import Batches, Columns, Texts, chunks, from_lists, map_batches
+from loanrisk.llm.tables import store
 from loanrisk.llm.words import shingles, split_words
 
 _RESULT = f"doc_id long, n_words long, spans {cutting.SPANS}, source_ids array<long>, text string"
@@ -69,7 +71,7 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     whole. Repeats within one document stay. Rows without an id are left out, and of rows that share
     one the greatest text stands. Other columns are ignored. No rows give no rows.
     """
-    texts = one_row_per_id(texts_of(documents), "doc_id", "text")
+    texts = tables.one_row_per_id(tables.texts_of(documents), "doc_id", "text")
     spans = _verified_spans(texts, rule)
     sources = F.array_sort(F.collect_set("source_id")).alias("source_ids")
     return map_batches(cutting.with_spans(texts, spans, sources), _cut, _RESULT)
@@ -168,8 +170,8 @@ def _signatures(batches: Batches, rule: PassageRule) -> Iterator[Columns]:
             }
 
 
-def _candidates(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Word ranges of documents that may repeat a source, with the shift that aligns the two."""
+def _shared_ranges(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The ranges whose signature occurs again, and whether each ``follows`` another with it."""
     schema = "signature long, doc_id long, anchor int, standing byte"
     ranges, standing = map_batches(texts, _signatures, schema, rule), F.col("standing")
     # A range that is not first in its own chunk cannot be first in the corpus. Such ranges are
@@ -182,8 +184,11 @@ def _candidates(texts: DataFrame, rule: PassageRule) -> DataFrame:
             "is_followed": (standing == _FIRST) | F.lead("doc_id").over(in_order).isNotNull(),
         }
     )
-    shared = store(ranges.where("follows OR is_followed"), "shared-signatures")
+    return store(ranges.where("follows OR is_followed"), "shared-signatures")
+
 
+def _candidates(shared: DataFrame, rule: PassageRule) -> DataFrame:
+    """Word ranges of documents that may repeat a source, with the shift that aligns the two."""
     pairs = shared.where("follows").alias("own")
     pairs = pairs.join(shared.where("NOT follows").alias("source"), "signature")
     alignments = pairs.where("own.doc_id > source.doc_id").groupBy(
@@ -199,12 +204,17 @@ def _candidates(texts: DataFrame, rule: PassageRule) -> DataFrame:
     return store(around.withColumn("start", start), "passage-candidates")
 
 
-@keeping_only_result
+@tables.keeping_only_result
 def _verified_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    candidates = _candidates(texts, rule)
-    involved = mentioned_in(texts, candidates, "doc_id", "source_id")
+    shared = _shared_ranges(texts, rule)
+    candidates = _candidates(shared, rule)
+    involved = tables.mentioned_in(texts, candidates, "doc_id", "source_id")
     words = store(map_batches(involved, _hash_words, "doc_id long, words binary"), "words")
+    similar = store(_similar_spans(candidates, words, rule), "similar-spans")
+    return similar.unionByName(_equal_spans(shared, similar, words, rule))
+
 
+def _similar_spans(candidates: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame:
     def excerpt(start: Column) -> Column:
         size = (F.col("end") - F.col("start")) * _WORD_BYTES
         return F.substring("words", start * _WORD_BYTES + 1, size)
@@ -216,6 +226,51 @@ def _verified_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
     return map_batches(pairs, _compare, schema, rule)
 
 
+def _equal_spans(
+    shared: DataFrame, similar: DataFrame, words: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """The exact repeats among the passages that the ``similar`` spans leave open."""
+    followers = shared.where("follows").repartition("doc_id").groupBy("doc_id")
+    anchored = words.join(followers.agg(F.collect_list("anchor").alias("anchors")), "doc_id")
+    schema = "digest long, doc_id long, start int"
+    passages = map_batches(cutting.with_spans(anchored, similar), _open_passages, schema, rule)
+    passages = store(passages, "open-passages")
+    holders = passages.groupBy("digest").agg(
+        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
+    )
+    repeats = tables.join_back(passages, holders.where("source_id < last_id"), "digest")
+    end = (F.col("start") + rule.passage_words).alias("end")
+    return repeats.where("doc_id > source_id").select("doc_id", "source_id", "start", end)
+
+
+def _open_passages(batches: Batches, rule: PassageRule) -> Iterator[Columns]:
+    """The passages that hold as many ``anchors`` as there are bands, and lie within no span."""
+    for rows in chunks(batches, by="words"):
+        words = Texts.of(rows["words"])
+        hashes = arrays.mix(words.data.view(np.uint32).astype(np.uint64))
+        offsets = words.offsets // _WORD_BYTES
+        digests, first_passages = shingles(hashes, offsets, rule.passage_words)
+        starts = arrays.ranges(offsets[:-1], np.diff(first_passages))
+
+        anchors, first_anchors = from_lists(rows["anchors"])
+        anchors = anchors + offsets[arrays.owners_of(first_anchors)]
+        before = arrays.offsets_of(np.bincount(anchors, minlength=len(hashes)))
+        follows = before[starts + rule.width] - before[starts] >= rule.bands
+
+        cut_rows, cut_starts, cut_ends = cutting.merged_spans(rows)
+        within = np.maximum(cut_ends - cut_starts - rule.passage_words + 1, 0)
+        is_cut = np.zeros(len(hashes), bool)
+        is_cut[arrays.ranges(offsets[cut_rows] + cut_starts, within)] = True
+
+        chosen = np.flatnonzero(follows & ~is_cut[starts])
+        owners = arrays.owners_at(first_passages, chosen)
+        yield {
+            "digest": digests[chosen].view(np.int64),
+            "doc_id": rows["doc_id"].take(owners),
+            "start": starts[chosen] - offsets[owners],
+        }
+
+
 def _hash_words(batches: Batches) -> Iterator[Columns]:
     for rows in chunks(batches):
         words = split_words(Texts.of(rows["text"]))

@@ -92,5 +92,15 @@ def test_texts_that_repeat_themselves_are_aligned(spark):
     assert all(found[key].spans == [(key + 1, 6 * key + 1)] for key in range(10, 30))
 
 
+def test_earlier_texts_that_only_resemble_a_passage_do_not_hide_its_repeats(spark):
+    # Each of these misses the threshold with the passage, but together they hold its signatures.
+    passage = prose(0, 50)
+    rows = [(place, substituted(passage, [place, place + 1])) for place in range(5, 45, 4)]
+    rows += [(key, f"{prose(key, 9)} {key} {passage} {key}") for key in (100, 101, 102)]
+    found = by_id(remove_repeated_passages(documents(spark, rows)))
+    cut = {key: (row.spans, row.source_ids) for key, row in found.items() if row.spans}
+    assert cut == dict.fromkeys((101, 102), ([(10, 60)], [100]))
+
+
 def test_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
