@@ -6,7 +6,7 @@ prefixes of the other orders too, and are then verified on their whole sets. Eac
 shingles from rare to common by its own count sketch of the corpus, which keeps boilerplate out of
 the prefixes.
 
-Groups are never expanded into all their pairs. Equal sets are represented by one document. Then
+To find groups, none is expanded into its pairs. Equal sets are represented by one document. Then
 each document is compared with the *hub* of each of its prefix shingles: the holder with the fewest
 rarer shingles, and so the nearest to the centre of a group of edited copies. That connects most of
 a group. Last come all remaining candidates whose documents are still in different components.
@@ -67,13 +67,11 @@ def near_duplicate_groups(documents: DataFrame, rule: JaccardRule = JaccardRule(
     id are left out, and of rows that share one the greatest text stands. Other columns are
     ignored. No rows give no rows.
     """
-    texts = tables.one_row_per_id(tables.texts_of(documents), "doc_id", "text")
-    profiles = _profiles(texts, rule)
-    copies = _copies(profiles)
-    postings = _shared_postings(profiles.join(tables.broadcast_if_small(copies), "doc_id", "anti"))
+    texts, profiles, copies, postings = _index(documents, rule)
 
     def links(candidates: DataFrame) -> DataFrame:
-        return _verified(_in_every_order(candidates, profiles, rule), texts, rule)
+        verified = _verified(_in_every_order(candidates, profiles, rule), texts, rule)
+        return store(verified.select("left", "right"), "links")
 
     components = connected_components(links(_with_hub(postings, rule)))
     bridges = links(_across_components(postings, components, rule))
@@ -86,6 +84,31 @@ def near_duplicate_groups(documents: DataFrame, rule: JaccardRule = JaccardRule(
     return members.join(components, "node", "left").select("doc_id", "n_shingles", component)
 
 
+@tables.keeping_only_result
+def near_duplicate_links(documents: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
+    """The links behind ``near_duplicate_groups``: ids ``left`` < ``right``, and ``similarity``.
+
+    Of documents with equal sets, the smallest id stands for all. It has one row with each of the
+    others, at a similarity of 1, and one with every different set that it links with. A group of
+    edited copies thus has up to the square of its size in rows, so ask for the groups unless the
+    links themselves are needed. Odd rows are treated as they are there.
+    """
+    texts, profiles, copies, postings = _index(documents, rule)
+    unconnected = documents.sparkSession.range(0).selectExpr("id AS node", "id AS root")
+    candidates = _with_hub(postings, rule).union(_across_components(postings, unconnected, rule))
+    links = _verified(_in_every_order(candidates.distinct(), profiles, rule), texts, rule)
+    return links.union(copies.select("original_id", "doc_id", F.lit(1.0)))
+
+
+def _index(documents: DataFrame, rule: JaccardRule) -> tuple[DataFrame, ...]:
+    """The texts, their profiles, the copies among them, and the postings of all others."""
+    texts = tables.one_row_per_id(tables.texts_of(documents), "doc_id", "text")
+    profiles = _profiles(texts, rule)
+    copies = _copies(profiles)
+    originals = profiles.join(tables.broadcast_if_small(copies), "doc_id", "anti")
+    return texts, profiles, copies, _shared_postings(originals)
+
+
 def _profiles(texts: DataFrame, rule: JaccardRule) -> DataFrame:
     """Each document's number of shingles, a digest of their set, and its prefix in each order."""
     levels = texts.sparkSession.sparkContext.broadcast(_frequency_levels(texts, rule))
@@ -198,12 +221,14 @@ def _in_every_order(pairs: DataFrame, profiles: DataFrame, rule: JaccardRule) ->
 
 def _verified(pairs: DataFrame, texts: DataFrame, rule: JaccardRule) -> DataFrame:
     if pairs.isEmpty():
-        return pairs
+        return pairs.withColumn("similarity", F.lit(None).cast("double"))
     involved = tables.mentioned_in(texts, pairs, "left", "right")
     sets = store(map_batches(involved, _list_sets, "doc_id long, set array<long>", rule), "sets")
     common = F.size(F.array_intersect("a.set", "b.set")).cast("long")
-    linked = _is_enough(common, F.size("a.set").cast("long"), F.size("b.set"), rule)
-    return store(_with_both_sides(pairs, sets).where(linked).select("left", "right"), "links")
+    size, other_size = F.size("a.set").cast("long"), F.size("b.set")
+    linked = _with_both_sides(pairs, sets).where(_is_enough(common, size, other_size, rule))
+    similarity = common / (size + other_size - common)
+    return linked.select("left", "right", similarity.alias("similarity"))
 
 
 def _with_both_sides(pairs: DataFrame, by_document: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from loanrisk.llm import plans
 from loanrisk.llm.components import connected_components
-from loanrisk.llm.jaccard_join import JaccardRule, near_duplicate_groups
+from loanrisk.llm.jaccard_join import JaccardRule, near_duplicate_groups, near_duplicate_links
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, smallest_linked, substituted
 
 SMALL = {"sketch_bits": 16}
@@ -63,6 +63,28 @@ def test_null_and_repeated_ids_and_no_rows(spark):
     assert near_duplicate_groups(documents(spark, []), rule).collect() == []
 
 
+def test_every_link_between_different_sets_is_listed_once(spark, monkeypatch):
+    monkeypatch.setattr("loanrisk.llm.jaccard_join._BLOCK_POSTINGS", 4)
+    draw, words = random.Random(5), [f"w{number}" for number in range(16)]
+    texts = [" ".join(draw.sample(words, draw.randint(3, 12))) for _ in range(200)]
+    texts += [*texts[:10], *texts[:3], None, None, "", ""]
+    originals, expected = {}, []
+    for key, text in enumerate(texts):
+        if text and (original := originals.setdefault(frozenset(text.split()), key)) != key:
+            expected.append((original, key, 1.0))
+    for (a, left), (b, right) in combinations(originals.items(), 2):
+        if 100 * len(a & b) >= 60 * len(a | b):
+            expected.append((left, right, len(a & b) / len(a | b)))
+    rows = [*enumerate(texts), (None, texts[0]), (1, texts[1])]
+    links = near_duplicate_links(documents(spark, rows), JaccardRule(1, 60, **SMALL))
+    assert len(expected) > len(texts) and sorted(links.collect()) == sorted(expected)
+
+
+def test_no_rows_have_no_links(spark):
+    links = near_duplicate_links(documents(spark, []), JaccardRule(**SMALL))
+    assert links.columns == ["left", "right", "similarity"] and links.collect() == []
+
+
 def test_a_threshold_of_zero_is_refused():
     with pytest.raises(ValueError, match="min_percent"):
         JaccardRule(min_percent=0)
