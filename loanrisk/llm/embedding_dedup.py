@@ -101,8 +101,8 @@ def _partial_links(vectors: DataFrame, family: CrossPolytopeHash, min_cosine: fl
     visits = store(join_back(visits, shared.select("bucket"), "bucket"), "shared-visits")
 
     cliques = _cliques(visits, vectors, min_cosine)
-    visits = visits.join(cliques.drop("weight"), "vec_id", "left")
-    tiled = _with_grids(visits).join(vectors, "vec_id")
+    members = cliques.drop("weight")
+    tiled = _with_grids(visits, members).join(vectors.join(members, "vec_id", "left"), "vec_id")
     tiled = tiled.select("table", "bucket", "clique", *vectors.columns, F.inline(_tiles_of_visit()))
     in_order = tiled.repartition(*_TILE).sortWithinPartitions(*_TILE, "vec_id")
     schema = "node long, links long, root long"
@@ -133,19 +133,21 @@ def _near_pivot(batches: Batches, min_cosine: float) -> Iterator[Columns]:
         yield dict(zip(close.column_names, close.columns))
 
 
-def _with_grids(visits: DataFrame) -> DataFrame:
+def _with_grids(visits: DataFrame, clique_members: DataFrame) -> DataFrame:
     """Add the numbers of ``rows`` and ``columns`` of the tiles that each bucket is cut into.
 
     The first of them belong to the bucket's largest clique, its ``core``.
     """
-    parts = visits.groupBy("bucket", "clique").agg(
+    # A bucket's part without a clique counts all its visits, and so is the greatest.
+    counted = visits.unionByName(visits.join(clique_members, "vec_id"), allowMissingColumns=True)
+    parts = counted.groupBy("bucket", "clique").agg(
         F.count("*").alias("visitors"), F.count_if("at_home").alias("residents")
     )
     largest = F.max(F.when(F.isnotnull("clique"), F.struct("visitors", "clique", "residents")))
 
     def blocks(role: str, name: str) -> list[Column]:
         in_core = F.zeroifnull(largest[role])
-        core, others = (F.ceil(count / _TILE_SIDE) for count in (in_core, F.sum(role) - in_core))
+        core, others = (F.ceil(count / _TILE_SIDE) for count in (in_core, F.max(role) - in_core))
         return [core.alias(f"core_{name}"), (core + others).alias(name)]
 
     grids = parts.groupBy("bucket").agg(
