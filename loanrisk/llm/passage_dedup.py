@@ -10,11 +10,13 @@ its subtree and contain it: a *compact window*. Only nodes as wide as a passage
    occurs a million times thus makes a million candidates, not half a trillion.
 3. Around each candidate, the exact Jaccard similarity of all aligned passages is computed.
 4. The first place may prove too different, while later ones equal each other. So the passages that
-   have an earlier signature in every band, and were not cut, are matched by a hash of their words.
+   have an earlier signature in every band are matched by a hash of their words. Those that are cut
+   already take part as sources.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ from loanrisk.llm.tables import store
 from loanrisk.llm.words import shingles, split_words
 
 _RESULT = f"doc_id long, n_words long, spans {cutting.SPANS}, source_ids array<long>, text string"
+_DIGESTS = "digest long, doc_id long, start int"
 _WORD_BYTES = 4
 _LOW_HALF = 0xFFFFFFFF
 _SCRAMBLE = 0x9E3779B1
@@ -229,46 +232,91 @@ def _similar_spans(candidates: DataFrame, words: DataFrame, rule: PassageRule) -
 def _equal_spans(
     shared: DataFrame, similar: DataFrame, words: DataFrame, rule: PassageRule
 ) -> DataFrame:
-    """The exact repeats among the passages that the ``similar`` spans leave open."""
-    followers = shared.where("follows").repartition("doc_id").groupBy("doc_id")
-    anchored = words.join(followers.agg(F.collect_list("anchor").alias("anchors")), "doc_id")
-    schema = "digest long, doc_id long, start int"
-    passages = map_batches(cutting.with_spans(anchored, similar), _open_passages, schema, rule)
-    passages = store(passages, "open-passages")
-    holders = passages.groupBy("digest").agg(
-        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
+    """The passages that the ``similar`` spans leave open, and that equal any earlier one."""
+    anchored = cutting.with_spans(_with_lists(words, shared.where("follows"), "anchor"), similar)
+    repeats = _repeats(map_batches(anchored, _passage_digests, _DIGESTS, rule))
+    return repeats.withColumn("end", F.col("start") + rule.passage_words)
+
+
+def _with_lists(texts: DataFrame, rows: DataFrame, *names: str) -> DataFrame:
+    """The texts that have ``rows``, with a list of each named column under its plural."""
+    lists = [F.collect_list(name).alias(f"{name}s") for name in names]
+    return texts.join(rows.repartition("doc_id").groupBy("doc_id").agg(*lists), "doc_id")
+
+
+def _repeats(digests: DataFrame) -> DataFrame:
+    """The places whose digest an earlier document has. Rows without a start are only sources."""
+    digests = store(digests, "digests")
+    holders = digests.groupBy("digest").agg(
+        F.min("doc_id").alias("source_id"),
+        F.max(F.when(F.col("start").isNotNull(), F.col("doc_id"))).alias("last_id"),
     )
-    repeats = tables.join_back(passages, holders.where("source_id < last_id"), "digest")
-    end = (F.col("start") + rule.passage_words).alias("end")
-    return repeats.where("doc_id > source_id").select("doc_id", "source_id", "start", end)
+    places = digests.where("start IS NOT NULL")
+    repeats = tables.join_back(places, holders.where("source_id < last_id"), "digest")
+    return repeats.where("doc_id > source_id").select("doc_id", "source_id", "start")
 
 
-def _open_passages(batches: Batches, rule: PassageRule) -> Iterator[Columns]:
-    """The passages that hold as many ``anchors`` as there are bands, and lie within no span."""
-    for rows in chunks(batches, by="words"):
-        words = Texts.of(rows["words"])
-        hashes = arrays.mix(words.data.view(np.uint32).astype(np.uint64))
-        offsets = words.offsets // _WORD_BYTES
-        digests, first_passages = shingles(hashes, offsets, rule.passage_words)
-        starts = arrays.ranges(offsets[:-1], np.diff(first_passages))
-
-        anchors, first_anchors = from_lists(rows["anchors"])
-        anchors = anchors + offsets[arrays.owners_of(first_anchors)]
-        before = arrays.offsets_of(np.bincount(anchors, minlength=len(hashes)))
-        follows = before[starts + rule.width] - before[starts] >= rule.bands
-
-        cut_rows, cut_starts, cut_ends = cutting.merged_spans(rows)
-        within = np.maximum(cut_ends - cut_starts - rule.passage_words + 1, 0)
-        is_cut = np.zeros(len(hashes), bool)
-        is_cut[arrays.ranges(offsets[cut_rows] + cut_starts, within)] = True
-
-        chosen = np.flatnonzero(follows & ~is_cut[starts])
-        owners = arrays.owners_at(first_passages, chosen)
-        yield {
-            "digest": digests[chosen].view(np.int64),
-            "doc_id": rows["doc_id"].take(owners),
-            "start": starts[chosen] - offsets[owners],
-        }
+@dataclass(frozen=True)
+class _Chunk:
+    """Rows with hashed ``words``, laid end to end. Positions count words from the first row on."""
+
+    rows: pa.RecordBatch
+    hashes: np.ndarray
+    offsets: np.ndarray
+    rule: PassageRule
+
+    @classmethod
+    def each(cls, batches: Batches, rule: PassageRule) -> Iterator[Self]:
+        for rows in chunks(batches, by="words"):
+            words = Texts.of(rows["words"])
+            hashes = arrays.mix(words.data.view(np.uint32).astype(np.uint64))
+            yield cls(rows, hashes, words.offsets // _WORD_BYTES, rule)
+
+    def digests(self, words: int) -> np.ndarray:
+        """At each position, a hash of so many words."""
+        return shingles(self.hashes, self.offsets[[0, -1]], words)[0]
+
+    def positions(self, name: str) -> np.ndarray:
+        """The positions of the words that a list column names."""
+        places, offsets = from_lists(self.rows[name])
+        return places + self.offsets[arrays.owners_of(offsets)]
+
+    def passages(self, min_anchors: int) -> np.ndarray:
+        """Where the passages begin that hold so many of the ``anchors``."""
+        counts = np.maximum(np.diff(self.offsets) - self.rule.passage_words + 1, 0)
+        starts, anchors = arrays.ranges(self.offsets[:-1], counts), self.positions("anchors")
+        before = arrays.offsets_of(np.bincount(anchors, minlength=len(self.hashes)))
+        return starts[before[starts + self.rule.width] - before[starts] >= min_anchors]
+
+    def is_open(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Whether each range has a word that no span cuts."""
+        owners, cut_starts, cut_ends = cutting.merged_spans(self.rows)
+        stays = np.ones(len(self.hashes), bool)
+        stays[arrays.ranges(self.offsets[owners] + cut_starts, cut_ends - cut_starts)] = False
+        before = arrays.offsets_of(stays)
+        return before[ends] > before[starts]
+
+    def located(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``doc_id`` at each position, and the place within that document."""
+        owners = arrays.owners_at(self.offsets, positions)
+        return self.rows["doc_id"].to_numpy()[owners], positions - self.offsets[owners]
+
+    def digest_rows(self, words: int, sought: np.ndarray, sources: np.ndarray) -> Iterator[Columns]:
+        """A row for each ``sought`` position, and the smallest id per digest of ``sources``."""
+        digests, (ids, starts) = self.digests(words).view(np.int64), self.located(sought)
+        yield {"digest": digests[sought], "doc_id": ids, "start": starts}
+        ids, _ = self.located(sources)
+        order = np.argsort(ids, kind="stable")
+        distinct, firsts = np.unique(digests[sources[order]], return_index=True)
+        yield {"digest": distinct, "doc_id": ids[order[firsts]], "start": pa.nulls(len(distinct))}
+
+
+def _passage_digests(batches: Batches, rule: PassageRule) -> Iterator[Columns]:
+    """The passages that hold as many ``anchors`` as there are bands; cut ones only as sources."""
+    for chunk in _Chunk.each(batches, rule):
+        starts = chunk.passages(rule.bands)
+        is_open = chunk.is_open(starts, starts + rule.passage_words)
+        yield from chunk.digest_rows(rule.passage_words, starts[is_open], starts[~is_open])
 
 
 def _hash_words(batches: Batches) -> Iterator[Columns]:

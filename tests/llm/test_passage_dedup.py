@@ -102,5 +102,17 @@ def test_earlier_texts_that_only_resemble_a_passage_do_not_hide_its_repeats(spar
     assert cut == dict.fromkeys((101, 102), ([(10, 60)], [100]))
 
 
+def test_a_repeat_across_the_seam_of_two_cut_spans_goes(spark):
+    rows = []
+    for key in range(0, 160, 4):
+        left, right = prose(key, 60), prose(key + 1, 60)
+        seam = " ".join(left.split()[-44:] + right.split()[:6])
+        rows += enumerate([left, right, f"{left} {right}", seam], start=key)
+    found = by_id(remove_repeated_passages(documents(spark, rows)))
+    assert all(found[key].spans == [(0, 120)] for key in range(2, 160, 4))
+    seams = {key: (found[key].spans, found[key].source_ids) for key in range(3, 160, 4)}
+    assert [key for key, cut in seams.items() if cut != ([(0, 50)], [key - 1])] == []
+
+
 def test_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
