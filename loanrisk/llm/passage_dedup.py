@@ -12,10 +12,14 @@ its subtree and contain it: a *compact window*. Only nodes as wide as a passage
 4. The first place may prove too different, while later ones equal each other. So the passages that
    have an earlier signature in every band are matched by a hash of their words. Those that are cut
    already take part as sources.
+5. Ranges that could still lose a word are verified against the other earlier holders of their
+   signature, one per distinct text, in growing portions until they are cut or all were tried.
+   A passage with too few shingles that any earlier holder has is ruled out without a comparison.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -36,6 +40,9 @@ _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 2**32)
 # How a range stands among those with its signature in the same chunk of texts.
 _ALONE, _FIRST, _LATER = range(3)
+# How fast the portions of a signature's holders grow, and how many holders share a join key.
+_GROWTH = 16
+_BLOCK_HOLDERS = 64
 
 
 @dataclass(frozen=True)
@@ -67,8 +74,9 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     """Cut the passages that nearly repeat one in a document with a smaller ``doc_id``.
 
     Returns ``doc_id``, ``n_words``, ``spans`` (the maximal word ranges removed), ``source_ids``
-    (the documents that they repeat) and the remaining ``text``. Words are split at ASCII white
-    space and compared with A-Z in lower case. A span begins and ends with a shared shingle.
+    (documents that they repeat, enough to account for every cut) and the remaining ``text``. Words
+    are split at ASCII white space and compared with A-Z in lower case. A span begins and ends with
+    a shared shingle.
 
     A null text is empty, a text shorter than a passage stays as it is, and a long one is searched
     whole. Repeats within one document stay. Rows without an id are left out, and of rows that share
@@ -190,10 +198,8 @@ def _shared_ranges(texts: DataFrame, rule: PassageRule) -> DataFrame:
     return store(ranges.where("follows OR is_followed"), "shared-signatures")
 
 
-def _candidates(shared: DataFrame, rule: PassageRule) -> DataFrame:
-    """Word ranges of documents that may repeat a source, with the shift that aligns the two."""
-    pairs = shared.where("follows").alias("own")
-    pairs = pairs.join(shared.where("NOT follows").alias("source"), "signature")
+def _candidates(pairs: DataFrame, rule: PassageRule) -> DataFrame:
+    """Word ranges around pairs of ``own`` and ``source`` anchors, with the shift between them."""
     alignments = pairs.where("own.doc_id > source.doc_id").groupBy(
         "own.doc_id",
         F.col("source.doc_id").alias("source_id"),
@@ -210,11 +216,13 @@ def _candidates(shared: DataFrame, rule: PassageRule) -> DataFrame:
 @tables.keeping_only_result
 def _verified_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
     shared = _shared_ranges(texts, rule)
-    candidates = _candidates(shared, rule)
+    followers, firsts = shared.where("follows"), shared.where("NOT follows")
+    candidates = _candidates(followers.alias("own").join(firsts.alias("source"), "signature"), rule)
     involved = tables.mentioned_in(texts, candidates, "doc_id", "source_id")
     words = store(map_batches(involved, _hash_words, "doc_id long, words binary"), "words")
     similar = store(_similar_spans(candidates, words, rule), "similar-spans")
-    return similar.unionByName(_equal_spans(shared, similar, words, rule))
+    equal = store(_equal_spans(followers, similar, words, rule), "equal-spans")
+    return _with_further_spans(followers, similar.unionByName(equal), words, rule)
 
 
 def _similar_spans(candidates: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame:
@@ -230,18 +238,81 @@ def _similar_spans(candidates: DataFrame, words: DataFrame, rule: PassageRule) -
 
 
 def _equal_spans(
-    shared: DataFrame, similar: DataFrame, words: DataFrame, rule: PassageRule
+    followers: DataFrame, similar: DataFrame, words: DataFrame, rule: PassageRule
 ) -> DataFrame:
     """The passages that the ``similar`` spans leave open, and that equal any earlier one."""
-    anchored = cutting.with_spans(_with_lists(words, shared.where("follows"), "anchor"), similar)
+    anchored = cutting.with_spans(_with_lists(words, followers, "anchor"), similar)
     repeats = _repeats(map_batches(anchored, _passage_digests, _DIGESTS, rule))
     return repeats.withColumn("end", F.col("start") + rule.passage_words)
 
 
+def _with_further_spans(
+    followers: DataFrame, spans: DataFrame, words: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """The ``spans``, and those that repeat a holder of their signature other than the first."""
+
+    def left_open(texts: DataFrame, cut: DataFrame) -> DataFrame:
+        schema = "signature long, doc_id long, anchor int, max_shingles long"
+        ranges = map_batches(cutting.with_spans(texts, cut), _open_ranges, schema, rule)
+        return store(ranges, "open-ranges")
+
+    spread = followers.groupBy("signature").agg((F.min("doc_id") < F.max("doc_id")).alias("spread"))
+    contested = tables.join_back(followers, spread.where("spread"), "signature")
+    anchored = store(_with_lists(words, contested, "anchor", "signature"), "anchored-words")
+    digests = map_batches(cutting.with_spans(anchored, spans), _shingle_digests, _DIGESTS, rule)
+    known = store(_repeats(digests).selectExpr("doc_id", "start AS repeat"), "known-shingles")
+    texts = _with_lists(anchored, known, "repeat")
+    if (ranges := left_open(texts, spans)).isEmpty():
+        return spans
+
+    holders = _distinct_holders(followers.join(ranges, "signature", "left_semi"), words, rule)
+    figures = F.count("*").alias("holders"), F.min("min_shingles").alias("fewest")
+    totals = store(holders.groupBy("signature").agg(*figures), "holder-totals")
+    # Turns are drawn by document, so that its signatures come up together and make one candidate.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**32)) / 2**32
+    holders = holders.join(totals, "signature").withColumn("turn", F.floor(draw * F.col("holders")))
+    tried = 0
+    while True:
+        has_more = (F.col("holders") > tried) & (F.col("fewest") <= F.col("max_shingles"))
+        if (waiting := ranges.join(totals, "signature").where(has_more)).isEmpty():
+            return spans
+        if tried:
+            ranges = left_open(texts.join(waiting, "doc_id", "left_semi"), spans)
+            waiting = ranges.join(totals, "signature").where(has_more)
+        turns = range(tried, tried := max(tried, 1) * _GROWTH)
+        candidates = _candidates(_pairs_in_turn(waiting, holders, turns), rule)
+        spans = spans.unionByName(store(_similar_spans(candidates, words, rule), "further-spans"))
+
+
+def _distinct_holders(ranges: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame:
+    """Of the ranges with one signature and the same words around their anchor, the first."""
+    schema = "signature long, doc_id long, anchor int, digest long, min_shingles long"
+    anchored = _with_lists(words, ranges, "anchor", "signature")
+    alike = map_batches(anchored, _surroundings, schema, rule).groupBy("signature", "digest")
+    firsts = alike.agg(F.min(F.struct("doc_id", "anchor", "min_shingles")).alias("first"))
+    return store(firsts.select("signature", "first.*"), "distinct-holders")
+
+
+def _pairs_in_turn(ranges: DataFrame, holders: DataFrame, turns: range) -> DataFrame:
+    """Open ranges with the holders whose turn it is. Blocks spread a signature over many tasks."""
+
+    def block_of(turn: Column) -> Column:
+        return F.floor(turn / _BLOCK_HOLDERS)
+
+    first, last = F.lit(turns.start), F.least("holders", F.lit(turns.stop)) - 1
+    own = ranges.withColumn("block", F.explode(F.sequence(block_of(first), block_of(last))))
+    sources = holders.where(F.col("turn").between(turns.start, turns.stop - 1))
+    sources = sources.withColumn("block", block_of(F.col("turn")))
+    pairs = own.alias("own").join(sources.alias("source"), ["signature", "block"])
+    return pairs.where("source.min_shingles <= own.max_shingles")
+
+
 def _with_lists(texts: DataFrame, rows: DataFrame, *names: str) -> DataFrame:
-    """The texts that have ``rows``, with a list of each named column under its plural."""
-    lists = [F.collect_list(name).alias(f"{name}s") for name in names]
-    return texts.join(rows.repartition("doc_id").groupBy("doc_id").agg(*lists), "doc_id")
+    """The texts that have ``rows``, with those in order, as a list for each named column."""
+    in_order = F.sort_array(F.collect_list(F.struct(*names))).alias("rows")
+    by_text = rows.repartition("doc_id").groupBy("doc_id").agg(in_order)
+    lists = [F.col(f"rows.{name}").alias(f"{name}s") for name in names]
+    return texts.join(by_text.select("doc_id", *lists), "doc_id")
 
 
 def _repeats(digests: DataFrame) -> DataFrame:
@@ -301,6 +372,19 @@ class _Chunk:
         owners = arrays.owners_at(self.offsets, positions)
         return self.rows["doc_id"].to_numpy()[owners], positions - self.offsets[owners]
 
+    def around(self, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the first and the last passage begin that hold each anchor."""
+        owners = arrays.owners_at(self.offsets, anchors)
+        firsts = np.maximum(anchors - self.rule.width + 1, self.offsets[owners])
+        return firsts, np.minimum(anchors, self.offsets[owners + 1] - self.rule.passage_words)
+
+    def distinct_shingles(self, among: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """For the passage at each position, how many different shingles it has at some places."""
+        values, count = self.digests(self.rule.shingle_words), len(self.hashes)
+        bits, places = count.bit_length(), np.arange(len(values), dtype=np.uint64)
+        keys = np.sort((values >> bits << bits | places)[among])
+        return _distinct_by_passage(keys, count, self.rule.width)
+
     def digest_rows(self, words: int, sought: np.ndarray, sources: np.ndarray) -> Iterator[Columns]:
         """A row for each ``sought`` position, and the smallest id per digest of ``sources``."""
         digests, (ids, starts) = self.digests(words).view(np.int64), self.located(sought)
@@ -319,6 +403,66 @@ def _passage_digests(batches: Batches, rule: PassageRule) -> Iterator[Columns]:
         yield from chunk.digest_rows(rule.passage_words, starts[is_open], starts[~is_open])
 
 
+def _shingle_digests(batches: Batches, rule: PassageRule) -> Iterator[Columns]:
+    """The shingles of the passages that hold an anchor; those of cut ones only as sources."""
+
+    def within(passages: np.ndarray) -> np.ndarray:
+        starts, ends = arrays.merge_intervals(passages, passages + rule.width)
+        return arrays.ranges(starts, ends - starts)
+
+    for chunk in _Chunk.each(batches, rule):
+        starts = chunk.passages(1)
+        sought = within(starts[chunk.is_open(starts, starts + rule.passage_words)])
+        sources = np.setdiff1d(within(starts), sought, assume_unique=True)
+        yield from chunk.digest_rows(rule.shingle_words, sought, sources)
+
+
+def _open_ranges(batches: Batches, rule: PassageRule) -> Iterator[Columns]:
+    """The ranges that could lose more words if one source had all their shingles that repeat.
+
+    ``max_shingles`` is the most distinct shingles that a passage of such a source could have.
+    """
+    for chunk in _Chunk.each(batches, rule):
+        known, starts = np.sort(chunk.positions("repeats")), chunk.passages(1)
+        sizes, common = chunk.distinct_shingles(), chunk.distinct_shingles(known)
+        limits = 100 * common // max(rule.min_percent, 1) + common - sizes
+        starts = starts[(limits >= common)[starts]]
+        ends = known[np.searchsorted(known, starts + rule.width) - 1] + rule.shingle_words
+        starts = starts[chunk.is_open(known[np.searchsorted(known, starts)], ends)]
+        open_limits = np.zeros_like(limits)
+        open_limits[starts] = limits[starts]
+
+        anchors = chunk.positions("anchors")
+        firsts, lasts = chunk.around(anchors)
+        most = np.maximum.reduceat(open_limits, _interleaved(firsts, lasts + 1))[::2]
+        chosen = np.flatnonzero(most)
+        ids, places = chunk.located(anchors[chosen])
+        yield {
+            "signature": chunk.rows["signatures"].flatten().take(chosen),
+            "doc_id": ids,
+            "anchor": places,
+            "max_shingles": most[chosen],
+        }
+
+
+def _surroundings(batches: Batches, rule: PassageRule) -> Iterator[Columns]:
+    """For each anchor, a hash of the passages that hold it, and their fewest distinct shingles."""
+    for chunk in _Chunk.each(batches, rule):
+        anchors, passages = chunk.positions("anchors"), chunk.digests(rule.passage_words)
+        (firsts, lasts), (ids, places) = chunk.around(anchors), chunk.located(anchors)
+        digests = np.zeros(len(anchors), np.uint64)
+        for starts in (firsts, lasts):
+            digests = arrays.mix(digests + passages[starts] + (anchors - starts).view(np.uint64))
+        fewest = np.minimum.reduceat(chunk.distinct_shingles(), _interleaved(firsts, lasts + 1))
+        yield {
+            "signature": chunk.rows["signatures"].flatten(),
+            "doc_id": ids,
+            "anchor": places,
+            "digest": digests.view(np.int64),
+            "min_shingles": fewest[::2],
+        }
+
+
 def _hash_words(batches: Batches) -> Iterator[Columns]:
     for rows in chunks(batches):
         words = split_words(Texts.of(rows["text"]))
@@ -358,13 +502,7 @@ def _similar_runs(
     bits, places = count.bit_length(), np.arange(count, dtype=np.uint64)
     # Sorted by these keys, the occurrences of a shingle follow each other in text order.
     own, source = own >> bits << bits | places, np.sort(source >> bits << bits | places)
-
-    def distinct_by_passage(keys: np.ndarray) -> np.ndarray:
-        positions = (keys & (1 << bits) - 1).view(np.int64)
-        since_last = np.minimum(np.diff(keys, prepend=np.uint64(0)), width).view(np.int64)
-        enters = np.bincount(np.maximum(positions - since_last + 1, 0), minlength=count + 1)
-        return np.cumsum(enters - np.bincount(positions + 1, minlength=count + 1))
-
+    distinct_by_passage = partial(_distinct_by_passage, count=count, width=width)
     union = distinct_by_passage(np.sort(np.concatenate([own, source])))
     common = distinct_by_passage(np.sort(own)) + distinct_by_passage(source) - union
     passages = arrays.ranges(offsets[:-1], np.maximum(np.diff(offsets) - width + 1, 0))
@@ -377,6 +515,14 @@ def _similar_runs(
     return shared[np.searchsorted(shared, starts)], shared[arrays.owners_at(shared, lasts)]
 
 
+def _distinct_by_passage(keys: np.ndarray, count: int, width: int) -> np.ndarray:
+    """From sorted keys of shingle and position, the distinct shingles of ``count`` passages."""
+    positions = (keys & (1 << count.bit_length()) - 1).view(np.int64)
+    since_last = np.minimum(np.diff(keys, prepend=np.uint64(0)), width).view(np.int64)
+    enters = np.bincount(np.maximum(positions - since_last + 1, 0), minlength=count + 1)
+    return np.cumsum(enters - np.bincount(positions + 1, minlength=count + 1))
+
+
 def _cut(batches: Batches) -> Iterator[Columns]:
     for rows in chunks(batches):
         texts = Texts.of(rows["text"])

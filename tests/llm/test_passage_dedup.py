@@ -1,11 +1,19 @@
 """Compact windows and the passages that they find, against brute force."""
 
+import random
+
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from loanrisk.llm.arrays import offsets_of
-from loanrisk.llm.passage_dedup import compact_windows, remove_repeated_passages
+from loanrisk.llm.passage_dedup import (
+    PassageRule,
+    _signatures,
+    compact_windows,
+    remove_repeated_passages,
+)
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, substituted
 
 
@@ -15,6 +23,11 @@ def passages(text):
     return [frozenset(shingles[start : start + 46]) for start in range(len(words) - 49)]
 
 
+def signatures(text):
+    bands = _signatures([pa.record_batch({"doc_id": [0], "text": [text]})], PassageRule())
+    return {signature for band in bands for signature in band["signature"]}
+
+
 def words_in_repeats(rows, similarity):
     """For each document, the words in a passage that is this similar to any earlier passage."""
     earlier, covered = set(), {}
@@ -30,6 +43,15 @@ def words_in_repeats(rows, similarity):
     return covered
 
 
+def edited_copies(count, words):
+    """Forms of one passage, each an earlier one with one or two more words replaced."""
+    draw, texts = random.Random(0), [prose(0, words)]
+    for key in range(1, count):
+        places = draw.sample(range(5, words - 5), draw.randint(1, 2))
+        texts.append(substituted(draw.choice(texts), places, f"edit{key}-"))
+    return list(enumerate(texts))
+
+
 @settings(max_examples=200)
 @given(st.lists(st.lists(st.integers(0, 6), max_size=25), max_size=4), st.integers(1, 8))
 def test_each_long_subsequence_is_in_one_window_that_has_its_minimum(texts, width):
@@ -114,5 +136,18 @@ def test_a_repeat_across_the_seam_of_two_cut_spans_goes(spark):
     assert [key for key, cut in seams.items() if cut != ([(0, 50)], [key - 1])] == []
 
 
+def test_near_repeats_among_many_edited_copies_do_not_depend_on_the_first_holder(spark):
+    rows = edited_copies(1000, 50)
+    found = by_id(remove_repeated_passages(documents(spark, rows)))
+    forms = [(*passages(text), signatures(text)) for _, text in rows]
+    repeats = {
+        key
+        for key, (a, own) in enumerate(forms)
+        if any(own & other and len(a & b) >= 0.8 * len(a | b) for b, other in forms[:key])
+    }
+    assert len(repeats) > 400
+    assert {key for key, row in found.items() if row.spans} == repeats
+
+
 def test_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
