@@ -113,13 +113,13 @@ def warc_round_trip(
     """Archive the pages as WARC, and report what the archives hold for each page."""
     target = output_folder(spark, output_dir, "archives")
     warc_writer.write_warc(read_table(spark, folder, "pages"), target)
-    records = warc_reader.read_warc_records(spark, target, keep_payloads=False)
+    records = warc_reader.read_warc_records(spark, target)
     fields = F.flatten(F.col("metadata.fields"))
     page_id = F.filter(fields, lambda field: field["name"] == warc_writer.PAGE_ID_FIELD)[0].value
     captures = warc_reader.assemble_captures(records).select(
         page_id.cast("long").alias("page_id"),
-        "response.payload_bytes",
-        F.col("response.payload_sha1").alias("payload_digest"),
+        F.length("response.payload").cast("long").alias("payload_bytes"),
+        F.sha1("response.payload").alias("payload_digest"),
         "response.record_type",
         "response.record_id",
         F.col("response.refers_to").alias("original"),

@@ -5,6 +5,7 @@ import hashlib
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanrisk.llm import plans
 from loanrisk.llm.warc_format import format_record, parse_records
@@ -63,6 +64,18 @@ def test_pages_come_back_as_they_were_written(spark, tmp_path):
     assert members == 3 * len(PAGES)
 
 
+def test_the_report_describes_the_assembled_payloads(spark, tmp_path, monkeypatch):
+    def without_summaries(records):
+        blanks = {"payload_bytes": F.lit(0), "payload_sha1": F.lit("")}
+        return assemble_captures(records.withColumns(blanks))
+
+    monkeypatch.setattr("loanrisk.llm.warc_reader.assemble_captures", without_summaries)
+    pages(spark, PAGES[:2]).write.parquet(str(tmp_path / "pages.parquet"))
+    report = by_id(plans.warc_round_trip(spark, tmp_path, tmp_path / "warc"))
+    content = (1000, hashlib.sha1(LARGE.encode()).hexdigest())
+    assert report == {1: (1, *content, "revisit", 5), 5: (5, *content, "response", None)}
+
+
 def test_records_are_joined_across_files_in_either_direction(spark, tmp_path):
     first = [
         record("warcinfo", "info"),
