@@ -2,10 +2,12 @@
 
 Patterns with checksums find the standard spellings. A character-level tagger reads every character
 too, and adds what they miss, such as disguised addresses, phone numbers without a country code and
-mistyped card numbers. It never takes a pattern's find away.
+mistyped card numbers. It never takes a pattern's find away. A tagged span stands if it has a known
+outline, or else if the tagger gives its characters a mean probability of ``MIN_CONFIDENCE``.
 """
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +16,18 @@ from pyspark.sql import functions as F
 
 from loanrisk.llm import arrays
 from loanrisk.llm.batches import Texts, text_function
-from loanrisk.llm.pii_patterns import KINDS, Span, in_text_order, pattern_spans, plausible_parts
+from loanrisk.llm.pii_patterns import (
+    KINDS,
+    Span,
+    in_text_order,
+    pattern_spans,
+    plausible_parts,
+    whole_words,
+)
 from loanrisk.llm.tagger import CharacterTagger, symbols_of
 
+MIN_CONFIDENCE = 0.9
+
 _SPANS = "array<struct<kind: string, start: int, end: int, learned: boolean>>"
 _ARROW_SPANS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "learned": pa.bool_()})
@@ -56,20 +67,34 @@ def _spans_by_text(
 ) -> Iterator[tuple[str | None, list[Span]]]:
     symbols = symbols_of(Texts.of(column))
     all_tags, offsets = tagger.tag(symbols), symbols.offsets.tolist()
-    for text, start, end in zip(column.to_pylist(), offsets, offsets[1:]):
+    texts = column.to_pylist()
+    learned, shapeless = [set() for _ in texts], []
+    for row, (text, start, end) in enumerate(zip(texts, offsets, offsets[1:])):
+        for kind, first, last in _tagged_ranges(all_tags[start:end]):
+            if parts := plausible_parts(text, first, last, kind):
+                learned[row].update(parts)
+            elif core := text[first:last].strip():
+                first = text.index(core, first)
+                bounds = whole_words(text, first, first + len(core))
+                shapeless.append((row, Span(kind, *bounds, learned=True)))
+
+    starts = np.array([offsets[row] + span.start for row, span in shapeless], np.int64)
+    ends = np.array([offsets[row] + span.end for row, span in shapeless], np.int64)
+    is_sure = tagger.confidences(symbols, starts, ends) >= MIN_CONFIDENCE
+    for row, span in compress(shapeless, is_sure):
+        learned[row].add(span)
+
+    for text, tagged in zip(texts, learned):
         spans = pattern_spans(text or "")
-        if (tags := all_tags[start:end]).any():
-            proven = {place for span in spans for place in range(span.start, span.end)}
-            tagged = set(_tagged_spans(text, tags))
-            spans += [span for span in tagged if not proven.issuperset(range(span.start, span.end))]
+        proven = {place for span in spans for place in range(span.start, span.end)}
+        spans += [span for span in tagged if not proven.issuperset(range(span.start, span.end))]
         yield text, in_text_order(spans)
 
 
-def _tagged_spans(text: str, tags: np.ndarray) -> Iterator[Span]:
+def _tagged_ranges(tags: np.ndarray) -> Iterator[tuple[str, int, int]]:
     for is_tagged, extent in arrays.runs(tags > 0):
         if is_tagged:
-            likeliest = KINDS[np.bincount(tags[extent]).argmax() - 1]
-            yield from plausible_parts(text, extent.start, extent.stop, likeliest)
+            yield KINDS[np.bincount(tags[extent]).argmax() - 1], extent.start, extent.stop
 
 
 def _masked(text: str | None, spans: list[Span]) -> str | None:

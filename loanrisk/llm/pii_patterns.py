@@ -53,13 +53,18 @@ def pattern_spans(text: str) -> list[Span]:
     return in_text_order(spans)
 
 
+def whole_words(text: str, start: int, end: int) -> tuple[int, int]:
+    """A range widened to the ends of the words that it touches."""
+    start -= _WORD_PART.match(text[max(start - _LONGEST_WORD, 0) : start][::-1]).end()
+    return start, _WORD_PART.match(text, end, end + _LONGEST_WORD).end()
+
+
 def plausible_parts(text: str, start: int, end: int, likeliest: str) -> list[Span]:
     """What has the outline of personal data in a tagged range, once widened to whole words.
 
     Kinds of numbers are easily confused, so the others are tried if the likeliest does not fit.
     """
-    start -= _WORD_PART.match(text[max(start - _LONGEST_WORD, 0) : start][::-1]).end()
-    end = _WORD_PART.match(text, end, end + _LONGEST_WORD).end()
+    start, end = whole_words(text, start, end)
     for kind in sorted(KINDS, key=lambda kind: kind != likeliest):
         hits = _WHOLE_SHAPES[kind].finditer(text, start, end + 1)
         if spans := [Span(kind, *hit.span(), learned=True) for hit in hits if hit.end() <= end]:

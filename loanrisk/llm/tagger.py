@@ -88,6 +88,23 @@ class CharacterTagger:
         ends[seams], begins[seams + 1] = stride + cuts, cuts
         return paths[(places >= begins[:, None]) & (places < ends.astype(np.int16)[:, None])]
 
+    def confidences(self, symbols: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For each range of the symbols, the mean probability that its characters are in a span."""
+        counts = -((starts - ends) // OVERLAP)
+        owners = np.repeat(np.arange(len(counts)), counts)
+        firsts = starts[owners] + OVERLAP * arrays.ranges(np.zeros_like(counts), counts)
+        sums = np.zeros(len(starts))
+        for done in range(0, len(firsts), _WINDOWS_AT_ONCE):
+            part = slice(done, done + _WINDOWS_AT_ONCE)
+            places = firsts[part] + np.arange(-OVERLAP, 2 * OVERLAP)[:, None]
+            texts = arrays.owners_at(symbols.offsets, firsts[part])
+            inside = (places >= symbols.offsets[texts]) & (places < symbols.offsets[texts + 1])
+            windows = np.where(inside, symbols.data.take(places, mode="clip"), PADDING)
+            expected, _ = self._expected_counts(self.emissions(windows))
+            chances = (1 - expected[:, 0]) * (places < ends[owners[part]])
+            np.add.at(sums, owners[part], chances[OVERLAP:-OVERLAP].sum(axis=0))
+        return sums / (ends - starts)
+
     def emissions(self, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
         """Scores by position, tag and window. ``trace`` gathers what back-propagation needs."""
         weights, (length, count) = self.weights, symbols.shape
@@ -158,11 +175,18 @@ class CharacterTagger:
         }
 
     def _crf_gradients(self, emissions: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Expected less observed counts of tags and of transitions, by forward-backward."""
-        moves, count = np.exp(self.weights["transitions"], dtype=np.float64), tags.shape[1]
+        """Expected less observed counts of tags and of transitions."""
+        (expected, expected_moves), count = self._expected_counts(emissions), tags.shape[1]
+        observed = (tags[:, None] == np.arange(expected.shape[1])[:, None]).astype(np.float64)
+        surplus = expected_moves - observed[:-1] @ observed[1:].mT
+        return ((expected - observed) / count).astype(emissions.dtype), surplus.sum(axis=0) / count
+
+    def _expected_counts(self, emissions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The probabilities of tags and of transitions at each position, by forward-backward."""
+        moves = np.exp(self.weights["transitions"], dtype=np.float64)
         potentials = np.exp(emissions - emissions.max(axis=1, keepdims=True), dtype=np.float64)
         forward, backward = potentials.copy(), np.ones_like(potentials)
-        for step in range(1, len(tags)):
+        for step in range(1, len(emissions)):
             forward[step] *= moves.T @ (forward[step - 1] / forward[step - 1].sum(axis=0))
             ahead = potentials[-step] * backward[-step]
             backward[~step] = moves @ (ahead / ahead.sum(axis=0))
@@ -170,6 +194,4 @@ class CharacterTagger:
         expected /= expected.sum(axis=1, keepdims=True)
         ahead = (potentials * backward)[1:]
         behind = forward[:-1] / (forward[:-1] * (moves @ ahead)).sum(axis=1, keepdims=True)
-        observed = (tags[:, None] == np.arange(len(moves))[:, None]).astype(np.float64)
-        surplus = moves * (behind @ ahead.mT) - observed[:-1] @ observed[1:].mT
-        return ((expected - observed) / count).astype(emissions.dtype), surplus.sum(axis=0) / count
+        return expected, moves * (behind @ ahead.mT)

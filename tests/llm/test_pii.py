@@ -108,6 +108,23 @@ def test_held_out_spans_are_found(spark, tagger):
     assert sum(found[span] for span in right) > 0.4 * len(planted)
 
 
+def test_labelled_forms_without_a_known_shape_are_found(spark):
+    def labelled(seeds):
+        rows = []
+        for n in seeds:
+            before, (name, host, *after) = prose(n, 12), prose(n + 5000, 14).split()
+            values = {"email": f"{name} at {host} dot com", "phone": f"555-{n:04}"}
+            kind, value = list(values.items())[n % 2]
+            span = (kind, len(before) + 1, len(before) + 1 + len(value))
+            rows.append((" ".join([before, value, *after]), [span]))
+        schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
+        return spark.createDataFrame(rows, schema)
+
+    unseen = labelled(range(1000, 1100)).withColumnRenamed("spans", "planted")
+    rows = with_personal_data(unseen, train_tagger(labelled(range(800)))).collect()
+    assert sum([span[:3] for span in row.spans] == row.planted for row in rows) >= 90
+
+
 def test_a_span_is_whole_wherever_it_meets_a_seam(spark, tagger):
     value, filler = "bade [at] figo [dot] org", prose(7, 200)
     starts = range(WINDOW - OVERLAP - len(value), WINDOW + 2)
