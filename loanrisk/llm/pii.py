@@ -75,8 +75,10 @@ def _spans_by_text(
                 learned[row].update(parts)
             elif core := text[first:last].strip():
                 first = text.index(core, first)
-                bounds = whole_words(text, first, first + len(core))
-                shapeless.append((row, Span(kind, *bounds, learned=True)))
+                first, last = whole_words(text, first, first + len(core))
+                # A lone word is no address or number, however sure a barely trained tagger is.
+                if not text[first:last].isalpha():
+                    shapeless.append((row, Span(kind, first, last, learned=True)))
 
     starts = np.array([offsets[row] + span.start for row, span in shapeless], np.int64)
     ends = np.array([offsets[row] + span.end for row, span in shapeless], np.int64)
