@@ -1,18 +1,19 @@
 """Predicting which performing loans become seriously delinquent in the coming months."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.functions import months
 from loanrisk.functions.bands import SERIOUS_PAYMENTS_BEHIND, serious_flag
-from loanrisk.models.features import FeatureEncoder
+from loanrisk.functions.columns import logistic
+from loanrisk.models.features import FeatureEncoder, training_vectors
 from loanrisk.models.ridge import RidgeDesign
 from loanrisk.models.sampling import TEST, TRAIN
 from loanrisk.operators.macro import with_last_known_indicators
 from loanrisk.operators.panel import loan_timeline, with_bands
 from loanrisk.schemas import DELINQUENCY, FEATURES, NUMERIC_FEATURES
+from loanrisk.session import short_methods
 from loanrisk.sources.scratch import materialize
 
 SCORE = "score"
@@ -44,8 +45,10 @@ def forward_default_scores(
     )
     rows = with_bands(with_last_known_indicators(performing, observations))
     rows = rows.select("loan_id", month, "side", "outcome", *statuses, *FEATURES)
-    scored = _with_fitted_pd(materialize(rows, "forward-features"), list(statuses))
-    return scored.select("loan_id", months.reporting_month(), "side", "outcome", "pd")
+    with short_methods(rows.sparkSession):
+        scored = _with_fitted_pd(materialize(rows, "forward-features"), list(statuses))
+        shown = scored.select("loan_id", months.reporting_month(), "side", "outcome", "pd")
+        return materialize(shown, "forward-scores")
 
 
 def _status_features() -> dict[str, Column]:
@@ -68,9 +71,11 @@ def _with_fitted_pd(rows: DataFrame, statuses: list[str]) -> DataFrame:
         rate = (share * encoder.row_count + 1) / (encoder.row_count + 2)
         return rows.withColumn("pd", F.lit(rate))
     design = RidgeDesign(encoder, statuses)
-    model = LogisticRegression(labelCol="outcome", **design.penalty()).fit(design.encode(training))
-    pd = vector_to_array(F.col("probability"))[1]
-    return model.transform(design.encode(rows)).withColumn("pd", pd)
+    regression = LogisticRegression(labelCol="outcome", **design.penalty())
+    model = regression.fit(training_vectors(design.encode(training), "outcome"))
+    # Only the weights go to the tasks: the model holds its session, which may not be serializable.
+    scored = design.with_scores(rows, {"log_odds": [model.intercept, *model.coefficients]})
+    return scored.withColumn("pd", logistic("log_odds"))
 
 
 def _indicator(condition: Column) -> Column:

@@ -2,20 +2,22 @@
 
 from itertools import product
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.functions import markov, months
 from loanrisk.functions.bands import CURRENT, RISK_STATES, STATE_SLUGS
-from loanrisk.models.features import FeatureEncoder
+from loanrisk.functions.columns import add_up
+from loanrisk.models.features import FeatureEncoder, training_vectors
 from loanrisk.models.ridge import RidgeDesign
 from loanrisk.operators.macro import with_last_known_indicators
 from loanrisk.operators.migration import STATE_PAIR, transitions
 from loanrisk.operators.panel import with_bands
 from loanrisk.operators.small_tables import local_table
 from loanrisk.schemas import FEATURES
+from loanrisk.session import short_methods
 from loanrisk.sources.scratch import materialize
 
 _STATUSES = {f"from_{slug}": state for state, slug in STATE_SLUGS.items() if state != CURRENT}
@@ -31,30 +33,37 @@ def next_state_chances(
     """
     moves = with_last_known_indicators(transitions(standing, max_months=1), observations)
     moves = with_bands(moves).select("loan_id", "month", *STATE_PAIR, *FEATURES)
-    moves = materialize(moves, "transitions")
+    with short_methods(moves.sparkSession):
+        moves = materialize(moves, "transitions")
     in_training = F.col("month") + 1 <= months.month_number(train_through)
     design = RidgeDesign(FeatureEncoder.fit(moves.where(in_training)), list(_STATUSES))
-
-    def encoded(rows: DataFrame) -> DataFrame:
-        statuses = {name: F.col("from_state") == state for name, state in _STATUSES.items()}
-        return design.encode(rows.withColumns({n: s.cast("double") for n, s in statuses.items()}))
+    statuses = {
+        name: (F.col("from_state") == state).cast("double") for name, state in _STATUSES.items()
+    }
 
     # One imagined transition of a mean loan per pair of states keeps every chance above zero.
     pairs = product(RISK_STATES, repeat=2)
     prior = local_table(moves.sparkSession, pairs, "from_state string, to_state string")
-    examples = encoded(moves.where(in_training).unionByName(prior, allowMissingColumns=True))
+    examples = moves.where(in_training).unionByName(prior, allowMissingColumns=True)
     label = F.array_position(markov.state_names(), F.col("to_state")) - 1
-    regression = LogisticRegression(family="multinomial", **_STOPPING_RULE, **design.penalty())
-    model = regression.fit(examples.select(label.alias("label"), "features"))
-
-    chances = F.col("chances")
-    return (
-        model.transform(encoded(moves.where(~in_training)))
-        .withColumn("chances", vector_to_array(F.col("probability")))
-        .select(
-            "loan_id",
-            months.month_label().alias("from_month"),
-            *STATE_PAIR,
-            *(chances[place].alias(f"p_{slug}") for place, slug in enumerate(STATE_SLUGS.values())),
-        )
+    weights = _fitted_weights(examples.withColumns({"label": label, **statuses}), design)
+
+    names = [f"p_{slug}" for slug in STATE_SLUGS.values()]
+    later = moves.where(~in_training).withColumns(statuses)
+    scores = design.with_scores(later, dict(zip(names, weights)))
+    odds = scores.withColumns({name: F.exp(F.col(name) - F.greatest(*names)) for name in names})
+    chances = odds.select(
+        "loan_id",
+        months.month_label().alias("from_month"),
+        *STATE_PAIR,
+        *((F.col(name) / add_up(map(F.col, names))).alias(name) for name in names),
     )
+    with short_methods(moves.sparkSession):
+        return materialize(chances, "next-state-chances")
+
+
+def _fitted_weights(examples: DataFrame, design: RidgeDesign) -> np.ndarray:
+    """For each next state, its intercept and then its weights."""
+    regression = LogisticRegression(family="multinomial", **_STOPPING_RULE, **design.penalty())
+    model = regression.fit(training_vectors(design.encode(examples), "label"))
+    return np.column_stack([model.interceptVector.toArray(), model.coefficientMatrix.toArray()])
