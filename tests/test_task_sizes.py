@@ -9,6 +9,7 @@ from loanrisk.sources import scratch
 
 FITTING_JOBS = [
     "stress_trained_model",
+    "pd_model_loan_holdout",
 ]
 
 
