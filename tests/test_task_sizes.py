@@ -10,6 +10,7 @@ from loanrisk.sources import scratch
 FITTING_JOBS = [
     "stress_trained_model",
     "pd_model_loan_holdout",
+    "pd_model_coefficients",
 ]
 
 
