@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loanrisk.functions import months
 from loanrisk.operators.fingerprint import fingerprint
 from loanrisk.operators.ingest import accepted_records, refused_lines
+from loanrisk.operators.key_filter import key_hashes, split_by_hashes
 from loanrisk.operators.panel import LOAN_MONTH, STATUS_FIELDS, months_in, standing
 from loanrisk.schemas import LOAN_FIELDS, PERIOD
 from loanrisk.session import run_together
@@ -61,14 +62,17 @@ def delivered_records(lines: DataFrame) -> DataFrame:
 def merge_report(panel: KeyedTable, version: int) -> DataFrame:
     """The panel as of a delivery, telling for each record what that delivery did to it.
 
-    Only the delivered months are joined; the others pass through without a shuffle.
+    Only records that it may have replaced are joined; the others pass through without a shuffle.
     """
     record = F.struct("source_id", *STATUS_FIELDS)
     before = panel.read(version - 1).select(*LOAN_MONTH, record.alias("stored"))
     delivered = panel.read_changes(version).select(*LOAN_MONTH, record.alias("delivered"))
     is_touched = F.col("month").isin(months_in(delivered))
-    touched = before.where(is_touched).join(delivered, list(LOAN_MONTH), "full")
-    merged = touched.unionByName(before.where(~is_touched), allowMissingColumns=True)
+    delivered_keys = key_hashes(delivered, LOAN_MONTH)
+    at_stake, spared = split_by_hashes(before.where(is_touched), LOAN_MONTH, delivered_keys)
+    touched = at_stake.join(delivered, list(LOAN_MONTH), "full")
+    kept = spared.unionByName(before.where(~is_touched))
+    merged = touched.unionByName(kept, allowMissingColumns=True)
     change_type = (
         F.when(F.isnull("stored"), "inserted")
         .when(F.isnull("delivered"), "kept")

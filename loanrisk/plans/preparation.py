@@ -136,8 +136,8 @@ def upsert_loan_deliveries(
 
     def open_panel() -> int:
         if stored.latest_version() is None:
-            opening = panel.standing_records(inputs.panel())
-            stored.replace(opening.withColumn("source_id", F.col("record_id")), version=0)
+            opening = panel.wide_standing_records(inputs.panel())
+            stored.load(opening.withColumn("source_id", F.col("record_id")), version=0)
         return deliveries.next_record_id(stored)
 
     def receive() -> Delivery:
