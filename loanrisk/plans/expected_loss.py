@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanrisk.functions import loss, months
 from loanrisk.operators import losses, movements, panel, write_offs
-from loanrisk.plans.shared import Scorer, publish_report, raw_panel
+from loanrisk.plans.shared import Scorer, panel_by_loan, publish_report, raw_panel
 from loanrisk.sources.filesystem import Folder
 from loanrisk.sources.inputs import Source, open_inputs
 
@@ -42,7 +42,7 @@ def lgd_backtest(spark: SparkSession, source: Source) -> DataFrame:
     """
     inputs = open_inputs(spark, source)
     closures = write_offs.standing_closures(inputs.table("loan_closures"))
-    return write_offs.realised_lgd(closures, panel.latest_records(inputs.panel()))
+    return write_offs.realised_lgd(closures, panel.latest_records(panel_by_loan(inputs)))
 
 
 def record_expected_loss(spark: SparkSession, source: Source) -> DataFrame:

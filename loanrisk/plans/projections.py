@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanrisk.functions.bands import DEFAULTED
 from loanrisk.operators import arrivals, movements, panel, projection, runoff
-from loanrisk.plans.shared import raw_panel, standing_panel
+from loanrisk.plans.shared import current_portfolio, raw_panel, standing_panel
 from loanrisk.sources.inputs import Source, open_inputs
 
 
@@ -76,4 +76,4 @@ def portfolio_runoff(spark: SparkSession, source: Source) -> DataFrame:
     """
     records = raw_panel(spark, source)
     payoff_rate = movements.overall_payoff_rate(panel.standing_records(records))
-    return runoff.runoff_schedule(panel.latest_records(records), payoff_rate)
+    return runoff.runoff_schedule(current_portfolio(spark, source), payoff_rate)

@@ -4,8 +4,10 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
+from loanrisk.operators import ordering
 from loanrisk.plans import catalog
 from loanrisk.sources import scratch
+from tests.tables import history, write_inputs
 
 FITTING_JOBS = [
     "stress_trained_model",
@@ -13,6 +15,9 @@ FITTING_JOBS = [
     "pd_model_coefficients",
     "pd_model_roundtrip",
 ]
+RANKING_JOBS = [
+    "approx_stress_loss_quantiles",
+]
 
 
 def task_sizes(rows) -> list[int]:
@@ -45,3 +50,38 @@ def test_no_task_of_a_fit_gets_more_than_one_part(spark, odd_dir, monkeypatch, n
     with pytest.raises(Measured) as sizes:
         catalog()[name](spark, odd_dir)
     assert max(sizes.value.args) == 20
+
+
+@pytest.mark.parametrize("count", [20_000, 80_000])
+def test_tasks_stay_even_as_rows_grow_although_one_key_has_half(spark, monkeypatch, count):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 1_000)
+    rows = spark.range(count, numPartitions=1).selectExpr("id", "id * (id % 2) AS key")
+    rows = ordering.in_even_tasks(rows, ["key"])
+    placed = rows.withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(placed.id) == list(range(count))
+    assert placed.task.value_counts().max() < 1_200
+    assert ordering.first_per_key(rows, ["key"], ["id"]).count() == count // 2 + 1
+
+
+@pytest.fixture(scope="module")
+def one_file_dir(tmp_path_factory, odd_rows):
+    """A panel of 600 rows in a single file, in which every record is delivered twice."""
+    rows = [row for loan in range(100) for row in history(str(loan), [0, 0, 1], 3 * loan)]
+    return write_inputs(tmp_path_factory.mktemp("one_file"), **odd_rows | {"loan_months": rows * 2})
+
+
+@pytest.mark.parametrize("name", RANKING_JOBS)
+def test_no_task_sorts_a_whole_file(spark, one_file_dir, monkeypatch, name):
+    class Measured(Exception):
+        """Ends the job once the input of its ranking is known."""
+
+    def measure(rows, *_):
+        raise Measured(*task_sizes(rows))
+
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 60)
+    for module in ("arrivals", "ordering", "panel"):
+        monkeypatch.setattr(f"loanrisk.operators.{module}.first_per_key", measure)
+    with pytest.raises(Measured) as sizes:
+        catalog()[name](spark, one_file_dir)
+    assert sum(sizes.value.args) >= 600
+    assert max(sizes.value.args) <= 120
