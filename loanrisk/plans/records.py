@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanrisk.operators import panel
-from loanrisk.plans.shared import raw_panel, standing_panel
+from loanrisk.plans.shared import current_portfolio, raw_panel, standing_panel
 from loanrisk.schemas import BAND_FEATURES, LABEL
 from loanrisk.sources.filesystem import Folder, join
 from loanrisk.sources.inputs import Source
@@ -82,5 +82,5 @@ def export_scoring_events(
     Lets the existing loans go through the same scoring service as new ones. Each loan's latest
     record becomes one event, timed at the start of its month.
     """
-    events = panel.as_scoring_events(panel.latest_records(raw_panel(spark, source)))
+    events = panel.as_scoring_events(current_portfolio(spark, source))
     return write_json(events, join(output_folder(spark, output_dir, "export"), "scoring_events"))

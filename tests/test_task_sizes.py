@@ -17,6 +17,7 @@ FITTING_JOBS = [
 ]
 RANKING_JOBS = [
     "approx_stress_loss_quantiles",
+    "export_scoring_events",
 ]
 
 
