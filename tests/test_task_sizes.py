@@ -18,6 +18,7 @@ FITTING_JOBS = [
 RANKING_JOBS = [
     "approx_stress_loss_quantiles",
     "export_scoring_events",
+    "reverse_stress_test",
 ]
 
 
