@@ -19,6 +19,7 @@ RANKING_JOBS = [
     "approx_stress_loss_quantiles",
     "export_scoring_events",
     "reverse_stress_test",
+    "scenario_band_shift",
 ]
 
 
