@@ -20,6 +20,7 @@ RANKING_JOBS = [
     "export_scoring_events",
     "reverse_stress_test",
     "scenario_band_shift",
+    "scenario_loan_losses",
 ]
 
 
