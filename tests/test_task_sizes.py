@@ -22,6 +22,7 @@ RANKING_JOBS = [
     "scenario_band_shift",
     "scenario_loan_losses",
     "servicer_watchlist",
+    "stress_loss_attribution",
 ]
 
 
