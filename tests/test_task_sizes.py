@@ -23,6 +23,7 @@ RANKING_JOBS = [
     "scenario_loan_losses",
     "servicer_watchlist",
     "stress_loss_attribution",
+    "stress_loss_breakdown",
 ]
 
 
