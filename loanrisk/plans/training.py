@@ -15,7 +15,13 @@ from loanrisk.models.sampling import SAMPLE_FRACTION, TRAIN, split_side
 from loanrisk.models.scorecard import Scorecard
 from loanrisk.models.training_run import MODEL_FOLDER, train_and_publish
 from loanrisk.operators import arrivals, losses, macro, panel
-from loanrisk.plans.shared import Scorer, macro_months, panel_features, standing_panel
+from loanrisk.plans.shared import (
+    Scorer,
+    loan_histories,
+    macro_months,
+    panel_features,
+    wide_standing_panel,
+)
 from loanrisk.schemas import DELINQUENCY, FEATURES, LABEL
 from loanrisk.sources.filesystem import Folder, join
 from loanrisk.sources.inputs import Source, open_inputs
@@ -104,7 +110,7 @@ def pd_model_loan_holdout(spark: SparkSession, source: Source) -> DataFrame:
     Records of unknown status are left out, since their label would be a guess.
     """
     inputs = open_inputs(spark, source)
-    known = standing_panel(spark, inputs).dropna(subset=DELINQUENCY)
+    known = wide_standing_panel(spark, inputs).dropna(subset=DELINQUENCY)
     shown = ("record_id", "loan_id", LABEL, "side")
     records = model_inputs(known, macro_months(inputs)).withColumn("side", split_side("loan_id"))
     records = materialize(records.select(*shown, *FEATURES), "holdout-features")
@@ -123,7 +129,7 @@ def forward_pd_model(
     An early warning, where the default model describes the present. It is tested on later months
     than it is fitted on, and no feature looks past a record's own month.
     """
-    standing = standing_panel(spark, source)
+    standing = loan_histories(spark, source)
     observations = open_inputs(spark, source).macro_observations()
     return forward_default_scores(standing, observations, train_through, test_through)
 
@@ -137,4 +143,4 @@ def next_state_model(
     features and the economy.
     """
     observations = open_inputs(spark, source).macro_observations()
-    return next_state_chances(standing_panel(spark, source), observations, train_through)
+    return next_state_chances(loan_histories(spark, source), observations, train_through)

@@ -14,6 +14,7 @@ FITTING_JOBS = [
     "pd_model_loan_holdout",
     "pd_model_coefficients",
     "pd_model_roundtrip",
+    "forward_pd_model",
 ]
 RANKING_JOBS = [
     "approx_stress_loss_quantiles",
@@ -25,6 +26,7 @@ RANKING_JOBS = [
     "stress_loss_attribution",
     "stress_loss_breakdown",
     "stress_test_report",
+    "forward_pd_model",
 ]
 
 
