@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanrisk.operators import arrivals, concentration, custom_bands, estimates, movements, profiles
 from loanrisk.operators.panel import clean_panel
-from loanrisk.plans.shared import publish_report, raw_panel, standing_panel
+from loanrisk.plans.shared import grown_book, publish_report, raw_panel, standing_panel
 from loanrisk.schemas import LABEL
 from loanrisk.session import run_together
 from loanrisk.sources.filesystem import Folder, join
@@ -166,7 +166,7 @@ def portfolio_growth(spark: SparkSession, source: Source) -> DataFrame:
     in the month and with the exposure of its first event.
     """
     inputs = open_inputs(spark, source)
-    return arrivals.growth_by_month(arrivals.grown_book(inputs.panel(), inputs.arrivals()))
+    return arrivals.growth_by_month(grown_book(inputs))
 
 
 def _one_profile(spark: SparkSession, source: Source, name: str) -> DataFrame:
