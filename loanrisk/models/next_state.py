@@ -11,7 +11,9 @@ from loanrisk.functions import markov, months
 from loanrisk.functions.bands import CURRENT, RISK_STATES, STATE_SLUGS
 from loanrisk.functions.columns import add_up
 from loanrisk.models.features import FeatureEncoder, training_vectors
+from loanrisk.models.multinomial import MAX_DUMMIES, newton_fit
 from loanrisk.models.ridge import RidgeDesign
+from loanrisk.models.sampling import TRAIN, split_side
 from loanrisk.operators.macro import with_last_known_indicators
 from loanrisk.operators.migration import STATE_PAIR, transitions
 from loanrisk.operators.panel import with_bands
@@ -22,6 +24,7 @@ from loanrisk.sources.scratch import materialize
 
 _STATUSES = {f"from_{slug}": state for state, slug in STATE_SLUGS.items() if state != CURRENT}
 _STOPPING_RULE = {"tol": 1e-5, "maxIter": 100}
+_STARTING_ROWS = 300_000
 
 
 def next_state_chances(
@@ -63,7 +66,21 @@ def next_state_chances(
 
 
 def _fitted_weights(examples: DataFrame, design: RidgeDesign) -> np.ndarray:
-    """For each next state, its intercept and then its weights."""
+    """For each next state, its intercept and then its weights, fitted on all examples.
+
+    MLlib takes some hundred passes. With many examples it therefore only finds a starting point on
+    some of the loans, from which Newton's method reaches the optimum of all in a few passes.
+    """
+    row_count, dummies = design.encoder.row_count, sum(design.encoder.dummy_counts().values())
+    if row_count <= _STARTING_ROWS or dummies > MAX_DUMMIES:
+        return _mllib_weights(examples, design)
+    is_drawn = split_side("loan_id", _STARTING_ROWS / row_count) == TRAIN
+    is_imagined = F.isnull("loan_id")
+    start = _mllib_weights(examples.where(is_drawn | is_imagined), design)
+    return newton_fit(examples, design, start, _STOPPING_RULE["tol"])
+
+
+def _mllib_weights(examples: DataFrame, design: RidgeDesign) -> np.ndarray:
     regression = LogisticRegression(family="multinomial", **_STOPPING_RULE, **design.penalty())
     model = regression.fit(training_vectors(design.encode(examples), "label"))
     return np.column_stack([model.interceptVector.toArray(), model.coefficientMatrix.toArray()])
