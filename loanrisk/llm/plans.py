@@ -113,7 +113,7 @@ def warc_round_trip(
     """Archive the pages as WARC, and report what the archives hold for each page."""
     target = output_folder(spark, output_dir, "archives")
     warc_writer.write_warc(read_table(spark, folder, "pages"), target)
-    records = warc_reader.read_warc_records(spark, target)
+    records = warc_reader.scan_warc_records(spark, target)
     fields = F.flatten(F.col("metadata.fields"))
     page_id = F.filter(fields, lambda field: field["name"] == warc_writer.PAGE_ID_FIELD)[0].value
     captures = warc_reader.assemble_captures(records).select(

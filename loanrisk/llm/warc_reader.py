@@ -36,13 +36,18 @@ def read_warc_records(spark: SparkSession, folder: Folder, keep_payloads: bool =
     size are streamed, while a plain one must fit in a task's memory. A damaged file is an error
     that names it.
     """
+    return store(scan_warc_records(spark, folder, keep_payloads), "warc-records")
+
+
+def scan_warc_records(spark: SparkSession, folder: Folder, keep_payloads: bool = True) -> DataFrame:
+    """``read_warc_records`` without a stored copy: every use of the rows parses the files."""
     path, separator = join(folder), BLANK_LINE.decode()
     compressed = spark.read.text(path, lineSep=separator, pathGlobFilter="*.warc.gz")
     plain = spark.read.text(path, wholetext=True, pathGlobFilter="*.warc")
     columns = ("_metadata.file_path", F.col("value").cast("binary"))
     pieces = compressed.select(*columns).union(plain.select(*columns))
     schema = ", ".join(f"{name} {kind}" for name, kind in _RECORD.items())
-    return store(map_batches(pieces, _parse_files, schema, keep_payloads), "warc-records")
+    return map_batches(pieces, _parse_files, schema, keep_payloads)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
@@ -52,10 +57,33 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     order they lie; metadata may also name the capture's request. A revisit gets the payload of the
     response that it refers to, or nulls if that is absent. A capture without requests or metadata
     has empty lists. Records that no capture claims are left out, and repeated records count once.
+
+    The records are read twice. Captures are put together without the payloads of responses, which
+    join them last, and so are shuffled once and never stored.
     """
+    named = records.where("record_id IS NOT NULL")
+    is_response = F.col("record_type") == "response"
+    attached_payload = F.when(~is_response, F.col("payload"))
+    outlines = store(named.withColumn("payload", attached_payload), "record-outlines")
+
+    identity = F.struct(F.col("record_id").alias("holder"), "payload_sha1").alias("content")
+    payloads = named.where(is_response).select(identity, "payload")
+    if not outlines.where(is_response).groupBy(identity).count().where("count > 1").isEmpty():
+        payloads = first_per_key(payloads, ["content"], ["payload"])
+
+    own = F.col("response")
+    holder = F.when(own.record_type == "response", own.record_id).otherwise(own.refers_to)
+    content = F.struct(holder.alias("holder"), own.payload_sha1.alias("payload_sha1"))
+    captures = store(_assembled(outlines), "capture-outlines").withColumn("content", content)
+    # The size of parsed rows is unknown to Spark, which must not try to hold them in memory.
+    return captures.join(payloads.hint("merge"), "content", "left").select(
+        own.withField("payload", F.col("payload")).alias("response"), "requests", "metadata"
+    )
+
+
+def _assembled(named: DataFrame) -> DataFrame:
     is_capture = F.col("record_type").isin("response", "revisit")
     is_attachment = F.col("record_type").isin("request", "metadata")
-    named = records.where("record_id IS NOT NULL")
     links = F.explode(F.array_append("concurrent_to", F.col("record_id"))).alias("link")
     part = F.struct("record_id", "record_type", "head", "payload").alias("part")
 

@@ -7,7 +7,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from loanrisk.llm import plans
+from loanrisk.llm import plans, tables
 from loanrisk.llm.warc_format import format_record, parse_records
 from loanrisk.llm.warc_reader import assemble_captures, read_warc_records
 from loanrisk.llm.warc_writer import write_warc
@@ -76,6 +76,20 @@ def test_the_report_describes_the_assembled_payloads(spark, tmp_path, monkeypatc
     assert report == {1: (1, *content, "revisit", 5), 5: (5, *content, "response", None)}
 
 
+def test_a_round_trip_stores_payloads_only_in_the_archives(spark, tmp_path, monkeypatch):
+    stored, write_table = [], tables.write_table
+
+    def write_and_remember(rows, path):
+        stored.append(write_table(rows, path))
+        return stored[-1]
+
+    monkeypatch.setattr(tables, "write_table", write_and_remember)
+    pages(spark, PAGES[:5]).write.parquet(str(tmp_path / "pages.parquet"))
+    report = by_id(plans.warc_round_trip(spark, tmp_path, tmp_path / "warc"))
+    assert report[7][1:3] == (len(SMALL), hashlib.sha1(SMALL.encode()).hexdigest())
+    assert stored and not any(SMALL in str(table.collect()) for table in stored)
+
+
 def test_records_are_joined_across_files_in_either_direction(spark, tmp_path):
     first = [
         record("warcinfo", "info"),
