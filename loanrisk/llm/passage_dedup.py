@@ -12,14 +12,14 @@ its subtree and contain it: a *compact window*. Only nodes as wide as a passage
 4. The first place may prove too different, while later ones equal each other. So the passages that
    have an earlier signature in every band are matched by a hash of their words. Those that are cut
    already take part as sources.
-5. Ranges that could still lose a word are verified against the other earlier holders of their
-   signature, one per distinct text, in growing portions until they are cut or all were tried.
-   A passage with too few shingles that any earlier holder has is ruled out without a comparison.
+5. A passage that could still lose a word names *probes*: a few rare shingles, of which a source
+   must have one. Its ranges are verified against those earlier holders of their signature that have
+   a probe, one per distinct text, in growing portions until it is cut or all were tried.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import Self
 
 import numpy as np
@@ -28,21 +28,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanrisk.llm import arrays, cutting, tables
-from loanrisk.llm.batches import Batches, Columns, Texts, chunks, from_lists, map_batches
+from loanrisk.llm.batches import Batches, Columns, Texts, chunks, from_lists, map_batches, to_lists
 from loanrisk.llm.tables import store
 from loanrisk.llm.words import shingles, split_words
+from loanrisk.operators.key_filter import key_hashes, split_by_hashes
 
 _RESULT = f"doc_id long, n_words long, spans {cutting.SPANS}, source_ids array<long>, text string"
 _DIGESTS = "digest long, doc_id long, start int"
+_HELD = f"{_DIGESTS}, context long, min_shingles int"
+_PROBES = f"{_DIGESTS}, end int, max_shingles int"
+_RANGE_LISTS = "doc_id long, ranges array<struct<signature: long, anchor: int, shingles: int>>"
+_HOLDER_KEY = ("digest", "min_shingles")
 _WORD_BYTES = 4
 _LOW_HALF = 0xFFFFFFFF
 _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 2**32)
 # How a range stands among those with its signature in the same chunk of texts.
 _ALONE, _FIRST, _LATER = range(3)
-# How fast the portions of a signature's holders grow, and how many holders share a join key.
+# How fast the portions of a shingle's holders grow, and how many holders share a join key.
 _GROWTH = 16
 _BLOCK_HOLDERS = 64
+_SHINGLES_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -69,6 +75,11 @@ class PassageRule:
         """The number of shingles in a passage."""
         return self.passage_words - self.shingle_words + 1
 
+    @property
+    def margin(self) -> int:
+        """The number of words that are compared on either side of a shared signature."""
+        return 2 * self.passage_words
+
 
 def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Cut the passages that nearly repeat one in a document with a smaller ``doc_id``.
@@ -205,9 +216,9 @@ def _candidates(pairs: DataFrame, rule: PassageRule) -> DataFrame:
         F.col("source.doc_id").alias("source_id"),
         (F.col("source.anchor") - F.col("own.anchor")).alias("shift"),
     )
-    margin = 2 * rule.passage_words
     around = alignments.agg(
-        (F.min("own.anchor") - margin).alias("start"), (F.max("own.anchor") + margin).alias("end")
+        (F.min("own.anchor") - rule.margin).alias("start"),
+        (F.max("own.anchor") + rule.margin).alias("end"),
     )
     start = F.greatest("start", -F.col("shift"), F.lit(0))
     return store(around.withColumn("start", start), "passage-candidates")
@@ -220,19 +231,22 @@ def _verified_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
     candidates = _candidates(followers.alias("own").join(firsts.alias("source"), "signature"), rule)
     involved = tables.mentioned_in(texts, candidates, "doc_id", "source_id")
     words = store(map_batches(involved, _hash_words, "doc_id long, words binary"), "words")
-    similar = store(_similar_spans(candidates, words, rule), "similar-spans")
+    similar = store(_similar_spans(candidates, words, words, rule), "similar-spans")
     equal = store(_equal_spans(followers, similar, words, rule), "equal-spans")
     return _with_further_spans(followers, similar.unionByName(equal), words, rule)
 
 
-def _similar_spans(candidates: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame:
+def _similar_spans(
+    candidates: DataFrame, texts: DataFrame, sources: DataFrame, rule: PassageRule
+) -> DataFrame:
     def excerpt(start: Column) -> Column:
         size = (F.col("end") - F.col("start")) * _WORD_BYTES
         return F.substring("words", start * _WORD_BYTES + 1, size)
 
-    pairs = candidates.join(words.withColumnRenamed("doc_id", "source_id"), "source_id")
+    pairs = candidates.join(sources.selectExpr("doc_id AS source_id", "words"), "source_id")
     pairs = pairs.withColumn("source", excerpt(F.col("start") + F.col("shift"))).drop("words")
-    pairs = pairs.join(words, "doc_id").withColumn("words", excerpt(F.col("start")))
+    pairs = pairs.join(texts.select("doc_id", "words"), "doc_id")
+    pairs = pairs.withColumn("words", excerpt(F.col("start")))
     schema = "doc_id long, source_id long, start int, end int"
     return map_batches(pairs, _compare, schema, rule)
 
@@ -242,69 +256,94 @@ def _equal_spans(
 ) -> DataFrame:
     """The passages that the ``similar`` spans leave open, and that equal any earlier one."""
     anchored = cutting.with_spans(_with_lists(words, followers, "anchor"), similar)
-    repeats = _repeats(map_batches(anchored, _passage_digests, _DIGESTS, rule))
-    return repeats.withColumn("end", F.col("start") + rule.passage_words)
+    digests = store(map_batches(anchored, _passage_digests, _DIGESTS, rule), "digests")
+    return _repeats(digests).drop("count").withColumn("end", F.col("start") + rule.passage_words)
 
 
 def _with_further_spans(
     followers: DataFrame, spans: DataFrame, words: DataFrame, rule: PassageRule
 ) -> DataFrame:
     """The ``spans``, and those that repeat a holder of their signature other than the first."""
-
-    def left_open(texts: DataFrame, cut: DataFrame) -> DataFrame:
-        schema = "signature long, doc_id long, anchor int, max_shingles long"
-        ranges = map_batches(cutting.with_spans(texts, cut), _open_ranges, schema, rule)
-        return store(ranges, "open-ranges")
-
     spread = followers.groupBy("signature").agg((F.min("doc_id") < F.max("doc_id")).alias("spread"))
     contested = tables.join_back(followers, spread.where("spread"), "signature")
-    anchored = store(_with_lists(words, contested, "anchor", "signature"), "anchored-words")
-    digests = map_batches(cutting.with_spans(anchored, spans), _shingle_digests, _DIGESTS, rule)
-    known = store(_repeats(digests).selectExpr("doc_id", "start AS repeat"), "known-shingles")
-    texts = _with_lists(anchored, known, "repeat")
-    if (ranges := left_open(texts, spans)).isEmpty():
-        return spans
-
-    holders = _distinct_holders(followers.join(ranges, "signature", "left_semi"), words, rule)
-    figures = F.count("*").alias("holders"), F.min("min_shingles").alias("fewest")
-    totals = store(holders.groupBy("signature").agg(*figures), "holder-totals")
-    # Turns are drawn by document, so that its signatures come up together and make one candidate.
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**32)) / 2**32
-    holders = holders.join(totals, "signature").withColumn("turn", F.floor(draw * F.col("holders")))
-    tried = 0
+    anchored = cutting.with_spans(_with_lists(words, contested, "anchor", "signature"), spans)
+    anchored = store(anchored, "anchored-words")
+    held = store(map_batches(anchored, _held_shingles, _HELD, rule), "held-shingles")
+    known = _repeats(held).withColumnRenamed("start", "repeat")
+    texts, turns = _with_lists(anchored, known, "repeat", "count"), _GROWTH
     while True:
-        has_more = (F.col("holders") > tried) & (F.col("fewest") <= F.col("max_shingles"))
-        if (waiting := ranges.join(totals, "signature").where(has_more)).isEmpty():
+        texts = store(map_batches(texts, _open_texts, texts.schema.toDDL(), rule), "open-texts")
+        if texts.isEmpty():
+            return spans
+        probes, holders = _probes_and_holders(texts, held, rule)
+        partners = store(_partners(probes, holders, turns), "partners")
+        sources = _narrowed(anchored, partners.selectExpr("source_id AS doc_id"))
+        candidates = _partner_candidates(partners, texts, sources, rule)
+        further = _similar_spans(candidates, texts, sources, rule)
+        spans = spans.unionByName(store(further, "further-spans"))
+        if (waiting := probes.where(F.col("holders") > turns)).isEmpty():
             return spans
-        if tried:
-            ranges = left_open(texts.join(waiting, "doc_id", "left_semi"), spans)
-            waiting = ranges.join(totals, "signature").where(has_more)
-        turns = range(tried, tried := max(tried, 1) * _GROWTH)
-        candidates = _candidates(_pairs_in_turn(waiting, holders, turns), rule)
-        spans = spans.unionByName(store(_similar_spans(candidates, words, rule), "further-spans"))
+        texts = texts.drop("starts", "ends").join(waiting, "doc_id", "left_semi")
+        texts, turns = cutting.with_spans(texts, spans), turns * _GROWTH
 
 
-def _distinct_holders(ranges: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame:
-    """Of the ranges with one signature and the same words around their anchor, the first."""
-    schema = "signature long, doc_id long, anchor int, digest long, min_shingles long"
-    anchored = _with_lists(words, ranges, "anchor", "signature")
-    alike = map_batches(anchored, _surroundings, schema, rule).groupBy("signature", "digest")
-    firsts = alike.agg(F.min(F.struct("doc_id", "anchor", "min_shingles")).alias("first"))
-    return store(firsts.select("signature", "first.*"), "distinct-holders")
+def _narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the ``keys`` and a few others, found without a shuffle."""
+    return split_by_hashes(rows, keys.columns, key_hashes(keys, keys.columns))[0]
 
 
-def _pairs_in_turn(ranges: DataFrame, holders: DataFrame, turns: range) -> DataFrame:
-    """Open ranges with the holders whose turn it is. Blocks spread a signature over many tasks."""
+def _probes_and_holders(
+    texts: DataFrame, held: DataFrame, rule: PassageRule
+) -> tuple[DataFrame, DataFrame]:
+    """The probes of some texts, and the first holder of each in every distinct context.
+
+    Both get the same key, of the shingle and the size of a holder's passages, with its number of
+    ``holders``. So a probe never meets holders that have too many shingles to be similar.
+    """
+    probes = store(map_batches(texts, _probes, _PROBES, rule), "probes")
+    held = held.withColumn("all_distinct", F.col("min_shingles") == rule.width)
+    allowed = F.explode(F.array(F.lit(False), F.col("max_shingles") >= rule.width))
+    held = _narrowed(held, probes.select("digest", allowed.alias("all_distinct")))
+    alike = held.groupBy(*_HOLDER_KEY, "context")
+    holders = store(alike.agg(F.min("doc_id").alias("source_id")).drop("context"), "holders")
+    figures = F.count("*").alias("holders"), F.min("source_id").alias("first_id")
+    totals = store(holders.groupBy(*_HOLDER_KEY).agg(*figures), "holder-totals")
+    probes = probes.join(totals, "digest").where("min_shingles <= max_shingles")
+    probes = store(probes.where("first_id < doc_id"), "keyed-probes")
+    return probes, holders.join(totals, [*_HOLDER_KEY])
+
+
+def _partners(probes: DataFrame, holders: DataFrame, turns: int) -> DataFrame:
+    """Texts and the earlier holders of their probes, of about ``turns`` holders for each key.
+
+    New cuts change the probes, so every portion includes the ones before it. Blocks spread a
+    common shingle over many tasks.
+    """
 
     def block_of(turn: Column) -> Column:
         return F.floor(turn / _BLOCK_HOLDERS)
 
-    first, last = F.lit(turns.start), F.least("holders", F.lit(turns.stop)) - 1
-    own = ranges.withColumn("block", F.explode(F.sequence(block_of(first), block_of(last))))
-    sources = holders.where(F.col("turn").between(turns.start, turns.stop - 1))
-    sources = sources.withColumn("block", block_of(F.col("turn")))
-    pairs = own.alias("own").join(sources.alias("source"), ["signature", "block"])
-    return pairs.where("source.min_shingles <= own.max_shingles")
+    last = F.least("holders", F.lit(turns)) - 1
+    own = probes.withColumn("block", F.explode(F.sequence(F.lit(0), block_of(last))))
+    # Turns are drawn by document, so that its shingles come up together and make one pair.
+    turn = F.floor(F.pmod(F.xxhash64("source_id"), F.lit(2**32)) / 2**32 * F.col("holders"))
+    sources = holders.where(turn < turns).withColumn("block", block_of(turn))
+    met = own.join(sources, [*_HOLDER_KEY, "block"]).where("doc_id > source_id")
+    extent = F.min("start").alias("start"), F.max("end").alias("end")
+    return met.groupBy("doc_id", "source_id").agg(*extent)
+
+
+def _partner_candidates(
+    partners: DataFrame, texts: DataFrame, sources: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """``_candidates`` from the open ranges near a probe and the ranges of the probe's holder."""
+    first, last = F.col("start") - rule.margin, F.col("end") + rule.margin
+    near = F.filter("ranges", lambda own: own["anchor"].between(first, last)).alias("own")
+    own = map_batches(texts, _open_ranges, _RANGE_LISTS, rule).join(partners, "doc_id")
+    sources = map_batches(sources, _distinct_ranges, _RANGE_LISTS, rule).toDF("source_id", "source")
+    pairs = own.select("doc_id", "source_id", near).join(sources, "source_id")
+    schema = "doc_id long, source_id long, shift int, start int, end int"
+    return map_batches(pairs, _alignments, schema, rule)
 
 
 def _with_lists(texts: DataFrame, rows: DataFrame, *names: str) -> DataFrame:
@@ -316,15 +355,18 @@ def _with_lists(texts: DataFrame, rows: DataFrame, *names: str) -> DataFrame:
 
 
 def _repeats(digests: DataFrame) -> DataFrame:
-    """The places whose digest an earlier document has. Rows without a start are only sources."""
-    digests = store(digests, "digests")
+    """The stored places whose digest an earlier document has, with the ``count`` of its rows.
+
+    Rows without a start are only sources.
+    """
     holders = digests.groupBy("digest").agg(
         F.min("doc_id").alias("source_id"),
         F.max(F.when(F.col("start").isNotNull(), F.col("doc_id"))).alias("last_id"),
+        F.count("*").alias("count"),
     )
     places = digests.where("start IS NOT NULL")
     repeats = tables.join_back(places, holders.where("source_id < last_id"), "digest")
-    return repeats.where("doc_id > source_id").select("doc_id", "source_id", "start")
+    return repeats.where("doc_id > source_id").select("doc_id", "source_id", "start", "count")
 
 
 @dataclass(frozen=True)
@@ -359,14 +401,23 @@ class _Chunk:
         before = arrays.offsets_of(np.bincount(anchors, minlength=len(self.hashes)))
         return starts[before[starts + self.rule.width] - before[starts] >= min_anchors]
 
-    def is_open(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Whether each range has a word that no span cuts."""
+    def stays(self) -> np.ndarray:
+        """Whether each word is outside all spans."""
         owners, cut_starts, cut_ends = cutting.merged_spans(self.rows)
         stays = np.ones(len(self.hashes), bool)
         stays[arrays.ranges(self.offsets[owners] + cut_starts, cut_ends - cut_starts)] = False
-        before = arrays.offsets_of(stays)
+        return stays
+
+    def is_open(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Whether each range has a word that no span cuts."""
+        before = arrays.offsets_of(self.stays())
         return before[ends] > before[starts]
 
+    def within(self, passages: np.ndarray) -> np.ndarray:
+        """The positions of the shingles of some passages."""
+        starts, ends = arrays.merge_intervals(passages, passages + self.rule.width)
+        return arrays.ranges(starts, ends - starts)
+
     def located(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ``doc_id`` at each position, and the place within that document."""
         owners = arrays.owners_at(self.offsets, positions)
@@ -385,6 +436,60 @@ class _Chunk:
         keys = np.sort((values >> bits << bits | places)[among])
         return _distinct_by_passage(keys, count, self.rule.width)
 
+    def keys(self, positions: np.ndarray) -> np.ndarray:
+        """For each position, a hash of its shingle and its row."""
+        owners = arrays.owners_at(self.offsets, positions).view(np.uint64)
+        return self.digests(self.rule.shingle_words)[positions] + owners * arrays.GOLDEN
+
+    def surroundings(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of the passages that hold each position, and their fewest distinct shingles."""
+        passages, (firsts, lasts) = self.digests(self.rule.passage_words), self.around(positions)
+        digests = np.zeros(len(positions), np.uint64)
+        for starts in (firsts, lasts):
+            digests = arrays.mix(digests + passages[starts] + (positions - starts).view(np.uint64))
+        fewest = np.minimum.reduceat(self.distinct_shingles(), _interleaved(firsts, lasts + 1))
+        return digests, fewest[::2]
+
+    def uncut_passages(self) -> np.ndarray:
+        """Where the passages begin that hold an anchor, and a word that no span cuts."""
+        starts = self.passages(1)
+        return starts[self.is_open(starts, starts + self.rule.passage_words)]
+
+    @cached_property
+    def holder_counts(self) -> np.ndarray:
+        """How many texts have each shingle of the uncut passages; 0 if no earlier one has it."""
+        places, repeats = self.within(self.uncut_passages()), self.positions("repeats")
+        keys, kinds = np.unique(self.keys(np.append(places, repeats)), return_inverse=True)
+        by_kind, counts = np.zeros(len(keys), np.int64), np.zeros(len(self.hashes), np.int64)
+        by_kind[kinds[len(places) :]] = from_lists(self.rows["counts"])[0]
+        counts[places] = by_kind[kinds[: len(places)]]
+        return counts
+
+    def open_limits(self) -> np.ndarray:
+        """For each open passage, the most distinct shingles that a source could have; else 0.
+
+        A passage is open if it could lose more words to a source with all its shingles that repeat.
+        """
+        rule, known, starts = self.rule, np.flatnonzero(self.holder_counts), self.uncut_passages()
+        sizes, common = self.distinct_shingles(self.within(starts)), self.distinct_shingles(known)
+        limits = _size_limits(common, sizes, rule)
+        starts = starts[limits[starts] > 0]
+        ends = known[np.searchsorted(known, starts + rule.width) - 1] + rule.shingle_words
+        starts = starts[self.is_open(known[np.searchsorted(known, starts)], ends)]
+        open_limits = np.zeros_like(limits)
+        open_limits[starts] = limits[starts]
+        return open_limits
+
+    def range_lists(self, chosen: np.ndarray, shingle_counts: np.ndarray) -> Columns:
+        """Each row's ``chosen`` ranges, out of all the chunk's, with a number of shingles."""
+        anchors, offsets = from_lists(self.rows["anchors"])
+        fields = from_lists(self.rows["signatures"])[0], anchors, shingle_counts.astype(np.int32)
+        ranges = pa.StructArray.from_arrays(
+            [field[chosen] for field in fields], ["signature", "anchor", "shingles"]
+        )
+        lists = to_lists(ranges, np.searchsorted(chosen, offsets))
+        return {"doc_id": self.rows["doc_id"], "ranges": lists}
+
     def digest_rows(self, words: int, sought: np.ndarray, sources: np.ndarray) -> Iterator[Columns]:
         """A row for each ``sought`` position, and the smallest id per digest of ``sources``."""
         digests, (ids, starts) = self.digests(words).view(np.int64), self.located(sought)
@@ -403,64 +508,150 @@ def _passage_digests(batches: Batches, rule: PassageRule) -> Iterator[Columns]:
         yield from chunk.digest_rows(rule.passage_words, starts[is_open], starts[~is_open])
 
 
-def _shingle_digests(batches: Batches, rule: PassageRule) -> Iterator[Columns]:
-    """The shingles of the passages that hold an anchor; those of cut ones only as sources."""
+def _held_shingles(batches: Batches, rule: PassageRule) -> Iterator[Columns]:
+    """Each text's distinct shingles in passages that hold an anchor; in cut ones only as sources.
+
+    ``context`` is a hash of the passages around the shingle, and ``min_shingles`` the fewest
+    distinct shingles of any of them.
+    """
+    for chunk in _Chunk.each(batches, rule):
+        positions, is_sought = chunk.within(chunk.passages(1)), np.zeros(len(chunk.hashes), bool)
+        is_sought[chunk.within(chunk.uncut_passages())] = True
+        (contexts, fewest), (ids, places) = chunk.surroundings(positions), chunk.located(positions)
+        order, heads = _grouped(chunk.keys(positions))
+        sought = np.maximum.reduceat(np.where(is_sought[positions], places, -1)[order], heads)
+        yield {
+            "digest": chunk.digests(rule.shingle_words).view(np.int64)[positions[order[heads]]],
+            "doc_id": ids[order[heads]],
+            "start": pa.array(sought, pa.int32(), mask=sought < 0),
+            "context": np.add.reduceat(contexts[order], heads).view(np.int64),
+            "min_shingles": np.minimum.reduceat(fewest[order], heads),
+        }
 
-    def within(passages: np.ndarray) -> np.ndarray:
-        starts, ends = arrays.merge_intervals(passages, passages + rule.width)
-        return arrays.ranges(starts, ends - starts)
 
+def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal keys together, and where each key begins in it."""
+    order = np.argsort(keys)
+    return order, arrays.run_starts(keys[order])
+
+
+def _open_texts(batches: Batches, rule: PassageRule) -> Iterator[Columns]:
+    """The rows that have an open passage."""
     for chunk in _Chunk.each(batches, rule):
-        starts = chunk.passages(1)
-        sought = within(starts[chunk.is_open(starts, starts + rule.passage_words)])
-        sources = np.setdiff1d(within(starts), sought, assume_unique=True)
-        yield from chunk.digest_rows(rule.shingle_words, sought, sources)
+        starts = np.flatnonzero(chunk.open_limits())
+        rows = chunk.rows.take(np.unique(arrays.owners_at(chunk.offsets, starts)))
+        yield dict(zip(rows.column_names, rows.columns))
 
 
 def _open_ranges(batches: Batches, rule: PassageRule) -> Iterator[Columns]:
-    """The ranges that could lose more words if one source had all their shingles that repeat.
-
-    ``max_shingles`` is the most distinct shingles that a passage of such a source could have.
-    """
+    """The ranges of open passages, with the most distinct ``shingles`` that a source could have."""
     for chunk in _Chunk.each(batches, rule):
-        known, starts = np.sort(chunk.positions("repeats")), chunk.passages(1)
-        sizes, common = chunk.distinct_shingles(), chunk.distinct_shingles(known)
-        limits = 100 * common // max(rule.min_percent, 1) + common - sizes
-        starts = starts[(limits >= common)[starts]]
-        ends = known[np.searchsorted(known, starts + rule.width) - 1] + rule.shingle_words
-        starts = starts[chunk.is_open(known[np.searchsorted(known, starts)], ends)]
-        open_limits = np.zeros_like(limits)
-        open_limits[starts] = limits[starts]
+        firsts, lasts = chunk.around(chunk.positions("anchors"))
+        most = np.maximum.reduceat(chunk.open_limits(), _interleaved(firsts, lasts + 1))[::2]
+        yield chunk.range_lists(np.flatnonzero(most), most)
+
 
-        anchors = chunk.positions("anchors")
-        firsts, lasts = chunk.around(anchors)
-        most = np.maximum.reduceat(open_limits, _interleaved(firsts, lasts + 1))[::2]
-        chosen = np.flatnonzero(most)
-        ids, places = chunk.located(anchors[chosen])
+def _distinct_ranges(batches: Batches, rule: PassageRule) -> Iterator[Columns]:
+    """A text's first range of each signature and context, with its fewest distinct ``shingles``."""
+    for chunk in _Chunk.each(batches, rule):
+        anchors, (signatures, _) = chunk.positions("anchors"), from_lists(chunk.rows["signatures"])
+        contexts, fewest = chunk.surroundings(anchors)
+        keys = chunk.keys(anchors) + contexts + signatures.view(np.uint64)
+        yield chunk.range_lists(np.sort(np.unique(keys, return_index=True)[1]), fewest)
+
+
+def _alignments(batches: Batches, rule: PassageRule) -> Iterator[Columns]:
+    """Each shift at which ``own`` and ``source`` ranges share a signature, and the words around."""
+
+    def unpacked(lists: pa.Array) -> tuple[np.ndarray, ...]:
+        owners = lists.value_parent_indices().to_numpy()
+        signatures, anchors, sizes = (field.to_numpy() for field in lists.flatten().flatten())
+        keys = signatures.view(np.uint64) + owners.view(np.uint64) * arrays.GOLDEN
+        order = np.argsort(keys)
+        return keys[order], owners[order], anchors[order], sizes[order]
+
+    for rows in batches:
+        keys, owners, anchors, most = unpacked(rows["own"])
+        source_keys, _, source_anchors, fewest = unpacked(rows["source"])
+        firsts = np.searchsorted(source_keys, keys)
+        counts = np.searchsorted(source_keys, keys, "right") - firsts
+        pairs = np.stack([np.repeat(np.arange(len(keys)), counts), arrays.ranges(firsts, counts)])
+        own, source = pairs[:, most[pairs[0]] >= fewest[pairs[1]]]
+        shifts = source_anchors[source] - anchors[own]
+        order, heads = _grouped((owners[own] << 32) + shifts)
+        own, shifts = own[order], shifts[order[heads]]
+        owners, anchors = owners[own[heads]], anchors[own]
+        starts = np.minimum.reduceat(anchors, heads) - rule.margin
         yield {
-            "signature": chunk.rows["signatures"].flatten().take(chosen),
-            "doc_id": ids,
-            "anchor": places,
-            "max_shingles": most[chosen],
+            "doc_id": rows["doc_id"].take(owners),
+            "source_id": rows["source_id"].take(owners),
+            "shift": shifts,
+            "start": np.maximum(starts, np.maximum(-shifts, 0)),
+            "end": np.maximum.reduceat(anchors, heads) + rule.margin,
         }
 
 
-def _surroundings(batches: Batches, rule: PassageRule) -> Iterator[Columns]:
-    """For each anchor, a hash of the passages that hold it, and their fewest distinct shingles."""
+def _probes(batches: Batches, rule: PassageRule) -> Iterator[Columns]:
+    """Shingles of which a source must have one to cut more of an open passage.
+
+    ``start`` and ``end`` enclose the passages that name a probe, and ``max_shingles`` is the most
+    distinct shingles that a similar passage could have.
+    """
     for chunk in _Chunk.each(batches, rule):
-        anchors, passages = chunk.positions("anchors"), chunk.digests(rule.passage_words)
-        (firsts, lasts), (ids, places) = chunk.around(anchors), chunk.located(anchors)
-        digests = np.zeros(len(anchors), np.uint64)
-        for starts in (firsts, lasts):
-            digests = arrays.mix(digests + passages[starts] + (anchors - starts).view(np.uint64))
-        fewest = np.minimum.reduceat(chunk.distinct_shingles(), _interleaved(firsts, lasts + 1))
-        yield {
-            "signature": chunk.rows["signatures"].flatten(),
-            "doc_id": ids,
-            "anchor": places,
-            "digest": digests.view(np.int64),
-            "min_shingles": fewest[::2],
-        }
+        starts = np.flatnonzero(chunk.open_limits())
+        counts, stays = chunk.holder_counts, chunk.stays()
+        digests, kinds = np.unique(chunk.digests(rule.shingle_words), return_inverse=True)
+        step = max(_SHINGLES_AT_ONCE // rule.width, 1)
+        for some in np.split(starts, range(step, len(starts), step)):
+            passages, positions, limits = _needed_shingles(some, kinds, counts, stays, rule)
+            ids, places = chunk.located(passages)
+            owners = arrays.owners_at(chunk.offsets, passages)
+            order, heads = _grouped(owners * len(digests) + kinds[positions])
+            yield {
+                "digest": digests.view(np.int64)[kinds[positions[order[heads]]]],
+                "doc_id": ids[order[heads]],
+                "start": np.minimum.reduceat(places[order], heads),
+                "end": np.maximum.reduceat(places[order], heads) + rule.passage_words,
+                "max_shingles": np.maximum.reduceat(limits[order], heads),
+            }
+
+
+def _size_limits(common: np.ndarray, sizes: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """The size of the largest similar set with so many shingles in ``common``; 0 if none is."""
+    limits = 100 * common // max(rule.min_percent, 1) + common - sizes
+    return np.where(limits >= common, limits, 0)
+
+
+def _needed_shingles(
+    starts: np.ndarray, kinds: np.ndarray, counts: np.ndarray, stays: np.ndarray, rule: PassageRule
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The passage, position and size limit of each probe.
+
+    A source that lacks all of a passage's rarest shingles is not similar enough. And as a span ends
+    with shared shingles, a source that cuts a word has a shingle that covers it or lies further
+    out. Either set loses no source, so a passage takes the one that fewer texts hold.
+    """
+    places = starts[:, None] + np.arange(rule.width)
+    order = np.argsort(counts[places] * len(kinds) + kinds[places], kind="stable")
+    by_rarity = np.take_along_axis(places, order, 1)
+    holders, is_new = counts[by_rarity], np.diff(kinds[by_rarity], prepend=-1) != 0
+    sizes = is_new.sum(1, keepdims=True)
+    rarest = _size_limits(sizes - is_new.cumsum(1) + 1, sizes, rule) * (is_new & (holders > 0))
+
+    words = np.arange(rule.passage_words)
+    is_open, is_left = stays[starts[:, None] + words], words < rule.passage_words // 2
+    left = np.where(is_open & is_left, words, -1).max(1, keepdims=True)
+    right = np.where(is_open & ~is_left, words, rule.passage_words).min(1, keepdims=True)
+    is_outer = ((order <= left) | (order + rule.shingle_words > right)) & (holders > 0)
+
+    # Passages with fewer distinct shingles are uncommon, so their probes are weighed apart.
+    limits = np.zeros_like(rarest)
+    for part in (rarest * (rarest >= sizes), rarest * (rarest < sizes)):
+        outer = is_outer * part.max(1, keepdims=True)
+        costs = [holders.sum(1, where=probes > 0, keepdims=True) for probes in (part, outer)]
+        limits = np.maximum(limits, np.where(costs[0] <= costs[1], part, outer))
+    chosen = limits.nonzero()
+    return starts[chosen[0]], by_rarity[chosen], limits[chosen]
 
 
 def _hash_words(batches: Batches) -> Iterator[Columns]:

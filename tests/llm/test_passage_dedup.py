@@ -7,6 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from loanrisk.llm import passage_dedup
 from loanrisk.llm.arrays import offsets_of
 from loanrisk.llm.passage_dedup import (
     PassageRule,
@@ -149,5 +150,53 @@ def test_near_repeats_among_many_edited_copies_do_not_depend_on_the_first_holder
     assert {key for key, row in found.items() if row.spans} == repeats
 
 
+def test_copies_whose_edits_recur_are_not_compared_with_all_earlier_ones(spark, monkeypatch):
+    # Made up for the test: forms with three replaced words, each of which two other forms share.
+    count, draw, template = 600, random.Random(0), prose(0, 50).split()
+    forms = [list(template) for _ in range(count)]
+    for place in (10, 25, 40):
+        for turn, key in enumerate(draw.sample(range(count), count)):
+            forms[key][place] = f"edit{place}-{turn // 3}"
+    rows = [(key, " ".join(words)) for key, words in enumerate(forms)]
+    compare, compared = passage_dedup._similar_spans, []
+
+    def counting(candidates, *arguments):
+        compared.append(candidates.count())
+        return compare(candidates, *arguments)
+
+    monkeypatch.setattr(passage_dedup, "_similar_spans", counting)
+    found = by_id(remove_repeated_passages(documents(spark, rows)))
+    sets = [(*passages(text), signatures(text)) for _, text in rows]
+    repeats = {
+        key
+        for key, (a, own) in enumerate(sets)
+        if any(own & other and len(a & b) >= 0.8 * len(a | b) for b, other in sets[:key])
+    }
+    assert repeats
+    assert {key for key, row in found.items() if row.spans} == repeats
+    assert sum(compared) < 6 * count
+
+
+@settings(max_examples=1000)
+@given(
+    own=st.lists(st.integers(0, 9), min_size=8, max_size=8),
+    edits=st.dictionaries(st.integers(0, 7), st.integers(0, 12), max_size=3),
+    counts=st.lists(st.integers(0, 50), min_size=10, max_size=10),
+    uncut=st.sets(st.integers(0, 9), min_size=1, max_size=3),
+)
+def test_a_source_that_would_cut_another_word_has_a_probe(own, edits, counts, uncut):
+    rule = PassageRule(passage_words=10, shingle_words=3, min_percent=60)
+    source = {edits.get(place, kind) for place, kind in enumerate(own)}
+    holders = np.array([counts[kind] + (kind in source) for kind in own])
+    stays = np.isin(np.arange(10), list(uncut))
+    _, places, limits = passage_dedup._needed_shingles(
+        np.array([0]), np.unique(own, return_inverse=True)[1], holders, stays, rule
+    )
+    shared = [place for place, kind in enumerate(own) if kind in source]
+    is_similar = 100 * len(source & set(own)) >= 60 * len(source | set(own))
+    if is_similar and stays[shared[0] : shared[-1] + 3].any():
+        assert any(place in shared and len(source) <= most for place, most in zip(places, limits))
+
+
 def test_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
