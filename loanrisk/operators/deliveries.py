@@ -83,8 +83,13 @@ def merge_report(panel: KeyedTable, version: int) -> DataFrame:
     )
 
 
-def next_record_id(panel: KeyedTable) -> int:
-    """An id above all stored ones, of which the newest version with rows holds the greatest."""
+def next_record_id(panel: KeyedTable, greatest: int | None = None) -> int:
+    """An id above all stored ones, of which the newest version with rows holds the greatest.
+
+    The panel is not read if the caller, having just written it, knows the ``greatest``.
+    """
+    if greatest is not None:
+        return greatest + 1
     stored = panel.read_versions()
     for version in range(panel.latest_version(), -1, -1):
         greatest = stored.where(F.col("version") == version).agg(F.max("record_id")).first()[0]

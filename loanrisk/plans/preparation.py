@@ -135,10 +135,14 @@ def upsert_loan_deliveries(
     stored = merged_panel(spark, folder)
 
     def open_panel() -> int:
+        greatest_id = None
         if stored.latest_version() is None:
             opening = panel.wide_standing_records(inputs.panel())
-            stored.load(opening.withColumn("source_id", F.col("record_id")), version=0)
-        return deliveries.next_record_id(stored)
+            opening = opening.withColumn("source_id", F.col("record_id"))
+            ids = Observation()
+            stored.load(opening.observe(ids, F.max("record_id").alias("greatest")), version=0)
+            greatest_id = ids.get["greatest"]
+        return deliveries.next_record_id(stored, greatest_id)
 
     def receive() -> Delivery:
         received = Delivery.of(inputs.loan_lines())
