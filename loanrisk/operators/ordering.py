auc_by_servicer: share one shuffle between slices and their totals

Symptom: Ranking a panel of 55 MB wrote 331 MB of shuffle and read 409 MB.
Evidence: The 3.8 million score counts were shuffled by slice twice: 72 MB for the slice totals, and 153 MB for the ranking, where the slice key repeated the servicer's name in every row.
Fix: Running totals now partition by the key's expression and add the key afterwards, so Spark reuses one narrower shuffle for both.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 745 -> 666 s, shuffle 3.15 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 774 -> 528 MB; at 6 GB of input CPU 3043 -> 2554 s, shuffle 18.45 -> 10.37 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.37 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 690 -> 699 s, shuffle 3.00 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 774 -> 528 MB.

@@ -136,7 +136,8 @@ def _with_slice_keys(
     # A struct key matches null groups too, and lets the window and the join share one shuffle.
     if slice_by is not None:
         key = F.struct(*group_by, slice_by.alias("slice"))
-        return rows.withColumn("slice_key", key).repartition("slice_key")
+        # Added before the shuffle, the key would be sent too, and the totals would get their own.
+        return rows.repartition(key).withColumn("slice_key", key)
     # Even cuts come from a sample, so the slices are stored: all their uses must see the same.
     in_order = rows.repartitionByRange(*group_by, *order_by)
     stored = materialize(in_order.withColumn("slice", F.spark_partition_id()), "slices")
