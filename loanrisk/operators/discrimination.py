auc_by_servicer: rank runs of non-delinquent scores as one row

Symptom: The shuffle by score range was read twice, and the ranking tasks peaked at 170 MB.
Evidence: All 3.8 million distinct scores went into the slice totals and then through a join and two sorts, though only scores beside a delinquent record affect either statistic.
Fix: Total each run of scores without a delinquent record first, which leaves 0.7 million rows. Spark packs those into fewer tasks, so the window now precedes the join and they are sorted once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 745 -> 666 s, shuffle 3.15 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 774 -> 528 MB; at 6 GB of input CPU 3043 -> 2554 s, shuffle 18.45 -> 10.37 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.37 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 690 -> 699 s, shuffle 3.00 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 774 -> 528 MB.

@@ -29,7 +29,8 @@ def rank_statistics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ties = scored.groupBy(*by, _score()).agg(
         F.sum(label).alias("positives"), F.sum(1 - label).alias("negatives")
     )
-    ranked = running_totals(ties, ["score"], by, ["positives", "negatives"], slice_by=_stretch())
+    steps = _merge_negative_runs(ties, by)
+    ranked = running_totals(steps, ["score"], by, ["positives", "negatives"], slice_by=_stretch())
     pairs_won = F.expr("positives * (negatives_before + negatives / 2)")
     gap = F.expr(
         "try_divide(positives_before + positives, positives_total)"
@@ -67,6 +68,28 @@ def gains_table(scored: DataFrame) -> DataFrame:
     return deciles.withColumn("cumulative_capture", F.try_divide(so_far, in_all))
 
 
+def _merge_negative_runs(ties: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Total each stretch's neighbouring scores that have no positive record into one row.
+
+    Such a run lies wholly above or below every positive record, and the gap between the two
+    classes' shares is widest at one of its ends. So neither statistic changes.
+    """
+    in_stretch = Window.partitionBy(*by, "stretch").orderBy("score")
+    so_far = in_stretch.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        ties.repartition(*by, _stretch())
+        .withColumn("stretch", _stretch())
+        .withColumn("positives_so_far", F.sum("positives").over(so_far))
+        .groupBy(*by, "stretch", "positives_so_far", F.col("positives") > 0)
+        .agg(
+            F.min("score").alias("score"),
+            F.sum("positives").alias("positives"),
+            F.sum("negatives").alias("negatives"),
+        )
+        .select(ties.columns)
+    )
+
+
 def _ranked_runs(scored: DataFrame) -> DataFrame:
     """The ranking as runs of ``rows`` records from rank ``start``, counted from 0.
 

@@ -118,13 +118,15 @@ def running_totals(
         *(fold(name).over(earlier_slices).alias(f"{name}_before") for name, fold in folds.items()),
         *(F.sum(name).over(group).alias(f"{name}_total") for name in sums),
     )
+    in_slice = {f"{name}_in_slice": fold(name).over(earlier_rows) for name, fold in folds.items()}
     before = {}
     for name in sums:
-        in_slice = F.zeroifnull(F.sum(name).over(earlier_rows))
-        before[f"{name}_before"] = F.zeroifnull(f"{name}_before") + in_slice
+        before[f"{name}_before"] = F.zeroifnull(f"{name}_before") + F.zeroifnull(f"{name}_in_slice")
     for name in maxima:
-        before[f"{name}_before"] = F.greatest(f"{name}_before", F.max(name).over(earlier_rows))
-    return rows.join(offsets, "slice_key").withColumns(before).drop("slice_key")
+        before[f"{name}_before"] = F.greatest(f"{name}_before", f"{name}_in_slice")
+    # The window comes first, so that the join finds the rows sorted.
+    joined = rows.withColumns(in_slice).join(offsets, "slice_key")
+    return joined.withColumns(before).drop("slice_key", *in_slice)
 
 
 def _with_slice_keys(

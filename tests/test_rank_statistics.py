@@ -63,3 +63,34 @@ def test_slices_and_their_totals_share_one_shuffle(shuffled_joins, odd_dir, caps
     by_slice = r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: .*slice.*REPARTITION_BY_COL"
     (columns,) = re.findall(by_slice, capsys.readouterr().out)
     assert "slice_key" not in columns
+
+
+def test_runs_of_negative_records_are_ranked_as_one_row(spark, monkeypatch):
+    sizes, running_totals = [], discrimination.running_totals
+
+    def measure_and_total(rows, *arguments, **options):
+        sizes.append(rows.count())
+        return running_totals(rows, *arguments, **options)
+
+    monkeypatch.setattr(discrimination, "running_totals", measure_and_total)
+    rows = [(None, step / 10**9, int(step in (100, 700))) for step in range(1_000)]
+    scored = local_table(spark, rows, SCORED_SCHEMA)
+    actual = discrimination.rank_statistics(scored, by=["servicer"]).collect()
+    assert_same_rows(actual, brute_force_statistics(rows))
+    assert sizes == [5]
+
+
+def test_the_join_with_the_offsets_needs_no_sort_of_the_rows(shuffled_joins, odd_dir, capsys):
+    validation.auc_by_servicer(shuffled_joins, odd_dir).explain()
+    of_rows, of_offsets = re.findall(r"Sort \[slice_key.*", capsys.readouterr().out)
+    assert "score" in of_rows
+    assert "score" not in of_offsets
+
+
+def test_equal_scores_are_totalled_before_any_shuffle(shuffled_joins, capsys):
+    scored = shuffled_joins.range(9).selectExpr(
+        "id % 2 AS servicer", "id / 9 AS pd", f"int(id > 6) AS {LABEL}"
+    )
+    discrimination.rank_statistics(scored, by=["servicer"]).explain()
+    above_the_source = capsys.readouterr().out.partition("Range (")[0]
+    assert f"partial_sum({LABEL}" in above_the_source.rpartition("Exchange")[2]
